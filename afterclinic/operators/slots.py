@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +19,6 @@ from afterclinic.study import Period
 BLOCKING_FLAGS = ("day_held", "time_held", "day_unavailable", "time_unavailable")
 PROVIDER_HOUR = ["prov_id", "day", "hour"]
 
-SpreadRule = Callable[[DataFrame], DataFrame]
-
 
 def is_template() -> Column:
     """Whether a row is the slot itself rather than an appointment booked in it."""
@@ -38,9 +35,9 @@ def is_open(period: Period | None = None) -> Column:
     return during("slot_start", period) & is_template() & is_unblocked()
 
 
-def end_minute_of_day() -> Column:
-    """What the clock shows when a slot ends, in minutes since midnight."""
-    return F.pmod(minute_of_day("slot_start") + F.col("slot_length"), F.lit(MINUTES_PER_DAY))
+def clock_at_end(start: Column) -> Column:
+    """What the clock shows when a slot ends, given its start. Both are minutes since midnight."""
+    return F.pmod(start + F.col("slot_length"), F.lit(MINUTES_PER_DAY))
 
 
 def spread_by_time_of_day(slots: DataFrame) -> DataFrame:
@@ -51,30 +48,25 @@ def spread_by_time_of_day(slots: DataFrame) -> DataFrame:
     of the day in which it starts is credited whole. One that ends in an earlier hour, having passed
     midnight, or that has no length gives its start hour 0.
     """
-    start, end = F.col("start_minute"), F.col("end_minute")
+    start, end, hour = F.col("start"), F.col("end"), F.col("hour")
     first, last = _hour_of(start), _hour_of(end)
     minutes = (
         F.when(last == first, F.col("slot_length"))
-        .when(last > first, _overlap(start, end, F.col("hour")))
+        .when(last > first, _overlap(start, end, hour))
         .otherwise(0)
     )
     return (
-        slots.withColumns(
-            {
-                "day": day_of("slot_start"),
-                "start_minute": minute_of_day("slot_start"),
-                "end_minute": end_minute_of_day(),
-            }
-        )
+        _from_midnight(slots)
+        .withColumn("end", clock_at_end(start))
         .withColumn("hour", F.explode(F.sequence(first, F.greatest(first, last))))
-        .withColumn("scheduled_minutes", minutes)
-        .drop("start_minute", "end_minute")
+        .select(*PROVIDER_HOUR, minutes.alias("scheduled_minutes"), _offered_if(hour == first))
     )
 
 
 def minutes_by_time_of_day() -> Column:
     """The total that `spread_by_time_of_day` credits for a slot, without spreading it."""
-    start, end = minute_of_day("slot_start"), end_minute_of_day()
+    start = minute_of_day("slot_start")
+    end = clock_at_end(start)
     return (
         F.when(_hour_of(end) == _hour_of(start), F.col("slot_length"))
         .when(end > start, end - start)
@@ -88,50 +80,46 @@ def spread_across_midnight(slots: DataFrame) -> DataFrame:
     The slot covers `scheduled_minutes` of that hour, from `first_minute` on. Slots without a
     positive length cover nothing.
     """
-    start, step = F.col("start_minute"), F.col("hours_from_midnight")
-    end = start + F.col("slot_length")
+    start, step = F.col("start"), F.col("hours_from_midnight")
+    first, end = _hour_of(start), start + F.col("slot_length")
     return (
-        slots.where(F.col("slot_length") > 0)
-        .withColumns({"day": day_of("slot_start"), "start_minute": minute_of_day("slot_start")})
-        .withColumn(
-            "hours_from_midnight", F.explode(F.sequence(_hour_of(start), _hour_of(end - 1)))
+        _from_midnight(slots.where(F.col("slot_length") > 0))
+        .withColumn("hours_from_midnight", F.explode(F.sequence(first, _hour_of(end - 1))))
+        .select(
+            "prov_id",
+            F.date_add("day", quotient(step, 24).cast("int")).alias("day"),
+            (step % 24).alias("hour"),
+            F.when(step == first, start % 60).otherwise(0).alias("first_minute"),
+            _overlap(start, end, step).alias("scheduled_minutes"),
+            _offered_if(step == first),
         )
-        .withColumns(
-            {
-                "day": F.date_add("day", quotient(step, 24).cast("int")),
-                "hour": step % 24,
-                "first_minute": F.greatest(start - 60 * step.cast("bigint"), F.lit(0)),
-                "scheduled_minutes": _overlap(start, end, step),
-            }
-        )
-        .drop("start_minute", "hours_from_midnight")
     )
 
 
 def scheduled_parts(
-    tables: Extracts, period: Period | None = None, spread: SpreadRule = spread_by_time_of_day
+    tables: Extracts, period: Period | None = None, split_midnight: bool = False
 ) -> DataFrame:
-    """The roster's open slots as parts of clock hours, for the caller to add up.
+    """The roster's open slots as parts of the period's clock hours, for the caller to add up.
 
-    Beside `scheduled_minutes`, the part for a slot's start hour carries the slot's whole length as
+    Slots are `spread_by_time_of_day` or, on request, `spread_across_midnight`. Beside its
+    `scheduled_minutes`, the part for a slot's start hour carries the slot's whole length as
     `offered_minutes`, by which weeks and months are judged.
     """
-    at_start = (F.col("hour") == F.hour("slot_start")) & (F.col("day") == day_of("slot_start"))
-    parts = spread(tables["slots"].where(is_open(period))).select(
-        *PROVIDER_HOUR,
-        "scheduled_minutes",
-        F.when(at_start, F.col("slot_length")).alias("offered_minutes"),
-    )
+    if split_midnight:
+        parts = spread_across_midnight(tables["slots"].where(is_open()))
+        parts = parts.where(F.col("day").between(period.first, period.last)) if period else parts
+    else:
+        parts = spread_by_time_of_day(tables["slots"].where(is_open(period)))
     sums = ["scheduled_minutes", "offered_minutes"]
-    return join_additive(parts, roster_ids(tables), "prov_id", sums)
+    return join_additive(parts.select(*PROVIDER_HOUR, *sums), roster_ids(tables), "prov_id", sums)
 
 
 def scheduled_hours(
-    tables: Extracts, period: Period | None = None, spread: SpreadRule = spread_by_time_of_day
+    tables: Extracts, period: Period | None = None, split_midnight: bool = False
 ) -> DataFrame:
     """`scheduled_minutes` and `offered_minutes` per roster provider, `day` and `hour`."""
     return (
-        scheduled_parts(tables, period, spread)
+        scheduled_parts(tables, period, split_midnight)
         .groupBy(PROVIDER_HOUR)
         .agg(
             F.sum("scheduled_minutes").alias("scheduled_minutes"),
@@ -155,6 +143,15 @@ def has_hour(bits: str, hour: str) -> Column:
     return F.bit_get(or_zero(bits), hour) == 1
 
 
+def _from_midnight(slots: DataFrame) -> DataFrame:
+    day, start = day_of("slot_start"), minute_of_day("slot_start")
+    return slots.select("prov_id", day.alias("day"), start.alias("start"), "slot_length")
+
+
+def _offered_if(is_start_hour: Column) -> Column:
+    return F.when(is_start_hour, F.col("slot_length")).alias("offered_minutes")
+
+
 def _hour_of(minute: Column) -> Column:
     return quotient(minute, 60).cast("int")
 

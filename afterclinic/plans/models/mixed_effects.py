@@ -46,8 +46,8 @@ def pilot_mixed_effects(
 
     Each row has a `level`, the outcome without use (`intercept`), the change at full use (`effect`)
     and its `std_error`. Estimates that rest on few weeks are drawn toward the level above. The
-    'overall' rows also hold the standard deviations of intercepts and effects at both levels, that
-    of the errors, their `autocorrelation`, and whether the fit `converged`.
+    'overall' rows also hold the standard deviations and the correlation of intercepts and effects
+    at both levels, the errors' deviation and `autocorrelation`, and whether the fit `converged`.
 
     Variances are fitted by restricted maximum likelihood. Week intercepts come from the
     fixed-effects regression and count as known. An outcome for which that regression finds no
@@ -212,12 +212,10 @@ def _deviation(relative_variance: Column) -> Column:
 
 
 def _variance_components() -> dict[str, Column]:
-    specialty, provider = _covariance(SPECIALTY_LEVEL), _covariance(PROVIDER_LEVEL)
-    return {
-        "specialty_intercept_sd": _deviation(specialty.intercept),
-        "specialty_effect_sd": _deviation(specialty.slope),
-        "provider_intercept_sd": _deviation(provider.intercept),
-        "provider_effect_sd": _deviation(provider.slope),
-        "residual_sd": F.sqrt("variance"),
-        "autocorrelation": _autocorrelation(),
-    }
+    columns = {}
+    for name, level in (("specialty", SPECIALTY_LEVEL), ("provider", PROVIDER_LEVEL)):
+        intercept, cross, slope = _covariance(level)
+        columns[f"{name}_intercept_sd"] = _deviation(intercept)
+        columns[f"{name}_effect_sd"] = _deviation(slope)
+        columns[f"{name}_correlation"] = ratio(cross, F.sqrt(intercept * slope))
+    return columns | {"residual_sd": F.sqrt("variance"), "autocorrelation": _autocorrelation()}

@@ -15,13 +15,7 @@ from afterclinic.functions.text import activity_type, is_ambulatory
 from afterclinic.operators.activity import roster_activity
 from afterclinic.operators.joins import join_lookup
 from afterclinic.operators.roster import roster_accounts, roster_ids
-from afterclinic.operators.slots import (
-    PROVIDER_HOUR,
-    SpreadRule,
-    is_clinic_hour,
-    scheduled_parts,
-    spread_by_time_of_day,
-)
+from afterclinic.operators.slots import PROVIDER_HOUR, is_clinic_hour, scheduled_parts
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.stored import StoredTable
 from afterclinic.sources.workspace import shared_folder
@@ -41,7 +35,7 @@ def hourly_activity(
     *,
     study: Study = PILOT,
     output: str | None = None,
-    spread: SpreadRule = spread_by_time_of_day,
+    split_midnight: bool = False,
 ) -> DataFrame:
     """Each provider's scheduled, active and outside-hours minutes by hour, for the report month.
 
@@ -49,11 +43,11 @@ def hourly_activity(
     id -998 holds all active minutes, -997 repeats them if the hour has no scheduled time, and each
     id of the log holds its own. Six PAD rows of 0 minutes keep idle providers in charts.
 
-    The report replaces the table at `output` and is returned as read back. Pass
-    `spread=spread_across_midnight` to keep the minutes of night slots.
+    The report replaces the table at `output` and is returned as read back. Slots that pass midnight
+    may lose their minutes, unless `split_midnight` puts them on their true dates and hours.
     """
     table = StoredTable(spark, output or f"{shared_folder(spark)}/hourly_activity")
-    rows = hourly_report(Extracts(spark, source), study.report_month, spread)
+    rows = hourly_report(Extracts(spark, source), study.report_month, split_midnight)
     table.replace(rows.drop("report_month"), as_of=str(study.as_of))
     return table.read()
 
@@ -99,13 +93,11 @@ def zero_padding(spark: SparkSession, source: Source, *, study: Study = PILOT) -
     return as_report(_padding(Extracts(spark, source), study.report_month))
 
 
-def hourly_report(
-    tables: Extracts, months: Period, spread: SpreadRule = spread_by_time_of_day
-) -> DataFrame:
+def hourly_report(tables: Extracts, months: Period, split_midnight: bool = False) -> DataFrame:
     """The reports of one or more whole months from one pass, told apart by `report_month`."""
-    measured = measure_rows(typed_activity(tables, months), scheduled_parts(tables, months, spread))
-    measured = measured.where(F.col("day") <= months.last)
-    rows = measured.withColumn("report_month", month_start("day"))
+    schedule = scheduled_parts(tables, months, split_midnight)
+    rows = measure_rows(typed_activity(tables, months), schedule)
+    rows = rows.withColumn("report_month", month_start("day"))
     return as_report(rows.unionByName(_padding(tables, months)), "report_month")
 
 

@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclinic.functions.calendar import day_of, week_key
+from afterclinic.functions.calendar import day_of, minute_of_day, week_key
 from afterclinic.operators.joins import join_lookup
 from afterclinic.operators.roster import roster_ids
-from afterclinic.operators.slots import (
-    end_minute_of_day,
-    is_open,
-    scheduled_hours,
-    spread_across_midnight,
-)
+from afterclinic.operators.slots import clock_at_end, is_open, scheduled_hours
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.study import PILOT, Period, Study
 
@@ -29,7 +24,7 @@ def open_slot_containment(spark: SparkSession, source: Source) -> DataFrame:
     `contained` is 1 if the slot ends by the next full hour, 0 if it ends within the hour after
     that, and otherwise null. Only the time of day of the end counts, and midnight is its start.
     """
-    past_the_hour = end_minute_of_day() - 60 * F.col("slot_hour")
+    past_the_hour = clock_at_end(minute_of_day("slot_start")) - 60 * F.col("slot_hour")
     contained = F.when(past_the_hour.between(0, 60), 1).when(past_the_hour.between(61, 119), 0)
     return _roster_slots(Extracts(spark, source)).withColumn("contained", contained)
 
@@ -45,7 +40,7 @@ def scheduled_minutes(spark: SparkSession, source: Source) -> DataFrame:
 
 def scheduled_minutes_split_midnight(spark: SparkSession, source: Source) -> DataFrame:
     """Scheduled minutes on their true dates and hours, so that night slots keep all their time."""
-    return _as_schedule(scheduled_hours(Extracts(spark, source), spread=spread_across_midnight))
+    return _as_schedule(scheduled_hours(Extracts(spark, source), split_midnight=True))
 
 
 def _roster_slots(tables: Extracts, period: Period | None = None) -> DataFrame:

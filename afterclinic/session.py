@@ -6,6 +6,14 @@ import os
 
 from pyspark.sql import SparkSession
 
+# Batch work values throughput over short pauses. Huge pages exist on Linux only.
+_THROUGHPUT_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     """Start, or join, a local session sized for extracts of up to a few gigabytes."""
@@ -14,6 +22,8 @@ def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         SparkSession.builder.master(f"local[{cores}]")
         .appName("afterclinic")
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", " ".join(_THROUGHPUT_OPTIONS))
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.sql.shuffle.partitions", cores)
         # The extracts compress about ten to one, so even small files are worth splitting.
         .config("spark.sql.files.openCostInBytes", "256k")
