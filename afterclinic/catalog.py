@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from afterclinic.jobs import closure_history, hourly_history, monthly, utilization_history
 from afterclinic.plans.adoption import persistence, uptake
 from afterclinic.plans.closure import departments, series
-from afterclinic.plans.models import clusters, components, fixed_effects, mixed_effects, predictions
+from afterclinic.plans.models import (
+    clusters,
+    components,
+    fixed_effects,
+    mixed_effects,
+    predictions,
+    selection,
+)
 from afterclinic.plans.pilot import activities, changes, controls, correlations, panel, weights
 from afterclinic.plans.profiles import sketches
 from afterclinic.plans.providers import identity, roster
@@ -49,8 +56,11 @@ SUBJECTS: dict[str, list[Query]] = {
     ],
     "Data quality": [
         audit.source_quality_audit,
+        audit.load_lag_profile,
         reconciliation.activity_seconds_reconciliation,
         reconciliation.slot_minutes_reconciliation,
+        reconciliation.session_reconciliation,
+        reconciliation.closure_reconciliation,
         sketches.approx_activity_quantiles,
         sketches.approx_activity_reach,
         sketches.approx_heavy_accounts,
@@ -116,6 +126,9 @@ SUBJECTS: dict[str, list[Query]] = {
     "Models": [
         fixed_effects.pilot_fixed_effects,
         mixed_effects.pilot_mixed_effects,
+        selection.baseline_balance,
+        selection.matched_pilot_effect,
+        selection.propensity_weighted_effect,
         predictions.adoption_propensity,
         predictions.outside_hours_forecast,
         predictions.slow_closure_risk,

@@ -13,6 +13,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def holds(condition: Column) -> Column:
+    """The condition, with false in place of null, so that it can be negated safely."""
+    return F.coalesce(condition, F.lit(False))
+
+
 def total(column: str, where: Column | None = None) -> Column:
     """Aggregate: the sum of a column over the rows that meet `where`, and 0 if there are none."""
     return or_zero(F.sum(column if where is None else F.when(where, F.col(column))))

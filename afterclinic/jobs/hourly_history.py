@@ -8,7 +8,6 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclinic.functions.calendar import during
 from afterclinic.functions.numeric import or_zero, truncated_minutes, whole_seconds
 from afterclinic.operators.slots import PROVIDER_HOUR
 from afterclinic.plans.reports.hourly import (
@@ -116,10 +115,11 @@ def merge_late_loads(spark: SparkSession, source: Source, output: str, month: da
     if counted is None:
         raise ValueError(f"{month:%B %Y} has not been published to {output}")
 
-    late = tables["activity_log"].where(during("activity_ts", period) & ~_load().isin(counted))
+    new_loads = sorted(set(_loads_in(tables["activity_log"])) - set(counted))
+    late = tables.replacing("activity_log", tables["activity_log"].where(_in_loads(new_loads)))
     stored = table.read([period.first])
-    changes = materialize(_changes(stored, tables.replacing("activity_log", late), period))
-    if new_loads := _loads_in(late):
+    changes = materialize(_changes(stored, late, period))
+    if new_loads:
         upserts = changes.withColumn("report_month", F.lit(period.first))
         upserts = upserts.withColumnRenamed("new_minutes", "activity_minutes")
         untouched = stored.join(changes, REPORT_KEY, "left_anti")
@@ -128,13 +128,17 @@ def merge_late_loads(spark: SparkSession, source: Source, output: str, month: da
     return changes
 
 
-def _load() -> Column:
-    return F.coalesce(F.col("loaded_on").cast("string"), F.lit(UNDATED_LOAD))
+def _loads_in(log: DataFrame) -> list[str]:
+    """The names of a log's loads, of which there is at most one per day."""
+    days = log.select("loaded_on").distinct().collect()
+    return sorted(str(day or UNDATED_LOAD) for (day,) in days)
 
 
-def _loads_in(log: DataFrame) -> list[str]:
-    """At most one entry per day."""
-    return sorted(load for (load,) in log.select("loaded_on").distinct().select(_load()).collect())
+def _in_loads(loads: list[str]) -> Column:
+    """A filter on the bare column, by which a scan skips the files of all other loads."""
+    loaded_on = F.col("loaded_on")
+    dated = loaded_on.isin([date.fromisoformat(load) for load in loads if load != UNDATED_LOAD])
+    return dated | loaded_on.isNull() if UNDATED_LOAD in loads else dated
 
 
 def _changes(stored: DataFrame, late: Extracts, month: Period) -> DataFrame:

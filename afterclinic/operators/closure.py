@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from afterclinic.functions.calendar import SECONDS_PER_DAY
 from afterclinic.functions.text import parse_id
+from afterclinic.operators.joins import join_lookup
 from afterclinic.sources.extracts import Extracts
 from afterclinic.study import Study
 
@@ -32,13 +33,34 @@ def closure_series(tables: Extracts, study: Study) -> DataFrame:
     )
 
 
+def named_series(tables: Extracts, study: Study) -> DataFrame:
+    """The `closure_series` with the names of their department and user. Unknown ids become null."""
+    lookups = {
+        "definition_id": tables["metric_definitions"],
+        "department_id": tables["departments"],
+        "user_id": tables["employees"].select("user_id", F.col("name").alias("user_name")),
+    }
+    series = closure_series(tables, study)
+    for key, lookup in lookups.items():
+        series = join_lookup(series, lookup.withColumn("known", F.lit(True)), key, "left")
+        series = series.withColumn(key, F.when(F.col("known"), F.col(key))).drop("known")
+    return series.select(
+        "summary_id", "department_id", "department_name", "user_id", "user_name", "definition_id"
+    )
+
+
+def is_usable() -> Column:
+    """Whether a weekly figure has a total and a positive sample."""
+    return F.col("sum_seconds").isNotNull() & (F.col("sample_size") > 0)
+
+
 def usable_weeks(weekly_metrics: DataFrame) -> DataFrame:
-    """Each series' weeks that have a total and a positive sample, once each, with `mean_days`.
+    """Each series' usable weeks, once each, with `mean_days`.
 
     This leaves a series at most one row per date, so joins and windows by series are safe.
     """
     return (
-        weekly_metrics.where(F.col("sum_seconds").isNotNull() & (F.col("sample_size") > 0))
+        weekly_metrics.where(is_usable())
         .dropDuplicates(["summary_id", "week_dt"])
         .withColumn("mean_days", mean_seconds() / SECONDS_PER_DAY)
     )

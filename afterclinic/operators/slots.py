@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterclinic.functions.calendar import MINUTES_PER_DAY, day_of, during, minute_of_day
-from afterclinic.functions.numeric import or_zero, power_of_two, quotient
+from afterclinic.functions.numeric import holds, or_zero, power_of_two, quotient
 from afterclinic.functions.text import is_no
 from afterclinic.operators.joins import join_additive
 from afterclinic.operators.roster import roster_ids
@@ -130,7 +130,7 @@ def scheduled_hours(
 
 def is_clinic_hour() -> Column:
     """Whether an hour has any scheduled time. A single minute makes the whole hour clinic time."""
-    return F.coalesce(F.col("scheduled_minutes") > 0, F.lit(False))
+    return holds(F.col("scheduled_minutes") > 0)
 
 
 def clinic_hour_bits() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclinic.functions.numeric import or_zero
-from afterclinic.functions.vectors import array_literal, times_matrix, weighted_sum
+from afterclinic.functions.vectors import array_literal, densify, times_matrix, weighted_sum
 from afterclinic.operators.joins import join_lookup
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.workspace import checkpoint, materialize
@@ -24,7 +24,7 @@ SPARE_DIRECTIONS, RESIDUAL_TOLERANCE, MAX_PASSES = 13, 1e-6, 200
 
 
 def activity_mix_components(
-    spark: SparkSession, source: Source, *, components: int = 3, dense_limit: int = 1000
+    spark: SparkSession, source: Source, *, components: int = 3, dense_limit: int = 500
 ) -> DataFrame:
     """The main ways in which accounts differ in how they divide their time among activities.
 
@@ -94,17 +94,15 @@ def _by_covariance(
 ) -> tuple[np.ndarray, DataFrame]:
     """The explained shares, and the activities with their loadings as `axes`."""
     ids = activities.agg(F.sort_array(F.collect_list("activity_id"))).scalar()
-    entries = F.map_from_entries(F.collect_list(F.struct("activity_id", "share")))
-    dense = F.transform("ids", lambda id_: or_zero(F.try_element_at("entries", id_)))
+    place = (F.array_position(ids, F.col("activity_id")) - 1).cast("int")
     profiles = (
-        shares.groupBy("user_id")
-        .agg(entries.alias("entries"))
-        .withColumn("ids", ids)
-        .select(array_to_vector(dense).alias("profile"))
+        shares.withColumn("entry", F.struct(place.alias("place"), F.col("share").alias("value")))
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .select(array_to_vector(densify("entries", F.size(ids))).alias("profile"))
     )
     model = PCA(k=components, inputCol="profile").fit(checkpoint(profiles))
-    place = F.array_position(ids, F.col("activity_id")).cast("int")
-    axes = F.element_at(array_literal(model.pc.toArray()), place)
+    axes = F.get(array_literal(model.pc.toArray()), place)
     return model.explainedVariance.toArray(), activities.withColumn("axes", axes)
 
 

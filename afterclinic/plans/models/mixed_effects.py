@@ -77,7 +77,9 @@ class _Model:
     """The model's sums at each level, for any number of candidate parameters in one pass."""
 
     def __init__(self, lagged: DataFrame) -> None:
-        self._lagged = lagged
+        # Providers are shuffled before they meet the candidates, and spread over all cores.
+        cores = lagged.sparkSession.sparkContext.defaultParallelism
+        self._lagged = lagged.repartition(cores, "prov_id")
         weeks = F.sum("weeks").alias("weeks")
         self._whitened = [weeks, *_whitened_sums()]
         self._integrated = [weeks, *lines.integrated_sums()]

@@ -11,8 +11,7 @@ from afterclinic.functions.numeric import or_zero, ratio
 from afterclinic.operators.closure import THREE_DAY, closure_weeks
 from afterclinic.operators.runs import earlier
 from afterclinic.plans.models.regression import fit_probability, fit_weighted_mean
-from afterclinic.plans.pilot.controls import is_adopter
-from afterclinic.plans.pilot.panel import open_panel, workload_facts
+from afterclinic.plans.pilot.panel import is_adopter, open_panel, workload_facts
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.workspace import checkpoint
 from afterclinic.study import PILOT, Study

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterclinic.functions.calendar import weeks_between
@@ -10,7 +10,13 @@ from afterclinic.functions.numeric import standard_error
 from afterclinic.operators.neighbours import nearest_neighbours
 from afterclinic.operators.roster import SPECIALTY_LINE
 from afterclinic.operators.runs import earlier
-from afterclinic.plans.pilot.panel import by_outcome, open_panel, visit_facts, workload_facts
+from afterclinic.plans.pilot.panel import (
+    by_outcome,
+    is_adopter,
+    open_panel,
+    visit_facts,
+    workload_facts,
+)
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.workspace import checkpoint
 from afterclinic.study import PILOT, Study
@@ -116,11 +122,6 @@ def match_controls(tables: Extracts, panel: DataFrame, study: Study, places: int
     )
 
 
-def is_adopter() -> Column:
-    """Whether a panel row belongs to a provider who takes up the tool at some time."""
-    return F.col("adoption_week").isNotNull()
-
-
 def changes_around_each_week(panel: DataFrame) -> DataFrame:
     """Per provider, `measure` and week, the `change` from the mean before it to the mean after it.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclinic.functions.numeric import ratio
+from afterclinic.operators.labels import with_every_label
 from afterclinic.operators.ranks import mean_rank, with_ranks
 from afterclinic.plans.pilot.panel import OUTCOMES, open_panel
 from afterclinic.sources.extracts import Source
@@ -35,10 +36,9 @@ def panel_correlations(
         ranked = with_ranks(pairs, ["pair"], side, tiebreak=row)
         pairs = ranked.select(*pairs.columns, mean_rank().alias(f"rank_{side}"))
 
-    every_pair = spark.range(len(PAIRS), numPartitions=1).select(F.col("id").cast("int"))
     firsts, seconds = (F.lit(list(names)) for names in zip(*PAIRS))
     return (
-        pairs.unionByName(every_pair.toDF("pair"), allowMissingColumns=True)
+        with_every_label(pairs, "pair", range(len(PAIRS)))
         .groupBy("pair")
         .agg(
             F.get(firsts, "pair").alias("measure_a"),

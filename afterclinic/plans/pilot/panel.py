@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterclinic.functions.calendar import each_week, week_start
@@ -14,10 +14,11 @@ from afterclinic.operators.activity import WORKLOAD_MEASURES, provider_hours, wo
 from afterclinic.operators.closure import closure_series, pooled_days, usable_weeks
 from afterclinic.operators.encounters import provider_visits
 from afterclinic.operators.joins import join_lookup
+from afterclinic.operators.labels import with_every_label
 from afterclinic.operators.roster import roster_ids
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.stored import StoredTable
-from afterclinic.sources.workspace import shared_folder
+from afterclinic.sources.workspace import standing_folder
 from afterclinic.study import PILOT, Period, Study
 
 OUTCOMES = ["active_per_8h", "outside_per_8h", "close_days"]
@@ -34,7 +35,7 @@ def provider_week_panel(
     `adoption_week` is the provider's first week with an ambient encounter, and `close_days` pools
     all of the provider's accounts. The panel replaces the table at `output` and is read back.
     """
-    table = StoredTable(spark, output or f"{shared_folder(spark)}/provider_week_panel")
+    table = StoredTable(spark, output or standing_folder(spark, "provider_week_panel", source))
     table.replace(build_panel(Extracts(spark, source), study))
     return table.read()
 
@@ -118,6 +119,11 @@ def open_panel(
     return build_panel(Extracts(spark, source), study, facts)
 
 
+def is_adopter() -> Column:
+    """Whether a panel row belongs to a provider who takes up the tool at some time."""
+    return F.col("adoption_week").isNotNull()
+
+
 def by_outcome(panel: DataFrame) -> DataFrame:
     """The panel with a row for each `measure` of `OUTCOMES` and its `value`, which may be null."""
     cells = [cell for name in OUTCOMES for cell in (F.lit(name), F.col(name))]
@@ -127,5 +133,4 @@ def by_outcome(panel: DataFrame) -> DataFrame:
 
 def with_every_outcome(rows: DataFrame) -> DataFrame:
     """Add an otherwise null row per `measure`, so that an aggregation leaves no outcome out."""
-    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(OUTCOMES)))
-    return rows.unionByName(names.toDF("measure"), allowMissingColumns=True)
+    return with_every_label(rows, "measure", OUTCOMES)

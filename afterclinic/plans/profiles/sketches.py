@@ -6,17 +6,17 @@ than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from afterclinic.functions.calendar import day_of, month_start
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.stored import StoredTable
-from afterclinic.sources.workspace import shared_folder
+from afterclinic.sources.workspace import standing_folder
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile is off by at most one part in this many of the group's rows.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size misplaces a quantile by under 0.06% of the rows, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 5000
 # Distinct counts use 2 ** 13 registers, for a standard error of about 1%.
 REGISTER_BITS = 13
 # Tracking this many accounts keeps each count within 0.1% of the month's rows.
@@ -28,17 +28,22 @@ ACTIVITY_MONTH = ["activity_id", "month_start"]
 def approx_activity_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The typical and the extreme seconds logged on each activity, by month and overall.
 
-    The overall row has a null month. Each quantile is a logged value whose rank lies within 0.1% of
-    the rows of the true one.
+    The overall row has a null month and merges the monthly sketches. Each quantile is a logged value
+    whose rank lies within 0.2% of the rows of the true one.
     """
-    estimates = F.percentile_approx("active_seconds", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
+    monthly = (
         _dated_log(spark, source, "activity_id", "active_seconds")
-        .groupingSets([ACTIVITY_MONTH, ["activity_id"]], *ACTIVITY_MONTH)
-        .agg(
-            F.count("*").alias("row_count"),
-            *[estimates[n].alias(name) for n, name in enumerate(QUANTILES)],
-        )
+        .groupBy(ACTIVITY_MONTH)
+        .agg(F.kll_sketch_agg_bigint("active_seconds", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    estimates = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(fraction)).cast("int").alias(name)
+        for name, fraction in QUANTILES.items()
+    ]
+    return (
+        _by_month_and_overall(monthly)
+        .agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select(*ACTIVITY_MONTH, F.kll_sketch_get_n_bigint("sketch").alias("row_count"), *estimates)
     )
 
 
@@ -54,7 +59,7 @@ def approx_activity_reach(
     def sketch(*identity: Column | str) -> Column:
         return F.hll_sketch_agg(F.xxhash64(*identity), REGISTER_BITS)
 
-    summaries = StoredTable(spark, output or f"{shared_folder(spark)}/activity_reach")
+    summaries = StoredTable(spark, output or standing_folder(spark, "activity_reach", source))
     summaries.replace(
         _dated_log(spark, source, "activity_id", "user_id")
         .groupBy(ACTIVITY_MONTH)
@@ -69,9 +74,10 @@ def approx_activity_reach(
 
 def estimate_reach(summaries: DataFrame) -> DataFrame:
     """Estimates from stored reach sketches, for each month and, with a null month, for them all."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in ("users", "user_hours")]
-    return summaries.groupingSets([ACTIVITY_MONTH, ["activity_id"]], *ACTIVITY_MONTH).agg(
-        F.sum("row_count").alias("row_count"), *estimates
+    return _by_month_and_overall(summaries).agg(
+        F.sum("row_count").alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"),
+        F.hll_sketch_estimate(F.hll_union_agg("user_hours")).alias("user_hours"),
     )
 
 
@@ -92,6 +98,10 @@ def approx_heavy_accounts(spark: SparkSession, source: Source, *, share: float =
     )
 
 
+def _by_month_and_overall(monthly: DataFrame) -> GroupedData:
+    return monthly.groupingSets([ACTIVITY_MONTH, ["activity_id"]], *ACTIVITY_MONTH)
+
+
 def _dated_log(spark: SparkSession, source: Source, *filled: str) -> DataFrame:
     log = Extracts(spark, source)["activity_log"].dropna(subset=["activity_ts", *filled])
     return log.withColumn("month_start", month_start("activity_ts"))

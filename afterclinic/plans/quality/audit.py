@@ -1,11 +1,11 @@
-"""An audit of the extracts, to run before reporting."""
+"""Audits of the extracts, to run before reporting."""
 
 from __future__ import annotations
 
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterclinic.functions.numeric import total
@@ -60,6 +60,28 @@ def source_quality_audit(spark: SparkSession, source: Source) -> DataFrame:
     return reduce(DataFrame.union, (_findings(tables, audit) for audit in AUDITS))
 
 
+def load_lag_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """How many days after the event log rows and encounters arrive, to tell when a month is whole.
+
+    `arrived_share` is the fraction of a table's rows that were loaded within `lag_days`. Rows that
+    lack either date are left out.
+    """
+    tables = Extracts(spark, source)
+    lags = [
+        tables[table].select(F.lit(table), F.datediff("loaded_on", happened))
+        for table, happened in (("activity_log", "activity_ts"), ("encounters", "encounter_date"))
+    ]
+    own, rows = Window.partitionBy("table_name"), F.sum("row_count")
+    return (
+        reduce(DataFrame.union, lags)
+        .toDF("table_name", "lag_days")
+        .dropna()
+        .groupBy("table_name", "lag_days")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("arrived_share", rows.over(own.orderBy("lag_days")) / rows.over(own))
+    )
+
+
 def _findings(tables: Extracts, audit: Audit) -> DataFrame:
     """Rows shrink to distinct rows, and those to one row per link, which meets its target there."""
     rows, target = tables[audit.table], tables[audit.target]

@@ -1,4 +1,4 @@
-"""Control totals that lead from the extracts to the hourly report.
+"""Control totals that lead from the extracts to the reports.
 
 Each row gets one `fate`: the first reason, in the order given, that keeps it from counting in full.
 """
@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclinic.functions.calendar import MINUTES_PER_DAY, minute_of_day, month_start
-from afterclinic.functions.numeric import total
+from afterclinic.functions.numeric import holds, total
+from afterclinic.operators.closure import is_usable, named_series
+from afterclinic.operators.encounters import in_pilot, is_visit
 from afterclinic.operators.joins import join_lookup
 from afterclinic.operators.roster import is_active_internal, listed_lines, roster_ids
 from afterclinic.operators.slots import is_template, is_unblocked, minutes_by_time_of_day
 from afterclinic.sources.extracts import Extracts, Source
+from afterclinic.study import PILOT, Study
 
 
 def activity_seconds_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,7 +62,7 @@ def slot_minutes_reconciliation(spark: SparkSession, source: Source) -> DataFram
     length = F.col("slot_length")
     own_fate = (
         F.when(F.col("slot_start").isNull(), "no_start")
-        .when(~F.coalesce(is_unblocked(), F.lit(False)), "blocked")
+        .when(~holds(is_unblocked()), "blocked")
         .when(length.isNull() | (length < 0), "bad_length")
         .when(minute_of_day("slot_start") + length >= MINUTES_PER_DAY, "reaches_midnight")
         .otherwise("counted")
@@ -76,20 +79,80 @@ def slot_minutes_reconciliation(spark: SparkSession, source: Source) -> DataFram
     )
     fate = F.col("fate")
     off_roster = F.col("on_roster").isNull() & (fate != "no_start")
+    is_spread = fate.isin("bad_length", "reaches_midnight", "counted")
+    roster = roster_ids(tables).withColumn("on_roster", F.lit(True))
     return (
-        per_provider.join(roster_ids(tables).withColumn("on_roster", F.lit(True)), "prov_id", "left")
+        per_provider.join(roster, "prov_id", "left")
         .withColumn("fate", F.when(off_roster, "off_roster").otherwise(fate))
         .groupBy("month_start", "fate")
         .agg(
             total("slots").alias("slot_count"),
             total("raw").alias("raw_minutes"),
-            total("credited", ~fate.isin("no_start", "off_roster", "blocked")).alias(
-                "reported_minutes"
-            ),
+            total("credited", is_spread).alias("reported_minutes"),
         )
     )
 
 
+def session_reconciliation(
+    spark: SparkSession, source: Source, *, study: Study = PILOT
+) -> DataFrame:
+    """Every use of the tool by encounter month: what the utilization report counts, and what not.
+
+    The fates are 'unknown_encounter', 'no_date', 'other_type', 'before_pilot' and 'counted'. The
+    `encounters` of the counted `sessions` add up to the report's ambient encounters.
+    """
+    tables = Extracts(spark, source)
+    sightings = tables["encounters"].withColumn("known", F.lit(True))
+    sightings = sightings.unionByName(tables["ambient_sessions"], allowMissingColumns=True)
+    fate = (
+        F.when(F.col("known").isNull(), "unknown_encounter")
+        .when(F.col("encounter_date").isNull(), "no_date")
+        .when(~holds(is_visit(study)), "other_type")
+        .when(~in_pilot(study), "before_pilot")
+        .otherwise("counted")
+    )
+    return (
+        sightings.groupBy("encounter_id")
+        .agg(
+            *[F.max(name).alias(name) for name in ("known", "encounter_date", "encounter_type")],
+            F.count_if(F.col("known").isNull()).alias("sessions"),
+        )
+        .where(F.col("sessions") > 0)
+        .groupBy(month_start("encounter_date").alias("month_start"), fate.alias("fate"))
+        .agg(F.sum("sessions").alias("sessions"), F.count("*").alias("encounters"))
+    )
+
+
+def closure_reconciliation(
+    spark: SparkSession, source: Source, *, study: Study = PILOT
+) -> DataFrame:
+    """Every weekly metric row by month: which give a user's closing time, and why the rest don't.
+
+    The fates are 'unknown_series', 'other_series' for other metrics and levels, 'unusable' without
+    a total or a positive sample, 'unknown_department', 'unknown_user' and 'counted'.
+    """
+    tables = Extracts(spark, source)
+    all_series = tables["metric_summaries"].select("summary_id", F.lit(True).alias("known"))
+    closure = named_series(tables, study).withColumn("is_closure", F.lit(True))
+    fate = (
+        F.when(F.col("known").isNull(), "unknown_series")
+        .when(F.col("is_closure").isNull(), "other_series")
+        .when(~F.col("usable"), "unusable")
+        .when(F.col("department_id").isNull(), "unknown_department")
+        .when(F.col("user_id").isNull(), "unknown_user")
+        .otherwise("counted")
+    )
+    return (
+        tables["weekly_metrics"]
+        .groupBy("summary_id", "week_dt", holds(is_usable()).alias("usable"))
+        .agg(F.count("*").alias("copies"))
+        .join(all_series, "summary_id", "left")
+        .join(closure, "summary_id", "left")
+        .groupBy(month_start("week_dt").alias("month_start"), fate.alias("fate"))
+        .agg(F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("repeated_rows"))
+    )
+
+
 def _account_standing(tables: Extracts) -> DataFrame:
     """Per `user_id`, 'reported' or the reason why its work is credited to no roster provider."""
     listed = listed_lines(tables).groupBy("prov_id").agg(F.count("*").alias("lines"))

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclinic.functions.calendar import SECONDS_PER_DAY
-from afterclinic.operators.closure import closure_series, mean_seconds, target_flags
+from afterclinic.operators.closure import closure_series, mean_seconds, named_series, target_flags
 from afterclinic.operators.joins import join_lookup
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.study import PILOT, Study
 
 METRIC_LABEL = "Avg Time (sec) to Closed Enc"
-TARGET_COLUMNS = ["department_id", "department_name", "user_id", "user_name", "definition_id"]
 
 
 def chart_closure_weekly(
@@ -25,9 +24,13 @@ def chart_closure_weekly(
     `integer_division` drops fractions of seconds and days, as a source with whole-number totals does.
     """
     tables = Extracts(spark, source)
-    weeks = _recent_weeks(tables, study, _named_series(tables, study))
+    series = named_series(tables, study)
     label = F.lit(METRIC_LABEL).alias("metric_def")
-    return weeks.select("week_dt", *TARGET_COLUMNS, label, *_measures(integer_division))
+    return (
+        _recent_weeks(tables, study, series)
+        .select("week_dt", *series.columns, label, *_measures(integer_division))
+        .drop("summary_id")
+    )
 
 
 def metric_series(spark: SparkSession, source: Source, *, study: Study = PILOT) -> DataFrame:
@@ -40,7 +43,7 @@ def resolve_metric_targets(
     spark: SparkSession, source: Source, *, study: Study = PILOT
 ) -> DataFrame:
     """The department, user and definition of each closure series, null where they are unknown."""
-    return _named_series(Extracts(spark, source), study)
+    return named_series(Extracts(spark, source), study)
 
 
 def closure_measures(
@@ -56,19 +59,6 @@ def _recent_weeks(tables: Extracts, study: Study, series: DataFrame) -> DataFram
     return join_lookup(weeks, series, "summary_id")
 
 
-def _named_series(tables: Extracts, study: Study) -> DataFrame:
-    lookups = {
-        "definition_id": tables["metric_definitions"],
-        "department_id": tables["departments"],
-        "user_id": tables["employees"].select("user_id", F.col("name").alias("user_name")),
-    }
-    series = closure_series(tables, study)
-    for key, lookup in lookups.items():
-        series = join_lookup(series, lookup.withColumn("known", F.lit(True)), key, "left")
-        series = series.withColumn(key, F.when(F.col("known"), F.col(key))).drop("known")
-    return series.select("summary_id", *TARGET_COLUMNS)
-
-
 def _measures(integer_division: bool) -> list[Column]:
     def divided(value: Column) -> Column:
         return value - value % 1 if integer_division else value

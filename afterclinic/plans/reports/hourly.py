@@ -18,7 +18,7 @@ from afterclinic.operators.roster import roster_accounts, roster_ids
 from afterclinic.operators.slots import PROVIDER_HOUR, is_clinic_hour, scheduled_parts
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.stored import StoredTable
-from afterclinic.sources.workspace import shared_folder
+from afterclinic.sources.workspace import standing_folder
 from afterclinic.study import PILOT, Period, Study
 
 # Activity ids of the report's own measures. Ids from the log are positive.
@@ -46,7 +46,7 @@ def hourly_activity(
     The report replaces the table at `output` and is returned as read back. Slots that pass midnight
     may lose their minutes, unless `split_midnight` puts them on their true dates and hours.
     """
-    table = StoredTable(spark, output or f"{shared_folder(spark)}/hourly_activity")
+    table = StoredTable(spark, output or standing_folder(spark, "hourly_activity", source))
     rows = hourly_report(Extracts(spark, source), study.report_month, split_midnight)
     table.replace(rows.drop("report_month"), as_of=str(study.as_of))
     return table.read()

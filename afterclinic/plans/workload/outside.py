@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from afterclinic.functions.calendar import SATURDAY, SUNDAY, month_start, week_start
+from afterclinic.functions.calendar import SATURDAY, SUNDAY, day_of, month_start, week_start
 from afterclinic.functions.numeric import or_zero, power_of_two, ratio, total
 from afterclinic.operators.activity import provider_hours, roster_activity, workload_totals
+from afterclinic.operators.joins import join_lookup
+from afterclinic.operators.roster import roster_accounts
 from afterclinic.operators.slots import (
     PROVIDER_HOUR,
+    clinic_hour_bits,
+    has_hour,
     is_clinic_hour,
     is_open,
     scheduled_hours,
     spread_across_midnight,
 )
 from afterclinic.sources.extracts import Extracts, Source
+from afterclinic.sources.workspace import checkpoint, materialize
 from afterclinic.study import PILOT, Study
 
 EIGHT_HOURS = 8 * 60
@@ -86,24 +91,20 @@ def top_outside_activities(spark: SparkSession, source: Source, *, places: int =
     Only activities with a positive total count. `share` is an activity's part of all of these,
     listed or not, and ties go to the lower id.
     """
-    tables = Extracts(spark, source)
     provider_month = ["prov_id", "month_start"]
-    totals = (
-        roster_activity(tables, None, "activity_id")
-        .where(F.col("activity_id").isNotNull())
-        .groupBy(*PROVIDER_HOUR, "activity_id")
-        .agg(F.sum("active_seconds").alias("seconds"))
-        .join(scheduled_hours(tables).where(is_clinic_hour()), PROVIDER_HOUR, "left_anti")
-        .groupBy("prov_id", month_start("day").alias("month_start"), "activity_id")
-        .agg(F.sum("seconds").alias("outside_seconds"))
-        .where(F.col("outside_seconds") > 0)
+    totals = _outside_by_activity(Extracts(spark, source))
+    totals = checkpoint(totals.where(F.col("outside_seconds") > 0))
+    all_kept = totals.groupBy(provider_month).agg(F.sum("outside_seconds").alias("all_seconds"))
+    largest_first = Window.partitionBy(provider_month).orderBy(
+        F.desc("outside_seconds"), "activity_id"
+    )
+    return (
+        totals.withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") <= places)
+        .join(all_kept, provider_month)
+        .withColumn("share", F.col("outside_seconds") / F.col("all_seconds"))
+        .select(*provider_month, "place", "activity_id", "outside_seconds", "share")
     )
-    month = Window.partitionBy(provider_month)
-    place = F.row_number().over(month.orderBy(F.desc("outside_seconds"), "activity_id"))
-    share = F.col("outside_seconds") / F.sum("outside_seconds").over(month)
-    return totals.select(
-        *provider_month, place.alias("place"), "activity_id", "outside_seconds", share.alias("share")
-    ).where(F.col("place") <= places)
 
 
 def outside_minutes_prorated(spark: SparkSession, source: Source) -> DataFrame:
@@ -137,3 +138,41 @@ def outside_minutes_prorated(spark: SparkSession, source: Source) -> DataFrame:
             (F.sum(F.col("seconds") * free) / 3600).alias("prorated_minutes"),
         )
     )
+
+
+def _outside_by_activity(tables: Extracts) -> DataFrame:
+    """`outside_seconds` per roster provider, month and activity.
+
+    Totals by hour and activity are hardly fewer than the log's rows, so none are made. Each log row
+    looks up the clinic hours of its account's day instead, and goes straight into a monthly total.
+    """
+    accounts = roster_accounts(tables)
+    account_day = F.struct("user_id", "day").alias("account_day")
+    schedules = (
+        scheduled_hours(tables)
+        .groupBy("prov_id", "day")
+        .agg(clinic_hour_bits().alias("clinic_hours"))
+        .groupBy("prov_id")
+        .agg(F.collect_list(F.struct("day", "clinic_hours")).alias("days"))
+    )
+    clinic_days = materialize(
+        join_lookup(accounts, schedules, "prov_id")
+        .select("user_id", F.inline("days"))
+        .select(account_day, "clinic_hours")
+    )
+    log = (
+        tables["activity_log"]
+        .dropna(subset=["user_id", "activity_ts", "activity_id"])
+        .withColumns({"day": day_of("activity_ts"), "hour": F.hour("activity_ts")})
+        .select(account_day, "hour", "activity_id", "active_seconds")
+    )
+    return (
+        join_lookup(log, clinic_days, "account_day", "left")
+        .where(~has_hour("clinic_hours", "hour"))
+        .select("account_day.*", "activity_id", "active_seconds")
+        .groupBy("user_id", month_start("day").alias("month_start"), "activity_id")
+        .agg(F.sum("active_seconds").alias("seconds"))
+        .join(accounts, "user_id")
+        .groupBy("prov_id", "month_start", "activity_id")
+        .agg(F.sum("seconds").alias("outside_seconds"))
+    )

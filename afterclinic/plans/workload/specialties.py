@@ -9,6 +9,7 @@ from afterclinic.functions.calendar import SATURDAY, SUNDAY, each_hour, each_num
 from afterclinic.functions.numeric import or_zero, ratio, total
 from afterclinic.operators.activity import provider_hours, workload_totals
 from afterclinic.operators.joins import join_null_safe
+from afterclinic.operators.labels import with_every_label
 from afterclinic.operators.ranks import exact_percentile, with_ranks
 from afterclinic.operators.roster import labelled_roster
 from afterclinic.sources.extracts import Extracts, Source
@@ -26,9 +27,8 @@ def specialty_workload_rollup(spark: SparkSession, source: Source) -> DataFrame:
     members = labelled_roster(tables).join(per_provider, "prov_id", "left")
     grain = F.col("grain")
     counted = members.withColumn("grain", F.explode(F.lit(["type", "specialty", "all"])))
-    overall = spark.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
     return (
-        counted.unionByName(overall, allowMissingColumns=True)
+        with_every_label(counted, "grain", ["all"])
         .groupBy(
             "grain",
             F.when(grain != "all", F.col("specialty")).alias("specialty"),

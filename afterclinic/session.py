@@ -25,8 +25,11 @@ def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         .config("spark.driver.extraJavaOptions", " ".join(_THROUGHPUT_OPTIONS))
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.sql.shuffle.partitions", cores)
-        # The extracts compress about ten to one, so even small files are worth splitting.
+        # The extracts compress about ten to one, so small files and shuffles are worth splitting.
         .config("spark.sql.files.openCostInBytes", "256k")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
+        # Per-session class loaders and call-site tracking slow down the planning of short jobs.
+        .config("spark.sql.artifact.isolation.enabled", False)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)

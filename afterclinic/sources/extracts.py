@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +55,8 @@ class Extracts:
     def validate(self, names: Iterable[str]) -> None:
         """Raise `InvalidExtracts` on a missing column, a wrong type or a repeated dimension key."""
         names = list(names)
-        problems = [problem for name in names for problem in self._schema_problems(name)]
+        with ThreadPoolExecutor() as pool:
+            problems = list(chain.from_iterable(pool.map(self._schema_problems, names)))
         problems = problems or self._repeated_keys([n for n in names if n in DIMENSION_KEYS])
         if problems:
             raise InvalidExtracts("; ".join(problems))
@@ -75,16 +78,13 @@ class Extracts:
     def _repeated_keys(self, names: list[str]) -> list[str]:
         if not names:
             return []
-        repeats = [
-            self[name]
-            .groupBy(*DIMENSION_KEYS[name])
-            .count()
-            .where(F.col("count") > 1)
-            .select(F.lit(name).alias("name"))
+        keys = [
+            self[name].select(F.lit(name), F.to_json(F.struct(*DIMENSION_KEYS[name])))
             for name in names
         ]
-        per_table = reduce(DataFrame.union, repeats).groupBy("name").count().collect()
+        copies = reduce(DataFrame.union, keys).toDF("name", "key").groupBy("name", "key").count()
+        repeated = copies.where(F.col("count") > 1).groupBy("name").count().collect()
         return [
-            f"{name} repeats {keys} value(s) of its key {', '.join(DIMENSION_KEYS[name])}"
-            for name, keys in sorted(per_table)
+            f"{name} repeats {values} value(s) of its key {', '.join(DIMENSION_KEYS[name])}"
+            for name, values in sorted(repeated)
         ]

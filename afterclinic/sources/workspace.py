@@ -27,6 +27,11 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def standing_folder(spark: SparkSession, name: str, source: object) -> str:
+    """The path in the shared folder at which reruns on the same source replace a result."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, str(source)).hex}"
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it survives the loss of executors."""
     shared_folder(frame.sparkSession)

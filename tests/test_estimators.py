@@ -12,6 +12,8 @@ import pytest
 from afterclinic.plans.models.fixed_effects import pilot_fixed_effects
 from afterclinic.plans.models.mixed_effects import fit_mixed_model, pilot_mixed_effects
 from afterclinic.plans.models.newton import minimise
+from afterclinic.plans.models.predictions import adoption_propensity
+from afterclinic.plans.models.selection import propensity_weighted_effect
 from afterclinic.plans.pilot import changes, weights
 from afterclinic.plans.pilot.panel import OUTCOMES
 from tests.compare import assert_same_rows, specified
@@ -49,6 +51,8 @@ def test_estimators_report_nothing_without_data(spark, empty, panel_of):
     assert rows_of(fixed) == [(name, 0, 0, None, None) for name in sorted(OUTCOMES)]
     intervals = changes.pilot_bootstrap_interval(spark, empty, panel=panel)
     assert rows_of(intervals) == [(name, 0, None, None, None) for name in sorted(OUTCOMES)]
+    weighted = propensity_weighted_effect(spark, empty, panel=panel)
+    assert rows_of(weighted, "adopters", "effect") == [(0, None)] * 3
     assert pilot_mixed_effects(spark, empty, panel=panel).isEmpty()
     assert weights.adopter_raking_weights(spark, empty).isEmpty()
 
@@ -82,6 +86,19 @@ def test_resampling_in_strata_keeps_the_spread_of_the_mean(spark):
     assert means.std() == pytest.approx(values.std() / 30, rel=0.05)
 
 
+def test_propensity_weighting_agrees_with_pairing_every_adopter(spark, source, panel_of):
+    panel = panel_of(source)
+    scores = adoption_propensity(spark, source, panel=panel).toPandas()
+    around = table_of(source, "changes_around_cohorts").merge(scores)
+    for row in propensity_weighted_effect(spark, source, panel=panel).collect():
+        rows = around[around.measure == row.measure]
+        adopters = rows.query("cohort == adoption_week")
+        pairs = adopters[["cohort"]].merge(rows.query("adopted == 0"))
+        usual = np.average(pairs.change, weights=pairs.propensity / (1 - pairs.propensity))
+        assert (row.adopters, row.controls) == (len(adopters), pairs.prov_id.nunique())
+        assert row.effect == pytest.approx(adopters.change.mean() - usual)
+
+
 def raked(roster: dict[str, tuple], adopters: set[str], sweeps: int) -> dict[str, float]:
     """Raking provider by provider."""
     weight = dict.fromkeys(adopters, 1.0)
