@@ -16,6 +16,8 @@ from afterclinic.jobs.hourly_history import merge_late_loads, publish_months
 from afterclinic.session import local_session
 from afterclinic.sources.extracts import InvalidExtracts
 from afterclinic.sources.stored import StoredTable
+from afterclinic.sources.views import publish_view
+from afterclinic.streaming.runner import Pace
 from afterclinic.study import PILOT, Period, Study
 
 
@@ -40,7 +42,8 @@ def _list(_: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     spark, query = _session(args), QUERIES[args.query]
     study = Study(args.as_of, args.pilot_start, Period(*args.observed))
-    offered = {"study": study, "output": args.output, "panel": args.panel}
+    pace = Pace(interval=args.follow)
+    offered = {"study": study, "output": args.output, "panel": args.panel, "pace": pace}
     accepted = inspect.signature(query).parameters
     result = query(spark, args.source, **{k: v for k, v in offered.items() if k in accepted})
     if args.output and "output" not in accepted:
@@ -66,6 +69,10 @@ def _load(args: argparse.Namespace) -> None:
     totals.orderBy("loaded_on", "status", ascending=[False, True]).show()
 
 
+def _view(args: argparse.Namespace) -> None:
+    publish_view(StoredTable(SparkSession.builder.getOrCreate(), args.table), args.name)
+
+
 def _session(args: argparse.Namespace) -> SparkSession:
     return local_session() if args.local else SparkSession.builder.getOrCreate()
 
@@ -100,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
         **day,
     )
     run.add_argument("--panel", help="the output folder of an earlier provider_week_panel run")
+    run.add_argument("--follow", metavar="INTERVAL", help="keep a stream running: '10 minutes'")
 
     publish = spark_command("publish", _publish, "publish months to the permanent hourly table")
     publish.add_argument("first_month", type=_month, help="YYYY-MM")
@@ -110,4 +118,9 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("month", type=_month, help="YYYY-MM")
 
     spark_command("load", _load, "load new comma-separated log extracts into a typed table")
+
+    view = commands.add_parser("view", help="point a view of the catalog at a stored table")
+    view.set_defaults(command=_view)
+    view.add_argument("table", help="the table's folder")
+    view.add_argument("name", help="the view's name, such as reports.hourly_activity")
     return parser

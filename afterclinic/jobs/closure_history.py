@@ -61,5 +61,6 @@ def _one_row_per_week(rows: DataFrame) -> DataFrame:
 
 
 def _run_dates(study: Study) -> list[date]:
-    months = map(Period.of_months, Period(study.observed.whole_months.first, study.as_of).months[1:])
-    return [month.last.replace(day=min(study.as_of.day, month.last.day)) for month in months]
+    months = Period(study.observed.whole_months.first, study.as_of).months[1:]
+    last_days = [Period.of_months(month).last for month in months]
+    return [last.replace(day=min(study.as_of.day, last.day)) for last in last_days]

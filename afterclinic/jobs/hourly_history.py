@@ -52,8 +52,8 @@ def hourly_activity_late_merge(
 ) -> DataFrame:
     """What late log rows change in the hourly report.
 
-    The report month is published as it stood on the first day after it, unless it is stored already,
-    and all later loads are merged in. The result is that of `merge_late_loads`.
+    The report month is published as it stood on the first day after it, unless it is stored
+    already, and all later loads are merged in. The result is that of `merge_late_loads`.
     """
     output = output or fresh_folder(spark, "hourly_history")
     month = study.report_month
@@ -105,9 +105,9 @@ def publish_months(
 def merge_late_loads(spark: SparkSession, source: Source, output: str, month: date) -> DataFrame:
     """Add the loads that a published month doesn't count yet, and return the rows that changed.
 
-    A load is all log rows with one `loaded_on`, and is taken to arrive whole; rows without that date
-    are one load too. Only new loads are aggregated, and they are recorded with the rows, so no load
-    ever counts twice. A change is an 'insert' or an 'update', with its old and new minutes.
+    A load is all log rows with one `loaded_on`, and is taken to arrive whole; rows without that
+    date are one load too. Only new loads are aggregated, and they are recorded with the rows, so no
+    load ever counts twice. A change is an 'insert' or an 'update', with its old and new minutes.
     """
     table, tables = hourly_history(spark, output), Extracts(spark, source)
     period = Period.of_months(month)

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclinic.functions.calendar import week_start
-from afterclinic.operators.encounters import (
-    PROVIDER_WEEK,
-    is_eligible,
-    stack_sessions,
-)
+from afterclinic.operators.encounters import PROVIDER_WEEK, is_eligible, stack_sessions
 from afterclinic.plans.reports.utilization import weeks_with_use
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.stored import StoredTable
@@ -33,16 +30,14 @@ def utilization_incremental_merge(
 ) -> DataFrame:
     """Weekly use of the tool, merged batch by batch; the counts equal the utilization report's.
 
-    Batch n holds the rows loaded after cutoff n - 1 and through cutoff n, and a last batch holds all
-    others. `first_batch` is the one that created a row, and `last_batch` the latest that changed it.
-    Batches that the table at `output` has taken already are skipped.
+    Batch n holds the rows loaded after cutoff n - 1 and through cutoff n, and a last batch holds
+    all others. `first_batch` is the one that created a row, and `last_batch` the latest that
+    changed it. Batches that the table at `output` has taken already are skipped.
     """
     tables = Extracts(spark, source)
     history = UtilizationHistory(spark, output or fresh_folder(spark, "utilization_history"))
-    loaded = F.col("loaded_on")
-    for batch, (after, through) in enumerate(zip([None, *cutoffs], [*cutoffs, None]), start=1):
-        in_batch = (loaded > after) if after else F.lit(True)
-        in_batch = in_batch & (loaded <= through) if through else in_batch | loaded.isNull()
+    for batch, (after, through) in enumerate(pairwise([None, *cutoffs, None]), start=1):
+        in_batch = _loaded_between(after, through)
         encounters = tables["encounters"].where(in_batch & is_eligible(study))
         history.merge(stack_sessions(encounters, tables["ambient_sessions"].where(in_batch)), batch)
     return history.weekly.read()
@@ -78,18 +73,21 @@ class UtilizationHistory:
         )
         if self.journal.exists:
             ids = arrivals.select("encounter_id").distinct()
-            known = self.journal.read().join(ids, "encounter_id", "left_semi")
+            # Ids tend to rise with time, so this bound lets the scan skip most of the history.
+            recent = F.col("encounter_id") >= arrivals.agg(F.min("encounter_id")).scalar()
+            known = self.journal.read().where(recent).join(ids, "encounter_id", "left_semi")
             sightings = sightings.unionByName(known.select(sightings.columns))
 
+        def first_batch_with(sign: Column) -> Column:
+            return F.min(F.when(sign, F.col("batch")))
+
         encounter, session = F.col("encounter_batch"), F.col("session_batch")
         return (
             sightings.groupBy("encounter_id")
             .agg(
                 *[F.max(column).alias(column) for column in PROVIDER_WEEK],
-                F.min(F.when(F.col("week_start").isNotNull(), F.col("batch"))).alias(
-                    "encounter_batch"
-                ),
-                F.min(F.when(F.col("ambient"), F.col("batch"))).alias("session_batch"),
+                first_batch_with(F.col("week_start").isNotNull()).alias("encounter_batch"),
+                first_batch_with(F.col("ambient")).alias("session_batch"),
             )
             .withColumn("batch", F.greatest(encounter, session))
             .where(F.col("batch") == batch)
@@ -103,6 +101,13 @@ class UtilizationHistory:
         )
 
 
+def _loaded_between(after: date | None, through: date | None) -> Column:
+    """Without an end, the range also takes the rows that have no load date."""
+    loaded_on = F.col("loaded_on")
+    late_enough = loaded_on > after if after else F.lit(True)
+    return late_enough & (loaded_on <= through) if through else late_enough | loaded_on.isNull()
+
+
 def _recount(entries: DataFrame) -> DataFrame:
     counts = entries.groupBy(PROVIDER_WEEK).agg(
         F.count_if("new_encounter").alias("total_encounters"),

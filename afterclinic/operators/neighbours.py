@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,11 +47,14 @@ def _rotate(points: DataFrame) -> DataFrame:
 
 
 def _z_order(x: Column, y: Column) -> Column:
-    """Interleave the bits of both coordinates. Clamping outliers loosens boxes but loses nothing."""
-    clamped = [F.least(F.greatest(c, F.lit(0)), F.lit(2**_CURVE_BITS - 1)) for c in (x, y)]
-    # Reading binary digits in base 4 puts a zero bit between every two of them.
-    spread = [F.conv(F.bin(c), 4, 10).cast("bigint") for c in clamped]
-    return reduce(operator.add, (bits * 2**shift for shift, bits in enumerate(spread)))
+    """Interleave the coordinates' bits. Clamping outliers loosens boxes but loses no candidate."""
+
+    def spaced(coordinate: Column) -> Column:
+        clamped = F.least(F.greatest(coordinate, F.lit(0)), F.lit(2**_CURVE_BITS - 1))
+        # Reading binary digits in base 4 puts a zero bit between every two of them.
+        return F.conv(F.bin(clamped), 4, 10).cast("bigint")
+
+    return spaced(x) + 2 * spaced(y)
 
 
 def _boxes(points: DataFrame, part_size: int, fanout: int) -> DataFrame:

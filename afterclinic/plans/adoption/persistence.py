@@ -119,9 +119,9 @@ def discontinuation_survival(
     this_long_or_longer = so_far(Window.orderBy(F.desc("days_used")))
     at_risk = F.sum(F.col("stopped") + F.col("censored")).over(this_long_or_longer)
     goes_on = 1 - F.col("stopped") / F.col("at_risk")
-    return durations.select("days_used", at_risk.alias("at_risk"), "stopped", "censored").withColumn(
-        "survival", F.product(goes_on).over(so_far(Window.orderBy("days_used")))
-    )
+    survival = F.product(goes_on).over(so_far(Window.orderBy("days_used")))
+    steps = durations.select("days_used", at_risk.alias("at_risk"), "stopped", "censored")
+    return steps.withColumn("survival", survival)
 
 
 def _follow_up(tables: Extracts, study: Study) -> DataFrame:

@@ -109,7 +109,7 @@ def _by_covariance(
 def _by_subspace_iteration(
     shares: DataFrame, activities: DataFrame, accounts: int, variance: float, components: int
 ) -> tuple[np.ndarray, DataFrame]:
-    """As `_by_covariance`, by multiplying a few directions with the covariance until they settle."""
+    """As `_by_covariance`, by applying the covariance to a few directions until they settle."""
     width = components + SPARE_DIRECTIONS
     random = [F.xxhash64("activity_id", F.lit(n)) / 2.0**63 for n in range(width)]
     state = activities.withColumn("image", F.array(*random))

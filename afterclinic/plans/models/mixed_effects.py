@@ -4,8 +4,8 @@ For each outcome, net of the calendar weeks' intercepts,
 
     value = (a + a_specialty + a_provider) + (b + b_specialty + b_provider) * use_share + error.
 
-Each level's intercept and slope are jointly normal, and a provider's errors `k` weeks apart have the
-correlation `autocorrelation ** k`. Covariances are held relative to the variance of the errors.
+Each level's intercept and slope are jointly normal, and a provider's errors `k` weeks apart have
+the correlation `autocorrelation ** k`. Covariances are held relative to the variance of the errors.
 """
 
 from __future__ import annotations

@@ -27,9 +27,9 @@ def adoption_propensity(
 ) -> DataFrame:
     """How likely each provider was to take up the tool, judging by work before the pilot.
 
-    It serves to correct for self-selection and to plan the rollout. Providers with encounters before
-    the pilot are dealt into `folds` by id, and each fold is scored by a logistic regression fitted
-    to the others, so no provider's own outcome informs its `propensity`.
+    It serves to correct for self-selection and to plan the rollout. Providers with encounters
+    before the pilot are dealt into `folds` by id, and each fold is scored by a logistic regression
+    fitted to the others, so no provider's own outcome informs its `propensity`.
     """
     return score_propensity(open_panel(spark, source, study, panel), study, folds)
 

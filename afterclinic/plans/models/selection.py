@@ -71,7 +71,7 @@ def matched_pilot_effect(
     weeks = checkpoint(open_panel(spark, source, study, panel))
     changes = changes_around_each_week(weeks)
     when = ["measure", "week_start"]
-    own = changes.where(_at_adoption()).select(F.col("prov_id").alias("adopter_id"), *when, "change")
+    own = changes.where(_at_adoption()).withColumnRenamed("prov_id", "adopter_id")
     theirs = changes.where(~is_adopter()).select(
         F.struct("prov_id", *when).alias("match"), F.col("change").alias("match_change")
     )
@@ -115,8 +115,8 @@ def weighted_contrast(rows: DataFrame) -> DataFrame:
     """Compare the mean `change`, by `weight`, of `adopter` rows with that of the others.
 
     There is one row per outcome, with the numbers of `adopters` and `controls`, their mean changes,
-    the `effect` and its `std_error`. That error takes the weights as given, and treats all rows of a
-    provider as one observation.
+    the `effect` and its `std_error`. That error takes the weights as given, and treats all rows of
+    a provider as one observation.
     """
     providers = rows.groupBy("measure", "adopter", "prov_id").agg(
         F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("change")).alias("part")

@@ -50,8 +50,8 @@ def pilot_bootstrap_interval(
 ) -> DataFrame:
     """95% intervals for adopters' mean before-and-after changes, by resampling providers.
 
-    Unlike a standard error, the interval doesn't assume that the mean is normally distributed, which
-    a few very busy providers can spoil. Draws come from a hash, so reruns agree.
+    Unlike a standard error, the interval doesn't assume that the mean is normally distributed,
+    which a few very busy providers can spoil. Draws come from a hash, so reruns agree.
     """
     changes = checkpoint(adopter_changes(open_panel(spark, source, study, panel)))
     means = resampled_means(changes, resamples)
@@ -113,9 +113,10 @@ def adopter_changes(panel: DataFrame) -> DataFrame:
 def resampled_means(changes: DataFrame, resamples: int, stratum_size: int = 1000) -> DataFrame:
     """Per `measure`, the `resampled` mean change of each of `resamples` bootstrap samples.
 
-    Providers are dealt at random into strata of about `stratum_size`, and each stratum draws as many
-    as it holds from itself, so no task holds all providers and no draw is shuffled. One stratum is
-    the ordinary bootstrap; with more, the variance is the same to one part in `stratum_size`.
+    Providers are dealt at random into strata of about `stratum_size`, and each stratum draws as
+    many as it holds from itself, so no task holds all providers and no draw is shuffled. One
+    stratum is the ordinary bootstrap; with more, the variance is the same to one part in
+    `stratum_size`.
     """
     counts = dict(changes.groupBy("measure").count().collect())
     strata = [math.ceil(counts.get(name, 1) / stratum_size) for name in OUTCOMES]

@@ -90,8 +90,8 @@ def matched_controls(
     """For each adopter, the controls of the same specialty whose earlier workload was closest.
 
     `distance` adds the differences in scheduled and in outside-hours seconds before the pilot. Only
-    providers with a specialty code and scheduled time then take part. Ties go to the lower id, and a
-    control may serve many adopters.
+    providers with a specialty code and scheduled time then take part. Ties go to the lower id, and
+    a control may serve many adopters.
     """
     weeks = open_panel(spark, source, study, panel, (workload_facts, visit_facts))
     return match_controls(Extracts(spark, source), weeks, study, places)

@@ -18,6 +18,7 @@ from afterclinic.operators.labels import with_every_label
 from afterclinic.operators.roster import roster_ids
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.stored import StoredTable
+from afterclinic.sources.views import expose
 from afterclinic.sources.workspace import standing_folder
 from afterclinic.study import PILOT, Period, Study
 
@@ -33,11 +34,13 @@ def provider_week_panel(
 
     The `_per_8h` rates are minutes per eight scheduled hours, null in weeks without any.
     `adoption_week` is the provider's first week with an ambient encounter, and `close_days` pools
-    all of the provider's accounts. The panel replaces the table at `output` and is read back.
+    all of the provider's accounts.
+
+    The panel replaces the table at `output` and the view `provider_week_panel`.
     """
     table = StoredTable(spark, output or standing_folder(spark, "provider_week_panel", source))
     table.replace(build_panel(Extracts(spark, source), study))
-    return table.read()
+    return expose(table.read(), "provider_week_panel")
 
 
 def workload_facts(tables: Extracts, study: Study) -> DataFrame:

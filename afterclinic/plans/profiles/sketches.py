@@ -28,8 +28,8 @@ ACTIVITY_MONTH = ["activity_id", "month_start"]
 def approx_activity_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The typical and the extreme seconds logged on each activity, by month and overall.
 
-    The overall row has a null month and merges the monthly sketches. Each quantile is a logged value
-    whose rank lies within 0.2% of the rows of the true one.
+    The overall row has a null month and merges the monthly sketches. Each quantile is a logged
+    value whose rank lies within 0.2% of the rows of the true one.
     """
     monthly = (
         _dated_log(spark, source, "activity_id", "active_seconds")

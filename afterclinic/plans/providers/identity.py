@@ -13,7 +13,7 @@ PROVIDER, ACCOUNT = "provider", "account"
 
 
 def account_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Provider records and accounts grouped by their links, to find work credited to another record.
+    """Provider records and accounts grouped by their links, to find work credited elsewhere.
 
     A provider names its login account, and an account names the provider credited with its work.
     The two need not agree, which ties records into chains. A group with several providers therefore

@@ -8,25 +8,21 @@ from pyspark.sql import functions as F
 from afterclinic.operators.joins import join_lookup
 from afterclinic.operators.roster import labelled_roster, specialty_names
 from afterclinic.sources.extracts import Extracts, Source
+from afterclinic.sources.views import expose
 
 
-def provider_roster(
-    spark: SparkSession, source: Source, *, view: str = "provider_roster"
-) -> DataFrame:
+def provider_roster(spark: SparkSession, source: Source) -> DataFrame:
     """Active internal providers with their type, login, specialty and subspecialty.
 
     A provider needs a specialty or subspecialty line to be listed, even if its code is unknown.
-    The roster replaces the view `view` in this session, and `global_temp.<view>` in all sessions
-    of the application.
+    Later queries can read the latest roster as `provider_roster`; see `expose`.
     """
     tables = Extracts(spark, source)
     logins = tables["employees"].select("user_id", F.col("login").alias("user_name"))
     roster = join_lookup(labelled_roster(tables), logins, "user_id", "left").select(
         "prov_id", "prov_name", "prov_type", "user_id", "user_name", "specialty", "subspecialty"
     )
-    roster.createOrReplaceTempView(view)
-    roster.createOrReplaceGlobalTempView(view)
-    return spark.table(view)
+    return expose(roster, "provider_roster")
 
 
 def specialty_columns(spark: SparkSession, source: Source) -> DataFrame:

@@ -21,7 +21,8 @@ def chart_closure_weekly(
 
     It has one row for each weekly figure dated after the first day of the report month, repeats
     included. An unknown department, user or definition shows as null and keeps its row.
-    `integer_division` drops fractions of seconds and days, as a source with whole-number totals does.
+    `integer_division` drops fractions of seconds and days, as a source with whole-number totals
+    does.
     """
     tables = Extracts(spark, source)
     series = named_series(tables, study)

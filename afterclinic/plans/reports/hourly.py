@@ -18,6 +18,7 @@ from afterclinic.operators.roster import roster_accounts, roster_ids
 from afterclinic.operators.slots import PROVIDER_HOUR, is_clinic_hour, scheduled_parts
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.stored import StoredTable
+from afterclinic.sources.views import expose
 from afterclinic.sources.workspace import standing_folder
 from afterclinic.study import PILOT, Period, Study
 
@@ -43,13 +44,13 @@ def hourly_activity(
     id -998 holds all active minutes, -997 repeats them if the hour has no scheduled time, and each
     id of the log holds its own. Six PAD rows of 0 minutes keep idle providers in charts.
 
-    The report replaces the table at `output` and is returned as read back. Slots that pass midnight
-    may lose their minutes, unless `split_midnight` puts them on their true dates and hours.
+    The report replaces the table at `output` and the view `hourly_activity`. Slots that pass
+    midnight may lose their minutes, unless `split_midnight` puts them on their true dates.
     """
     table = StoredTable(spark, output or standing_folder(spark, "hourly_activity", source))
     rows = hourly_report(Extracts(spark, source), study.report_month, split_midnight)
     table.replace(rows.drop("report_month"), as_of=str(study.as_of))
-    return table.read()
+    return expose(table.read(), "hourly_activity")
 
 
 def classified_activity(spark: SparkSession, source: Source, *, study: Study = PILOT) -> DataFrame:

@@ -31,7 +31,7 @@ from afterclinic.study import PILOT, Study
 def provider_hour_calendar(
     spark: SparkSession, source: Source, *, study: Study = PILOT
 ) -> DataFrame:
-    """One row for every roster provider, day and hour of the report month, for charts without gaps."""
+    """Every roster provider, day and hour of the report month, for charts without gaps."""
     days = roster_ids(Extracts(spark, source)).withColumn("base_date", each_day(study.report_month))
     labels = {
         "week_key": week_key("base_date"),

@@ -101,7 +101,7 @@ def outside_hours_spikes(
 
 
 def days_without_rest(spark: SparkSession, source: Source, *, min_days: int = 7) -> DataFrame:
-    """Stretches of at least `min_days` on which a provider worked in the record system every day."""
+    """Stretches of `min_days` or more in which a provider used the record system every day."""
     worked_days = (
         roster_activity(Extracts(spark, source), None)
         .groupBy("prov_id", "day")

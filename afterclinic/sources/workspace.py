@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from posixpath import dirname
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +16,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session without the setting falls back on a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        # Spark keeps each application's checkpoints in a subfolder of the configured one.
+        if current is None or not dirname(current).endswith(urlparse(configured).path.strip("./")):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="afterclinic-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="afterclinic-"))
     return context.getCheckpointDir()
 
 

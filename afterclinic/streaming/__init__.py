@@ -5,6 +5,5 @@ is the stored table instead: a micro-batch is reduced, merged with just the mont
 committed together with its batch number, so a batch that is replayed after a stop is skipped.
 
 Each function takes in the files that are new since its last run on the same `output`, and returns
-the table. Schedule it as often as the table should be current. `files_per_batch` breaks a large
-backlog into steps.
+the table. Given a `pace` with an interval, it keeps looking for new files until it is stopped.
 """

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from afterclinic.functions.calendar import day_of
+from afterclinic.functions.calendar import day_of, month_start
 from afterclinic.functions.numeric import total
 from afterclinic.operators.joins import join_null_safe
 from afterclinic.operators.runs import earlier, number_runs
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.stored import StoredTable
-from afterclinic.sources.workspace import checkpoint, fresh_folder
-from afterclinic.streaming.runner import consume
+from afterclinic.sources.workspace import checkpoint, fresh_folder, materialize
+from afterclinic.streaming.runner import CATCH_UP, Pace, consume
 
 ROW_IDENTITY = ["user_id", "activity_ts", "activity_id", "active_seconds", "workspace"]
 # The longest pause that doesn't end a stretch of work.
@@ -20,11 +20,7 @@ SESSION_GAP = "INTERVAL 60 MINUTES"
 
 
 def stream_log_dedup(
-    spark: SparkSession,
-    source: Source,
-    *,
-    output: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, source: Source, *, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Store the log without rows that were sent more than once, and total it by account and day.
 
@@ -39,11 +35,11 @@ def stream_log_dedup(
             return
         rows = log.distinct()
         if kept.exists:
-            rows = join_null_safe(rows, kept.read(kept.months_of(log)), ROW_IDENTITY, "left_anti")
+            rows = _not_stored(materialize(rows), kept)
         kept.append(rows, batch=batch)
 
-    log = Extracts(spark, source).stream("activity_log", files_per_batch)
-    consume(log.where(F.col("activity_ts").isNotNull()).select(ROW_IDENTITY), store, output)
+    log = Extracts(spark, source).stream("activity_log", pace.files_per_batch)
+    consume(log.where(F.col("activity_ts").isNotNull()).select(ROW_IDENTITY), store, output, pace)
     return (
         kept.read()
         .groupBy("user_id", day_of("activity_ts").alias("activity_date"))
@@ -52,11 +48,7 @@ def stream_log_dedup(
 
 
 def stream_work_sessions(
-    spark: SparkSession,
-    source: Source,
-    *,
-    output: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, source: Source, *, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Each account's activity grouped into unbroken stretches of work, kept current.
 
@@ -72,23 +64,30 @@ def stream_work_sessions(
         pieces, months = _hourly_pieces(log), None
         if sessions.exists:
             pieces = checkpoint(pieces)
-            months = sessions.months_of(_within_reach(sessions.read(), pieces))
+            months = _months_within_reach(sessions, pieces)
         sessions.merge(pieces, _join_pieces, months, batch=batch)
 
     log = (
         Extracts(spark, source)
-        .stream("activity_log", files_per_batch)
+        .stream("activity_log", pace.files_per_batch)
         .where(F.col("active_seconds") > 0)
         .select("user_id", "activity_ts", "active_seconds")
     )
-    consume(log.dropna(), store, output)
+    consume(log.dropna(), store, output, pace)
     return sessions.read()
 
 
+def _not_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
+    """Look the batch up in the table first, so that a small batch shuffles no stored rows."""
+    repeats = join_null_safe(table.read(table.months_of(rows)), rows, ROW_IDENTITY, "left_semi")
+    return join_null_safe(rows, repeats, ROW_IDENTITY, "left_anti")
+
+
 def _hourly_pieces(log: DataFrame) -> DataFrame:
     """Rows of one clock hour always share a session, so an account shrinks to a row per hour."""
     return (
-        log.groupBy("user_id", day_of("activity_ts").alias("day"), F.hour("activity_ts").alias("hour"))
+        log.withColumns({"day": day_of("activity_ts"), "hour": F.hour("activity_ts")})
+        .groupBy("user_id", "day", "hour")
         .agg(
             F.min("activity_ts").alias("first_ts"),
             F.max("activity_ts").alias("last_ts"),
@@ -115,8 +114,8 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The stored sessions that come near the span of time that the new pieces cover."""
-    earliest = pieces.agg(F.min("first_ts") - F.expr(SESSION_GAP)).scalar()
-    latest = pieces.agg(F.max("last_ts") + F.expr(SESSION_GAP)).scalar()
-    return stored.where((F.col("last_ts") >= earliest) & (F.col("first_ts") <= latest))
+def _months_within_reach(sessions: StoredTable, pieces: DataFrame) -> list[str]:
+    """The stored months whose sessions end late enough for a new piece to join them."""
+    earliest = month_start(F.min("first_ts") - F.expr(SESSION_GAP)).cast("string")
+    (first,) = pieces.agg(earliest).first()
+    return [month for month in sessions.months if first and month >= first]

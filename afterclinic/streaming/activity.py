@@ -14,18 +14,14 @@ from afterclinic.operators.slots import is_clinic_hour, scheduled_parts
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.stored import StoredTable
 from afterclinic.sources.workspace import fresh_folder
-from afterclinic.streaming.runner import consume, merge_batch
+from afterclinic.streaming.runner import CATCH_UP, Pace, consume, merge_batch
 from afterclinic.study import Period
 
 LOG_FACTS = ["user_id", "activity_ts", "active_seconds"]
 
 
 def stream_active_minutes(
-    spark: SparkSession,
-    source: Source,
-    *,
-    output: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, source: Source, *, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Each roster provider's active minutes per clock hour and type, kept current.
 
@@ -42,8 +38,9 @@ def stream_active_minutes(
     def store(log: DataFrame, batch: int) -> None:
         merge_batch(hours, credit_log(log, roster_accounts(tables), "activity_type"), batch, add_up)
 
-    log = tables.stream("activity_log", files_per_batch)
-    consume(log.select(*LOG_FACTS, activity_type("workspace").alias("activity_type")), store, output)
+    log = tables.stream("activity_log", pace.files_per_batch)
+    typed = log.select(*LOG_FACTS, activity_type("workspace").alias("activity_type"))
+    consume(typed, store, output, pace)
     return hours.read().select(
         "prov_id",
         hour_start("day", "hour").alias("hour_start"),
@@ -57,14 +54,14 @@ def stream_outside_hours_alerts(
     source: Source,
     *,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
     min_seconds: int = 3600,
 ) -> DataFrame:
     """A live list of the days on which a provider worked an hour or more outside scheduled hours.
 
-    `<output>/days` holds every day's total, and `<output>/alerts` the days that reach `min_seconds`.
-    A correction that takes a day back below that withdraws its alert. `last_hour` is the day's
-    latest outside hour with a log row.
+    `<output>/days` holds every day's total, and `<output>/alerts` the days that reach
+    `min_seconds`. A correction that takes a day back below that withdraws its alert. `last_hour` is
+    the day's latest outside hour with a log row.
     """
     tables = Extracts(spark, source)
     output = output or fresh_folder(spark, "outside_hours_alerts")
@@ -84,7 +81,8 @@ def stream_outside_hours_alerts(
         long_days = days.read(months).where(F.col("outside_seconds") >= min_seconds)
         alerts.replace(long_days, months, batch=batch)
 
-    consume(tables.stream("activity_log", files_per_batch).select(LOG_FACTS), store, output)
+    log = tables.stream("activity_log", pace.files_per_batch)
+    consume(log.select(LOG_FACTS), store, output, pace)
     return alerts.read()
 
 

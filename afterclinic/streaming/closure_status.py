@@ -9,7 +9,7 @@ from afterclinic.operators.closure import closure_series, target_flags, usable_w
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.stored import StoredTable
 from afterclinic.sources.workspace import fresh_folder
-from afterclinic.streaming.runner import consume, merge_batch
+from afterclinic.streaming.runner import CATCH_UP, Pace, consume, merge_batch
 from afterclinic.study import PILOT, Study
 
 
@@ -19,7 +19,7 @@ def stream_closure_status(
     *,
     study: Study = PILOT,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Every closure series' latest usable week and the one before it, kept current.
 
@@ -34,7 +34,7 @@ def stream_closure_status(
         rows = _as_status(weeks.withColumn("weeks", F.array(F.struct("week_dt", "mean_days"))))
         merge_batch(status, rows, batch, _latest_two)
 
-    consume(tables.stream("weekly_metrics", files_per_batch), store, output)
+    consume(tables.stream("weekly_metrics", pace.files_per_batch), store, output, pace)
     return status.read()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -13,16 +14,36 @@ from afterclinic.sources.workspace import checkpoint
 EMPTY_BATCH = -1
 
 
-def consume(stream: DataFrame, store: Callable[[DataFrame, int], None], output: str) -> None:
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes in files.
+
+    Attributes:
+        files_per_batch: The most files in one micro-batch, to work off a backlog in steps.
+        interval: How often to look for new files, such as "10 minutes". Without one, the stream
+            ends once it has caught up.
+    """
+
+    files_per_batch: int | None = None
+    interval: str | None = None
+
+
+CATCH_UP = Pace()
+
+
+def consume(
+    stream: DataFrame, store: Callable[[DataFrame, int], None], output: str, pace: Pace = CATCH_UP
+) -> None:
     """Pass what has arrived since the last run on `output` to `store`, batch by batch.
 
     After a stop, Spark repeats the unfinished batch with the same rows and number. If nothing has
     arrived, `store` gets an empty batch, so that its tables exist even before the first file does.
     """
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(store)
         .option("checkpointLocation", f"{output}/_stream")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     try:

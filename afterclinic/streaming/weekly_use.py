@@ -8,7 +8,7 @@ from afterclinic.jobs.utilization_history import UtilizationHistory
 from afterclinic.operators.encounters import is_eligible, stack_sessions
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.workspace import fresh_folder
-from afterclinic.streaming.runner import consume
+from afterclinic.streaming.runner import CATCH_UP, Pace, consume
 from afterclinic.study import PILOT, Study
 
 
@@ -18,7 +18,7 @@ def stream_weekly_utilization(
     *,
     study: Study = PILOT,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """The utilization report's weekly counts, kept current from two independent streams.
 
@@ -27,7 +27,7 @@ def stream_weekly_utilization(
     tables = Extracts(spark, source)
     output = output or fresh_folder(spark, "weekly_utilization")
     history = UtilizationHistory(spark, output)
-    encounters = tables.stream("encounters", files_per_batch).where(is_eligible(study))
-    sessions = tables.stream("ambient_sessions", files_per_batch)
-    consume(stack_sessions(encounters, sessions), history.merge, output)
+    encounters = tables.stream("encounters", pace.files_per_batch).where(is_eligible(study))
+    sessions = tables.stream("ambient_sessions", pace.files_per_batch)
+    consume(stack_sessions(encounters, sessions), history.merge, output, pace)
     return history.weekly.read().drop("first_batch", "last_batch")

@@ -1,7 +1,8 @@
 """Made-up extracts that are as awkward as their keys allow, for comparing queries with their SQL.
 
-One provider and its account hold a third of the facts. There are nulls wherever they can be, copies,
-negative lengths, times that a clock change skips, and dates far outside the observed period.
+One provider and its account hold a third of the facts. There are nulls wherever they can be,
+copies, negative lengths, times that a clock change skips, and dates far outside the observed
+period.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ PROVIDERS = [f"P{n}" for n in range(36)] + ["", "p1", "P1 ", "a:b", "U3", "Ｐ9"
 ACCOUNTS = [f"U{n}" for n in range(48)] + ["", "u1", "P3", "ü:1"]
 WORKSPACES = [None, "AMB-a", "amb-b ", "Tel-", "NONE-x\ny", "", " AMB-c", "AMB", "INP-d", "x\nAMB-"]
 PROVIDER_TYPES = ["Physician", "fellow ", " FELLOW", "FELLOW\n", "NURSE PRACTITIONER", None]
-DEPARTMENT_TEXTS = ["1", "2", " 1\t", "+02", "-3", "1.0", "1e0", "", "x1", "9", "9" * 30, "١", None]
+DEPARTMENTS = ["1", "2", " 1\t", "+02", "-3", "1.0", "1e0", "", "x1", "9", "9" * 30, "١", None]
+SPECIALTY_LINES = [[1], [1, 2], [1, 2, 3]] * 3 + [[2], [3]]
 SLOT_LENGTHS = [30, 30, 40, 60, 240, 480, 480, 0, None, -10, -90, 1439, 1440, 1500, 2880]
 EDGE_DAYS = [
     date.fromisoformat(day)
@@ -70,7 +72,7 @@ def messy_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "provider_specialties": [
             (p, line, mostly(pick([1, 1, 1, 2, 3, 4]), None, 99))
             for p in PROVIDERS
-            for line in ([1] if p == PROVIDERS[0] else pick([[1], [1, 2], [1, 2, 3]] * 3 + [[2], [3]]))
+            for line in ([1] if p == PROVIDERS[0] else pick(SPECIALTY_LINES))
         ],
         "specialties": [(1, "Family"), (2, "FAMILY"), (3, None), (4, "Family")],
         "departments": [(1, "North"), (2, None), (-3, "North")],
@@ -100,7 +102,7 @@ def messy_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "metric_definitions": [(50020,)],
         "metric_summaries": [
             (n, mostly(50019, 50020, None), mostly("3^5", "3^5 ", " 3^5", "3", None))
-            + (pick(DEPARTMENT_TEXTS), skewed(ACCOUNTS))
+            + (pick(DEPARTMENTS), skewed(ACCOUNTS))
             for n in range(80)
         ],
         "weekly_metrics": with_copies(

@@ -165,7 +165,8 @@ def simulated(spark) -> tuple[pd.DataFrame, pd.DataFrame]:
             while len(errors) < 20:
                 errors.append(0.6 * errors[-1] + rng.normal(0, 3 * 0.8))
             use = rng.random(20) * (rng.random() < 0.8)
-            weeks = {"week": range(20), "use_share": use, "value": intercept + effect * use + errors}
+            value = intercept + effect * use + errors
+            weeks = {"week": range(20), "use_share": use, "value": value}
             labels = {"measure": "m", "specialty": specialty, "prov_id": f"P{len(providers)}"}
             providers.append(pd.DataFrame(labels | weeks))
     rows = pd.concat(providers, ignore_index=True).sample(frac=0.8, random_state=1)

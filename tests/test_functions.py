@@ -99,7 +99,10 @@ def test_a_ratio_needs_a_positive_denominator(spark):
             text.provider_type,
             {"physician assistant ": "APP", "fellow": "Fellow", " FELLOW": " FELLOW", None: None},
         ),
-        (text.parse_id, {" +007\t": 7, "-3": -3, "7.0": None, "": None, "9" * 20: None, "٣": None}),
+        (
+            text.parse_id,
+            {" +007\t": 7, "-3": -3, "7.0": None, "": None, "9" * 20: None, "٣": None},
+        ),
     ],
 )
 def test_coded_text(spark, expression, cases):

@@ -134,7 +134,9 @@ def test_a_closure_risk_ignores_its_own_week_and_later_ones(spark, tiny):
     }
     assert_same_rows(
         *(
-            predictions.slow_closure_risk(spark, extracts).where(f"week_dt <= '{week}'").drop("slow")
+            predictions.slow_closure_risk(spark, extracts)
+            .where(F.col("week_dt") <= week)
+            .drop("slow")
             for extracts in (tiny, frames)
         )
     )
@@ -203,7 +205,7 @@ def test_two_accounts_differ_in_only_one_way(spark, tmp_path, options):
     source = write_extracts(
         tmp_path,
         employees=[(user, None, None, None) for user in ("U1", "U2")],
-        activity_log=[logged("2024-01-08", id_, seconds, None, user) for user, id_, seconds in spent],
+        activity_log=[logged("2024-01-08", id_, time, None, user) for user, id_, time in spent],
     )
     found = rows_of(activity_mix_components(spark, source, **options))
     unit = 6**-0.5

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import Window
@@ -26,7 +25,7 @@ def frame_of(session, rows: list[tuple], *names: str):
 def skewed(cluster_like):
     """Facts of which a third have key 0 and a third no key, and a lookup with the even keys."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
-    lookup = cluster_like.range(0, 3000, 2).select(F.col("id").alias("key"), F.lit("x").alias("hit"))
+    lookup = cluster_like.range(0, 3000, 2).toDF("key").withColumn("hit", F.lit("x"))
     return cluster_like.range(3000, numPartitions=8).withColumn("key", key), lookup
 
 
@@ -99,7 +98,9 @@ LAYOUTS = {
 
 def test_nearest_neighbours_agree_with_comparing_all_pairs(spark):
     rng = random.Random(5)
-    candidates = [(f"{name}{n}", name, *at(rng)) for name, at in LAYOUTS.items() for n in range(200)]
+    candidates = [
+        (f"{name}{n}", name, *at(rng)) for name, at in LAYOUTS.items() for n in range(200)
+    ]
     candidates += [("only", "few", 1, 1), ("other", "few", 1, 1)]
     seekers = [
         (f"{group}/{name}{n}", group, *at(rng))

@@ -23,7 +23,7 @@ def plan_of(frame) -> str:
 
 def scans_with(column: str, plan: str) -> list[str]:
     """The column lists of the scans that read a column."""
-    return [columns for columns in re.findall(r"FileScan parquet \[(.*?)]", plan) if column in columns]
+    return [read for read in re.findall(r"FileScan parquet \[(.*?)]", plan) if column in read]
 
 
 @pytest.mark.parametrize("query", [query for name in DESCRIPTIVE for query in SUBJECTS[name]])

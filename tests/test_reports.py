@@ -70,7 +70,7 @@ def closure_figures(tmp_path) -> str:
     figures = [(1, 1), (172800, 2), (259200, 2), (259200, 1), (302400, 1), (None, 2), (100, 0)]
     return write_extracts(
         tmp_path,
-        weekly_metrics=[(1, date(2024, 1, n), *figure) for n, figure in enumerate(figures, start=1)],
+        weekly_metrics=[(1, date(2024, 1, n), *figure) for n, figure in enumerate(figures, 1)],
         metric_summaries=[(1, 50019, "3^5 ", " 007", "nobody")],
         metric_definitions=[(50019,)],
         departments=[(7, "North")],

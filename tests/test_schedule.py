@@ -82,8 +82,8 @@ def around_sixteen_hours(tmp_path) -> str:
 
 def test_clinic_flags(spark, around_sixteen_hours):
     flags = coverage.clinic_flags(spark, around_sixteen_hours, study=JANUARY).toPandas()
-    hours_flagged = (flags.set_index("prov_id").filter(like="clinic_") == "Y").groupby(level=0).sum()
-    assert hours_flagged.T.to_dict("list") == {
+    flagged = (flags.set_index("prov_id").filter(like="clinic_") == "Y").groupby(level=0).sum()
+    assert flagged.T.to_dict("list") == {
         "enough": [744, 168, 24, 16],
         "idle": [744, 0, 0, 0],
         "night": [0, 168, 0, 0],
@@ -100,7 +100,8 @@ def test_an_empty_month_is_low_only_on_request(spark, around_sixteen_hours, incl
 
 
 def test_a_week_over_new_year_is_keyed_by_its_days_in_the_month(spark, tmp_path):
-    weeks = coverage.unscheduled_weeks(spark, write_extracts(tmp_path, **ONE_PROVIDER), study=JANUARY)
+    source = write_extracts(tmp_path, **ONE_PROVIDER)
+    weeks = coverage.unscheduled_weeks(spark, source, study=JANUARY)
     assert rows_of(weeks)[0] == ("P1", "20241", date(2023, 12, 31))
 
 

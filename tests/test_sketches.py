@@ -81,7 +81,8 @@ def test_heavy_accounts_are_found_and_light_ones_are_not(spark, source):
         """
         SELECT *, sum(true_rows) OVER (PARTITION BY month_start)::BIGINT AS true_month_rows
         FROM estimates FULL JOIN (
-            SELECT date_trunc('month', activity_ts)::DATE AS month_start, user_id, count(*) AS true_rows
+            SELECT date_trunc('month', activity_ts)::DATE AS month_start, user_id,
+                   count(*) AS true_rows
             FROM activity_log WHERE activity_ts IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL
         ) USING (month_start, user_id)
         """,

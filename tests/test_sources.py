@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from afterclinic.sources.stored import StoredTable
+from afterclinic.sources.views import publish_view
 from afterclinic.sources.workspace import shared_folder
 from tests.extracts import rows_of
 
@@ -75,26 +76,43 @@ def test_earlier_readers_keep_their_rows_and_old_folders_are_listed(spark, table
     assert rows_of(spark.read.parquet(*table.locations())) == [(JANUARY, 9)]
 
 
+def test_a_published_view_shows_the_current_rows_to_other_sessions(spark, table, amounts):
+    table.merge(amounts((FEBRUARY, 3)), add_up)
+    publish_view(table, "default.amounts")
+    assert rows_of(spark.newSession().table("amounts")) == [(JANUARY, 1), (FEBRUARY, 5)]
+    table.replace(table.read().limit(0))
+    publish_view(table, "default.amounts")
+    emptied = spark.newSession().table("amounts")
+    assert emptied.isEmpty() and emptied.dtypes == [("day", "date"), ("n", "bigint")]
+
+
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
 
 
-def session_on(master: str, setting: str | None) -> Mock:
-    """A stand-in for a session whose context has no checkpoint folder yet."""
+def session_on(master: str, setting: str | None, in_use: str | None = None) -> Mock:
+    """A stand-in for a session, with the checkpoint folder it names and the one it uses so far."""
     session = Mock()
     session.conf.get.return_value = setting
     session.sparkContext.master = master
-    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.getCheckpointDir.return_value = in_use
     return session
 
 
-def test_the_shared_folder_is_the_one_the_session_names():
-    session = session_on("yarn", "hdfs:///shared")
+@pytest.mark.parametrize("in_use", [None, "file:/scratch/1f2e"])
+def test_the_shared_folder_is_the_one_the_session_names(in_use):
+    session = session_on("yarn", "hdfs:///shared", in_use)
     shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_an_application_keeps_its_subfolder():
+    session = session_on("yarn", "hdfs:///shared/", "hdfs://names:8020/shared/1f2e")
+    assert shared_folder(session) == "hdfs://names:8020/shared/1f2e"
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn", None))

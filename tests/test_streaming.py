@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,8 +12,10 @@ import pytest
 
 from afterclinic.catalog import QUERIES
 from afterclinic.sources.schemas import COLUMNS
+from afterclinic.sources.stored import StoredTable
 from afterclinic.streaming.accounts import stream_log_dedup, stream_work_sessions
 from afterclinic.streaming.activity import stream_outside_hours_alerts
+from afterclinic.streaming.runner import Pace
 from tests.compare import assert_same_rows, specified
 from tests.extracts import ONE_PROVIDER, as_table, logged, rows_of, write_extracts
 from tests.failures import stopped_at_write
@@ -45,7 +49,8 @@ def test_shuffled_files_and_two_stops_change_nothing(spark, messy, tmp_path, nam
             pq.write_table(rows, f"{inbox}/{table}.parquet/part-{part}.parquet")
 
     def run():
-        return QUERIES[name](spark, inbox, output=str(tmp_path / "out"), files_per_batch=1)
+        pace = Pace(files_per_batch=1)
+        return QUERIES[name](spark, inbox, output=str(tmp_path / "out"), pace=pace)
 
     deliver(0)
     with stopped_at_write(1, after_commit=True):
@@ -57,6 +62,25 @@ def test_shuffled_files_and_two_stops_change_nothing(spark, messy, tmp_path, nam
     assert_same_rows(run(), specified(messy, name))
 
 
+def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, tiny, tmp_path):
+    inbox, output = inbox_like(tiny, tmp_path / "in", ["activity_log"]), str(tmp_path / "out")
+    arriving = Path(shutil.copyfile(f"{tiny}/activity_log.parquet", tmp_path / "load.parquet"))
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        running = pool.submit(stream_work_sessions, spark, inbox, output=output, pace=pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arriving.rename(Path(inbox, "activity_log.parquet", arriving.name))
+            query.processAllAvailable()
+            assert StoredTable(spark, output).exists and not running.done()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), specified(tiny, "stream_work_sessions"))
+
+
 @pytest.fixture
 def after_load(spark, tmp_path):
     """Add log rows as one more file, run a stream, and return its table."""
