@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclinic.functions.calendar import week_start
+from afterclinic.functions.numeric import holds
 from afterclinic.operators.encounters import PROVIDER_WEEK, is_eligible, stack_sessions
 from afterclinic.plans.reports.utilization import weeks_with_use
 from afterclinic.sources.extracts import Extracts, Source
@@ -32,14 +33,16 @@ def utilization_incremental_merge(
 
     Batch n holds the rows loaded after cutoff n - 1 and through cutoff n, and a last batch holds
     all others. `first_batch` is the one that created a row, and `last_batch` the latest that
-    changed it. Batches that the table at `output` has taken already are skipped.
+    changed it. Batches that the table at `output` has finished are skipped. The last one stays
+    open, so a later run picks up what has been loaded since.
     """
     tables = Extracts(spark, source)
     history = UtilizationHistory(spark, output or fresh_folder(spark, "utilization_history"))
     for batch, (after, through) in enumerate(pairwise([None, *cutoffs, None]), start=1):
         in_batch = _loaded_between(after, through)
         encounters = tables["encounters"].where(in_batch & is_eligible(study))
-        history.merge(stack_sessions(encounters, tables["ambient_sessions"].where(in_batch)), batch)
+        arrivals = stack_sessions(encounters, tables["ambient_sessions"].where(in_batch))
+        history.merge(arrivals, batch, finished=through is not None)
     return history.weekly.read()
 
 
@@ -47,7 +50,7 @@ class UtilizationHistory:
     """The `weekly` table, and the `journal` of encounter ids from which it is recounted.
 
     The journal only grows. It gets an entry when an id's encounter or its first session arrives, so
-    at most two per id, and the entry says which of the two counts that raised. A session that comes
+    at most two per id, and the entry says which of the two is new. A session that comes
     first waits there, without a week, for as long as it takes.
     """
 
@@ -55,49 +58,50 @@ class UtilizationHistory:
         self.journal = StoredTable(spark, f"{output}/journal", by_month_of="week_start")
         self.weekly = StoredTable(spark, f"{output}/weekly", by_month_of="week_start")
 
-    def merge(self, arrivals: DataFrame, batch: int) -> None:
-        """Take in a batch of `stack_sessions`, unless it was taken before. Numbers must rise."""
+    def merge(self, arrivals: DataFrame, batch: int, finished: bool = True) -> None:
+        """Take in a batch of `stack_sessions`, unless it was `finished` before. Numbers must rise.
+
+        Rows that were taken before, in whichever batch, change nothing.
+        """
+        self._catch_up()
         if not self.journal.has_batch(batch):
-            self.journal.append(self._entries(arrivals, batch), batch=batch)
-        if not self.weekly.has_batch(batch):
+            last_finished = batch if finished else batch - 1
+            self.journal.append(self._entries(arrivals, batch), batch=last_finished)
+            self._catch_up()
+
+    def _catch_up(self) -> None:
+        """Recount the months of the journal's latest write, unless that is done."""
+        version = self.journal.version
+        if self.weekly.progress.get("journal_version", 0) < version:
             months = self.journal.last_written_months
-            self.weekly.replace(_recount(self.journal.read(months)), months, batch=batch)
+            counts = _recount(self.journal.read(months))
+            self.weekly.replace(counts, months, journal_version=version)
 
     def _entries(self, arrivals: DataFrame, batch: int) -> DataFrame:
-        sightings = arrivals.select(
-            "encounter_id",
-            "visit_prov_id",
-            week_start("encounter_date").alias("week_start"),
-            "ambient",
-            F.lit(batch).cast("int").alias("batch"),
-        )
+        """An entry for each id whose encounter or first session the journal doesn't know yet."""
+        details = ["encounter_id", *PROVIDER_WEEK, "ambient"]
+        dated = arrivals.withColumn("week_start", week_start("encounter_date"))
+        sightings = dated.select(*details, F.lit(True).alias("new"))
         if self.journal.exists:
             ids = arrivals.select("encounter_id").distinct()
             # Ids tend to rise with time, so this bound lets the scan skip most of the history.
             recent = F.col("encounter_id") >= arrivals.agg(F.min("encounter_id")).scalar()
             known = self.journal.read().where(recent).join(ids, "encounter_id", "left_semi")
-            sightings = sightings.unionByName(known.select(sightings.columns))
+            sightings = sightings.union(known.select(*details, F.lit(False)))
 
-        def first_batch_with(sign: Column) -> Column:
-            return F.min(F.when(sign, F.col("batch")))
+        def seen_only_now(sign: Column) -> Column:
+            return holds(F.bool_and(F.when(sign, F.col("new"))))
 
-        encounter, session = F.col("encounter_batch"), F.col("session_batch")
         return (
             sightings.groupBy("encounter_id")
             .agg(
                 *[F.max(column).alias(column) for column in PROVIDER_WEEK],
-                first_batch_with(F.col("week_start").isNotNull()).alias("encounter_batch"),
-                first_batch_with(F.col("ambient")).alias("session_batch"),
-            )
-            .withColumn("batch", F.greatest(encounter, session))
-            .where(F.col("batch") == batch)
-            .select(
-                "encounter_id",
-                *PROVIDER_WEEK,
-                encounter.eqNullSafe(batch).alias("new_encounter"),
-                session.isNotNull().alias("ambient"),
-                "batch",
+                holds(F.bool_or("ambient")).alias("ambient"),
+                seen_only_now(F.col("week_start").isNotNull()).alias("new_encounter"),
+                seen_only_now(F.col("ambient")).alias("new_session"),
             )
+            .where(F.col("new_encounter") | F.col("new_session"))
+            .withColumn("batch", F.lit(batch).cast("int"))
         )
 
 

@@ -33,7 +33,8 @@ def with_ranks(
         The rows with `group_rows`; `position`, from 0, in the order of value and tiebreak; and the
         number of the group's rows with a lower value (`below`) and with no higher one (`up_to`).
     """
-    order = [*group, value, *tiebreak]
+    # Recomputed after the loss of an executor, a sum could move by a bit and so change blocks.
+    rows, order = checkpoint(rows), [*group, value, *tiebreak]
     ranged = rows.repartitionByRange(blocks, *order) if blocks else rows.repartitionByRange(*order)
     # Range bounds are sampled anew in each evaluation, so the blocks must be fixed before use.
     ranged = checkpoint(ranged.withColumn("block", F.spark_partition_id()))

@@ -26,9 +26,11 @@ from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.workspace import checkpoint
 from afterclinic.study import PILOT, Study
 
-# The seven parameters are free of bounds: the autocorrelation is the tanh of the first, and the
-# sinh of the next three, and of the last three, is a level's covariance as a Cholesky factor.
-AUTOCORRELATION, PROVIDER_LEVEL, SPECIALTY_LEVEL = 0, 1, 4
+# A candidate's autocorrelation, and the covariance of intercept and slope at each level.
+PARAMETERS = ["autocorrelation"] + [
+    f"{level}_{entry}" for level in ("provider", "specialty") for entry in lines.Symmetric._fields
+]
+# Where the search begins, on the unbounded scale that `_parameters` reads.
 START = np.array([0.2, 1.0, 0.0, 0.5, 0.3, 0.0, 0.2])
 # The fit ends when the deviance can fall by less than this, far below statistical meaning.
 DEVIANCE_TOLERANCE = 0.01
@@ -133,30 +135,36 @@ class _Model:
         candidates = F.broadcast(_candidates(self._lagged.sparkSession, points))
         fit = candidates.columns
         providers = self._lagged.join(candidates, "measure").groupBy(*fit, "specialty", "prov_id")
-        providers = lines.with_gain(providers.agg(*self._whitened), _covariance(PROVIDER_LEVEL))
+        providers = lines.with_gain(providers.agg(*self._whitened), _covariance("provider"))
         specialties = providers.groupBy(*fit, "specialty").agg(*self._integrated)
-        specialties = lines.with_gain(specialties, _covariance(SPECIALTY_LEVEL))
+        specialties = lines.with_gain(specialties, _covariance("specialty"))
         return providers, specialties, specialties.groupBy(fit).agg(*self._integrated)
 
 
 def _candidates(spark: SparkSession, points: dict[str, np.ndarray]) -> DataFrame:
     fields = [("measure", pa.string()), ("candidate", pa.int32())]
-    schema = pa.schema(fields + [(f"theta_{n}", pa.float64()) for n in range(len(START))])
+    schema = pa.schema(fields + [(name, pa.float64()) for name in PARAMETERS])
     rows = [
-        dict(zip(schema.names, (measure, number, *point)))
+        dict(zip(schema.names, (measure, number, *_parameters(point))))
         for measure, tried in points.items()
         for number, point in enumerate(tried)
     ]
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
-def _autocorrelation() -> Column:
-    return F.tanh(f"theta_{AUTOCORRELATION}")
+def _parameters(point: np.ndarray) -> list[float]:
+    """Any seven numbers as valid `PARAMETERS`, by way of a Cholesky factor for each level.
+
+    The hyperbolic sine lets the search reach both zero and very large variances in a few steps.
+    """
+    values = [np.tanh(point[0])]
+    for first, below, second in np.sinh(point[1:]).reshape(2, 3):
+        values += [first * first, first * below, below * below + second * second]
+    return values
 
 
-def _covariance(level: int) -> lines.Symmetric:
-    first, below, second = (F.sinh(f"theta_{level + n}") for n in range(3))
-    return lines.Symmetric(first * first, first * below, below * below + second * second)
+def _covariance(level: str) -> lines.Symmetric:
+    return lines.Symmetric(*[F.col(f"{level}_{entry}") for entry in lines.Symmetric._fields])
 
 
 def _lagged_sums(rows: DataFrame) -> DataFrame:
@@ -185,7 +193,7 @@ def _lagged_sums(rows: DataFrame) -> DataFrame:
 
 def _whitened_sums() -> list[Column]:
     """Aggregates: a provider's sums once each week is cleared of what the one before foretells."""
-    carried = or_zero(_autocorrelation() ** F.col("gap"))
+    carried = or_zero(F.pow("autocorrelation", "gap"))
     fresh = 1 - carried * carried
 
     def whitened(sums: Column) -> Column:
@@ -215,9 +223,10 @@ def _deviation(relative_variance: Column) -> Column:
 
 def _variance_components() -> dict[str, Column]:
     columns = {}
-    for name, level in (("specialty", SPECIALTY_LEVEL), ("provider", PROVIDER_LEVEL)):
+    for level in ("specialty", "provider"):
         intercept, cross, slope = _covariance(level)
-        columns[f"{name}_intercept_sd"] = _deviation(intercept)
-        columns[f"{name}_effect_sd"] = _deviation(slope)
-        columns[f"{name}_correlation"] = ratio(cross, F.sqrt(intercept * slope))
-    return columns | {"residual_sd": F.sqrt("variance"), "autocorrelation": _autocorrelation()}
+        columns[f"{level}_intercept_sd"] = _deviation(intercept)
+        columns[f"{level}_effect_sd"] = _deviation(slope)
+        columns[f"{level}_correlation"] = ratio(cross, F.sqrt(intercept * slope))
+    errors = {"residual_sd": F.sqrt("variance"), "autocorrelation": F.col("autocorrelation")}
+    return columns | errors

@@ -80,12 +80,13 @@ def outside_hours_forecast(
     own = Window.partitionBy("prov_id").orderBy("week_start")
     alike = Window.partitionBy("prov_id", scheduled > 0).orderBy("week_start")
     overall = F.avg(minutes).over(earlier(own))
+    swing = F.stddev_samp(minutes).over(earlier(alike))
     usual_schedule = F.avg(scheduled).over(earlier(alike))
     adjustments = {
         "last_week": F.col("previous_minutes") - usual,
         "recent_alike": F.avg(minutes).over(alike.rowsBetween(-6, -1)) - usual,
         "all_weeks": overall - usual,
-        "fullness": usual * ratio(scheduled - usual_schedule, scheduled + usual_schedule),
+        "fullness": swing * ratio(scheduled - usual_schedule, scheduled + usual_schedule),
     }
     history = checkpoint(
         open_panel(spark, source, study, panel, [workload_facts])

@@ -12,6 +12,7 @@ _THROUGHPUT_OPTIONS = (
     "-XX:+IgnoreUnrecognizedVMOptions",
     "-XX:+UseTransparentHugePages",
     "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=512m",
 )
 
 
@@ -22,7 +23,7 @@ def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         SparkSession.builder.master(f"local[{cores}]")
         .appName("afterclinic")
         .config("spark.driver.memory", memory)
-        .config("spark.driver.extraJavaOptions", " ".join(_THROUGHPUT_OPTIONS))
+        .config("spark.driver.extraJavaOptions", " ".join([f"-Xms{memory}", *_THROUGHPUT_OPTIONS]))
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.sql.shuffle.partitions", cores)
         # The extracts compress about ten to one, so small files and shuffles are worth splitting.

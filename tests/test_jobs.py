@@ -143,11 +143,23 @@ def test_utilization_batches_resume_between_the_journal_and_the_counts(spark, me
     so_far = UtilizationHistory(spark, output).weekly.read().drop("first_batch", "last_batch")
     assert_same_rows(so_far, weekly_adoption(spark, two_batches))
 
+    history = UtilizationHistory(spark, output)
     utilization_incremental_merge(spark, messy, output=output)
-    finished = files_in(output)
+    finished = history.journal.locations(), history.weekly.locations()
     replayed = utilization_incremental_merge(spark, messy, output=output)
     assert_same_rows(replayed, specified(messy, "utilization_incremental_merge"))
-    assert files_in(output) == finished
+    assert (history.journal.locations(), history.weekly.locations()) == finished
+
+
+def test_the_last_utilization_batch_takes_later_loads_even_after_a_stop(spark, tiny, output):
+    early_july = {
+        name: Extracts(spark, tiny)[name].where("loaded_on <= DATE '2024-07-05'")
+        for name in ("encounters", "ambient_sessions")
+    }
+    with stopped_at_write(8):
+        utilization_incremental_merge(spark, early_july, output=output)
+    merged = utilization_incremental_merge(spark, tiny, output=output)
+    assert_same_rows(merged, specified(tiny, "utilization_incremental_merge"))
 
 
 # Made up for the test, and corrupted on purpose.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -67,15 +66,26 @@ def test_a_failed_write_changes_neither_rows_nor_progress(table, amounts):
     assert table.has_batch(0) and not table.has_batch(1)
 
 
-def test_earlier_readers_keep_their_rows_and_old_folders_are_listed(spark, table, amounts):
-    earlier, old_folders = table.read(), table.locations()
+def test_earlier_readers_keep_their_rows(spark, table, amounts):
+    earlier = table.read()
     table.replace(amounts((JANUARY, 9)))
     assert rows_of(earlier) == [(JANUARY, 1), (FEBRUARY, 2)]
-    assert sorted(table.superseded()) == sorted(old_folders)
-    assert all(Path(folder).is_dir() for folder in old_folders)
     assert rows_of(spark.read.parquet(*table.locations())) == [(JANUARY, 9)]
 
 
+def test_superseded_folders_hold_all_old_rows_and_no_current_ones(spark, table, amounts):
+    table.replace(amounts((JANUARY, 8)), [JANUARY])
+    table.replace(amounts((JANUARY, 9)), [JANUARY])
+    superseded = StoredTable(spark, table.path).superseded()
+    old_rows = spark.read.parquet(*superseded, recursiveFileLookup=True)
+    assert rows_of(old_rows) == [(JANUARY, 1), (JANUARY, 8)]
+
+
+def test_a_job_cannot_take_over_a_table_that_is_divided_differently(spark, table):
+    with pytest.raises(ValueError, match="not divided by week"):
+        StoredTable(spark, table.path, by_month_of="week")
+
+
 def test_a_published_view_shows_the_current_rows_to_other_sessions(spark, table, amounts):
     table.merge(amounts((FEBRUARY, 3)), add_up)
     publish_view(table, "default.amounts")
