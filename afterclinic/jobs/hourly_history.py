@@ -118,14 +118,15 @@ def merge_late_loads(spark: SparkSession, source: Source, output: str, month: da
     new_loads = sorted(set(_loads_in(tables["activity_log"])) - set(counted))
     late = tables.replacing("activity_log", tables["activity_log"].where(_in_loads(new_loads)))
     stored = table.read([period.first])
-    changes = materialize(_changes(stored, late, period))
+    additions = materialize(_additions(stored, late, period))
+    merged = _added_to(stored, additions)
     if new_loads:
-        upserts = changes.withColumn("report_month", F.lit(period.first))
+        upserts = merged.withColumn("report_month", F.lit(period.first))
         upserts = upserts.withColumnRenamed("new_minutes", "activity_minutes")
-        untouched = stored.join(changes, REPORT_KEY, "left_anti")
+        untouched = stored.join(additions, REPORT_KEY, "left_anti")
         rows = upserts.select(stored.columns).unionByName(untouched)
         table.replace(rows, [period.first], **{str(period.first): counted + new_loads})
-    return changes
+    return merged.where(~F.col("old_minutes").eqNullSafe(F.col("new_minutes")))
 
 
 def _loads_in(log: DataFrame) -> list[str]:
@@ -141,25 +142,27 @@ def _in_loads(loads: list[str]) -> Column:
     return dated | loaded_on.isNull() if UNDATED_LOAD in loads else dated
 
 
-def _changes(stored: DataFrame, late: Extracts, month: Period) -> DataFrame:
-    """Late activity, set against the schedule as it was published, and added to the stored rows."""
-    minutes = F.col("activity_minutes")
-    schedule = stored.where(F.col("activity_id") == SCHEDULED_ID).select(
-        *REPORT_HOUR, minutes.cast("bigint")
+def _additions(stored: DataFrame, late: Extracts, month: Period) -> DataFrame:
+    """The report rows of the late activity alone, set against the schedule as it was published."""
+    schedule = (
+        stored.where(F.col("activity_id") == SCHEDULED_ID)
+        .select(*REPORT_HOUR, F.col("activity_minutes").cast("bigint"))
+        .toDF(*PROVIDER_HOUR, "scheduled_minutes")
     )
-    schedule = schedule.toDF(*PROVIDER_HOUR, "scheduled_minutes")
-    additions = as_report(measure_rows(typed_activity(late, month), schedule))
-    old = F.col("old_minutes")
+    rows = as_report(measure_rows(typed_activity(late, month), schedule))
+    return rows.where(F.col("activity_id") != SCHEDULED_ID)
+
+
+def _added_to(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    """Each addition with its stored row. Picking those rows out first spares the rest a shuffle."""
+    minutes, old = F.col("activity_minutes"), F.col("old_minutes")
+    touched = stored.join(additions, REPORT_KEY, "left_semi")
+    touched = touched.select(*REPORT_KEY, minutes.alias("old_minutes"))
     # Adding truncated minutes would drift, so go back to whole seconds first.
     new = truncated_minutes(or_zero(whole_seconds(old)) + whole_seconds(minutes))
-    return (
-        additions.where(F.col("activity_id") != SCHEDULED_ID)
-        .join(stored.select(*REPORT_KEY, minutes.alias("old_minutes")), REPORT_KEY, "left")
-        .where(old.isNull() | (minutes != 0))
-        .select(
-            *REPORT_KEY,
-            F.when(old.isNull(), "insert").otherwise("update").alias("change_kind"),
-            old,
-            new.alias("new_minutes"),
-        )
+    return additions.join(touched, REPORT_KEY, "left").select(
+        *REPORT_KEY,
+        F.when(old.isNull(), "insert").otherwise("update").alias("change_kind"),
+        old,
+        new.alias("new_minutes"),
     )

@@ -18,6 +18,7 @@ from afterclinic.sources.stored import StoredTable
 from afterclinic.sources.workspace import fresh_folder
 from afterclinic.study import PILOT, Study
 
+# The last load date of each of the pilot's finished batches.
 PILOT_CUTOFFS = (date(2024, 4, 30), date(2024, 5, 31), date(2024, 6, 30))
 
 

@@ -9,6 +9,7 @@ from afterclinic.functions.text import provider_type
 from afterclinic.operators.joins import join_lookup
 from afterclinic.sources.extracts import Extracts
 
+# The line numbers of a provider's specialty and subspecialty, and the label for lacking the latter.
 SPECIALTY_LINE, SUBSPECIALTY_LINE = 1, 2
 NO_SUBSPECIALTY = "(None Listed)"
 

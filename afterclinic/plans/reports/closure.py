@@ -11,6 +11,7 @@ from afterclinic.operators.joins import join_lookup
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.study import PILOT, Study
 
+# What the report calls the metric.
 METRIC_LABEL = "Avg Time (sec) to Closed Enc"
 
 

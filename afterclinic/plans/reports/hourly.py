@@ -24,6 +24,7 @@ from afterclinic.study import PILOT, Period, Study
 
 # Activity ids of the report's own measures. Ids from the log are positive.
 SCHEDULED_ID, ACTIVE_ID, OUTSIDE_ID = -999, -998, -997
+# The hour of the day at which placeholder rows stand.
 PAD_HOUR = 12
 
 REPORT_HOUR = ["activity_prov_id", "activity_date", "activity_hour"]

@@ -22,29 +22,35 @@ class InvalidExtracts(ValueError):
 
 
 class Extracts:
-    """The extracts of one source. `tables["slots"]` gives a table in its declared schema."""
+    """The extracts of one source. `tables["slots"]` gives a table in its declared schema.
+
+    A table's files are listed once, so all its uses see the same rows even if a load lands.
+    """
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
         given = isinstance(source, Mapping)
         self._folder = None if given else str(source).rstrip("/")
-        self._frames = dict(source) if given else {}
+        self._given = dict(source) if given else {}
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._frames:
+        if name in self._given:
             typed = [F.col(column).cast(kind) for column, kind in COLUMNS[name].items()]
-            return self._frames[name].select(typed)
-        return self.spark.read.schema(schema_of(name)).parquet(self._path(name))
+            return self._given[name].select(typed)
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(schema_of(name)).parquet(self._path(name))
+        return self._opened[name]
 
     def replacing(self, name: str, rows: DataFrame) -> Extracts:
         """These extracts, with `rows` in place of one of them."""
         changed = copy.copy(self)
-        changed._frames = self._frames | {name: rows}
+        changed._given = self._given | {name: rows}
         return changed
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An extract as a stream of the files that arrive in it, or as the stream given for it."""
-        if name in self._frames:
+        if name in self._given:
             return self[name]
         reader = self.spark.readStream.schema(schema_of(name))
         if files_per_batch:
@@ -67,8 +73,10 @@ class Extracts:
         return f"{self._folder}/{name}.parquet"
 
     def _schema_problems(self, name: str) -> list[str]:
-        given = self._frames.get(name)
-        found = dict((self.spark.read.parquet(self._path(name)) if given is None else given).dtypes)
+        if name in self._given:
+            found = dict(self._given[name].dtypes)
+        else:
+            found = dict(self.spark.read.parquet(self._path(name)).dtypes)
         return [
             f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
             for column, kind in COLUMNS[name].items()

@@ -1,4 +1,4 @@
-"""Provider workload from the streaming activity log. The other extracts are static."""
+"""Provider workload from the streaming activity log. Each batch sees the other extracts anew."""
 
 from __future__ import annotations
 
@@ -27,7 +27,6 @@ def stream_active_minutes(
 
     The table holds whole seconds, and minutes are truncated only when it is read.
     """
-    tables = Extracts(spark, source)
     output = output or fresh_folder(spark, "active_minutes")
     hours = StoredTable(spark, output, by_month_of="day")
 
@@ -36,9 +35,10 @@ def stream_active_minutes(
         return grouped.agg(F.sum("active_seconds").alias("active_seconds"))
 
     def store(log: DataFrame, batch: int) -> None:
-        merge_batch(hours, credit_log(log, roster_accounts(tables), "activity_type"), batch, add_up)
+        accounts = roster_accounts(Extracts(spark, source))
+        merge_batch(hours, credit_log(log, accounts, "activity_type"), batch, add_up)
 
-    log = tables.stream("activity_log", pace.files_per_batch)
+    log = Extracts(spark, source).stream("activity_log", pace.files_per_batch)
     typed = log.select(*LOG_FACTS, activity_type("workspace").alias("activity_type"))
     consume(typed, store, output, pace)
     return hours.read().select(
@@ -63,7 +63,6 @@ def stream_outside_hours_alerts(
     `min_seconds`. A correction that takes a day back below that withdraws its alert. `last_hour` is
     the day's latest outside hour with a log row.
     """
-    tables = Extracts(spark, source)
     output = output or fresh_folder(spark, "outside_hours_alerts")
     days = StoredTable(spark, f"{output}/days", by_month_of="activity_date")
     alerts = StoredTable(spark, f"{output}/alerts", by_month_of="activity_date")
@@ -76,12 +75,12 @@ def stream_outside_hours_alerts(
     def store(log: DataFrame, batch: int) -> None:
         if alerts.has_batch(batch):
             return
-        merge_batch(days, _outside_hours(tables, log), batch, add_up)
+        merge_batch(days, _outside_hours(Extracts(spark, source), log), batch, add_up)
         months = days.last_written_months
         long_days = days.read(months).where(F.col("outside_seconds") >= min_seconds)
         alerts.replace(long_days, months, batch=batch)
 
-    log = tables.stream("activity_log", pace.files_per_batch)
+    log = Extracts(spark, source).stream("activity_log", pace.files_per_batch)
     consume(log.select(LOG_FACTS), store, output, pace)
     return alerts.read()
 

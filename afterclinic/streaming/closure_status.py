@@ -25,16 +25,17 @@ def stream_closure_status(
 
     Latest goes by the week's date, not by when it arrived.
     """
-    tables = Extracts(spark, source)
     output = output or fresh_folder(spark, "closure_status")
     status = StoredTable(spark, output)
 
     def store(figures: DataFrame, batch: int) -> None:
-        weeks = usable_weeks(figures).join(closure_series(tables, study), "summary_id", "left_semi")
+        series = closure_series(Extracts(spark, source), study)
+        weeks = usable_weeks(figures).join(series, "summary_id", "left_semi")
         rows = _as_status(weeks.withColumn("weeks", F.array(F.struct("week_dt", "mean_days"))))
         merge_batch(status, rows, batch, _latest_two)
 
-    consume(tables.stream("weekly_metrics", pace.files_per_batch), store, output, pace)
+    arriving = Extracts(spark, source).stream("weekly_metrics", pace.files_per_batch)
+    consume(arriving, store, output, pace)
     return status.read()
 
 

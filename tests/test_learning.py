@@ -15,7 +15,7 @@ from afterclinic.plans.models.components import activity_mix_components
 from afterclinic.sources.extracts import Extracts
 from afterclinic.sources.stored import StoredTable
 from afterclinic.study import PILOT
-from tests.compare import assert_same_rows, run_sql, specified
+from tests.compare import assert_same_rows, specified
 from tests.extracts import ONE_PROVIDER, logged, rows_of, write_extracts
 
 MODELS = [
@@ -73,17 +73,7 @@ def test_a_propensity_ignores_the_providers_own_outcome_and_later_weeks(spark, s
 
 def test_the_forecast_beats_repeating_last_week(spark, sample, panel_of):
     forecast = predictions.outside_hours_forecast(spark, sample, panel=panel_of(sample))
-    expected = run_sql(
-        sample,
-        """
-        SELECT prov_id, week_start, outside_seconds / 60 AS actual_minutes,
-               lag(outside_seconds) OVER (PARTITION BY prov_id ORDER BY week_start) / 60
-                   AS previous_minutes
-        FROM panel QUALIFY week_start >= DATE '2024-06-02'
-        """,
-        panel=specified(sample, "provider_week_panel"),
-    )
-    assert_same_rows(forecast.drop("predicted_minutes"), expected)
+    assert_same_rows(forecast.drop("predicted_minutes"), specified(sample, "weeks_to_forecast"))
     rows = forecast.toPandas()
     errors = rows.filter(regex="^pre").sub(rows.actual_minutes, axis=0).abs().mean()
     assert (rows.predicted_minutes >= 0).all()
@@ -106,18 +96,8 @@ def test_a_forecast_ignores_its_own_week_and_later_ones(spark, tiny):
 
 def test_closure_risk_beats_last_week_and_the_base_rate(spark, sample):
     risks = predictions.slow_closure_risk(spark, sample)
-    weeks = specified(sample, "closure_weeks")
-    expected = run_sql(
-        sample,
-        """
-        SELECT summary_id, week_dt, (days > 3)::INT AS slow,
-               lag(slow) OVER (PARTITION BY summary_id ORDER BY week_dt) AS previous_slow
-        FROM weeks QUALIFY week_dt > DATE '2024-06-01' AND previous_slow IS NOT NULL
-        """,
-        weeks=weeks,
-    )
-    assert_same_rows(risks.drop("risk"), expected)
-    rows, weeks = risks.toPandas(), weeks.to_pandas()
+    assert_same_rows(risks.drop("risk"), specified(sample, "closure_weeks_to_score"))
+    rows, weeks = risks.toPandas(), specified(sample, "closure_weeks").to_pandas()
     rows["base_rate"] = (weeks.days[weeks.week_dt <= date(2024, 6, 1)] > 3).mean()
     errors = rows[["risk", "previous_slow", "base_rate"]].sub(rows.slow, axis=0).pow(2).mean()
     assert rows.risk.between(0, 1).all()
@@ -178,15 +158,8 @@ def test_clusters_fit_better_than_the_busiest_quarter_of_the_day(spark, source):
 
 @pytest.mark.parametrize("options", [{}, {"dense_limit": 0}], ids=["covariance", "iteration"])
 def test_components_agree_with_a_singular_value_decomposition(spark, source, options):
-    log = run_sql(
-        source,
-        """
-        SELECT user_id, activity_id, active_seconds FROM activity_log JOIN employees USING (user_id)
-        WHERE activity_id IS NOT NULL AND active_seconds > 0
-        """,
-    ).to_pandas()
-    seconds = log.pivot_table("active_seconds", "user_id", "activity_id", "sum", fill_value=0)
-    profiles = seconds.div(seconds.sum(axis=1), axis=0)
+    shares = specified(source, "account_activity_shares").to_pandas()
+    profiles = shares.pivot_table("share", "user_id", "activity_id", fill_value=0)
     _, singular, axes = np.linalg.svd(profiles - profiles.mean(), full_matrices=False)
 
     found = activity_mix_components(spark, source, **options).toPandas().sort_values("activity_id")

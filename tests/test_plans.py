@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import re
+from pathlib import Path
 
 import pytest
 
@@ -53,6 +54,7 @@ def test_the_log_is_aggregated_before_its_first_shuffle(request, tiny, session):
 
 
 def test_every_query_is_documented_and_needs_only_a_session_and_a_source():
-    for query in QUERIES.values():
-        assert inspect.getdoc(query)
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert inspect.getdoc(query) and f"`{name}`" in readme
         inspect.signature(query).bind("spark", "source")

@@ -3,96 +3,67 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from afterclinic.plans.profiles import sketches
 from afterclinic.sources.stored import StoredTable
-from tests.compare import run_sql
+from tests.compare import specified
 
-BY_MONTH_AND_OVERALL = """
-    SELECT *, unnest([date_trunc('month', activity_ts)::DATE, NULL]) AS month_start
-    FROM activity_log WHERE activity_ts IS NOT NULL AND activity_id IS NOT NULL
-"""
-SAME_GROUP = "e.activity_id = t.activity_id AND e.month_start IS NOT DISTINCT FROM t.month_start"
 
-
-@pytest.fixture(params=["sample", "messy", "empty"])
+@pytest.fixture(params=["large", "messy", "empty"])
 def source(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def keyed(table: pa.Table) -> dict[tuple, dict]:
+    """A table's rows by their first two columns, which must not repeat."""
+    rows = {tuple(row.values())[:2]: row for row in table.to_pylist()}
+    assert len(rows) == table.num_rows
+    return rows
+
+
 def test_quantiles_are_logged_values_of_nearly_the_right_rank(spark, source):
-    groups = run_sql(
-        source,
-        f"""
-        SELECT e.*, seconds FROM estimates e FULL JOIN (
-            SELECT activity_id, month_start, list(active_seconds ORDER BY active_seconds) AS seconds
-            FROM ({BY_MONTH_AND_OVERALL}) WHERE active_seconds IS NOT NULL GROUP BY ALL
-        ) t ON {SAME_GROUP}
-        """,
-        estimates=sketches.approx_activity_quantiles(spark, source).toArrow(),
-    )
-    for group in groups.to_pylist():
-        seconds = np.array(group["seconds"])
-        assert group["row_count"] == len(seconds)
+    estimates = keyed(sketches.approx_activity_quantiles(spark, source).toArrow())
+    exact = keyed(specified(source, "sorted_activity_seconds"))
+    assert estimates.keys() == exact.keys()
+    for group, estimate in estimates.items():
+        seconds = np.array(exact[group]["seconds"])
+        assert estimate["row_count"] == len(seconds)
         for name, fraction in sketches.QUANTILES.items():
-            ranks = np.flatnonzero(seconds == group[name]) + 1
+            ranks = np.flatnonzero(seconds == estimate[name]) + 1
             assert np.abs(ranks - fraction * len(seconds)).min() <= 0.002 * len(seconds) + 1
 
 
 def test_reach_is_within_five_percent(spark, source):
-    groups = run_sql(
-        source,
-        f"""
-        SELECT e.*, t.* EXCLUDE (activity_id, month_start) FROM estimates e FULL JOIN (
-            SELECT activity_id, month_start, count(*) AS true_row_count,
-                   count(DISTINCT user_id) AS true_users,
-                   count(DISTINCT (user_id, date_trunc('hour', activity_ts))) AS true_user_hours
-            FROM ({BY_MONTH_AND_OVERALL}) WHERE user_id IS NOT NULL GROUP BY ALL
-        ) t ON {SAME_GROUP}
-        """,
-        estimates=sketches.approx_activity_reach(spark, source).toArrow(),
-    )
-    for group in groups.to_pylist():
-        assert group["row_count"] == group["true_row_count"]
+    estimates = keyed(sketches.approx_activity_reach(spark, source).toArrow())
+    exact = keyed(specified(source, "exact_activity_reach"))
+    assert estimates.keys() == exact.keys()
+    for group, estimate in estimates.items():
+        assert estimate["row_count"] == exact[group]["row_count"]
         for name in ("users", "user_hours"):
-            assert group[name] >= 1
-            assert group[name] == pytest.approx(group[f"true_{name}"], rel=0.05, abs=2)
+            assert estimate[name] >= 1
+            assert estimate[name] == pytest.approx(exact[group][name], rel=0.05, abs=2)
 
 
 def test_stored_months_combine_without_the_log(spark, tiny, tmp_path):
     sketches.approx_activity_reach(spark, tiny, output=str(tmp_path))
     spring = StoredTable(spark, str(tmp_path)).read().where("month(month_start) IN (3, 4)")
     combined = sketches.estimate_reach(spring).where("month_start IS NULL")
-    exact = run_sql(
-        tiny,
-        """
-        SELECT activity_id, count(DISTINCT user_id) AS users FROM activity_log
-        WHERE month(activity_ts) IN (3, 4) AND activity_id IS NOT NULL GROUP BY ALL HAVING users > 0
-        """,
-    )
-    found = dict(combined.select("activity_id", "users").collect())
-    assert found == dict(zip(*exact.to_pydict().values()))
+    log = specified(tiny, "log_by_month_and_overall").to_pandas().dropna(subset="user_id")
+    exact = log[log.activity_ts.dt.month.isin([3, 4])].groupby("activity_id").user_id.nunique()
+    assert dict(combined.select("activity_id", "users").collect()) == exact.to_dict()
 
 
 def test_heavy_accounts_are_found_and_light_ones_are_not(spark, source):
-    accounts = run_sql(
-        source,
-        """
-        SELECT *, sum(true_rows) OVER (PARTITION BY month_start)::BIGINT AS true_month_rows
-        FROM estimates FULL JOIN (
-            SELECT date_trunc('month', activity_ts)::DATE AS month_start, user_id,
-                   count(*) AS true_rows
-            FROM activity_log WHERE activity_ts IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL
-        ) USING (month_start, user_id)
-        """,
-        estimates=sketches.approx_heavy_accounts(spark, source).toArrow(),
-    )
-    for account in accounts.to_pylist():
-        rows, month_rows = account["true_rows"], account["true_month_rows"]
-        if account["estimated_rows"] is None:
-            assert rows < 0.02 * month_rows
-        else:
+    heavy = keyed(sketches.approx_heavy_accounts(spark, source).toArrow())
+    exact = keyed(specified(source, "monthly_account_rows"))
+    assert heavy.keys() <= exact.keys()
+    for account, counts in exact.items():
+        rows, month_rows = counts["account_rows"], counts["month_rows"]
+        if account in heavy:
             assert rows >= 0.01 * month_rows
-            assert account["month_rows"] == month_rows
-            assert abs(account["estimated_rows"] - rows) <= 0.005 * month_rows
+            assert heavy[account]["month_rows"] == month_rows
+            assert abs(heavy[account]["estimated_rows"] - rows) <= 0.005 * month_rows
+        else:
+            assert rows < 0.02 * month_rows
