@@ -26,15 +26,13 @@ def densify(entries: str, length: Column) -> Column:
     return F.slice(F.concat(filled, F.array_repeat(F.lit(0.0), length)), 1, length)
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The inner product of two vectors."""
-    products = F.zip_with(left, right, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-
-
 def times_matrix(vector: str, matrix: np.ndarray) -> Column:
-    """A row vector multiplied by a constant matrix."""
-    return F.transform(array_literal(matrix.T), lambda column: dot(vector, column))
+    """A row vector multiplied by a constant matrix, written out so that Spark compiles it."""
+    entries = [
+        " + ".join(f"`{vector}`[{n}] * {weight!r}D" for n, weight in enumerate(column))
+        for column in matrix.T.tolist()
+    ]
+    return F.expr(f"array({', '.join(entries)})")
 
 
 def weighted_sum(vector: str, weight: str, length: int) -> Column:

@@ -33,12 +33,13 @@ def nearest_neighbours(
     part_size = 1
     while part_size * fanout < largest_group:
         part_size *= fanout
-    frontier = _rotate(seekers).withColumn("box", F.lit(0).cast("bigint"))
+    no_limit = F.lit(None).cast("bigint")
+    frontier = _rotate(seekers).withColumns({"box": F.lit(0).cast("bigint"), "radius": no_limit})
     while part_size > 1:
         frontier = checkpoint(_descend(frontier, _boxes(points, part_size, fanout), places))
         part_size //= fanout
     nearest = _descend(frontier, _boxes(points, 1, fanout), places)
-    return nearest.select("id", "group", "place", "witness.neighbour", "witness.distance")
+    return nearest.select("id", "group", "place", "neighbour", "distance")
 
 
 def _rotate(points: DataFrame) -> DataFrame:
@@ -73,26 +74,40 @@ def _boxes(points: DataFrame, part_size: int, fanout: int) -> DataFrame:
 
 
 def _descend(frontier: DataFrame, boxes: DataFrame, places: int) -> DataFrame:
-    """Open each seeker's boxes and keep the parts that may still hold one of its nearest."""
-
-    def with_first_id(distance: Column) -> Column:
-        return F.struct(distance.alias("distance"), F.col("first.id").alias("neighbour"))
+    """Open each seeker's boxes and keep the parts that may still hold one of its nearest.
 
+    Each part's first point is a real `neighbour`, so the best `places` of them set a `radius`
+    beyond which nothing can place. It shrinks from level to level.
+    """
     to_first = F.greatest(*[F.abs(F.col(axis) - F.col(f"first.{axis}")) for axis in "uv"])
     to_bounds = F.greatest(
         F.lit(0),
         *[F.col(f"bounds.min_{axis}") - F.col(axis) for axis in "uv"],
         *[F.col(axis) - F.col(f"bounds.max_{axis}") for axis in "uv"],
     )
-    best_first = Window.partitionBy("id").orderBy("witness")
+    best_first = Window.partitionBy("id").orderBy("distance", "neighbour")
     all_parts = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    keyed = frontier.select("id", "group", "u", "v", F.struct("group", "box").alias("box_key"))
+    seeker = ["id", "group", "u", "v"]
+    at_best, radius = F.col("at_best"), F.col("radius")
+    wins_a_tie = (at_best == radius) & (F.col("neighbour") <= F.col("last_placed"))
     return (
-        join_lookup(keyed, boxes, "box_key")
-        .select("id", "group", "u", "v", F.inline("parts"))
-        .withColumns({"witness": with_first_id(to_first), "at_best": with_first_id(to_bounds)})
-        .withColumn("place", F.row_number().over(best_first))
-        .withColumn("to_beat", F.nth_value("witness", places).over(all_parts))
-        .where(F.col("to_beat").isNull() | (F.col("at_best") <= F.col("to_beat")))
-        .select("id", "group", "u", "v", F.col("number").alias("box"), "place", "witness")
+        join_lookup(frontier.withColumn("box_key", F.struct("group", "box")), boxes, "box_key")
+        .select(*seeker, radius, F.inline("parts"))
+        .select(
+            *seeker,
+            radius,
+            F.col("number").alias("box"),
+            F.col("first.id").alias("neighbour"),
+            to_first.alias("distance"),
+            to_bounds.alias("at_best"),
+        )
+        .where(radius.isNull() | (at_best <= radius))
+        .withColumns(
+            {
+                "place": F.row_number().over(best_first),
+                "radius": F.nth_value("distance", places).over(all_parts),
+                "last_placed": F.nth_value("neighbour", places).over(all_parts),
+            }
+        )
+        .where(radius.isNull() | (at_best < radius) | wins_a_tie)
     )

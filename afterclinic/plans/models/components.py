@@ -120,10 +120,11 @@ def _by_subspace_iteration(
         width = int(independent.sum())
         orthonormal = directions[:, independent] / np.sqrt(scales[independent])
         basis = state.withColumn("basis", times_matrix("image", orthonormal)).drop("image")
-        state = materialize(_times_covariance(shares, basis, accounts, width))
+        state = checkpoint(_times_covariance(shares, materialize(basis), accounts, width))
 
-        lengths = _inner_products(state, "image", "image", width)
-        variances, rotation = np.linalg.eigh(_inner_products(state, "basis", "image", width))
+        both = _inner_products(state, F.concat("basis", "image"), "image", width)
+        covariances, lengths = np.split(both, 2)
+        variances, rotation = np.linalg.eigh(covariances)
         variances, rotation = variances[::-1][:components], rotation[:, ::-1][:, :components]
         squared_residuals = np.diag(rotation.T @ lengths @ rotation) - variances**2
         if squared_residuals.max() <= (RESIDUAL_TOLERANCE * variance) ** 2:
@@ -155,7 +156,7 @@ def _times_covariance(shares: DataFrame, basis: DataFrame, accounts: int, width:
     )
 
 
-def _inner_products(state: DataFrame, left: str, right: str, width: int) -> np.ndarray:
+def _inner_products(state: DataFrame, left: Column | str, right: str, width: int) -> np.ndarray:
     """The small square matrix of inner products between two sets of directions."""
     rows = (
         state.select(right, F.posexplode(left).alias("row", "entry"))
