@@ -5,16 +5,19 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from afterclinic.catalog import QUERIES, SUBJECTS
+from afterclinic.jobs.closure_history import upsert_closure_run
 from afterclinic.jobs.extract_load import load_activity_extracts
 from afterclinic.jobs.hourly_history import merge_late_loads, publish_months
 from afterclinic.session import local_session
-from afterclinic.sources.extracts import InvalidExtracts
+from afterclinic.sources.extracts import Extracts
+from afterclinic.sources.schemas import COLUMNS
 from afterclinic.sources.stored import StoredTable
 from afterclinic.sources.views import publish_view
 from afterclinic.streaming.runner import Pace
@@ -26,8 +29,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.command(args)
-    except InvalidExtracts as error:
-        print(f"The extracts are unfit for reporting: {error}", file=sys.stderr)
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
+        print(f"afterclinic: {error}", file=sys.stderr)
         return 1
     return 0
 
@@ -50,7 +53,16 @@ def _run(args: argparse.Namespace) -> None:
         table = StoredTable(spark, args.output)
         table.replace(result)
         result = table.read()
-    result.show()
+    result.show(truncate=40)
+
+
+def _check(args: argparse.Namespace) -> None:
+    Extracts(_session(args), args.source).validate(COLUMNS)
+    print("The extracts have their declared columns, types and keys.")
+
+
+def _upsert_closure(args: argparse.Namespace) -> None:
+    upsert_closure_run(_session(args), args.source, args.output, Study(as_of=args.as_of))
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -86,18 +98,23 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
 
-    def spark_command(name: str, command, purpose: str) -> argparse.ArgumentParser:
+    def spark_command(name: str, command: Callable, purpose: str, writes: bool = True):
         sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(command=command)
         sub.add_argument("--source", required=True, help="the folder to read")
-        sub.add_argument("--output", required=command is not _run, help="the folder to write")
+        if writes:
+            sub.add_argument("--output", required=True, help="the table's folder")
         sub.add_argument("--local", action="store_true", help="tune Spark for this one machine")
         return sub
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    run = spark_command("run", _run, "run a query, store its result and show the first rows")
+    today = {"default": date.today(), "help": "default: today", **day}
+    spark_command("check", _check, "check the extracts' columns, types and keys", writes=False)
+
+    run = spark_command("run", _run, "run a query and show its first rows", writes=False)
+    run.add_argument("--output", help="the folder in which to store the result")
     run.add_argument("query", choices=QUERIES, metavar="query")
-    run.add_argument("--as-of", default=date.today(), help="default: today", **day)
+    run.add_argument("--as-of", **today)
     run.add_argument("--pilot-start", default=PILOT.pilot_start, help="default: %(default)s", **day)
     run.add_argument(
         "--observed",
@@ -117,6 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     merge = spark_command("merge-late", _merge_late, "merge late log rows into a published month")
     merge.add_argument("month", type=_month, help="YYYY-MM")
 
+    upsert = spark_command("upsert-closure", _upsert_closure, "add one run to the closure history")
+    upsert.add_argument("--as-of", **today)
+
     spark_command("load", _load, "load new comma-separated log extracts into a typed table")
 
     view = commands.add_parser("view", help="point a view of the catalog at a stored table")

@@ -11,7 +11,7 @@ from afterclinic.functions.numeric import or_zero, ratio
 from afterclinic.operators.closure import THREE_DAY, closure_weeks
 from afterclinic.operators.runs import earlier
 from afterclinic.plans.models.regression import fit_probability, fit_weighted_mean
-from afterclinic.plans.pilot.panel import is_adopter, open_panel, workload_facts
+from afterclinic.plans.pilot.panel import BASELINE_FACTS, is_adopter, open_panel, workload_facts
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.workspace import checkpoint
 from afterclinic.study import PILOT, Study
@@ -31,7 +31,7 @@ def adoption_propensity(
     before the pilot are dealt into `folds` by id, and each fold is scored by a logistic regression
     fitted to the others, so no provider's own outcome informs its `propensity`.
     """
-    return score_propensity(open_panel(spark, source, study, panel), study, folds)
+    return score_propensity(open_panel(spark, source, study, panel, BASELINE_FACTS), study, folds)
 
 
 def score_propensity(panel: DataFrame, study: Study, folds: int = 5) -> DataFrame:

@@ -10,7 +10,7 @@ from afterclinic.operators.joins import join_lookup
 from afterclinic.operators.labels import with_every_label
 from afterclinic.plans.models.predictions import score_propensity
 from afterclinic.plans.pilot.controls import changes_around_each_week, match_controls
-from afterclinic.plans.pilot.panel import is_adopter, open_panel, with_every_outcome
+from afterclinic.plans.pilot.panel import BASELINE_FACTS, is_adopter, open_panel, with_every_outcome
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.workspace import checkpoint
 from afterclinic.study import PILOT, Study
@@ -36,7 +36,7 @@ def baseline_balance(
         "close_days": F.avg("close_days"),
     }
     providers = (
-        open_panel(spark, source, study, panel)
+        open_panel(spark, source, study, panel, BASELINE_FACTS)
         .where(F.col("week_start") < study.pilot_week)
         .groupBy("prov_id", is_adopter().alias("adopter"))
         .agg(*[mean.alias(name) for name, mean in characteristics.items()])

@@ -11,6 +11,7 @@ from afterclinic.operators.neighbours import nearest_neighbours
 from afterclinic.operators.roster import SPECIALTY_LINE
 from afterclinic.operators.runs import earlier
 from afterclinic.plans.pilot.panel import (
+    baseline_workload_facts,
     by_outcome,
     is_adopter,
     open_panel,
@@ -93,7 +94,7 @@ def matched_controls(
     providers with a specialty code and scheduled time then take part. Ties go to the lower id, and
     a control may serve many adopters.
     """
-    weeks = open_panel(spark, source, study, panel, (workload_facts, visit_facts))
+    weeks = open_panel(spark, source, study, panel, (baseline_workload_facts, visit_facts))
     return match_controls(Extracts(spark, source), weeks, study, places)
 
 

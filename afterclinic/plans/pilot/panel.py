@@ -50,6 +50,11 @@ def workload_facts(tables: Extracts, study: Study) -> DataFrame:
     return hours.select("prov_id", "day", *WORKLOAD_MEASURES)
 
 
+def baseline_workload_facts(tables: Extracts, study: Study) -> DataFrame:
+    """The `workload_facts` before the pilot. Later log rows are dropped before any shuffle."""
+    return workload_facts(tables, study).where(F.col("day") < study.pilot_week)
+
+
 def visit_facts(tables: Extracts, study: Study) -> DataFrame:
     """Each visit, and whether it used the tool."""
     visits = provider_visits(tables, study).select("visit_prov_id", "encounter_date", "ambient")
@@ -65,6 +70,8 @@ def closure_facts(tables: Extracts, study: Study) -> DataFrame:
 
 
 ALL_FACTS = (workload_facts, visit_facts, closure_facts)
+# Enough for analyses that read only the weeks before the pilot, and who adopted.
+BASELINE_FACTS = (baseline_workload_facts, visit_facts, closure_facts)
 
 
 def build_panel(tables: Extracts, study: Study, facts: Sequence[Facts] = ALL_FACTS) -> DataFrame:

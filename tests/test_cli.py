@@ -31,8 +31,15 @@ def test_publish_says_which_months_it_wrote(tiny, tmp_path, capsys):
     assert capsys.readouterr().out == "Published: 2024-02\nPublished: 2024-01, 2024-03\n"
 
 
+def test_a_closure_run_is_stamped_with_its_as_of_date(spark, tiny, tmp_path):
+    main(["upsert-closure", "--as-of", "2024-03-20", "--source", tiny, "--output", str(tmp_path)])
+    runs = StoredTable(spark, str(tmp_path)).read().select("last_run").distinct().collect()
+    assert [str(run) for (run,) in runs] == ["2024-03-20"]
+
+
 @pytest.mark.usefixtures("spark")
-def test_unfit_extracts_give_a_message_and_a_failing_status(tmp_path, capsys):
+@pytest.mark.parametrize("command", [["check"], ["run", "monthly_report_run"]])
+def test_unfit_extracts_give_a_message_and_a_failing_status(tmp_path, capsys, command):
     source = write_extracts(tmp_path, providers=ONE_PROVIDER["providers"] * 2)
-    assert main(["run", "monthly_report_run", "--source", source]) == 1
+    assert main([*command, "--source", source]) == 1
     assert "providers repeats 1 value(s) of its key prov_id" in capsys.readouterr().err

@@ -58,6 +58,13 @@ def test_propensity_is_calibrated_and_tells_adopters_apart(spark, large, panel_o
     assert np.greater.outer(adopters, others).mean() >= 0.7
 
 
+def test_propensity_is_the_same_with_and_without_a_stored_panel(spark, sample, panel_of):
+    assert_same_rows(
+        predictions.adoption_propensity(spark, sample),
+        predictions.adoption_propensity(spark, sample, panel=panel_of(sample)),
+    )
+
+
 def test_a_propensity_ignores_the_providers_own_outcome_and_later_weeks(spark, sample, panel_of):
     panel = StoredTable(spark, panel_of(sample)).read()
     before = predictions.score_propensity(panel, PILOT).where("adopted = 1").first()

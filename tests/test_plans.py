@@ -10,7 +10,7 @@ import pytest
 
 from afterclinic.catalog import QUERIES, SUBJECTS
 from afterclinic.operators.activity import provider_hours
-from afterclinic.plans.pilot.panel import build_panel
+from afterclinic.plans.pilot.panel import BASELINE_FACTS, build_panel
 from afterclinic.plans.reports.hourly import hourly_report
 from afterclinic.sources.extracts import Extracts
 from afterclinic.study import PILOT
@@ -46,6 +46,11 @@ def test_the_panel_reads_only_three_columns_of_the_log(spark, tiny):
     assert re.sub(r"#\d+", "", columns) == "user_id,activity_ts,active_seconds"
 
 
+def test_a_baseline_panel_drops_later_log_rows_at_the_scan(spark, tiny):
+    plan = plan_of(build_panel(Extracts(spark, tiny), PILOT, BASELINE_FACTS))
+    assert re.search(r"Filter .*activity_ts#\d+ < 2024-03-03 00:00:00", plan)
+
+
 @pytest.mark.parametrize("session", ["spark", "cluster_like"])
 def test_the_log_is_aggregated_before_its_first_shuffle(request, tiny, session):
     plan = plan_of(provider_hours(Extracts(request.getfixturevalue(session), tiny)))
