@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclinic.functions.numeric import or_zero, total
+from afterclinic.sources.extracts import HOWEVER_LATE
 from afterclinic.sources.schemas import COLUMNS
 from afterclinic.sources.stored import StoredTable
 from afterclinic.sources.workspace import fresh_folder
@@ -57,7 +58,7 @@ def load_activity_extracts(
 
 def _read_text(spark: SparkSession, inbox: str, line_end: str) -> DataFrame:
     """Fields are declared as text and typed afterwards, so that unreadable ones can be kept."""
-    return spark.readStream.options(**CSV_FORMAT).csv(
+    return spark.readStream.options(**CSV_FORMAT, **HOWEVER_LATE).csv(
         str(inbox),
         schema=", ".join(f"{column} string" for column in [*LOG_COLUMNS, "malformed_line"]),
         columnNameOfCorruptRecord="malformed_line",

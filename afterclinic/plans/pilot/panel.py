@@ -39,7 +39,7 @@ def provider_week_panel(
     The panel replaces the table at `output` and the view `provider_week_panel`.
     """
     table = StoredTable(spark, output or standing_folder(spark, "provider_week_panel", source))
-    table.replace(build_panel(Extracts(spark, source), study))
+    table.replace(build_panel(Extracts(spark, source), study), covers=_coverage(study))
     return expose(table.read(), "provider_week_panel")
 
 
@@ -124,9 +124,12 @@ def open_panel(
     facts: Sequence[Facts] = ALL_FACTS,
 ) -> DataFrame:
     """The panel `stored` in a folder or, without one, a panel built from the source."""
-    if stored:
-        return StoredTable(spark, stored).read()
-    return build_panel(Extracts(spark, source), study, facts)
+    if not stored:
+        return build_panel(Extracts(spark, source), study, facts)
+    table = StoredTable(spark, stored)
+    if table.progress.get("covers") != _coverage(study):
+        raise ValueError(f"{stored} holds no panel of {_coverage(study)}")
+    return table.read()
 
 
 def is_adopter() -> Column:
@@ -144,3 +147,7 @@ def by_outcome(panel: DataFrame) -> DataFrame:
 def with_every_outcome(rows: DataFrame) -> DataFrame:
     """Add an otherwise null row per `measure`, so that an aggregation leaves no outcome out."""
     return with_every_label(rows, "measure", OUTCOMES)
+
+
+def _coverage(study: Study) -> str:
+    return f"{study.observed.first} to {study.observed.last} with a pilot from {study.pilot_start}"

@@ -16,6 +16,9 @@ from afterclinic.sources.schemas import COLUMNS, DIMENSION_KEYS, schema_of
 # A folder that holds `NAME.parquet` for each extract, or the extracts as DataFrames by name.
 Source = str | Mapping[str, DataFrame]
 
+# By default a stream ignores files that were written over a week before the newest it has seen.
+HOWEVER_LATE = {"maxFileAge": "36500d"}
+
 
 class InvalidExtracts(ValueError):
     """The extracts are unfit for reporting."""
@@ -52,7 +55,7 @@ class Extracts:
         """An extract as a stream of the files that arrive in it, or as the stream given for it."""
         if name in self._given:
             return self[name]
-        reader = self.spark.readStream.schema(schema_of(name))
+        reader = self.spark.readStream.schema(schema_of(name)).options(**HOWEVER_LATE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream accepts a single file only through a glob, and braces make one of any name.

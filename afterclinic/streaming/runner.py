@@ -51,7 +51,8 @@ def consume(
     finally:
         query.stop()
     if not any(progress.numInputRows for progress in query.recentProgress):
-        store(stream.sparkSession.read.schema(stream.schema).parquet(), EMPTY_BATCH)
+        no_files = stream.sparkSession.read.schema(stream.schema).parquet()
+        store(no_files, EMPTY_BATCH)
 
 
 def merge_batch(

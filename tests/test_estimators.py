@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from afterclinic.plans.models.predictions import adoption_propensity
 from afterclinic.plans.models.selection import propensity_weighted_effect
 from afterclinic.plans.pilot import changes, weights
 from afterclinic.plans.pilot.panel import OUTCOMES
+from afterclinic.study import Study
 from tests.compare import assert_same_rows, specified
 from tests.extracts import rows_of
 
@@ -45,6 +47,12 @@ def test_fixed_effects_agree_with_a_regression_on_dummies(spark, source, panel_o
         assert row.std_error == pytest.approx(np.linalg.norm(scores) / (x @ x), rel=1e-8)
 
 
+def test_a_panel_of_another_study_is_refused(spark, empty, panel_of):
+    later = Study(pilot_start=date(2024, 4, 2))
+    with pytest.raises(ValueError, match="holds no panel of .* from 2024-04-02"):
+        pilot_fixed_effects(spark, empty, study=later, panel=panel_of(empty))
+
+
 def test_estimators_report_nothing_without_data(spark, empty, panel_of):
     panel = panel_of(empty)
     fixed = pilot_fixed_effects(spark, empty, panel=panel)

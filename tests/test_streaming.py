@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -83,15 +84,17 @@ def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, tiny,
 
 @pytest.fixture
 def after_load(spark, tmp_path):
-    """Add log rows as one more file, run a stream, and return its table."""
+    """Add a file of log rows that is a year older than the last, and run a stream."""
     source = write_extracts(tmp_path / "static", **ONE_PROVIDER)
     inbox = inbox_like(source, tmp_path / "in", ["activity_log"])
     folder = Path(inbox, "activity_log.parquet")
 
     def load(stream, *rows: tuple):
         if rows:
-            file = folder / f"load-{len(list(folder.iterdir()))}.parquet"
+            number = len(list(folder.iterdir()))
+            file, written = folder / f"load-{number}.parquet", time.time() - number * 365 * 86400
             pq.write_table(as_table("activity_log", rows), file)
+            os.utime(file, (written, written))
         return stream(spark, inbox, output=str(tmp_path / "out"))
 
     return load
