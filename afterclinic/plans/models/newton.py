@@ -8,8 +8,10 @@ from itertools import combinations
 
 import numpy as np
 
-SPACING = 1e-3
-MAX_STEP = 1.0
+# The distance over which slopes are measured, and the longest step in any one direction.
+SPACING, MAX_STEP = 1e-3, 1.0
+# A gain below this fraction of the objective is lost in the noise of adding up many rows.
+RESOLUTION = 1e-11
 
 # Takes the points wanted for each problem and returns the objective at each of them.
 Objective = Callable[[dict[str, np.ndarray]], Mapping[str, np.ndarray]]
@@ -44,7 +46,8 @@ def minimise(
             values, search = results[name], searches[name]
             if np.isfinite(values).all() and values[0] <= search.value:
                 step, gain = _newton_step(values, len(trial))
-                searches[name] = Search(trial, step, values[0], converged=gain < tolerance)
+                converged = gain < max(tolerance, RESOLUTION * abs(values[0]))
+                searches[name] = Search(trial, step, values[0], bool(converged))
             elif np.isfinite(search.value):
                 search.step /= 3
             else:

@@ -121,12 +121,13 @@ def resampled_means(changes: DataFrame, resamples: int, stratum_size: int = 1000
     counts = dict(changes.groupBy("measure").count().collect())
     strata = [math.ceil(counts.get(name, 1) / stratum_size) for name in OUTCOMES]
     own_strata = F.map_from_arrays(F.lit(OUTCOMES), F.lit(strata))[F.col("measure")]
+    tasks = 2 * min(sum(strata), changes.sparkSession.sparkContext.defaultParallelism)
     held = F.size("changes")
     pick = F.pmod(F.xxhash64("stratum", "resample", "draw"), held).cast("int")
     return (
         changes.withColumn("stratum", F.pmod(F.xxhash64("prov_id"), own_strata))
         # The work lies in the draws, not the bytes, so Spark must not coalesce these partitions.
-        .repartition(2 * sum(strata), "measure", "stratum")
+        .repartition(tasks, "measure", "stratum")
         .groupBy("measure", "stratum")
         .agg(F.sort_array(F.collect_list("change")).alias("changes"))
         .withColumn("resample", each_number(1, resamples))
