@@ -17,9 +17,9 @@ NEGLIGIBLE = 1e-9
 def closure_slow_runs(
     spark: SparkSession, source: Source, *, study: Study = PILOT, min_weeks: int = 3
 ) -> DataFrame:
-    """Lasting chart backlogs: at least `min_weeks` in a row that miss the three-day target.
+    """Lasting chart backlogs: several weeks in a row that miss the three-day target.
 
-    A missing or unusable week ends a run.
+    A run needs `min_weeks`, and a missing or unusable week ends it.
     """
     in_order = Window.partitionBy("summary_id").orderBy("week_dt")
     slow = F.col("mean_days") > THREE_DAY

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +104,6 @@ def _distance_to(centre: Column) -> Column:
     return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
 
 
-def _place_of(extreme, values: Column) -> Column:
+def _place_of(extreme: Callable[[Column], Column], values: Column) -> Column:
     """Where the lowest or highest of `values` first occurs, counted from 0."""
     return (F.array_position(values, extreme(values)) - 1).cast("int")

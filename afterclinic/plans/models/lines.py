@@ -23,9 +23,11 @@ class Line(NamedTuple):
     slope: Column
 
     def plus(self, other: Line, times: int = 1) -> Line:
+        """This vector plus a multiple of another."""
         return Line(self.intercept + times * other.intercept, self.slope + times * other.slope)
 
     def dot(self, other: Line) -> Column:
+        """The inner product."""
         return self.intercept * other.intercept + self.slope * other.slope
 
 
@@ -37,18 +39,23 @@ class Symmetric(NamedTuple):
     slope: Column
 
     def determinant(self) -> Column:
+        """The determinant."""
         return self.intercept * self.slope - self.cross * self.cross
 
     def adjugate(self) -> Symmetric:
+        """The inverse times the determinant, which exists even if the inverse doesn't."""
         return Symmetric(self.slope, -self.cross, self.intercept)
 
     def inverse(self) -> Symmetric:
+        """The inverse, with null entries if the matrix is singular."""
         return Symmetric(*[F.try_divide(entry, self.determinant()) for entry in self.adjugate()])
 
     def rows(self) -> tuple[Line, Line]:
+        """The two rows, which are also the columns."""
         return Line(self.intercept, self.cross), Line(self.cross, self.slope)
 
     def times(self, line: Line) -> Line:
+        """The product with a vector."""
         return Line(*[row.dot(line) for row in self.rows()])
 
     def between(self, first: Line, second: Line) -> Symmetric:

@@ -69,7 +69,7 @@ def outside_hours_forecast(
     panel: str | None = None,
     weeks: int = 6,
 ) -> DataFrame:
-    """Each provider's outside-hours minutes, forecast one week ahead for the last observed `weeks`.
+    """Each provider's outside-hours minutes, forecast one week ahead for the last observed weeks.
 
     The starting point is the provider's mean over earlier weeks of the same kind, with or without
     clinic. A regression, fitted to the weeks before the forecast ones, adjusts it for recent weeks

@@ -75,7 +75,7 @@ def active_minutes(spark: SparkSession, source: Source, *, study: Study = PILOT)
 
 
 def minutes_by_activity(spark: SparkSession, source: Source, *, study: Study = PILOT) -> DataFrame:
-    """Active minutes by activity too, including the time without an id that the report omits."""
+    """Active minutes per hour and activity, including time without an id that the report omits."""
     return _logged_minutes(Extracts(spark, source), study.report_month, "activity_id")
 
 

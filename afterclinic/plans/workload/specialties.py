@@ -13,6 +13,7 @@ from afterclinic.operators.labels import with_every_label
 from afterclinic.operators.ranks import exact_percentile, with_ranks
 from afterclinic.operators.roster import labelled_roster
 from afterclinic.sources.extracts import Extracts, Source
+from afterclinic.sources.workspace import checkpoint
 from afterclinic.study import PILOT, Study
 
 
@@ -54,7 +55,7 @@ def specialty_peer_percentiles(spark: SparkSession, source: Source) -> DataFrame
         .join(labelled_roster(tables).select("prov_id", "specialty"), "prov_id")
     )
     peer_group = ["month_start", "specialty"]
-    ranked = with_ranks(shares, peer_group, "outside_share", tiebreak=["prov_id"])
+    ranked = checkpoint(with_ranks(shares, peer_group, "outside_share", tiebreak=["prov_id"]))
     fractions = {"peer_p25": 0.25, "peer_median": 0.5, "peer_p75": 0.75}
     quartiles = ranked.groupBy(peer_group).agg(
         *[exact_percentile("outside_share", at).alias(name) for name, at in fractions.items()]

@@ -101,7 +101,10 @@ def outside_hours_spikes(
 
 
 def days_without_rest(spark: SparkSession, source: Source, *, min_days: int = 7) -> DataFrame:
-    """Stretches of `min_days` or more in which a provider used the record system every day."""
+    """Stretches of a week or more in which a provider used the record system every day.
+
+    A day counts if its seconds add up to more than 0, and a stretch needs `min_days` of them.
+    """
     worked_days = (
         roster_activity(Extracts(spark, source), None)
         .groupBy("prov_id", "day")
