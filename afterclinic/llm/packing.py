@@ -73,7 +73,7 @@ def batch_sequences(
         batches += -(-members // (batch_tokens // width))
 
     def of_bucket(values: list[int]) -> Column:
-        return F.lit(values).cast("array<long>")[F.col("bucket")]
+        return F.get(F.lit(values).cast("array<long>"), "bucket")
 
     bucket = sum(((F.col("n_tokens") > width).cast("int") for width in widths), F.lit(0))
     stripes = counts.groupBy(bucket.alias("bucket"), "stripe").agg(F.sum("count").alias("count"))

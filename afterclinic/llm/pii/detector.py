@@ -85,8 +85,8 @@ class Detector:
 
         def combine(certain: Column) -> Column:
             accepted = F.transform(F.filter(spans.candidates(text), is_accepted), spans.span_of)
-            every = F.array_union(certain, spans.outermost(F.concat(certain, accepted)))
-            return F.struct(certain.alias("certain_spans"), F.sort_array(every).alias("spans"))
+            every = spans.in_order(F.concat(certain, spans.outermost(F.concat(certain, accepted))))
+            return F.struct(certain.alias("certain_spans"), every.alias("spans"))
 
         found = with_fields(wrap(docs), let(spans.certain_spans(text), combine))
         found = found.withColumn("redacted", spans.redact(F.col("doc.text"), F.col("spans")))

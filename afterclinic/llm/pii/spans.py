@@ -92,6 +92,15 @@ def span_of(match: Column) -> Column:
     return F.struct(*[match[name].alias(name) for name in ("kind", "start", "end")])
 
 
+def in_order(spans: Column) -> Column:
+    """Spans by kind and start, each once. Spark's own `array_distinct` is quadratic for structs."""
+
+    def once(ordered: Column) -> Column:
+        return F.filter(ordered, lambda span, i: ~span.eqNullSafe(F.get(ordered, i - 1)))
+
+    return let(F.sort_array(spans), once)
+
+
 def outermost(spans: Column) -> Column:
     """The spans that reach beyond all before them, by start; of equal ones, the first given."""
 
