@@ -15,17 +15,6 @@ def array_literal(values: np.ndarray) -> Column:
     return F.from_json(F.lit(json.dumps(values.tolist())), nested)
 
 
-def densify(entries: str, length: Column) -> Column:
-    """A vector from its non-zero entries, given in order as structs of `place` and `value`."""
-
-    def after_its_zeros(entry: Column, n: Column) -> Column:
-        filled = F.coalesce(F.get(entries, n - 1)["place"] + 1, F.lit(0))
-        return F.array_append(F.array_repeat(F.lit(0.0), entry["place"] - filled), entry["value"])
-
-    filled = F.flatten(F.transform(entries, after_its_zeros))
-    return F.slice(F.concat(filled, F.array_repeat(F.lit(0.0), length)), 1, length)
-
-
 def times_matrix(vector: str, matrix: np.ndarray) -> Column:
     """A row vector multiplied by a constant matrix, written out so that Spark compiles it."""
     entries = [

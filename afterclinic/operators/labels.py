@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 def with_every_label(rows: DataFrame, column: str, labels: Iterable[str | int]) -> DataFrame:
     """Add an otherwise null row for each label, which aggregates of the other columns ignore."""
+    if not (labels := list(labels)):
+        return rows
     one_row = rows.sparkSession.range(1, numPartitions=1)
-    placeholders = one_row.select(F.explode(F.lit(list(labels))).alias(column))
+    placeholders = one_row.select(F.explode(F.lit(labels)).alias(column))
     return rows.unionByName(placeholders, allowMissingColumns=True)

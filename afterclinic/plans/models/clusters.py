@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 import numpy as np
@@ -29,7 +30,8 @@ def work_pattern_clusters(
     A provider's profile is the share of its positive outside seconds in each hour of the day.
     K-means starts from the busiest quarter of the day, which MLlib's cannot, so the groups are
     repeatable and never fit worse than that simple rule. It stops when a pass lowers the total
-    `squared_distance` to the groups' mean profiles by less than the fraction `tolerance`.
+    `squared_distance` to the groups' mean profiles by less than the fraction `tolerance`, and
+    warns if `max_passes` stop it sooner.
     """
     profiles = checkpoint(_profiles(Extracts(spark, source)))
     grouped = profiles.withColumn("cluster_id", F.col("peak_quarter"))
@@ -42,6 +44,8 @@ def work_pattern_clusters(
         before, (centres, cost) = cost, _centres(grouped)
         if cost >= (1 - tolerance) * before:
             break
+    else:
+        warnings.warn(f"the groups were still improving after {max_passes} passes", stacklevel=2)
     distance = _distance_to(_own_centre(centres)).alias("squared_distance")
     return grouped.select("prov_id", "peak_hour", "cluster_id", distance)
 

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import warnings
-
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclinic.functions.numeric import or_zero
-from afterclinic.functions.vectors import array_literal, densify, times_matrix, weighted_sum
+from afterclinic.functions.vectors import array_literal, times_matrix, weighted_sum
 from afterclinic.operators.joins import join_lookup
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.workspace import checkpoint, materialize
@@ -20,11 +16,11 @@ from afterclinic.sources.workspace import checkpoint, materialize
 MIN_VARIANCE = 1e-12
 # Subspace iteration carries spare directions, which speed up the leading ones. It stops when their
 # residuals are within this fraction of the total variance.
-SPARE_DIRECTIONS, RESIDUAL_TOLERANCE, MAX_PASSES = 13, 1e-6, 200
+SPARE_DIRECTIONS, RESIDUAL_TOLERANCE = 13, 1e-6
 
 
 def activity_mix_components(
-    spark: SparkSession, source: Source, *, components: int = 3, dense_limit: int = 500
+    spark: SparkSession, source: Source, *, components: int = 3, max_passes: int = 200
 ) -> DataFrame:
     """The main ways in which accounts differ in how they divide their time among activities.
 
@@ -32,8 +28,8 @@ def activity_mix_components(
     principal component of the centred profiles and activity; each component has length 1, and its
     largest `loading` is positive.
 
-    With at most `dense_limit` activities, MLlib adds up their covariance matrix in one pass. With
-    more, subspace iteration finds the components through joins and never forms that matrix.
+    Subspace iteration finds the components through joins, so the covariance matrix is never formed
+    and there may be any number of activities. It raises an error if `max_passes` are not enough.
     """
     shares, accounts = _shares(Extracts(spark, source))
     share = F.col("share")
@@ -44,13 +40,11 @@ def activity_mix_components(
             (F.sum(share * share) / accounts - mean * mean).alias("variance"),
         )
     )
-    count, variance = activities.agg(F.count("*"), or_zero(F.sum("variance"))).first()
+    (variance,) = activities.agg(or_zero(F.sum("variance"))).first()
     if variance < MIN_VARIANCE:
         explained, axes = np.zeros(0), activities.withColumn("axes", array_literal(np.zeros(0)))
-    elif count <= dense_limit:
-        explained, axes = _by_covariance(shares, activities, min(components, count))
     else:
-        explained, axes = _by_subspace_iteration(shares, activities, accounts, variance, components)
+        explained, axes = _iterate(shares, activities, accounts, variance, components, max_passes)
 
     loadings = axes.select("*", F.posexplode("axes").alias("axis", "loading"))
     # One row per component, whatever the size of the data.
@@ -89,32 +83,20 @@ def _shares(tables: Extracts) -> tuple[DataFrame, int]:
     return checkpoint(shares), accounts.count()
 
 
-def _by_covariance(
-    shares: DataFrame, activities: DataFrame, components: int
+def _iterate(
+    shares: DataFrame,
+    activities: DataFrame,
+    accounts: int,
+    variance: float,
+    components: int,
+    max_passes: int,
 ) -> tuple[np.ndarray, DataFrame]:
     """The explained shares, and the activities with their loadings as `axes`."""
-    ids = activities.agg(F.sort_array(F.collect_list("activity_id"))).scalar()
-    place = (F.array_position(ids, F.col("activity_id")) - 1).cast("int")
-    profiles = (
-        shares.withColumn("entry", F.struct(place.alias("place"), F.col("share").alias("value")))
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        .select(array_to_vector(densify("entries", F.size(ids))).alias("profile"))
-    )
-    model = PCA(k=components, inputCol="profile").fit(checkpoint(profiles))
-    axes = F.get(array_literal(model.pc.toArray()), place)
-    return model.explainedVariance.toArray(), activities.withColumn("axes", axes)
-
-
-def _by_subspace_iteration(
-    shares: DataFrame, activities: DataFrame, accounts: int, variance: float, components: int
-) -> tuple[np.ndarray, DataFrame]:
-    """As `_by_covariance`, by applying the covariance to a few directions until they settle."""
     width = components + SPARE_DIRECTIONS
     random = [F.xxhash64("activity_id", F.lit(n)) / 2.0**63 for n in range(width)]
     state = activities.withColumn("image", F.array(*random))
     lengths = _inner_products(state, "image", "image", width)
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         scales, directions = np.linalg.eigh(lengths)
         independent = scales > 1e-13 * scales[-1]
         width = int(independent.sum())
@@ -128,10 +110,8 @@ def _by_subspace_iteration(
         variances, rotation = variances[::-1][:components], rotation[:, ::-1][:, :components]
         squared_residuals = np.diag(rotation.T @ lengths @ rotation) - variances**2
         if squared_residuals.max() <= (RESIDUAL_TOLERANCE * variance) ** 2:
-            break
-    else:
-        warnings.warn(f"the components had not settled after {MAX_PASSES} passes", stacklevel=3)
-    return variances / variance, state.withColumn("axes", times_matrix("basis", rotation))
+            return variances / variance, state.withColumn("axes", times_matrix("basis", rotation))
+    raise RuntimeError(f"the components had not settled after {max_passes} passes")
 
 
 def _times_covariance(shares: DataFrame, basis: DataFrame, accounts: int, width: int) -> DataFrame:

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from afterclinic.functions.numeric import or_zero, ratio
 from afterclinic.operators.joins import join_lookup
+from afterclinic.operators.labels import with_every_label
 from afterclinic.operators.roster import specialty_names
 from afterclinic.plans.models import lines
 from afterclinic.plans.models.fixed_effects import fit_two_way, per_outcome, regression_rows
 from afterclinic.plans.models.newton import Search, minimise
-from afterclinic.plans.pilot.panel import open_panel
+from afterclinic.plans.pilot.panel import OUTCOMES, open_panel
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.workspace import checkpoint
 from afterclinic.study import PILOT, Study
@@ -34,6 +35,8 @@ PARAMETERS = ["autocorrelation"] + [
 START = np.array([0.2, 1.0, 0.0, 0.5, 0.3, 0.0, 0.2])
 # The fit ends when the deviance can fall by less than this, far below statistical meaning.
 DEVIANCE_TOLERANCE = 0.01
+# A relative variance, or the unexplained part of one, counts as none below this.
+SINGULAR_TOLERANCE = 1e-3
 
 
 def pilot_mixed_effects(
@@ -52,8 +55,10 @@ def pilot_mixed_effects(
     at both levels, the errors' deviation and `autocorrelation`, and whether the fit `converged`.
 
     Variances are fitted by restricted maximum likelihood. Week intercepts come from the
-    fixed-effects regression and count as known. An outcome for which that regression finds no
-    effect, or that is fitted without error, has no rows.
+    fixed-effects regression and count as known. A fit is `singular` if, at some level, intercepts or
+    effects do not vary or one determines the other; that level's own effects then say little. An
+    outcome for which the regression finds no effect, or that is fitted without error, has only an
+    'overall' row, without estimates and not converged.
     """
     specialties = specialty_names(Extracts(spark, source)).select("prov_id", "specialty")
     rows = regression_rows(open_panel(spark, source, study, panel), study)
@@ -62,7 +67,7 @@ def pilot_mixed_effects(
     by_week = [fit.value_by_week - (fit.effect or 0.0) * fit.use_by_week for fit in fits.values()]
     net = rows.withColumn("value", F.col("value") - per_outcome(by_week)[F.col("week")])
     estimable = [measure for measure, fit in fits.items() if fit.effect is not None]
-    return fit_mixed_model(net, estimable, max_passes)
+    return fit_mixed_model(net.where(F.col("measure").isin(estimable)), OUTCOMES, max_passes)
 
 
 def fit_mixed_model(rows: DataFrame, measures: list[str], max_passes: int) -> DataFrame:
@@ -72,7 +77,14 @@ def fit_mixed_model(rows: DataFrame, measures: list[str], max_passes: int) -> Da
     searches = minimise(
         model.deviances, dict.fromkeys(measures, START), DEVIANCE_TOLERANCE, max_passes
     )
-    return model.estimates(searches)
+    unfitted = [measure for measure in measures if measure not in searches]
+    lacking = F.col("level").isNull()
+    return with_every_label(model.estimates(searches), "measure", unfitted).withColumns(
+        {
+            "level": F.coalesce("level", F.lit("overall")),
+            "converged": F.when(lacking, False).otherwise(F.col("converged")),
+        }
+    )
 
 
 class _Model:
@@ -113,7 +125,8 @@ class _Model:
         providers = _predict(providers, specialties, ["measure", "specialty"])
 
         converged = [measure for measure, search in searches.items() if search.converged]
-        summary = _variance_components() | {"converged": F.col("measure").isin(converged)}
+        verdicts = {"converged": F.col("measure").isin(converged), "singular": _is_singular()}
+        summary = _variance_components() | verdicts
         rows = overall.withColumns({"level": F.lit("overall"), **summary})
         for level, groups in (("specialty", specialties), ("provider", providers)):
             groups = groups.withColumn("level", F.lit(level))
@@ -221,6 +234,13 @@ def _deviation(relative_variance: Column) -> Column:
     return F.sqrt(F.col("variance") * F.greatest(relative_variance, F.lit(0.0)))
 
 
+def _is_singular() -> Column:
+    margins = []
+    for intercept, cross, slope in map(_covariance, ("specialty", "provider")):
+        margins += [intercept, slope, 1 - ratio(cross * cross, intercept * slope)]
+    return F.least(*margins) < SINGULAR_TOLERANCE
+
+
 def _variance_components() -> dict[str, Column]:
     columns = {}
     for level in ("specialty", "provider"):

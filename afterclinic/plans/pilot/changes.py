@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from afterclinic.functions.calendar import each_number
-from afterclinic.functions.numeric import standard_error
+from afterclinic.functions.numeric import quotient, standard_error
 from afterclinic.operators.ranks import exact_percentile, with_ranks
 from afterclinic.plans.pilot.panel import OUTCOMES, by_outcome, open_panel, with_every_outcome
 from afterclinic.sources.extracts import Source
 from afterclinic.sources.workspace import checkpoint
 from afterclinic.study import PILOT, Study
 
+DRAWS_PER_TASK = 10**9
+
 
 def pilot_before_after(
     spark: SparkSession, source: Source, *, study: Study = PILOT, panel: str | None = None
@@ -110,28 +111,43 @@ def adopter_changes(panel: DataFrame) -> DataFrame:
     )
 
 
-def resampled_means(changes: DataFrame, resamples: int, stratum_size: int = 1000) -> DataFrame:
-    """Per `measure`, the `resampled` mean change of each of `resamples` bootstrap samples.
+def resampled_means(changes: DataFrame, resamples: int, block_size: int = 1000) -> DataFrame:
+    """Per `measure`, the `resampled` mean of n changes drawn with replacement, `resamples` times.
 
-    Providers are dealt at random into strata of about `stratum_size`, and each stratum draws as
-    many as it holds from itself, so no task holds all providers and no draw is shuffled. One
-    stratum is the ordinary bootstrap; with more, the variance is the same to one part in
-    `stratum_size`.
+    The changes lie in blocks of `block_size`, so that no task holds them all. A resample's n draws
+    are first shared among the blocks, by counting where n uniform positions fall, and each block
+    then draws its share from itself. That is the ordinary bootstrap, and no draw is shuffled.
     """
-    counts = dict(changes.groupBy("measure").count().collect())
-    strata = [math.ceil(counts.get(name, 1) / stratum_size) for name in OUTCOMES]
-    own_strata = F.map_from_arrays(F.lit(OUTCOMES), F.lit(strata))[F.col("measure")]
-    tasks = 2 * min(sum(strata), changes.sparkSession.sparkContext.defaultParallelism)
-    held = F.size("changes")
-    pick = F.pmod(F.xxhash64("stratum", "resample", "draw"), held).cast("int")
+    spark, counts = changes.sparkSession, dict(changes.groupBy("measure").count().collect())
+
+    def positions(measure: str) -> DataFrame:
+        size = counts.get(measure, 0)
+        tasks = max(spark.sparkContext.defaultParallelism, resamples * size // DRAWS_PER_TASK)
+        return spark.range(0, resamples * size, numPartitions=tasks).select(
+            F.lit(measure).alias("measure"),
+            quotient(F.pmod(F.xxhash64("id"), F.lit(size)), block_size).alias("block"),
+            quotient(F.col("id"), size).alias("resample"),
+        )
+
+    block = ["measure", "block"]
+    shares = (
+        reduce(DataFrame.union, map(positions, OUTCOMES))
+        .groupBy(*block, "resample")
+        .count()
+        .groupBy(block)
+        .agg(F.collect_list(F.struct("resample", "count")).alias("shares"))
+    )
+    pick = F.pmod(F.xxhash64("block", "resample", "draw"), F.size("changes")).cast("int")
     return (
-        changes.withColumn("stratum", F.pmod(F.xxhash64("prov_id"), own_strata))
+        with_ranks(changes, ["measure"], "change", ["prov_id"])
+        .withColumn("block", quotient(F.col("position"), block_size))
         # The work lies in the draws, not the bytes, so Spark must not coalesce these partitions.
-        .repartition(tasks, "measure", "stratum")
-        .groupBy("measure", "stratum")
+        .repartition(2 * spark.sparkContext.defaultParallelism, *block)
+        .groupBy(block)
         .agg(F.sort_array(F.collect_list("change")).alias("changes"))
-        .withColumn("resample", each_number(1, resamples))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), held)))
+        .join(shares.hint("merge"), block)
+        .select(*block, "changes", F.inline("shares"))
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), "count")))
         .groupBy("measure", "resample")
         .agg(F.avg(F.get("changes", pick)).alias("resampled"))
     )

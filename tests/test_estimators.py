@@ -61,7 +61,8 @@ def test_estimators_report_nothing_without_data(spark, empty, panel_of):
     assert rows_of(intervals) == [(name, 0, None, None, None) for name in sorted(OUTCOMES)]
     weighted = propensity_weighted_effect(spark, empty, panel=panel)
     assert rows_of(weighted, "adopters", "effect") == [(0, None)] * 3
-    assert pilot_mixed_effects(spark, empty, panel=panel).isEmpty()
+    mixed = pilot_mixed_effects(spark, empty, panel=panel)
+    assert rows_of(mixed, "level", "effect", "converged") == [("overall", None, False)] * 3
     assert weights.adopter_raking_weights(spark, empty).isEmpty()
 
 
@@ -84,14 +85,17 @@ def test_bootstrap_reruns_agree(spark, cluster_like, sample, panel_of):
     )
 
 
-def test_resampling_in_strata_keeps_the_spread_of_the_mean(spark):
-    values = np.random.default_rng(2).lognormal(size=900)
-    table = {"measure": [OUTCOMES[0]] * 900, "prov_id": np.arange(900), "change": values}
-    frame = spark.createDataFrame(pa.table(table))
-    means = changes.resampled_means(frame, 4000, stratum_size=100).toPandas().resampled
+def test_bootstrap_limits_hold_for_thousands_of_adopters_in_many_blocks(spark):
+    rng = np.random.default_rng(2)
+    values = rng.lognormal(size=2500)
+    table = {"measure": [OUTCOMES[0]] * 2500, "prov_id": np.arange(2500), "change": values}
+    means = changes.resampled_means(spark.createDataFrame(pa.table(table)), 4000).toPandas().resampled
+    exact = np.array([rng.choice(values, 2500).mean() for _ in range(40_000)])
     assert len(means) == 4000
     assert means.mean() == pytest.approx(values.mean(), rel=0.005)
-    assert means.std() == pytest.approx(values.std() / 30, rel=0.05)
+    assert means.std() == pytest.approx(values.std() / 50, rel=0.05)
+    for fraction in (0.025, 0.975):
+        assert np.mean(exact < means.quantile(fraction)) == pytest.approx(fraction, abs=0.008)
 
 
 def test_propensity_weighting_agrees_with_pairing_every_adopter(spark, source, panel_of):
@@ -179,7 +183,7 @@ def simulated(spark) -> tuple[pd.DataFrame, pd.DataFrame]:
             providers.append(pd.DataFrame(labels | weeks))
     rows = pd.concat(providers, ignore_index=True).sample(frac=0.8, random_state=1)
     frame = spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
-    return rows, fit_mixed_model(frame, ["m"], max_passes=40).toPandas()
+    return rows, fit_mixed_model(frame, ["m", "without rows"], 40).orderBy("measure").toPandas()
 
 
 def test_the_mixed_model_recovers_simulated_variances(simulated):
@@ -254,10 +258,17 @@ def test_the_mixed_model_maximises_the_restricted_likelihood(simulated):
             assert DenseModel(rows, other).deviance > lowest - 0.01
 
 
+def test_a_fit_inside_the_boundary_is_not_singular_and_unfitted_outcomes_keep_a_row(simulated):
+    overall = simulated[1].query("level == 'overall'").set_index("measure")
+    assert overall.converged.to_dict() == {"m": True, "without rows": False}
+    assert overall.singular["m"] is False and np.isnan(overall.effect["without rows"])
+
+
 def test_the_mixed_model_covers_every_provider_of_the_regression(spark, source, panel_of):
     fit = pilot_mixed_effects(spark, source, panel=panel_of(source)).toPandas()
     rows = table_of(source, "panel_outcomes").dropna(subset=["outcome", "use_share"])
     weeks = fit[fit.level == "provider"].set_index(["measure", "prov_id"]).provider_weeks
     assert weeks.to_dict() == rows.groupby(["measure", "prov_id"]).size().to_dict()
     assert list(fit.converged[fit.level == "overall"]) == [True] * 3
+    assert fit.singular[fit.provider_correlation.abs() > 0.9999].all()
     assert np.isfinite(fit[["intercept", "effect", "std_error"]]).all(axis=None)

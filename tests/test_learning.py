@@ -163,13 +163,32 @@ def test_clusters_fit_better_than_the_busiest_quarter_of_the_day(spark, source):
     assert found.squared_distance.sum() <= distances(quarters).sum()
 
 
-@pytest.mark.parametrize("options", [{}, {"dense_limit": 0}], ids=["covariance", "iteration"])
-def test_components_agree_with_a_singular_value_decomposition(spark, source, options):
+def test_a_cap_on_passes_is_never_reached_in_silence(spark, sample):
+    with pytest.warns(UserWarning, match="still improving after 1 passes"):
+        work_pattern_clusters(spark, sample, max_passes=1)
+    with pytest.raises(RuntimeError, match="not settled after 1 passes"):
+        activity_mix_components(spark, sample, max_passes=1)
+
+
+@pytest.fixture
+def many_activities(tmp_path) -> str:
+    rng = np.random.default_rng(0)
+    spent = [(n, id_) for n in range(60) for id_ in [*rng.integers(1, 700, 40), *[1 + n % 7 % 4] * 30]]
+    return write_extracts(
+        tmp_path,
+        employees=[(f"U{n}", None, None, None) for n in range(60)],
+        activity_log=[logged("2024-01-08", int(id_), 60, None, f"U{n}") for n, id_ in spent],
+    )
+
+
+@pytest.mark.parametrize("tables", ["sample", "messy", "many_activities"])
+def test_components_agree_with_a_singular_value_decomposition(request, spark, tables):
+    source = request.getfixturevalue(tables)
     shares = specified(source, "account_activity_shares").to_pandas()
     profiles = shares.pivot_table("share", "user_id", "activity_id", fill_value=0)
     _, singular, axes = np.linalg.svd(profiles - profiles.mean(), full_matrices=False)
 
-    found = activity_mix_components(spark, source, **options).toPandas().sort_values("activity_id")
+    found = activity_mix_components(spark, source).toPandas().sort_values("activity_id")
     assert set(found.component) == {1, 2, 3}
     for number, rows in found.groupby("component"):
         axis, share = axes[number - 1], singular[number - 1] ** 2 / np.sum(singular**2)
@@ -179,15 +198,14 @@ def test_components_agree_with_a_singular_value_decomposition(spark, source, opt
         np.testing.assert_allclose(rows.loading, axis * np.sign(max(axis, key=abs)), atol=1e-4)
 
 
-@pytest.mark.parametrize("options", [{}, {"dense_limit": 0}], ids=["covariance", "iteration"])
-def test_two_accounts_differ_in_only_one_way(spark, tmp_path, options):
+def test_two_accounts_differ_in_only_one_way(spark, tmp_path):
     spent = [("U1", 1, 30), ("U2", 2, 10), ("U2", 3, 10)]
     source = write_extracts(
         tmp_path,
         employees=[(user, None, None, None) for user in ("U1", "U2")],
         activity_log=[logged("2024-01-08", id_, time, None, user) for user, id_, time in spent],
     )
-    found = rows_of(activity_mix_components(spark, source, **options))
+    found = rows_of(activity_mix_components(spark, source))
     unit = 6**-0.5
     expected = [(1, 1, 0.5, 1, 2 * unit), (1, 2, 0.25, 1, -unit), (1, 3, 0.25, 1, -unit)]
     np.testing.assert_allclose(found, expected)
