@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from afterclinic.functions.calendar import day_of, during
 from afterclinic.functions.numeric import or_zero, total
-from afterclinic.operators.joins import join_additive
+from afterclinic.operators.joins import join_additive, join_lookup
 from afterclinic.operators.roster import roster_accounts
 from afterclinic.operators.slots import PROVIDER_HOUR, is_clinic_hour, scheduled_parts
 from afterclinic.sources.extracts import Extracts
@@ -22,16 +22,16 @@ def credit_log(log: DataFrame, accounts: DataFrame, *keep: Column | str) -> Data
     The account gives way to the other columns of `accounts`, and rows of other accounts drop out.
     Missing seconds count as 0 and repeated rows add. `keep` names further columns to carry along.
     """
-    rows = log.where(F.col("activity_ts").isNotNull()).select(
-        "user_id",
-        day_of("activity_ts").alias("day"),
-        F.hour("activity_ts").alias("hour"),
-        *keep,
-        or_zero("active_seconds").cast("bigint").alias("active_seconds"),
-    )
+    rows = _hourly(log, *keep)
     return join_additive(rows, accounts, "user_id", ["active_seconds"]).drop("user_id")
 
 
+def credit_each_row(log: DataFrame, accounts: DataFrame, *keep: Column | str) -> DataFrame:
+    """Like `credit_log`, where `keep` is so fine that adding up first would be a wasted shuffle."""
+    rows = _hourly(log, *keep)
+    return join_lookup(rows, accounts, "user_id", spread_by=["day", "hour"]).drop("user_id")
+
+
 def roster_activity(tables: Extracts, period: Period | None, *keep: Column | str) -> DataFrame:
     """The period's log, credited to the `prov_id` of roster providers as by `credit_log`."""
     log = tables["activity_log"].where(during("activity_ts", period))
@@ -69,3 +69,13 @@ def provider_hours(tables: Extracts, period: Period | None = None) -> DataFrame:
 def workload_totals() -> list[Column]:
     """Aggregates: the total of each of the `WORKLOAD_MEASURES`, under its own name."""
     return [total(measure).alias(measure) for measure in WORKLOAD_MEASURES]
+
+
+def _hourly(log: DataFrame, *keep: Column | str) -> DataFrame:
+    return log.dropna(subset=["user_id", "activity_ts"]).select(
+        "user_id",
+        day_of("activity_ts").alias("day"),
+        F.hour("activity_ts").alias("hour"),
+        *keep,
+        or_zero("active_seconds").cast("bigint").alias("active_seconds"),
+    )

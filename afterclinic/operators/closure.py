@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from afterclinic.functions.calendar import SECONDS_PER_DAY
 from afterclinic.functions.text import parse_id
-from afterclinic.operators.joins import join_lookup
+from afterclinic.operators.joins import fits_in_broadcast, join_lookup
 from afterclinic.sources.extracts import Extracts
 from afterclinic.study import Study
 
@@ -66,9 +66,15 @@ def usable_weeks(weekly_metrics: DataFrame) -> DataFrame:
     )
 
 
-def closure_weeks(tables: Extracts, study: Study) -> DataFrame:
-    """The `usable_weeks` of the `closure_series`, with the columns of both."""
-    return usable_weeks(tables["weekly_metrics"]).join(closure_series(tables, study), "summary_id")
+def closure_weeks(tables: Extracts, study: Study, series: DataFrame | None = None) -> DataFrame:
+    """The `usable_weeks` of the `closure_series`, or of `series` made from them, with its columns.
+
+    If the series fit in a broadcast, the weeks of other metrics are dropped before any shuffle.
+    """
+    weeks, every = tables["weekly_metrics"], closure_series(tables, study)
+    if fits_in_broadcast(every):
+        weeks = weeks.join(F.broadcast(every), "summary_id", "left_semi")
+    return usable_weeks(weeks).join(every if series is None else series, "summary_id")
 
 
 def mean_seconds() -> Column:

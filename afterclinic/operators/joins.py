@@ -7,20 +7,38 @@ sends all rows of one key to one task. A lookup has at most one row per key.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it holds this share of the rows and more rows than one task handles with ease.
-HOT_SHARE = 0.001
-HOT_ROWS = 100_000
+from afterclinic.sources.workspace import materialize
+
+# A hot key is cut into pieces of which this many fill a task, but into none smaller than HOT_ROWS.
+PIECES_PER_TASK = 16
+HOT_ROWS = 2_000
+
+_MOST_HOT_KEYS = 100_000
 
 
 def fits_in_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _plan(frame).stats().sizeInBytes() <= _broadcast_limit(frame)
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """A lookup whose size Spark knows well enough to tell whether it fits in a broadcast.
+
+    Spark takes a join to be as large as the product of its sides. If small tables are joined, the
+    result is therefore written out, and its files give its size.
+    """
+    if fits_in_broadcast(lookup):
+        return lookup
+    tables = _plan(lookup).collectLeaves()
+    size = sum(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
+    return materialize(lookup) if size <= _broadcast_limit(lookup) else lookup
 
 
 def join_additive(facts: DataFrame, lookup: DataFrame, key: str, sums: Sequence[str]) -> DataFrame:
@@ -28,6 +46,7 @@ def join_additive(facts: DataFrame, lookup: DataFrame, key: str, sums: Sequence[
 
     If the lookup is too large to broadcast, facts that agree in all other columns are added up
     first. With hourly facts, a key then brings no more rows to the join than the calendar allows.
+    Facts that would hardly shrink are better served by `join_lookup`, which shuffles them once.
     """
     if fits_in_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key)
@@ -36,23 +55,30 @@ def join_additive(facts: DataFrame, lookup: DataFrame, key: str, sums: Sequence[
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot_rows: int = HOT_ROWS
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_rows: int = HOT_ROWS,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Inner, left, semi or anti join that keeps facts row by row.
 
-    If the lookup is too large to broadcast, one pass over the key column finds the hot keys. Their
-    facts are joined where they lie, to the at most `1 / HOT_SHARE` lookup rows they need, and only
-    the rest is shuffled. `facts` should be cheap to read again: a scan or a checkpoint.
+    If the lookup is too large to broadcast, a pass over the key column alone finds the keys that
+    would unbalance a task. Their facts are salted by the partition they come from and by the
+    columns `spread_by`, and their lookup rows are repeated for each salt. `facts` should be cheap
+    to read again: a scan or a checkpoint.
     """
+    lookup = measured(lookup)
     if fits_in_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    digest = F.xxhash64(key)
-    hot = _frequent_values(facts, digest, hot_rows)
-    if not hot:
+    pieces = _pieces(facts, F.xxhash64(key), hot_rows)
+    if pieces is None:
         return facts.join(lookup, key, how)
-    is_hot = digest.isin(hot)
-    in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    return facts.where(~is_hot).join(lookup, key, how).unionByName(in_place)
+    draw = F.xxhash64(F.spark_partition_id(), *spread_by)
+    salted = facts.withColumn("salt", F.pmod(draw, pieces))
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
+    return salted.join(repeated, [key, "salt"], how).drop("salt")
 
 
 def join_null_safe(
@@ -64,8 +90,23 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def _frequent_values(frame: DataFrame, value: Column, at_least: int) -> list[int]:
-    most = int(1 / HOT_SHARE)
-    sketch = F.call_function("approx_top_k", value, F.lit(most), F.lit(10 * most))
-    leaders, rows = frame.agg(sketch, F.count("*")).first()
-    return [item for item, count in leaders or () if count >= max(at_least, HOT_SHARE * rows)]
+def _pieces(facts: DataFrame, digest: Column, hot_rows: int) -> Column | None:
+    """Into how many pieces to cut each key's rows, a power of two; None if no key needs cutting."""
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(PIECES_PER_TASK * tasks, _MOST_HOT_KEYS)
+    sketch = F.call_function("approx_top_k", digest, F.lit(most), F.lit(10 * most))
+    leaders, rows = facts.agg(sketch, F.count("*")).first()
+    piece, by_number = max(hot_rows, rows / most), defaultdict(list)
+    for item, count in leaders or ():
+        if count > piece:
+            by_number[2 ** math.ceil(math.log2(count / piece))].append(item)
+    cases = [F.when(digest.isin(items), number) for number, items in by_number.items()]
+    return F.coalesce(*cases, F.lit(1)) if cases else None
+
+
+def _plan(frame: DataFrame):
+    return frame._jdf.queryExecution().optimizedPlan()
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -10,8 +10,8 @@ from afterclinic.operators.closure import (
     SAME_DAY,
     THREE_DAY,
     closure_series,
+    closure_weeks,
     pooled_days,
-    usable_weeks,
 )
 from afterclinic.operators.joins import join_lookup
 from afterclinic.sources.extracts import Extracts, Source
@@ -34,8 +34,7 @@ def department_closure_weekly(
         return F.count_if(F.col("mean_days") <= days) / F.count("*")
 
     return (
-        usable_weeks(tables["weekly_metrics"])
-        .join(series, "summary_id")
+        closure_weeks(tables, study, series)
         .groupBy(F.col("known_id").alias("department_id"), "week_dt", "department_name")
         .agg(
             F.count("*").alias("series_count"),
@@ -63,8 +62,7 @@ def slowest_closers(
     month = ["department_id", "month_start"]
     place = F.row_number().over(Window.partitionBy(month).orderBy(F.desc("mean_days"), "user_id"))
     return (
-        usable_weeks(tables["weekly_metrics"])
-        .join(series, "summary_id")
+        closure_weeks(tables, study, series)
         .groupBy("department_id", month_start("week_dt").alias("month_start"), "user_id")
         .agg(F.sum("sample_size").alias("closed_encounters"), pooled_days().alias("mean_days"))
         .select(*month, place.alias("place"), "user_id", "closed_encounters", "mean_days")

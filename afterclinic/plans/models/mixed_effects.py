@@ -55,10 +55,10 @@ def pilot_mixed_effects(
     at both levels, the errors' deviation and `autocorrelation`, and whether the fit `converged`.
 
     Variances are fitted by restricted maximum likelihood. Week intercepts come from the
-    fixed-effects regression and count as known. A fit is `singular` if, at some level, intercepts or
-    effects do not vary or one determines the other; that level's own effects then say little. An
-    outcome for which the regression finds no effect, or that is fitted without error, has only an
-    'overall' row, without estimates and not converged.
+    fixed-effects regression and count as known. A fit is `singular` if, at some level, intercepts
+    or effects do not vary or one determines the other; that level's own effects then say little.
+    An outcome for which the regression finds no effect, or that is fitted without error, has only
+    an 'overall' row, without estimates and not converged.
     """
     specialties = specialty_names(Extracts(spark, source)).select("prov_id", "specialty")
     rows = regression_rows(open_panel(spark, source, study, panel), study)

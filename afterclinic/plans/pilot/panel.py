@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from afterclinic.functions.calendar import each_week, week_start
 from afterclinic.functions.numeric import ratio
 from afterclinic.operators.activity import WORKLOAD_MEASURES, provider_hours, workload_totals
-from afterclinic.operators.closure import closure_series, pooled_days, usable_weeks
+from afterclinic.operators.closure import closure_series, closure_weeks, pooled_days
 from afterclinic.operators.encounters import provider_visits
 from afterclinic.operators.joins import join_lookup
 from afterclinic.operators.labels import with_every_label
@@ -65,7 +65,7 @@ def closure_facts(tables: Extracts, study: Study) -> DataFrame:
     """The weekly closure totals of the provider's accounts."""
     accounts = tables["employees"].select("user_id", "prov_id")
     series = join_lookup(closure_series(tables, study), accounts, "user_id")
-    weeks = usable_weeks(tables["weekly_metrics"]).join(series, "summary_id")
+    weeks = closure_weeks(tables, study, series)
     return weeks.select("prov_id", F.col("week_dt").alias("day"), "sum_seconds", "sample_size")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from afterclinic.functions.calendar import day_of, during, each_month, month_start
 from afterclinic.functions.numeric import truncated_minutes
 from afterclinic.functions.text import activity_type, is_ambulatory
-from afterclinic.operators.activity import roster_activity
+from afterclinic.operators.activity import credit_each_row, roster_activity
 from afterclinic.operators.joins import join_lookup
 from afterclinic.operators.roster import roster_accounts, roster_ids
 from afterclinic.operators.slots import PROVIDER_HOUR, is_clinic_hour, scheduled_parts
@@ -71,12 +71,14 @@ def classified_activity(spark: SparkSession, source: Source, *, study: Study = P
 
 def active_minutes(spark: SparkSession, source: Source, *, study: Study = PILOT) -> DataFrame:
     """Active minutes per provider, date, hour and type in the report month."""
-    return _logged_minutes(Extracts(spark, source), study.report_month)
+    activity = roster_activity(Extracts(spark, source), study.report_month, _ambulatory())
+    return _logged_minutes(activity)
 
 
 def minutes_by_activity(spark: SparkSession, source: Source, *, study: Study = PILOT) -> DataFrame:
     """Active minutes per hour and activity, including time without an id that the report omits."""
-    return _logged_minutes(Extracts(spark, source), study.report_month, "activity_id")
+    activity = typed_activity(Extracts(spark, source), study.report_month)
+    return _logged_minutes(activity, "activity_id")
 
 
 def outside_hours_minutes(
@@ -105,7 +107,8 @@ def hourly_report(tables: Extracts, months: Period, split_midnight: bool = False
 
 def typed_activity(tables: Extracts, period: Period) -> DataFrame:
     """The roster's activity with its `activity_id` and whether it is `ambulatory`."""
-    return roster_activity(tables, period, "activity_id", _ambulatory())
+    log = tables["activity_log"].where(during("activity_ts", period))
+    return credit_each_row(log, roster_accounts(tables), "activity_id", _ambulatory())
 
 
 def measure_rows(activity: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -156,10 +159,10 @@ def _ambulatory() -> Column:
     return is_ambulatory("workspace").alias("ambulatory")
 
 
-def _logged_minutes(tables: Extracts, period: Period, *detail: str) -> DataFrame:
+def _logged_minutes(activity: DataFrame, *detail: str) -> DataFrame:
+    kind = F.when(F.col("ambulatory"), "AMB").otherwise("OTHER").alias("activity_type")
     return (
-        roster_activity(tables, period, *detail, activity_type("workspace").alias("activity_type"))
-        .groupBy(*PROVIDER_HOUR, *detail, "activity_type")
+        activity.groupBy(*PROVIDER_HOUR, *detail, kind)
         .agg(truncated_minutes(F.sum("active_seconds")).alias("activity_minutes"))
         .withColumnsRenamed(dict(zip(PROVIDER_HOUR, REPORT_HOUR)))
     )

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from afterclinic.functions.calendar import SATURDAY, SUNDAY, day_of, month_start, week_start
+from afterclinic.functions.calendar import (
+    SATURDAY,
+    SUNDAY,
+    day_of,
+    each_hour,
+    month_start,
+    week_start,
+)
 from afterclinic.functions.numeric import or_zero, power_of_two, ratio, total
 from afterclinic.operators.activity import provider_hours, roster_activity, workload_totals
-from afterclinic.operators.joins import join_lookup
+from afterclinic.operators.joins import fits_in_broadcast, join_lookup
 from afterclinic.operators.roster import roster_accounts
 from afterclinic.operators.slots import (
     PROVIDER_HOUR,
@@ -144,10 +151,11 @@ def _outside_by_activity(tables: Extracts) -> DataFrame:
     """`outside_seconds` per roster provider, month and activity.
 
     Totals by hour and activity are hardly fewer than the log's rows, so none are made. Each log row
-    looks up the clinic hours of its account's day instead, and goes straight into a monthly total.
+    looks up the clinic hours of its account instead, and goes straight into a monthly total. If the
+    schedule is too large to broadcast, the join goes by the hour, which cuts even the busiest
+    account into thousands of pieces without a pass over the log to find it.
     """
     accounts = roster_accounts(tables)
-    account_day = F.struct("user_id", "day").alias("account_day")
     schedules = (
         scheduled_hours(tables)
         .groupBy("prov_id", "day")
@@ -155,22 +163,21 @@ def _outside_by_activity(tables: Extracts) -> DataFrame:
         .groupBy("prov_id")
         .agg(F.collect_list(F.struct("day", "clinic_hours")).alias("days"))
     )
-    clinic_days = materialize(
-        join_lookup(accounts, schedules, "prov_id")
-        .select("user_id", F.inline("days"))
-        .select(account_day, "clinic_hours")
-    )
+    scheduled = join_lookup(accounts, schedules, "prov_id")
+    days = materialize(scheduled.select("user_id", F.inline("days")))
     log = (
         tables["activity_log"]
         .dropna(subset=["user_id", "activity_ts", "activity_id"])
         .withColumns({"day": day_of("activity_ts"), "hour": F.hour("activity_ts")})
-        .select(account_day, "hour", "activity_id", "active_seconds")
     )
+    in_clinic = has_hour("clinic_hours", "hour")
+    if fits_in_broadcast(days):
+        outside = log.join(F.broadcast(days), ["user_id", "day"], "left").where(~in_clinic)
+    else:
+        hours = days.withColumn("hour", each_hour()).where(in_clinic)
+        outside = log.join(hours, ["user_id", "day", "hour"], "left_anti")
     return (
-        join_lookup(log, clinic_days, "account_day", "left")
-        .where(~has_hour("clinic_hours", "hour"))
-        .select("account_day.*", "activity_id", "active_seconds")
-        .groupBy("user_id", month_start("day").alias("month_start"), "activity_id")
+        outside.groupBy("user_id", month_start("day").alias("month_start"), "activity_id")
         .agg(F.sum("active_seconds").alias("seconds"))
         .join(accounts, "user_id")
         .groupBy("prov_id", "month_start", "activity_id")

@@ -22,11 +22,15 @@ def frame_of(session, rows: list[tuple], *names: str):
 
 
 @pytest.fixture
-def skewed(cluster_like):
+def skewed(spark):
     """Facts of which a third have key 0 and a third no key, and a lookup with the even keys."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
-    lookup = cluster_like.range(0, 3000, 2).toDF("key").withColumn("hit", F.lit("x"))
-    return cluster_like.range(3000, numPartitions=8).withColumn("key", key), lookup
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    lookup = session.range(0, 3000, 2).toDF("key").withColumn("hit", F.lit("x"))
+    return session.range(3000, numPartitions=8).withColumn("key", key), lookup
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

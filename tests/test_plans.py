@@ -7,11 +7,15 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from afterclinic.catalog import QUERIES, SUBJECTS
+from afterclinic.operators import joins
 from afterclinic.operators.activity import provider_hours
 from afterclinic.plans.pilot.panel import BASELINE_FACTS, build_panel
-from afterclinic.plans.reports.hourly import hourly_report
+from afterclinic.plans.reports.closure import chart_closure_weekly
+from afterclinic.plans.reports.hourly import hourly_report, typed_activity
+from afterclinic.plans.workload.outside import top_outside_activities
 from afterclinic.sources.extracts import Extracts
 from afterclinic.study import PILOT
 
@@ -27,9 +31,36 @@ def scans_with(column: str, plan: str) -> list[str]:
     return [read for read in re.findall(r"FileScan parquet \[(.*?)]", plan) if column in read]
 
 
+def shuffles_above_the_log(frame) -> list[str]:
+    """The keys of the shuffles through which the log passes, the first one first."""
+
+    def walk(node) -> list[str] | None:
+        line, children = node.simpleString(100), node.children()
+        if line.startswith("FileScan"):
+            return [] if "activity_ts" in line else None
+        own = re.findall(r"^Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", line))
+        below = [walk(children.apply(i)) for i in range(children.size())]
+        return next((keys + own for keys in below if keys is not None), None)
+
+    return walk(frame._jdf.queryExecution().executedPlan().initialPlan())
+
+
+@pytest.fixture
+def computed_early(spark, monkeypatch) -> list:
+    """The frames that get checkpointed or written, whose work no later plan shows."""
+    kind, frames = type(spark.range(0)), []
+
+    def noting(method):
+        return lambda frame: frames.append(frame.select("*")) or method(frame)
+
+    monkeypatch.setattr(kind, "checkpoint", noting(kind.checkpoint))
+    monkeypatch.setattr(kind, "write", property(noting(kind.write.fget)))
+    return frames
+
+
 @pytest.mark.parametrize("query", [query for name in DESCRIPTIVE for query in SUBJECTS[name]])
-def test_no_plan_needs_a_broadcast_a_product_or_python(cluster_like, tiny, query):
-    plan = plan_of(query(cluster_like, tiny))
+def test_no_plan_needs_a_broadcast_a_product_or_python(cluster_like, tiny, computed_early, query):
+    plan = "".join(map(plan_of, [query(cluster_like, tiny), *computed_early]))
     assert not re.search("Broadcast|CartesianProduct|Python|InPandas", plan)
     assert len(scans_with("activity_ts", plan)) <= 1
 
@@ -41,6 +72,31 @@ def test_the_hourly_report_reads_its_facts_once_and_shuffles_once(spark, tiny):
     assert "GreaterThanOrEqual(activity_ts,2024-06-01" in plan
 
 
+def test_without_broadcasts_the_hourly_report_shuffles_the_log_twice(cluster_like, large):
+    report = hourly_report(Extracts(cluster_like, large), PILOT.report_month)
+    by_account, by_hour = shuffles_above_the_log(report)
+    assert by_account == "user_id, salt" and by_hour.startswith("prov_id, day, hour, activity_id")
+    (columns,) = scans_with("activity_ts", plan_of(report))
+    assert "loaded_on" not in columns
+
+
+def test_the_busiest_account_is_spread_over_tasks(cluster_like, large):
+    credited = typed_activity(Extracts(cluster_like, large), PILOT.report_month)
+    rows = credited.select("prov_id", F.spark_partition_id().alias("task")).toPandas()
+    tasks = rows.task[rows.prov_id == rows.prov_id.mode()[0]]
+    assert tasks.nunique() > 1 and tasks.value_counts(normalize=True).max() < 0.7
+
+
+def test_top_activities_shuffle_the_log_by_the_hour(cluster_like, tiny, computed_early):
+    top_outside_activities(cluster_like, tiny)
+    assert shuffles_above_the_log(computed_early[-1])[0] == "user_id, day, hour"
+
+
+def test_a_small_joined_lookup_is_broadcast_without_seeking_hot_keys(spark, large, monkeypatch):
+    monkeypatch.delattr(joins, "_pieces")
+    assert "Exchange hashpartitioning" not in plan_of(chart_closure_weekly(spark, large))
+
+
 def test_the_panel_reads_only_three_columns_of_the_log(spark, tiny):
     (columns,) = scans_with("activity_ts", plan_of(build_panel(Extracts(spark, tiny), PILOT)))
     assert re.sub(r"#\d+", "", columns) == "user_id,activity_ts,active_seconds"
