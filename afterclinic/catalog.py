@@ -6,7 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from afterclinic.jobs import closure_history, hourly_history, monthly, utilization_history
+from afterclinic.jobs import (
+    closure_history,
+    closure_restatements,
+    hourly_history,
+    monthly,
+    panel_release,
+    schedule_changes,
+    utilization_history,
+)
 from afterclinic.plans.adoption import persistence, uptake
 from afterclinic.plans.closure import departments, series
 from afterclinic.plans.models import (
@@ -53,6 +61,9 @@ SUBJECTS: dict[str, list[Query]] = {
         hourly_history.hourly_activity_late_merge,
         closure_history.chart_closure_upsert,
         utilization_history.utilization_incremental_merge,
+        schedule_changes.schedule_change_merge,
+        closure_restatements.closure_restatement_history,
+        panel_release.study_panel_release,
     ],
     "Data quality": [
         audit.source_quality_audit,

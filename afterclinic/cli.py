@@ -7,6 +7,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -15,9 +16,10 @@ from afterclinic.catalog import QUERIES, SUBJECTS
 from afterclinic.jobs.closure_history import upsert_closure_run
 from afterclinic.jobs.extract_load import load_activity_extracts
 from afterclinic.jobs.hourly_history import merge_late_loads, publish_months
+from afterclinic.jobs.panel_release import study_panel_release
 from afterclinic.session import local_session
 from afterclinic.sources.extracts import Extracts
-from afterclinic.sources.schemas import COLUMNS
+from afterclinic.sources.schemas import COLUMNS, FEEDS
 from afterclinic.sources.stored import StoredTable
 from afterclinic.sources.views import publish_view
 from afterclinic.streaming.runner import Pace
@@ -44,7 +46,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     spark, query = _session(args), QUERIES[args.query]
-    study = Study(args.as_of, args.pilot_start, Period(*args.observed))
+    study = Study(args.as_of, args.pilot_start, *args.observed)
     pace = Pace(interval=args.follow)
     offered = {"study": study, "output": args.output, "panel": args.panel, "pace": pace}
     accepted = inspect.signature(query).parameters
@@ -57,7 +59,7 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _check(args: argparse.Namespace) -> None:
-    Extracts(_session(args), args.source).validate(COLUMNS)
+    Extracts(_session(args), args.source).validate(name for name in COLUMNS if name not in FEEDS)
     print("The extracts have their declared columns, types and keys.")
 
 
@@ -81,6 +83,13 @@ def _load(args: argparse.Namespace) -> None:
     totals.orderBy("loaded_on", "status", ascending=[False, True]).show()
 
 
+def _release(args: argparse.Namespace) -> None:
+    spark, secret = _session(args), args.secret_file.read_text(encoding="utf-8").strip()
+    options = {"min_group": args.min_group, "study": Study(args.as_of), "output": args.output}
+    study_panel_release(spark, args.source, secret=secret, **options)
+    StoredTable(spark, f"{args.output}/masking").read().show()
+
+
 def _view(args: argparse.Namespace) -> None:
     publish_view(StoredTable(SparkSession.builder.getOrCreate(), args.table), args.name)
 
@@ -119,8 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--observed",
         nargs=2,
-        default=[PILOT.observed.first, PILOT.observed.last],
-        help="the first and last day of trend and pilot analyses",
+        default=[PILOT.observed_from],
+        help="the first and last day of trend and pilot analyses; default: from"
+        f" {PILOT.observed_from} through the last Saturday before the as-of date",
         **day,
     )
     run.add_argument("--panel", help="the output folder of an earlier provider_week_panel run")
@@ -139,6 +149,11 @@ def _parser() -> argparse.ArgumentParser:
 
     spark_command("load", _load, "load new comma-separated log extracts into a typed table")
 
+    release = spark_command("release", _release, "release the panel under pseudonyms")
+    release.add_argument("--secret-file", required=True, type=Path, help="holds the private secret")
+    release.add_argument("--min-group", type=int, default=5, help="default: %(default)s")
+    release.add_argument("--as-of", **today)
+
     view = commands.add_parser("view", help="point a view of the catalog at a stored table")
     view.set_defaults(command=_view)
     view.add_argument("table", help="the table's folder")

@@ -103,3 +103,10 @@ def each_number(first: int, last: int) -> Column:
 def each_hour() -> Column:
     """Generate one row for every hour of the day."""
     return each_number(0, 23)
+
+
+def loaded_between(after: date | None, through: date | None) -> Column:
+    """Whether `loaded_on` lies in a range. One without an end also takes rows without that date."""
+    loaded_on = F.col("loaded_on")
+    late_enough = loaded_on > after if after else F.lit(True)
+    return late_enough & (loaded_on <= through) if through else late_enough | loaded_on.isNull()

@@ -1,4 +1,4 @@
 """Batch jobs that keep stored tables. Each can be stopped, restarted and repeated safely.
 
-A job keeps everything in its `output` folder. Without one, it starts afresh in the shared folder.
+A job keeps its tables and its progress at `output`; for the default, see `workspace.job_folder`.
 """

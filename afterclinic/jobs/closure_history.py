@@ -12,8 +12,9 @@ from afterclinic.functions.calendar import SECONDS_PER_DAY
 from afterclinic.operators.closure import mean_seconds, target_flags
 from afterclinic.plans.reports.closure import metric_series
 from afterclinic.sources.extracts import Source
-from afterclinic.sources.stored import StoredTable
-from afterclinic.sources.workspace import fresh_folder
+from afterclinic.sources.increments import upsert
+from afterclinic.sources.stored import StoredTable, by_month
+from afterclinic.sources.workspace import job_folder
 from afterclinic.study import PILOT, Period, Study
 
 
@@ -25,7 +26,7 @@ def chart_closure_upsert(
     Runs fall on the as-of date's day of the month, starting after the first whole observed month.
     `first_run` and `last_run` are the dates of the earliest and latest run that took the week.
     """
-    output = output or fresh_folder(spark, "closure_history")
+    output = output or job_folder(spark, "closure_history", source)
     for as_of in _run_dates(study):
         upsert_closure_run(spark, source, output, replace(study, as_of=as_of))
     return closure_history(spark, output).read()
@@ -33,7 +34,7 @@ def chart_closure_upsert(
 
 def closure_history(spark: SparkSession, output: str) -> StoredTable:
     """The history table, divided by month so that a run rewrites only two months of it."""
-    return StoredTable(spark, output, by_month_of="week_dt")
+    return StoredTable(spark, output, by_month("week_dt"))
 
 
 def upsert_closure_run(spark: SparkSession, source: Source, output: str, study: Study) -> None:
@@ -47,8 +48,7 @@ def upsert_closure_run(spark: SparkSession, source: Source, output: str, study:
         .select("summary_id", "week_dt", mean_seconds().alias("avg_close_time_sec"))
         .select("*", *flags, run.alias("first_run"), run.alias("last_run"))
     )
-    months = Period(study.report_month.first, study.as_of).months
-    closure_history(spark, output).merge(taken, _one_row_per_week, months)
+    upsert(closure_history(spark, output), taken, ["summary_id", "week_dt"], _one_row_per_week)
 
 
 def _one_row_per_week(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from afterclinic.functions.numeric import or_zero, total
 from afterclinic.sources.extracts import HOWEVER_LATE
 from afterclinic.sources.schemas import COLUMNS
 from afterclinic.sources.stored import StoredTable
-from afterclinic.sources.workspace import fresh_folder
+from afterclinic.sources.workspace import job_folder
 from afterclinic.streaming.runner import consume
 
 LOG_COLUMNS = COLUMNS["activity_log"]
@@ -36,7 +36,7 @@ def load_activity_extracts(
     'malformed' (too few or too many fields), 'bad_number', 'no_user', 'no_time' or 'bad_date'.
     The totals cover both tables, per load date and status, for comparing with the sender's.
     """
-    output = output or fresh_folder(spark, "activity_load")
+    output = output or job_folder(spark, "activity_load", inbox)
     accepted = StoredTable(spark, f"{output}/accepted")
     quarantine = StoredTable(spark, f"{output}/quarantine")
 

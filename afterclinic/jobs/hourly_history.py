@@ -8,7 +8,8 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclinic.functions.numeric import or_zero, truncated_minutes, whole_seconds
+from afterclinic.functions.calendar import during, month_start
+from afterclinic.functions.numeric import total
 from afterclinic.operators.slots import PROVIDER_HOUR
 from afterclinic.plans.reports.hourly import (
     REPORT_HOUR,
@@ -20,8 +21,9 @@ from afterclinic.plans.reports.hourly import (
     typed_activity,
 )
 from afterclinic.sources.extracts import Extracts, Source
-from afterclinic.sources.stored import StoredTable
-from afterclinic.sources.workspace import fresh_folder, materialize
+from afterclinic.sources.increments import exchange
+from afterclinic.sources.stored import StoredTable, by_month
+from afterclinic.sources.workspace import job_folder, materialize
 from afterclinic.study import PILOT, Period, Study, first_of_month
 
 UNDATED_LOAD = "undated"
@@ -32,18 +34,10 @@ def hourly_activity_publish(
 ) -> DataFrame:
     """Backfill the permanent table over the observed period's whole months, and return it.
 
-    This rehearses the life of a backfill: it stops halfway, resumes, and then restates the month at
-    which it had stopped. Every report row is stored exactly once all the same. Use `publish_months`
-    for any one of these steps.
+    Months that are published already are skipped, so a run that was stopped can simply be repeated.
     """
-    output = output or fresh_folder(spark, "hourly_history")
-    period = study.observed.whole_months
-    halfway = period.months[len(period.months) // 2]
-    if halfway > period.first:
-        first_half = Period.of_months(period.first, first_of_month(halfway, -1))
-        publish_months(spark, source, output, first_half)
-    publish_months(spark, source, output, period)
-    publish_months(spark, source, output, Period.of_months(halfway), restate=True)
+    output = output or job_folder(spark, "hourly_history", source)
+    publish_months(spark, source, output, study.observed.whole_months)
     return hourly_history(spark, output).read()
 
 
@@ -55,19 +49,19 @@ def hourly_activity_late_merge(
     The report month is published as it stood on the first day after it, unless it is stored
     already, and all later loads are merged in. The result is that of `merge_late_loads`.
     """
-    output = output or fresh_folder(spark, "hourly_history")
+    output = output or job_folder(spark, "hourly_history", source)
     month = study.report_month
     publish_months(spark, source, output, month, loaded_through=first_of_month(month.first, 1))
     return merge_late_loads(spark, source, output, month.first)
 
 
 def hourly_history(spark: SparkSession, output: str) -> StoredTable:
-    """The permanent table. Its progress lists, for each published month, the loads it counts.
+    """The permanent table. Its progress has, per month, the rows and seconds counted of each load.
 
     It is divided by the month of the report, not of the row, because a report's earlier PAD rows
     are dated in the month before.
     """
-    return StoredTable(spark, output, by_month_of="report_month")
+    return StoredTable(spark, output, by_month("report_month"))
 
 
 def publish_months(
@@ -85,54 +79,74 @@ def publish_months(
     Args:
         restate: Replace months that are published already, instead of skipping them.
         loaded_through: Count only the log's loads up to this date.
-        months_per_pass: How many months share one scan of the log and take effect together.
+        months_per_pass: How many months are computed in one pass and take effect together.
     """
     table, tables = hourly_history(spark, output), Extracts(spark, source)
     pending = [month for month in months.months if restate or str(month) not in table.progress]
-    if not pending:
-        return []
-    log = tables["activity_log"]
     if loaded_through:
-        log = log.where(F.col("loaded_on") <= loaded_through)
-    tables, loads = tables.replacing("activity_log", log), _loads_in(log)
+        log = tables["activity_log"].where(F.col("loaded_on") <= loaded_through)
+        tables = tables.replacing("activity_log", log)
     for group in batched(pending, months_per_pass):
-        rows = hourly_report(tables, Period.of_months(group[0], group[-1]))
-        counted = {str(month): loads for month in group}
-        table.replace(rows.where(F.col("report_month").isin(*group)), group, **counted)
+        period = Period.of_months(group[0], group[-1])
+        rows = hourly_report(tables, period).where(F.col("report_month").isin(*group))
+        loads = _load_totals(tables, period)
+        table.replace(rows, group, **{str(month): loads[month] for month in group})
     return pending
 
 
 def merge_late_loads(spark: SparkSession, source: Source, output: str, month: date) -> DataFrame:
-    """Add the loads that a published month doesn't count yet, and return the rows that changed.
+    """Bring a published month up to date with the log, and return the `report_changes`.
 
-    A load is all log rows with one `loaded_on`, and is taken to arrive whole; rows without that
-    date are one load too. Only new loads are aggregated, and they are recorded with the rows, so no
-    load ever counts twice. A change is an 'insert' or an 'update', with its old and new minutes.
+    A load is all log rows with one `loaded_on`, or with none. Where a load's rows or seconds in the
+    month differ from those recorded, its provider-hours are computed anew from the whole log. So
+    loads may come in parts, and a repeat changes nothing. A log that has lost rows raises an error.
     """
     table, tables = hourly_history(spark, output), Extracts(spark, source)
     period = Period.of_months(month)
     counted = table.progress.get(str(period.first))
     if counted is None:
         raise ValueError(f"{month:%B %Y} has not been published to {output}")
+    loads = _load_totals(tables, period)[period.first]
+    if any(loads.get(name, [0])[0] < rows for name, (rows, _) in counted.items()):
+        raise ValueError(f"the log has lost rows of {month:%B %Y}; restate the month instead")
 
-    new_loads = sorted(set(_loads_in(tables["activity_log"])) - set(counted))
-    late = tables.replacing("activity_log", tables["activity_log"].where(_in_loads(new_loads)))
+    grown = [name for name, totals in loads.items() if totals != counted.get(name)]
     stored = table.read([period.first])
-    additions = materialize(_additions(stored, late, period))
-    merged = _added_to(stored, additions)
-    if new_loads:
-        upserts = merged.withColumn("report_month", F.lit(period.first))
-        upserts = upserts.withColumnRenamed("new_minutes", "activity_minutes")
-        untouched = stored.join(additions, REPORT_KEY, "left_anti")
-        rows = upserts.select(stored.columns).unionByName(untouched)
-        table.replace(rows, [period.first], **{str(period.first): counted + new_loads})
-    return merged.where(~F.col("old_minutes").eqNullSafe(F.col("new_minutes")))
-
-
-def _loads_in(log: DataFrame) -> list[str]:
-    """The names of a log's loads, of which there is at most one per day."""
-    days = log.select("loaded_on").distinct().collect()
-    return sorted(str(day or UNDATED_LOAD) for (day,) in days)
+    fresh = materialize(_recomputed(stored, tables, period, grown))
+    changes = materialize(report_changes(stored.join(fresh, REPORT_KEY, "left_semi"), fresh))
+    if grown:
+        dated = changes.withColumn("report_month", F.lit(period.first))
+        apply_changes(table, dated, **{str(period.first): loads})
+    return changes
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The report rows that differ, as 'insert', 'update' or 'delete', with old and new minutes."""
+    old, new = F.col("old_minutes"), F.col("new_minutes")
+    kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    sides = [
+        rows.select(*REPORT_KEY, F.col("activity_minutes").alias(name))
+        for rows, name in ((before, "old_minutes"), (after, "new_minutes"))
+    ]
+    differing = sides[0].join(sides[1], REPORT_KEY, "full").where(~old.eqNullSafe(new))
+    return differing.select(*REPORT_KEY, kind.alias("change_kind"), old, new)
+
+
+def apply_changes(table: StoredTable, changes: DataFrame, **progress: object) -> None:
+    """Carry out `report_changes` on a stored report."""
+    arriving = changes.withColumnRenamed("new_minutes", "activity_minutes")
+    arriving = arriving.dropna(subset=["activity_minutes"]).drop("change_kind", "old_minutes")
+    exchange(table, changes.dropna(subset=["old_minutes"]), arriving, REPORT_KEY, **progress)
+
+
+def _load_totals(tables: Extracts, period: Period) -> dict[date, dict[str, list[int]]]:
+    """Per month of the period, the rows and seconds of each load. There is at most one a day."""
+    log = tables["activity_log"].where(during("activity_ts", period))
+    sums = log.groupBy(month_start("activity_ts"), "loaded_on")
+    loads = {month: {} for month in period.months}
+    for month, day, *totals in sums.agg(F.count("*"), total("active_seconds")).collect():
+        loads[month][str(day or UNDATED_LOAD)] = totals
+    return loads
 
 
 def _in_loads(loads: list[str]) -> Column:
@@ -142,27 +156,15 @@ def _in_loads(loads: list[str]) -> Column:
     return dated | loaded_on.isNull() if UNDATED_LOAD in loads else dated
 
 
-def _additions(stored: DataFrame, late: Extracts, month: Period) -> DataFrame:
-    """The report rows of the late activity alone, set against the schedule as it was published."""
+def _recomputed(stored: DataFrame, tables: Extracts, month: Period, loads: list[str]) -> DataFrame:
+    """The logged rows of the loads' provider-hours, set against the schedule as published."""
+    late = tables.replacing("activity_log", tables["activity_log"].where(_in_loads(loads)))
+    hours = materialize(typed_activity(late, month).select(PROVIDER_HOUR).distinct())
     schedule = (
         stored.where(F.col("activity_id") == SCHEDULED_ID)
         .select(*REPORT_HOUR, F.col("activity_minutes").cast("bigint"))
         .toDF(*PROVIDER_HOUR, "scheduled_minutes")
     )
-    rows = as_report(measure_rows(typed_activity(late, month), schedule))
-    return rows.where(F.col("activity_id") != SCHEDULED_ID)
-
-
-def _added_to(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    """Each addition with its stored row. Picking those rows out first spares the rest a shuffle."""
-    minutes, old = F.col("activity_minutes"), F.col("old_minutes")
-    touched = stored.join(additions, REPORT_KEY, "left_semi")
-    touched = touched.select(*REPORT_KEY, minutes.alias("old_minutes"))
-    # Adding truncated minutes would drift, so go back to whole seconds first.
-    new = truncated_minutes(or_zero(whole_seconds(old)) + whole_seconds(minutes))
-    return additions.join(touched, REPORT_KEY, "left").select(
-        *REPORT_KEY,
-        F.when(old.isNull(), "insert").otherwise("update").alias("change_kind"),
-        old,
-        new.alias("new_minutes"),
-    )
+    activity = typed_activity(tables if loads else late, month)
+    affected = (rows.join(hours, PROVIDER_HOUR, "left_semi") for rows in (activity, schedule))
+    return as_report(measure_rows(*affected)).where(F.col("activity_id") != SCHEDULED_ID)

@@ -13,13 +13,13 @@ from afterclinic.plans.reports.closure import chart_closure_weekly
 from afterclinic.plans.reports.hourly import hourly_report
 from afterclinic.plans.reports.utilization import ambient_utilization_weekly
 from afterclinic.sources.extracts import Extracts, Source
-from afterclinic.sources.schemas import COLUMNS
+from afterclinic.sources.schemas import COLUMNS, FEEDS
 from afterclinic.sources.stored import StoredTable
-from afterclinic.sources.workspace import fresh_folder
+from afterclinic.sources.workspace import job_folder
 from afterclinic.study import PILOT, Study
 
 # No report shows specialty names.
-REPORT_EXTRACTS = [name for name in COLUMNS if name != "specialties"]
+REPORT_EXTRACTS = [name for name in COLUMNS if name not in ("specialties", *FEEDS)]
 
 
 class Report(NamedTuple):
@@ -47,12 +47,10 @@ def monthly_report_run(
 ) -> DataFrame:
     """Check the extracts, write all three reports for the as-of date, and return the manifest.
 
-    The hourly report, which takes longest, goes out in a run of its own. A second run then finds it
-    finished and completes the others, just as a restart after a failure would. The manifest counts
-    each folder's rows and distinct subjects and gives its range of dates, all as read back.
+    After a stop, a new run keeps the finished reports and does the others. The manifest counts each
+    folder's rows and distinct subjects and gives its range of dates, all as read back.
     """
-    output = output or fresh_folder(spark, "monthly_reports")
-    write_reports(spark, source, output, study, REPORTS[:1])
+    output = output or job_folder(spark, "monthly_reports", source)
     write_reports(spark, source, output, study)
 
     manifest = report_table(spark, output, study, "manifest")

@@ -9,13 +9,14 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclinic.functions.calendar import week_start
+from afterclinic.functions.calendar import loaded_between, week_start
 from afterclinic.functions.numeric import holds
 from afterclinic.operators.encounters import PROVIDER_WEEK, is_eligible, stack_sessions
 from afterclinic.plans.reports.utilization import weeks_with_use
 from afterclinic.sources.extracts import Extracts, Source
-from afterclinic.sources.stored import StoredTable
-from afterclinic.sources.workspace import fresh_folder
+from afterclinic.sources.increments import RunningTotals, replace_keys
+from afterclinic.sources.stored import StoredTable, by_day, by_month
+from afterclinic.sources.workspace import job_folder
 from afterclinic.study import PILOT, Study
 
 # The last load date of each of the pilot's finished batches.
@@ -38,9 +39,9 @@ def utilization_incremental_merge(
     open, so a later run picks up what has been loaded since.
     """
     tables = Extracts(spark, source)
-    history = UtilizationHistory(spark, output or fresh_folder(spark, "utilization_history"))
+    history = UtilizationHistory(spark, output or job_folder(spark, "utilization_history", source))
     for batch, (after, through) in enumerate(pairwise([None, *cutoffs, None]), start=1):
-        in_batch = _loaded_between(after, through)
+        in_batch = loaded_between(after, through)
         encounters = tables["encounters"].where(in_batch & is_eligible(study))
         arrivals = stack_sessions(encounters, tables["ambient_sessions"].where(in_batch))
         history.merge(arrivals, batch, finished=through is not None)
@@ -48,7 +49,7 @@ def utilization_incremental_merge(
 
 
 class UtilizationHistory:
-    """The `weekly` table, and the `journal` of encounter ids from which it is recounted.
+    """The `weekly` table, the `tallies` of all weeks, and the `journal` of the ids counted.
 
     The journal only grows. It gets an entry when an id's encounter or its first session arrives, so
     at most two per id, and the entry says which of the two is new. A session that comes
@@ -56,8 +57,10 @@ class UtilizationHistory:
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.journal = StoredTable(spark, f"{output}/journal", by_month_of="week_start")
-        self.weekly = StoredTable(spark, f"{output}/weekly", by_month_of="week_start")
+        self.journal = StoredTable(spark, f"{output}/journal")
+        tallies = StoredTable(spark, f"{output}/tallies", by_month("week_start"))
+        self.tallies = RunningTotals(tallies, PROVIDER_WEEK, _add_up)
+        self.weekly = StoredTable(spark, f"{output}/weekly", by_day("week_start"))
 
     def merge(self, arrivals: DataFrame, batch: int, finished: bool = True) -> None:
         """Take in a batch of `stack_sessions`, unless it was `finished` before. Numbers must rise.
@@ -71,12 +74,14 @@ class UtilizationHistory:
             self._catch_up()
 
     def _catch_up(self) -> None:
-        """Recount the months of the journal's latest write, unless that is done."""
+        """Carry the journal's latest write into the other tables, unless that is done."""
         version = self.journal.version
+        if self.tallies.table.progress.get("journal_version", 0) < version:
+            self.tallies.add(_as_tallies(self.journal.read_last_write()), journal_version=version)
         if self.weekly.progress.get("journal_version", 0) < version:
-            months = self.journal.last_written_months
-            counts = _recount(self.journal.read(months))
-            self.weekly.replace(counts, months, journal_version=version)
+            changed = self.tallies.last_changed()
+            rows = weeks_with_use(changed, "first_batch", "last_batch")
+            replace_keys(self.weekly, changed, rows, PROVIDER_WEEK, journal_version=version)
 
     def _entries(self, arrivals: DataFrame, batch: int) -> DataFrame:
         """An entry for each id whose encounter or first session the journal doesn't know yet."""
@@ -106,18 +111,20 @@ class UtilizationHistory:
         )
 
 
-def _loaded_between(after: date | None, through: date | None) -> Column:
-    """Without an end, the range also takes the rows that have no load date."""
-    loaded_on = F.col("loaded_on")
-    late_enough = loaded_on > after if after else F.lit(True)
-    return late_enough & (loaded_on <= through) if through else late_enough | loaded_on.isNull()
+def _as_tallies(entries: DataFrame) -> DataFrame:
+    """What each journal entry adds to its provider-week. An id is ambient in one dated entry."""
+    return entries.dropna(subset=["week_start"]).select(
+        *PROVIDER_WEEK,
+        F.col("new_encounter").cast("bigint").alias("total_encounters"),
+        F.col("ambient").cast("bigint").alias("ambient_encounters"),
+        F.when(F.col("ambient"), F.col("batch")).alias("first_batch"),
+        F.col("batch").alias("last_batch"),
+    )
 
 
-def _recount(entries: DataFrame) -> DataFrame:
-    counts = entries.groupBy(PROVIDER_WEEK).agg(
-        F.count_if("new_encounter").alias("total_encounters"),
-        F.count_if("ambient").alias("ambient_encounters"),
-        F.min(F.when(F.col("ambient"), F.col("batch"))).alias("first_batch"),
-        F.max("batch").alias("last_batch"),
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(PROVIDER_WEEK).agg(
+        *[F.sum(name).alias(name) for name in ("total_encounters", "ambient_encounters")],
+        F.min("first_batch").alias("first_batch"),
+        F.max("last_batch").alias("last_batch"),
     )
-    return weeks_with_use(counts.dropna(subset=["week_start"]), "first_batch", "last_batch")

@@ -16,7 +16,9 @@ _THROUGHPUT_OPTIONS = (
 )
 
 
-def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
+def local_session(
+    cores: int | None = None, memory: str = "8g", settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start, or join, a local session sized for extracts of up to a few gigabytes."""
     cores = cores or os.cpu_count() or 1
     return (
@@ -34,5 +36,6 @@ def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
+        .config(map=settings or {})
         .getOrCreate()
     )

@@ -1,4 +1,4 @@
-"""The declared shape of the twelve extracts. Timestamps are wall-clock time without a zone."""
+"""The declared shape of the extracts. Timestamps are wall-clock time without a zone."""
 
 COLUMNS: dict[str, dict[str, str]] = {
     "providers": {
@@ -55,6 +55,26 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
+# Feeds of every version that the nightly loads sent of two extracts. Few jobs need them.
+FEEDS: dict[str, dict[str, str]] = {
+    "slot_loads": {
+        "slot_row_id": "bigint",
+        "version": "int",
+        "deleted": "boolean",
+        **COLUMNS["slots"],
+        "loaded_on": "date",
+    },
+    "weekly_metric_loads": {
+        "summary_id": "bigint",
+        "week_dt": "date",
+        "version": "int",
+        "sum_seconds": "double",
+        "sample_size": "int",
+        "loaded_on": "date",
+    },
+}
+COLUMNS |= FEEDS
+
 # A repeat of one of these keys would multiply every fact that is joined to it.
 DIMENSION_KEYS: dict[str, tuple[str, ...]] = {
     "providers": ("prov_id",),

@@ -15,14 +15,15 @@ def expose(rows: DataFrame, name: str) -> DataFrame:
 
 
 def publish_view(table: StoredTable, name: str) -> None:
-    """Point a permanent view of the catalog at a table's current rows, for SQL and BI users.
+    """Give a table a permanent name in the catalog, for SQL and BI users.
 
-    The view names the folders that are current now, so publish it again after the table changes.
+    The view reads the table's folder whenever it is queried, so it follows all later writes.
     """
-    schema, folders = table.read().schema, table.locations()
-    columns = ", ".join(f"`{column}`" for column in schema.names)
-    typed = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-    parts = [f"SELECT {typed} WHERE false"]
-    parts += [f"SELECT {columns} FROM parquet.`{folder.replace('`', '``')}`" for folder in folders]
-    quoted_name = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
-    table.spark.sql(f"CREATE OR REPLACE VIEW {quoted_name} AS {' UNION ALL '.join(parts)}")
+
+    def quoted(text: str) -> str:
+        return f"`{text.replace('`', '``')}`"
+
+    columns = ", ".join(map(quoted, table.read().columns))
+    view = ".".join(map(quoted, name.split(".")))
+    rows = f"SELECT {columns} FROM parquet.{quoted(table.path)}"
+    table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")

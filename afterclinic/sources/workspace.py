@@ -1,4 +1,4 @@
-"""The shared folder, named by `spark.checkpoint.dir`, in which jobs keep their working data."""
+"""Where jobs keep their working data, in `spark.checkpoint.dir`, and by default their results."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+OUTPUT_ROOT = "spark.afterclinic.output.dir"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that every executor can reach and that outlives them.
@@ -29,13 +31,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output folder."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def standing_folder(spark: SparkSession, name: str, source: object) -> str:
-    """The path in the shared folder at which reruns on the same source replace a result."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, str(source)).hex}"
+    """Where reruns on the same source, in any application, replace a result.
+
+    It lies under the folder that the session names in `OUTPUT_ROOT`, or else in Spark's warehouse.
+    """
+    root = spark.conf.get(OUTPUT_ROOT, None)
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/afterclinic"
+    return f"{root}/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, str(source)).hex}"
+
+
+def job_folder(spark: SparkSession, name: str, source: object) -> str:
+    """Where a job that was given no output keeps its tables and its progress.
+
+    Under `OUTPUT_ROOT`, later applications resume from there. Without it, each run starts afresh.
+    """
+    if spark.conf.get(OUTPUT_ROOT, None):
+        return standing_folder(spark, name, source)
+    return fresh_folder(spark, name)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

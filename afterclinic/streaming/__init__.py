@@ -1,8 +1,9 @@
 """Tables kept current by Structured Streaming.
 
 Rows count however late they come, so no watermark could ever clear Spark's state store. The state
-is the stored table instead: a micro-batch is reduced, merged with just the months it touches, and
-committed together with its batch number, so a batch that is replayed after a stop is skipped.
+is the stored table instead. A micro-batch appends its totals, or replaces the rows of its own keys
+and rewrites only the days or buckets that held them. It is committed together with its number, so a
+batch that is replayed after a stop is skipped.
 
 Each function takes in the files that are new since its last run on the same `output`, and returns
 the table. Given a `pace` with an interval, it keeps looking for new files until it is stopped.

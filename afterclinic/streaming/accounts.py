@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from afterclinic.functions.calendar import day_of, month_start
+from afterclinic.functions.calendar import day_of
 from afterclinic.functions.numeric import total
 from afterclinic.operators.joins import join_null_safe
 from afterclinic.operators.runs import earlier, number_runs
 from afterclinic.sources.extracts import Extracts, Source
-from afterclinic.sources.stored import StoredTable
-from afterclinic.sources.workspace import checkpoint, fresh_folder, materialize
+from afterclinic.sources.increments import exchange, stored_matches
+from afterclinic.sources.stored import StoredTable, by_day
+from afterclinic.sources.workspace import job_folder, materialize
 from afterclinic.streaming.runner import CATCH_UP, Pace, consume
 
 ROW_IDENTITY = ["user_id", "activity_ts", "activity_id", "active_seconds", "workspace"]
@@ -27,8 +28,8 @@ def stream_log_dedup(
     Rows are copies if they agree in everything but their load date, however far apart they arrive.
     Undated rows are dropped.
     """
-    output = output or fresh_folder(spark, "distinct_log")
-    kept = StoredTable(spark, output, by_month_of="activity_ts")
+    output = output or job_folder(spark, "distinct_log", source)
+    kept = StoredTable(spark, output, by_day("activity_ts"))
 
     def store(log: DataFrame, batch: int) -> None:
         if kept.has_batch(batch):
@@ -55,17 +56,20 @@ def stream_work_sessions(
     Rows with positive seconds stay in one session while they lie at most 60 minutes apart. A late
     row may extend a stored session or join two.
     """
-    output = output or fresh_folder(spark, "work_sessions")
-    sessions = StoredTable(spark, output, by_month_of="last_ts")
+    output = output or job_folder(spark, "work_sessions", source)
+    sessions = StoredTable(spark, output, by_day("last_ts"))
 
     def store(log: DataFrame, batch: int) -> None:
         if sessions.has_batch(batch):
             return
-        pieces, months = _hourly_pieces(log), None
-        if sessions.exists:
-            pieces = checkpoint(pieces)
-            months = _months_within_reach(sessions, pieces)
-        sessions.merge(pieces, _join_pieces, months, batch=batch)
+        arrived = _join_pieces(_hourly_pieces(log))
+        if not sessions.exists:
+            sessions.append(arrived, batch=batch)
+            return
+        arrived = materialize(arrived)
+        touched = materialize(_within_reach(sessions, arrived))
+        joined = _join_pieces(touched.unionByName(arrived))
+        exchange(sessions, touched, joined, ["user_id", "first_ts"], batch=batch)
 
     log = (
         Extracts(spark, source)
@@ -79,7 +83,7 @@ def stream_work_sessions(
 
 def _not_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
     """Look the batch up in the table first, so that a small batch shuffles no stored rows."""
-    repeats = join_null_safe(table.read(table.months_of(rows)), rows, ROW_IDENTITY, "left_semi")
+    repeats = stored_matches(table, rows, ROW_IDENTITY)
     return join_null_safe(rows, repeats, ROW_IDENTITY, "left_anti")
 
 
@@ -114,8 +118,12 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _months_within_reach(sessions: StoredTable, pieces: DataFrame) -> list[str]:
-    """The stored months whose sessions end late enough for a new piece to join them."""
-    earliest = month_start(F.min("first_ts") - F.expr(SESSION_GAP)).cast("string")
-    (first,) = pieces.agg(earliest).first()
-    return [month for month in sessions.months if first and month >= first]
+def _within_reach(sessions: StoredTable, arrived: DataFrame) -> DataFrame:
+    """The stored sessions that a batch's own sessions overlap or continue."""
+    gap = F.expr(SESSION_GAP)
+    reach = arrived.select("user_id", F.col("first_ts") - gap, F.col("last_ts") + gap)
+    reach = reach.toDF("account", "earliest", "latest")
+    (first,) = reach.agg(F.min("earliest").cast("date").cast("string")).first()
+    stored = sessions.read([day for day in sessions.parts if first and day >= first])
+    meets = (F.col("last_ts") >= F.col("earliest")) & (F.col("first_ts") <= F.col("latest"))
+    return stored.join(reach, (F.col("user_id") == F.col("account")) & meets, "left_semi")

@@ -12,9 +12,10 @@ from afterclinic.operators.activity import against_schedule, credit_log
 from afterclinic.operators.roster import roster_accounts
 from afterclinic.operators.slots import is_clinic_hour, scheduled_parts
 from afterclinic.sources.extracts import Extracts, Source
-from afterclinic.sources.stored import StoredTable
-from afterclinic.sources.workspace import fresh_folder
-from afterclinic.streaming.runner import CATCH_UP, Pace, consume, merge_batch
+from afterclinic.sources.increments import RunningTotals, replace_keys
+from afterclinic.sources.stored import StoredTable, by_day, by_month
+from afterclinic.sources.workspace import job_folder
+from afterclinic.streaming.runner import CATCH_UP, Pace, consume
 from afterclinic.study import Period
 
 LOG_FACTS = ["user_id", "activity_ts", "active_seconds"]
@@ -25,18 +26,21 @@ def stream_active_minutes(
 ) -> DataFrame:
     """Each roster provider's active minutes per clock hour and type, kept current.
 
-    The table holds whole seconds, and minutes are truncated only when it is read.
+    Each batch appends its whole seconds, so an hour may have several stored rows until they are
+    folded. They are added up, and only then truncated to minutes, when the table is read.
     """
-    output = output or fresh_folder(spark, "active_minutes")
-    hours = StoredTable(spark, output, by_month_of="day")
+    output = output or job_folder(spark, "active_minutes", source)
+    key = ["prov_id", "day", "hour", "activity_type"]
 
     def add_up(rows: DataFrame) -> DataFrame:
-        grouped = rows.groupBy("prov_id", "day", "hour", "activity_type")
-        return grouped.agg(F.sum("active_seconds").alias("active_seconds"))
+        return rows.groupBy(key).agg(F.sum("active_seconds").alias("active_seconds"))
+
+    hours = RunningTotals(StoredTable(spark, output, by_month("day")), key, add_up)
 
     def store(log: DataFrame, batch: int) -> None:
-        accounts = roster_accounts(Extracts(spark, source))
-        merge_batch(hours, credit_log(log, accounts, "activity_type"), batch, add_up)
+        if not hours.table.has_batch(batch):
+            accounts = roster_accounts(Extracts(spark, source))
+            hours.add(credit_log(log, accounts, "activity_type"), batch=batch)
 
     log = Extracts(spark, source).stream("activity_log", pace.files_per_batch)
     typed = log.select(*LOG_FACTS, activity_type("workspace").alias("activity_type"))
@@ -59,26 +63,28 @@ def stream_outside_hours_alerts(
 ) -> DataFrame:
     """A live list of the days on which a provider worked an hour or more outside scheduled hours.
 
-    `<output>/days` holds every day's total, and `<output>/alerts` the days that reach
+    `<output>/days` holds the totals of every batch, and `<output>/alerts` the days that reach
     `min_seconds`. A correction that takes a day back below that withdraws its alert. `last_hour` is
     the day's latest outside hour with a log row.
     """
-    output = output or fresh_folder(spark, "outside_hours_alerts")
-    days = StoredTable(spark, f"{output}/days", by_month_of="activity_date")
-    alerts = StoredTable(spark, f"{output}/alerts", by_month_of="activity_date")
+    output = output or job_folder(spark, "outside_hours_alerts", source)
+    key = ["prov_id", "activity_date"]
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("prov_id", "activity_date").agg(
+        return rows.groupBy(key).agg(
             F.sum("outside_seconds").alias("outside_seconds"), F.max("last_hour").alias("last_hour")
         )
 
+    days = RunningTotals(StoredTable(spark, f"{output}/days", by_month(key[1])), key, add_up)
+    alerts = StoredTable(spark, f"{output}/alerts", by_day(key[1]))
+
     def store(log: DataFrame, batch: int) -> None:
-        if alerts.has_batch(batch):
-            return
-        merge_batch(days, _outside_hours(Extracts(spark, source), log), batch, add_up)
-        months = days.last_written_months
-        long_days = days.read(months).where(F.col("outside_seconds") >= min_seconds)
-        alerts.replace(long_days, months, batch=batch)
+        if not days.table.has_batch(batch):
+            days.add(_outside_hours(Extracts(spark, source), log), batch=batch)
+        if not alerts.has_batch(batch):
+            changed = days.last_changed()
+            long_days = changed.where(F.col("outside_seconds") >= min_seconds)
+            replace_keys(alerts, changed, long_days, key, batch=batch)
 
     log = Extracts(spark, source).stream("activity_log", pace.files_per_batch)
     consume(log.select(LOG_FACTS), store, output, pace)

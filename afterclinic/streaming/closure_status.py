@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from afterclinic.operators.closure import closure_series, target_flags, usable_weeks
 from afterclinic.sources.extracts import Extracts, Source
-from afterclinic.sources.stored import StoredTable
-from afterclinic.sources.workspace import fresh_folder
-from afterclinic.streaming.runner import CATCH_UP, Pace, consume, merge_batch
+from afterclinic.sources.increments import upsert
+from afterclinic.sources.stored import StoredTable, by_hash
+from afterclinic.sources.workspace import job_folder
+from afterclinic.streaming.runner import CATCH_UP, Pace, consume
 from afterclinic.study import PILOT, Study
 
 
@@ -20,19 +21,23 @@ def stream_closure_status(
     study: Study = PILOT,
     output: str | None = None,
     pace: Pace = CATCH_UP,
+    buckets: int = 64,
 ) -> DataFrame:
     """Every closure series' latest usable week and the one before it, kept current.
 
-    Latest goes by the week's date, not by when it arrived.
+    Latest goes by the week's date, not by when it arrived. The series are stored in `buckets`
+    parts, of which a batch rewrites those that hold its own.
     """
-    output = output or fresh_folder(spark, "closure_status")
-    status = StoredTable(spark, output)
+    output = output or job_folder(spark, "closure_status", source)
+    status = StoredTable(spark, output, by_hash("summary_id", buckets))
 
     def store(figures: DataFrame, batch: int) -> None:
+        if status.has_batch(batch):
+            return
         series = closure_series(Extracts(spark, source), study)
         weeks = usable_weeks(figures).join(series, "summary_id", "left_semi")
         rows = _as_status(weeks.withColumn("weeks", F.array(F.struct("week_dt", "mean_days"))))
-        merge_batch(status, rows, batch, _latest_two)
+        upsert(status, rows, ["summary_id"], _latest_two, batch=batch)
 
     arriving = Extracts(spark, source).stream("weekly_metrics", pace.files_per_batch)
     consume(arriving, store, output, pace)

@@ -7,9 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from afterclinic.sources.stored import StoredTable
-from afterclinic.sources.workspace import checkpoint
-
 # Spark numbers micro-batches from 0, so this number stands before all of them.
 EMPTY_BATCH = -1
 
@@ -53,15 +50,3 @@ def consume(
     if not any(progress.numInputRows for progress in query.recentProgress):
         no_files = stream.sparkSession.read.schema(stream.schema).parquet()
         store(no_files, EMPTY_BATCH)
-
-
-def merge_batch(
-    table: StoredTable, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge a batch into a table once. `combine` reduces rows to fewer with the same columns."""
-    if table.has_batch(batch):
-        return
-    if table.exists and table.by_month_of:
-        # The merge reads its rows twice: to find their months, and to write them.
-        rows = checkpoint(combine(rows))
-    table.merge(rows, combine, batch=batch)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from afterclinic.jobs.utilization_history import UtilizationHistory
 from afterclinic.operators.encounters import is_eligible, stack_sessions
 from afterclinic.sources.extracts import Extracts, Source
-from afterclinic.sources.workspace import fresh_folder
+from afterclinic.sources.workspace import job_folder
 from afterclinic.streaming.runner import CATCH_UP, Pace, consume
 from afterclinic.study import PILOT, Study
 
@@ -25,7 +25,7 @@ def stream_weekly_utilization(
     A session counts whether it arrives before or after its encounter, however far apart.
     """
     tables = Extracts(spark, source)
-    output = output or fresh_folder(spark, "weekly_utilization")
+    output = output or job_folder(spark, "weekly_utilization", source)
     history = UtilizationHistory(spark, output)
     encounters = tables.stream("encounters", pace.files_per_batch).where(is_eligible(study))
     sessions = tables.stream("ambient_sessions", pace.files_per_batch)

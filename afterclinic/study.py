@@ -63,7 +63,8 @@ class Study:
     Attributes:
         as_of: The day on which reports are run. They cover the calendar month before it.
         pilot_start: The first day on which use of the documentation tool counts.
-        observed: The whole weeks, Sunday to Saturday, that trend and pilot analyses cover.
+        observed_from: The Sunday on which trend and pilot analyses start.
+        observed_through: The day on which they end; by default the last Saturday before `as_of`.
         encounter_types: The kinds of encounter on which the tool may be used.
         closure_definition: The metric that holds the time to close an encounter.
         closure_level: The summary level at which a series belongs to a department and a user.
@@ -72,12 +73,18 @@ class Study:
 
     as_of: date = date(2024, 7, 15)
     pilot_start: date = date(2024, 3, 5)
-    observed: Period = Period(date(2023, 12, 24), date(2024, 7, 13))
+    observed_from: date = date(2023, 12, 24)
+    observed_through: date | None = None
     encounter_types: tuple[int, ...] = (101, 2561, 2562)
     closure_definition: int = 50019
     closure_level: str = "3^5"
     clinic_month_minutes: int = 16 * 60
 
+    @property
+    def observed(self) -> Period:
+        """The whole weeks, Sunday to Saturday, that trend and pilot analyses cover."""
+        return Period(self.observed_from, self.observed_through or sunday_of(self.as_of) - ONE_DAY)
+
     @property
     def report_month(self) -> Period:
         """The calendar month before the as-of date."""

@@ -13,6 +13,7 @@ from afterclinic.sources.schemas import COLUMNS
 
 ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -28,13 +29,24 @@ ONE_PROVIDER = {
 }
 
 
+def roster_of(labels: dict[str, tuple[str | None, str | None]]) -> dict[str, list[tuple]]:
+    """Extracts for providers of the given specialty and type, each with an account of its id."""
+    names = list(dict.fromkeys(specialty for specialty, _ in labels.values()))
+    return {
+        "providers": [(p, None, kind, p, 1, 1) for p, (_, kind) in labels.items()],
+        "provider_specialties": [(p, 1, names.index(name)) for p, (name, _) in labels.items()],
+        "specialties": list(enumerate(names)),
+        "employees": [(p, p, None, None) for p in labels],
+    }
+
+
 def as_table(name: str, rows: Sequence[tuple]) -> pa.Table:
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in COLUMNS[name].items()])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
 def write_extracts(folder: Path, **rows: Sequence[tuple]) -> str:
-    """Write all twelve extracts, empty unless their rows are given, and return the folder."""
+    """Write all extracts, empty unless their rows are given, and return the folder."""
     folder.mkdir(exist_ok=True)
     for name in COLUMNS:
         pq.write_table(as_table(name, rows.get(name, ())), folder / f"{name}.parquet")

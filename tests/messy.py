@@ -58,6 +58,19 @@ def messy_rows(seed: int = 7) -> dict[str, list[tuple]]:
         days = pick([1, 2, 3, 4, 5, 5, -1.5, rng.randrange(800) / 128])
         return summary_id, week, mostly(86400.0 * days * (size or 1)), size
 
+    def slot_version(row: int, number: int) -> tuple:
+        start = datetime(2024, pick([5, 6, 6, 6, 7]), rng.randrange(1, 31), pick([8, 9, 23]), 30)
+        values = skewed(PROVIDERS), mostly(start), pick(SLOT_LENGTHS), mostly(0, 1, None), *flags()
+        deleted = rng.random() < 0.2
+        return row, number, deleted, *([None] * 8 if deleted else values)
+
+    def figure_version(summary_id: int, week: date, number: int) -> tuple:
+        seconds = pick([86400.0, 259200.0, 1e6, None])
+        return summary_id, week, number, seconds, mostly(1, 0, -2, None)
+
+    def sent(rows: list[tuple], first: date, days: int) -> list[tuple]:
+        return [(*row, first + timedelta(rng.randrange(days))) for row in with_copies(rows)]
+
     saturdays = [date(2023, 12, 23) + timedelta(weeks=n) for n in range(33)]
     return {
         "providers": [
@@ -112,4 +125,14 @@ def messy_rows(seed: int = 7) -> dict[str, list[tuple]]:
                 for week in sorted({*rng.sample(saturdays, pick([2, 30])), day(), day()})
             ]
         ),
+        "slot_loads": sent(
+            [slot_version(row, number) for row in range(900) for number in range(pick([1, 2, 5]))],
+            date(2024, 6, 25),
+            days=18,
+        ),
+        "weekly_metric_loads": sent(
+            [figure_version(n, w, v) for n in range(85) for w in saturdays[:3] for v in range(6)],
+            date(2024, 1, 25),
+            days=40,
+        ),
     }

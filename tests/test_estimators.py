@@ -89,7 +89,8 @@ def test_bootstrap_limits_hold_for_thousands_of_adopters_in_many_blocks(spark):
     rng = np.random.default_rng(2)
     values = rng.lognormal(size=2500)
     table = {"measure": [OUTCOMES[0]] * 2500, "prov_id": np.arange(2500), "change": values}
-    means = changes.resampled_means(spark.createDataFrame(pa.table(table)), 4000).toPandas().resampled
+    frame = spark.createDataFrame(pa.table(table))
+    means = changes.resampled_means(frame, 4000).toPandas().resampled
     exact = np.array([rng.choice(values, 2500).mean() for _ in range(40_000)])
     assert len(means) == 4000
     assert means.mean() == pytest.approx(values.mean(), rel=0.005)

@@ -107,6 +107,25 @@ def test_successive_late_loads_add_seconds_and_not_truncated_minutes(spark, tmp_
     assert [(str(row.old_minutes), row.new_minutes) for row in changes] == [("3.333333", 5)] * 3
 
 
+@pytest.mark.parametrize("load", [None, date(2024, 7, 2)], ids=["undated", "in parts"])
+def test_more_rows_of_a_counted_load_are_merged_too(spark, tmp_path, output, load):
+    log = [logged("2024-06-03 20:00", 1, seconds, loaded_on=load) for seconds in (120, 600, 600)]
+    sources = [
+        write_extracts(tmp_path / f"{n}", activity_log=log[:n], **ONE_PROVIDER) for n in (1, 3)
+    ]
+    hourly_activity_late_merge(spark, sources[0], output=output)
+    changes = merge_late_loads(spark, sources[1], output, JUNE)
+    assert rows_of(changes, "change_kind", "old_minutes", "new_minutes") == [("update", 2, 22)] * 3
+    stored = hourly_history(spark, output).read().drop("report_month")
+    assert_same_rows(stored, specified(sources[1], "hourly_activity"))
+
+    merged = files_in(output)
+    assert merge_late_loads(spark, sources[1], output, JUNE).isEmpty()
+    with pytest.raises(ValueError, match="has lost rows of June 2024"):
+        merge_late_loads(spark, sources[0], output, JUNE)
+    assert files_in(output) == merged
+
+
 def test_late_loads_need_a_published_month(spark, tiny, output):
     with pytest.raises(ValueError, match="June 2024 has not been published"):
         merge_late_loads(spark, tiny, output, JUNE)
@@ -134,7 +153,7 @@ def test_the_latest_closure_run_wins_in_whatever_order_runs_happen(spark, tmp_pa
 
 
 def test_utilization_batches_resume_between_the_journal_and_the_counts(spark, messy, output):
-    with stopped_at_write(6):
+    with stopped_at_write(9):
         utilization_incremental_merge(spark, messy, output=output)
     two_batches = {
         name: Extracts(spark, messy)[name].where("loaded_on <= DATE '2024-05-31'")
@@ -145,10 +164,10 @@ def test_utilization_batches_resume_between_the_journal_and_the_counts(spark, me
 
     history = UtilizationHistory(spark, output)
     utilization_incremental_merge(spark, messy, output=output)
-    finished = history.journal.locations(), history.weekly.locations()
+    finished = history.journal.read().count(), set(history.weekly.read().inputFiles())
     replayed = utilization_incremental_merge(spark, messy, output=output)
     assert_same_rows(replayed, specified(messy, "utilization_incremental_merge"))
-    assert (history.journal.locations(), history.weekly.locations()) == finished
+    assert (history.journal.read().count(), set(history.weekly.read().inputFiles())) == finished
 
 
 def test_the_last_utilization_batch_takes_later_loads_even_after_a_stop(spark, tiny, output):

@@ -173,7 +173,8 @@ def test_a_cap_on_passes_is_never_reached_in_silence(spark, sample):
 @pytest.fixture
 def many_activities(tmp_path) -> str:
     rng = np.random.default_rng(0)
-    spent = [(n, id_) for n in range(60) for id_ in [*rng.integers(1, 700, 40), *[1 + n % 7 % 4] * 30]]
+    spent = [(n, id_) for n in range(60) for id_ in rng.integers(1, 700, 40)]
+    spent += [(n, 1 + n % 10 // 2 % 4 + n % 3 // 2) for n in range(60)] * 30
     return write_extracts(
         tmp_path,
         employees=[(f"U{n}", None, None, None) for n in range(60)],

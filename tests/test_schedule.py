@@ -7,10 +7,12 @@ from datetime import date, datetime
 import pytest
 
 from afterclinic.plans.schedule import capacity, coverage, offered
-from afterclinic.study import Period, Study
+from afterclinic.study import Study
 from tests.extracts import ONE_PROVIDER, rows_of, slot, write_extracts
 
-JANUARY = Study(as_of=date(2024, 2, 15), observed=Period(date(2024, 1, 7), date(2024, 1, 27)))
+JANUARY = Study(
+    as_of=date(2024, 2, 15), observed_from=date(2024, 1, 7), observed_through=date(2024, 1, 27)
+)
 
 # Start, length, minutes by hour, and whether the slot is contained in its hour.
 SLOT_CASES = [

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import count
 from unittest.mock import Mock
 
+import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from afterclinic.sources.stored import StoredTable
+from afterclinic.sources.increments import RunningTotals, upsert
+from afterclinic.sources.stored import StoredTable, by_day, by_month
 from afterclinic.sources.views import publish_view
-from afterclinic.sources.workspace import shared_folder
+from afterclinic.sources.workspace import OUTPUT_ROOT, job_folder, shared_folder, standing_folder
 from tests.extracts import rows_of
+from tests.failures import stopped_at_write
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -29,7 +33,7 @@ def amounts(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, amounts) -> StoredTable:
-    table = StoredTable(spark, str(tmp_path / "a table"), by_month_of="day")
+    table = StoredTable(spark, str(tmp_path / "a table"), by_month("day"))
     table.replace(amounts((JANUARY, 1), (FEBRUARY, 2)), batch=0)
     return table
 
@@ -50,12 +54,22 @@ def test_a_month_can_be_emptied(table):
     assert table.read([JANUARY]).columns == ["day", "n"]
 
 
-def test_a_merge_rewrites_only_the_months_it_touches(table, amounts):
-    january = table.locations([JANUARY])
-    table.merge(amounts((FEBRUARY, 3), (None, 4)), add_up)
-    table.merge(amounts((None, 4)), add_up)
-    assert rows_of(table.read()) == [(None, 8), (JANUARY, 1), (FEBRUARY, 5)]
-    assert table.locations([JANUARY]) == january
+def test_an_upsert_rewrites_only_the_parts_that_lose_a_row(table, amounts):
+    january = table.read([JANUARY]).inputFiles()
+    upsert(table, amounts((FEBRUARY, 3), (None, 4), (date(2024, 1, 2), 7)), ["day"], add_up)
+    upsert(table, amounts((None, 4)), ["day"], add_up)
+    assert rows_of(table.read()) == [(None, 8), (JANUARY, 1), (date(2024, 1, 2), 7), (FEBRUARY, 5)]
+    assert set(january) < set(table.read([JANUARY]).inputFiles())
+
+
+def test_running_totals_are_folded_at_intervals(table, amounts):
+    totals, stored_rows = RunningTotals(table, ["day"], add_up, fold_every=3), []
+    for _ in range(3):
+        totals.add(amounts((JANUARY, 5), (JANUARY, 5)))
+        stored_rows.append(table.read().count())
+    assert stored_rows == [3, 4, 3]
+    assert rows_of(totals.read()) == [(JANUARY, 31), (FEBRUARY, 2)]
+    assert rows_of(totals.last_changed()) == [(JANUARY, 31)]
 
 
 def test_a_failed_write_changes_neither_rows_nor_progress(table, amounts):
@@ -66,36 +80,63 @@ def test_a_failed_write_changes_neither_rows_nor_progress(table, amounts):
     assert table.has_batch(0) and not table.has_batch(1)
 
 
-def test_earlier_readers_keep_their_rows(spark, table, amounts):
-    earlier = table.read()
-    table.replace(amounts((JANUARY, 9)))
-    assert rows_of(earlier) == [(JANUARY, 1), (FEBRUARY, 2)]
-    assert rows_of(spark.read.parquet(*table.locations())) == [(JANUARY, 9)]
+def test_other_engines_see_exactly_the_current_rows(spark, tmp_path, table, amounts):
+    table.replace(amounts((JANUARY, 7), (FEBRUARY, 8)))
+    table.replace(amounts((JANUARY, 9)), [JANUARY])
+    with stopped_at_write(1):
+        table.replace(amounts((FEBRUARY, 0)))
+    current, folder = [(JANUARY, 9), (FEBRUARY, 8)], tmp_path / "a table"
+    assert rows_of(spark.read.parquet(str(folder)), "day", "n") == current
+    assert sorted(duckdb.sql(f"SELECT day, n FROM '{folder}/**/*.parquet'").fetchall()) == current
+    kept = spark.read.parquet(f"{table.history}/*/replaced/stored_*", recursiveFileLookup=True)
+    assert rows_of(kept) == [(JANUARY, 1), (JANUARY, 7), (FEBRUARY, 2)]
+
 
+@pytest.mark.parametrize("moves", range(1, 6))
+def test_a_write_that_stops_between_two_moves_is_finished_later(spark, table, amounts, moves):
+    move, done = StoredTable._move, count()
 
-def test_superseded_folders_hold_all_old_rows_and_no_current_ones(spark, table, amounts):
-    table.replace(amounts((JANUARY, 8)), [JANUARY])
-    table.replace(amounts((JANUARY, 9)), [JANUARY])
-    superseded = StoredTable(spark, table.path).superseded()
-    old_rows = spark.read.parquet(*superseded, recursiveFileLookup=True)
-    assert rows_of(old_rows) == [(JANUARY, 1), (JANUARY, 8)]
+    def failing(*arguments) -> None:
+        if next(done) == moves:
+            raise OSError("simulated stop")
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="simulated stop"):
+        patch.setattr(StoredTable, "_move", failing)
+        table.replace(amounts((JANUARY, 9)), batch=1)
+    assert StoredTable(spark, table.path).has_batch(1)
+    assert rows_of(spark.read.parquet(table.path), "day", "n") == [(JANUARY, 9)]
 
 
 def test_a_job_cannot_take_over_a_table_that_is_divided_differently(spark, table):
-    with pytest.raises(ValueError, match="not divided by week"):
-        StoredTable(spark, table.path, by_month_of="week")
+    with pytest.raises(ValueError, match=r"not divided by date\(week\)"):
+        StoredTable(spark, table.path, by_day("week"))
 
 
-def test_a_published_view_shows_the_current_rows_to_other_sessions(spark, table, amounts):
-    table.merge(amounts((FEBRUARY, 3)), add_up)
+def test_a_job_cannot_take_over_a_folder_of_other_data(spark, tmp_path, amounts):
+    amounts((JANUARY, 1)).write.parquet(f"{tmp_path}/theirs")
+    with pytest.raises(ValueError, match="not a stored table"):
+        StoredTable(spark, f"{tmp_path}/theirs").replace(amounts((JANUARY, 2)))
+
+
+def test_a_published_view_follows_later_writes_in_other_sessions(spark, table, amounts):
     publish_view(table, "default.amounts")
+    upsert(table, amounts((FEBRUARY, 3)), ["day"], add_up)
     assert rows_of(spark.newSession().table("amounts")) == [(JANUARY, 1), (FEBRUARY, 5)]
     table.replace(table.read().limit(0))
-    publish_view(table, "default.amounts")
     emptied = spark.newSession().table("amounts")
     assert emptied.isEmpty() and emptied.dtypes == [("day", "date"), ("n", "bigint")]
 
 
+def test_default_outputs_do_not_depend_on_the_application(spark, tmp_path):
+    assert standing_folder(spark, "t", "in").startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    assert job_folder(spark, "t", "in") != job_folder(spark, "t", "in")
+    session = spark.newSession()
+    session.conf.set(OUTPUT_ROOT, str(tmp_path))
+    assert job_folder(session, "t", "in") == standing_folder(session, "t", "in")
+    assert job_folder(session, "t", "in").startswith(f"{tmp_path}/t-")
+
+
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()

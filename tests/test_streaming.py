@@ -6,8 +6,10 @@ import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,6 +18,7 @@ from afterclinic.sources.schemas import COLUMNS
 from afterclinic.sources.stored import StoredTable
 from afterclinic.streaming.accounts import stream_log_dedup, stream_work_sessions
 from afterclinic.streaming.activity import stream_outside_hours_alerts
+from afterclinic.streaming.closure_status import stream_closure_status
 from afterclinic.streaming.runner import Pace
 from tests.compare import assert_same_rows, specified
 from tests.extracts import ONE_PROVIDER, as_table, logged, rows_of, write_extracts
@@ -63,6 +66,37 @@ def test_shuffled_files_and_two_stops_change_nothing(spark, messy, tmp_path, nam
     assert_same_rows(run(), specified(messy, name))
 
 
+@pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if "closure" not in name])
+def test_one_more_night_writes_little_of_six_stored_months(spark, sample, tmp_path, name):
+    inbox, output = inbox_like(sample, tmp_path / "in", STREAMED_TABLES[name]), tmp_path / "out"
+    is_new = pc.field("loaded_on").isin([date(2024, 7, 10)])
+
+    def rows_written_so_far(batch: str, wanted: pc.Expression) -> int:
+        for table in STREAMED_TABLES[name]:
+            rows = pq.read_table(f"{sample}/{table}.parquet").filter(wanted)
+            pq.write_table(rows, f"{inbox}/{table}.parquet/{batch}.parquet")
+        QUERIES[name](spark, inbox, output=str(output / "table"))
+        return sum(pq.read_metadata(file).num_rows for file in output.rglob("part-*"))
+
+    stored = rows_written_so_far("months", ~is_new)
+    assert 0 < rows_written_so_far("night", is_new) - stored < 0.08 * stored
+    assert_same_rows(QUERIES[name](spark, inbox, output=f"{output}/table"), specified(sample, name))
+
+
+def test_new_weeks_of_three_series_rewrite_only_their_buckets(spark, sample, tmp_path):
+    inbox, output = inbox_like(sample, tmp_path / "in", ["weekly_metrics"]), f"{tmp_path}/out"
+    expected = specified(sample, "stream_closure_status")
+    is_new = pc.field("summary_id").isin(expected["summary_id"].sort()[:3])
+    is_new &= pc.field("week_dt") > date(2024, 6, 1)
+    for batch, wanted in enumerate([~is_new, is_new]):
+        rows = pq.read_table(f"{sample}/weekly_metrics.parquet").filter(wanted)
+        pq.write_table(rows, f"{inbox}/weekly_metrics.parquet/{batch}.parquet")
+        status = stream_closure_status(spark, inbox, output=output)
+    table = StoredTable(spark, output)
+    assert len(table.parts) > 50 and 1 <= len(table.last_written_parts) <= 3
+    assert_same_rows(status, expected)
+
+
 def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, tiny, tmp_path):
     inbox, output = inbox_like(tiny, tmp_path / "in", ["activity_log"]), str(tmp_path / "out")
     arriving = Path(shutil.copyfile(f"{tiny}/activity_log.parquet", tmp_path / "load.parquet"))
