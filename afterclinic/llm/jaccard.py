@@ -3,8 +3,10 @@
 1. Equal sets are reduced to one.
 2. Each set enters a few blocks. Sets that link share one of their rarest shingles (the prefix
    filter), and so also share that shingle's first document, after which the block is named.
-3. A block is cut into tiles of bounded size, each of which sets a strip of one size band against a
-   strip of that band and its two neighbours. Sets of other bands differ too much in size to link.
+   Only sets that could be the smaller of a linked pair there are its probes, so a template that is
+   too small a part of its documents to link them costs no comparisons.
+3. A block is cut into tiles of bounded size, each of which sets a strip of one size band's probes
+   against a strip of that band and its two neighbours. Other bands differ too much in size.
 4. In a tile, hashed bitmaps bound each pair's overlap from above (Sandes, Teodoro and Melo, 2020).
    Only the pairs that pass have their sorted arrays intersected.
 
@@ -98,7 +100,7 @@ class JaccardJoin:
     def _classes(self, chunks: DataFrame) -> DataFrame:
         """Each document's `place` and `n_shingles`, and the place of its component's `head`.
 
-        All of a block are first compared with one strip of each band, which is all there is in most
+        A block is first compared with one strip of probes per band, which is all there is in most
         blocks and connects the bulk of a large group of near copies. Pairs within that bulk can
         change nothing, so only the sets outside it are then compared with all.
         """
@@ -107,7 +109,7 @@ class JaccardJoin:
         first_tiles = self._tiles(chunks, seats, first_strip_only=True)
         labels = connected_components(self._compare(first_tiles, shingles.spanning_links, EDGES))
 
-        cells = seats.groupBy("block", "band").agg(F.sum("weight").alias("weight"))
+        cells = seats.where("probe").groupBy("block", "band").agg(F.sum("weight").alias("weight"))
         crowded = store(cells.where(F.col("weight") > self.strip_weight).select("block"))
         if crowded.count():
             seats = join_salted(seats, crowded.distinct(), ["block"], "node")
@@ -133,19 +135,20 @@ class JaccardJoin:
         paired = texts.groupBy("chunk").cogroup(reports.groupBy("to"))
         documents = store(paired.applyInArrow(describe, shingles.DESCRIPTIONS))
         documents = documents.withColumn("place", in_id_order("doc_id", "row"))
-        alike = documents.where(F.size("blocks") > 0).groupBy("fingerprint", "n_shingles", "blocks")
+        seated = documents.where(F.size("blocks") > 0)
+        alike = seated.groupBy("fingerprint", "n_shingles", "blocks", "probed")
         sets = alike.agg(F.min("place").alias("first")).withColumn("node", F.col("first.row"))
         return documents, store(sets)
 
     def _seats(self, sets: DataFrame) -> DataFrame:
         """One row per set and block. Bands are a little wider than the sizes of linked sets differ."""
         band = F.floor(F.log("n_shingles") / math.log(100.001 / self.percent))
-        return sets.select(
+        return sets.withColumn("block", F.explode("blocks")).select(
             "node",
-            F.explode("blocks").alias("block"),
+            "block",
             band.alias("band"),
             (F.col("n_shingles") + _SET_WEIGHT).alias("weight"),
-            F.lit(True).alias("probe"),
+            F.array_contains("probed", F.col("block")).alias("probe"),
         )
 
     def _tiles(
@@ -212,11 +215,15 @@ def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _outside_bulk(seats: DataFrame) -> DataFrame:
-    """Leave as probes only the sets outside their block's largest component."""
-    sizes = seats.groupBy("block", "label").count()
-    bulk = sizes.groupBy("block").agg(F.max(F.struct("count", "label"))["label"].alias("bulk"))
+    """Make the sets outside a block's largest component its probes, unless it has fewer already."""
+    sizes = seats.groupBy("block", "label").agg(
+        F.count("*").alias("sets"), F.count_if("probe").alias("probes")
+    )
+    largest = F.max(F.struct("sets", "label"))
+    fewer = F.sum("sets") - largest["sets"] < F.sum("probes")
+    bulk = sizes.groupBy("block").agg(F.when(fewer, largest["label"]).alias("bulk"))
     compared = join_salted(seats, bulk, ["block"], "node")
-    return store(compared.withColumn("probe", F.col("label") != F.col("bulk")))
+    return store(compared.withColumn("probe", F.coalesce(F.col("label") != F.col("bulk"), "probe")))
 
 
 def _with_head(documents: DataFrame, heads: DataFrame) -> DataFrame:

@@ -14,7 +14,10 @@ from afterclinic.llm.support.hashing import SpanHasher, mix, ranges, run_starts,
 from afterclinic.llm.support.parcels import Route
 from afterclinic.llm.support.repeats import read_repeats
 
-DESCRIPTIONS = "doc_id long, row long, n_shingles long, fingerprint binary, blocks array<long>"
+DESCRIPTIONS = (
+    "doc_id long, row long, n_shingles long, fingerprint binary,"
+    " blocks array<long>, probed array<long>"
+)
 LINKS = "node long, other long, jaccard double"
 
 _BITS_PER_SHINGLE = 4
@@ -44,7 +47,9 @@ def describe(chunk: pa.Table, report: pa.Table, route: Route, width: int, percen
     """Each document's set size and fingerprint, and the blocks of its rarest shingles.
 
     Shingles are ordered by their rounded frequency, then by block, so that a prefix spans few
-    blocks. Those that no other document has come first and need no block.
+    blocks. Those that no other document has come first and need no block. The smaller set of a
+    linked pair shares more of itself, so it meets the other within a shorter prefix: the `probed`
+    blocks.
     """
     shingles, text = shingle_sets(chunk["text"], width)
     sizes = np.bincount(text, minlength=len(chunk))
@@ -52,12 +57,14 @@ def describe(chunk: pa.Table, report: pa.Table, route: Route, width: int, percen
     order = np.lexsort((block, np.ceil(4 * np.log2(frequency)).astype(np.uint8), text[at]))
     owner, block = text[at][order], block[order]
 
-    # A partner shares at least this many shingles, so the first of them has so many from it on.
-    least_overlap = -(-sizes * percent // 100)
+    # The first shingle that two sets share has at least their overlap from it on.
     from_here = np.cumsum(np.bincount(owner, minlength=len(chunk)))[owner] - np.arange(len(owner))
-    in_prefix = from_here >= least_overlap[owner]
-    seats = np.stack([owner[in_prefix], block[in_prefix]])
-    owner, block = np.unique(seats[:, run_starts(*seats)], axis=1)
+
+    def blocks_of_prefix(least_overlap: np.ndarray) -> pa.ListArray:
+        seats = np.stack([owner, block])[:, from_here >= least_overlap[owner]]
+        owners, blocks = np.unique(seats[:, run_starts(*seats)], axis=1)
+        return pa.ListArray.from_arrays(owners.searchsorted(range(len(chunk) + 1)), blocks)
+
     fingerprints = map(xxhash.xxh3_128_digest, _each_set(shingles, text, len(chunk)))
     return pa.table(
         {
@@ -65,7 +72,8 @@ def describe(chunk: pa.Table, report: pa.Table, route: Route, width: int, percen
             "row": chunk["row"],
             "n_shingles": sizes,
             "fingerprint": pa.array(fingerprints, pa.binary()),
-            "blocks": pa.ListArray.from_arrays(owner.searchsorted(range(len(chunk) + 1)), block),
+            "blocks": blocks_of_prefix(-(-sizes * percent // 100)),
+            "probed": blocks_of_prefix(-(-sizes * 2 * percent // (100 + percent))),
         }
     )
 
@@ -113,12 +121,13 @@ class Tile:
 
 
 def all_links(percent: int, rows: pa.Table) -> pa.Table:
-    """The links from a tile's left sets to those right ones that have a greater `node`."""
+    """The links from a tile's left sets to its right ones, with the lesser `node` first."""
     tile, nodes, left, right = _open_tile(rows, percent)
     found = [(nodes[:0], nodes[:0], np.zeros(0))]
     for one in left:
-        others, similarity = tile.links(one, right[nodes[right] > nodes[one]])
-        found.append((np.full(len(others), nodes[one]), nodes[others], similarity))
+        others, similarity = tile.links(one, right[right != one])
+        ends = nodes[one], nodes[others]
+        found.append((np.minimum(*ends), np.maximum(*ends), similarity))
     return pa.table(list(map(np.concatenate, zip(*found))), ["node", "other", "jaccard"])
 
 

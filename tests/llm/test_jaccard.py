@@ -78,6 +78,24 @@ def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     assert [row[2] for row in components(documents(spark, texts))] == [0, 0, 2, 3, 4, 3, 6, 6, 8]
 
 
+@pytest.mark.parametrize(("own_words", "groups"), [(20, 20_000), (3, 1)])
+def test_many_documents_of_one_template_are_not_compared_in_all_pairs(
+    spark, monkeypatch, own_words, groups
+):
+    compared, links = spark.sparkContext.accumulator(0), Tile.links
+
+    def counting(tile: Tile, one: int, others: np.ndarray):
+        compared.add(len(others))
+        return links(tile, one, others)
+
+    monkeypatch.setattr(Tile, "links", counting)
+    template = " ".join(f"t{n}" for n in range(84))
+    texts = [template + "".join(f" {doc}:{n}" for n in range(own_words)) for doc in range(20_000)]
+    found = components(documents(spark, texts), strip_weight=2**15)
+    assert len({component for _, _, component in found}) == groups
+    assert len(texts) - groups <= compared.value < 200 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     texts, ids = ["a b", "a b", "A  B", "c", None, None], [5, 5, None, None, 8, 9]
     docs = with_clashes(documents(spark, texts, ids))
