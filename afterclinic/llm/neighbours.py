@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from afterclinic.llm.routing import Router, learn_router
 from afterclinic.llm.support.hashing import ranges, run_starts
+from afterclinic.llm.support.skew import seeded_sample
 from afterclinic.llm.support.tables import store
 
 _SAMPLE_PER_PARTITION = 32
@@ -116,17 +117,17 @@ def build_index(
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("embedding") == dimensions)
 
-    draw = F.xxhash64(F.lit(seed), "vec_id")
-    trials = min(trial_queries, -(-count // 4))
-    drawn = usable.orderBy(draw).limit(min(sample_size, count - trials)).toArrow()
-    sample = _matrix(drawn, dimensions)
-    sample = np.unique(_units(sample), axis=0)
+    for_trials = F.pmod(F.hash("vec_id"), F.lit(4)) == 0
+    drawn = seeded_sample(usable.where(~for_trials), sample_size, seed, "vec_id").toArrow()
+    sample = np.unique(_units(_matrix(drawn, dimensions)), axis=0)
     partitions = min(math.sqrt(count), len(sample) / _SAMPLE_PER_PARTITION)
     router = learn_router(sample, int(math.log2(max(partitions, 1))), seed)
 
     filed = store(_routed(usable, router, 1).withColumn("partition", F.col("partition")[0]))
-    index = PartitionIndex(filed, _sizes(filed, router), router, 1, 1.0, block_values)
-    return _calibrated(index, store(filed.orderBy(draw.desc()).limit(trials)), k, target_recall)
+    sizes = _sizes(filed, router)
+    index = PartitionIndex(filed, sizes, router, router.partitions, 1.0, block_values)
+    trials = store(seeded_sample(filed.where(for_trials), trial_queries, seed, "vec_id"))
+    return _calibrated(index, trials, k, target_recall)
 
 
 def _calibrated(index: PartitionIndex, trials: DataFrame, k: int, target: float) -> PartitionIndex:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from afterclinic.llm.support.columns import or_empty, unwrap, with_fields, wrap
 from afterclinic.llm.support.logistic import lasso_logistic
+from afterclinic.llm.support.skew import seeded_sample
 from afterclinic.llm.support.trees import Condition, boost
 from afterclinic.llm.text_statistics import text_counts
 
@@ -94,16 +95,15 @@ def fit_rule_ensemble(
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     usable = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    sampled = F.broadcast(usable.orderBy(draw, "quality").limit(max_examples))
+    sampled = F.broadcast(seeded_sample(usable, max_examples, seed, "doc_id"))
     examples = _with_statistics(docs.select("doc_id", "text").join(sampled, "doc_id"))
     examples = examples.select("doc.doc_id", "doc.quality", *STATISTICS).distinct()
-    rows = examples.orderBy(draw, *examples.columns).limit(max_examples).drop("doc_id").collect()
+    rows = examples.orderBy(examples.columns).limit(max_examples).drop("doc_id").collect()
     sample = np.array(rows, float).reshape(-1, 1 + len(STATISTICS))
     quality, statistics = sample[:, 0], sample[:, 1:]
 
     forest = boost(statistics, quality, trees, depth, rate=0.1, share=0.5, seed=seed)
-    rules = list(dict.fromkeys(tuple(sorted(path)) for tree in forest for path in tree.paths()))
+    rules = list(dict.fromkeys(_as_rule(path) for tree in forest for path in tree.paths()))
     # Of rules that select the same examples, the lasso takes the first, which is then the shortest.
     rules.sort(key=len)
     holds = np.zeros((len(quality), len(rules)), bool)
@@ -113,6 +113,11 @@ def fit_rule_ensemble(
     return RuleEnsemble(intercept, {rule: float(w) for rule, w in zip(rules, weights) if w})
 
 
+def _as_rule(path: tuple[Condition, ...]) -> Rule:
+    """Of a path's bounds on the same side of a statistic, the last is the tightest."""
+    return tuple(sorted({(part.feature, part.above): part for part in path}.values()))
+
+
 def _with_statistics(docs: DataFrame) -> DataFrame:
     needed = dict.fromkeys(count for pair in _RATIOS.values() for count in pair)
     counted = with_fields(wrap(docs), text_counts(or_empty("doc.text"), *needed))

@@ -1,4 +1,4 @@
-"""Salted joins and rankings, for groups that may hold a large part of all rows.
+"""Salted joins, rankings and samples, for groups that may hold a large part of all rows.
 
 A group is cut into at most as many parts as a shuffle has tasks. Only the parts that occur get a
 copy of the group's values, so small groups cost no more than they would without salt.
@@ -59,6 +59,16 @@ def with_turns(rows: DataFrame, offsets: DataFrame, group: Sequence[str]) -> Dat
     return rows.join(offsets, stripe).withColumn("turn", F.col("offset") + in_stripe)
 
 
+def seeded_sample(rows: DataFrame, size: int, seed: int, identity: str) -> DataFrame:
+    """The `size` rows with the least seeded draws, or all if there are fewer.
+
+    Draws that are far too great are dropped first, or every task would send on its own `size` rows.
+    """
+    draw = F.xxhash64(F.lit(seed), identity)
+    likely = draw / 2.0**64 + 0.5 <= (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(likely).orderBy(draw, *rows.columns).limit(size)
+
+
 def _salted(rows: DataFrame, member: str) -> DataFrame:
     parts = shuffle_partitions(rows.sparkSession)
     return rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(parts)).cast("int"))
