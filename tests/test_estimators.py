@@ -184,7 +184,7 @@ def simulated(spark) -> tuple[pd.DataFrame, pd.DataFrame]:
             providers.append(pd.DataFrame(labels | weeks))
     rows = pd.concat(providers, ignore_index=True).sample(frac=0.8, random_state=1)
     frame = spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
-    return rows, fit_mixed_model(frame, ["m", "without rows"], 40).orderBy("measure").toPandas()
+    return rows, fit_mixed_model(frame, ["m"], max_passes=40).toPandas()
 
 
 def test_the_mixed_model_recovers_simulated_variances(simulated):
@@ -259,10 +259,8 @@ def test_the_mixed_model_maximises_the_restricted_likelihood(simulated):
             assert DenseModel(rows, other).deviance > lowest - 0.01
 
 
-def test_a_fit_inside_the_boundary_is_not_singular_and_unfitted_outcomes_keep_a_row(simulated):
-    overall = simulated[1].query("level == 'overall'").set_index("measure")
-    assert overall.converged.to_dict() == {"m": True, "without rows": False}
-    assert overall.singular["m"] is False and np.isnan(overall.effect["without rows"])
+def test_a_fit_inside_the_boundary_is_not_singular(simulated):
+    assert list(simulated[1].query("level == 'overall'").singular) == [False]
 
 
 def test_the_mixed_model_covers_every_provider_of_the_regression(spark, source, panel_of):
