@@ -134,10 +134,9 @@ def _shared_variants(
     doc_id = F.col("doc.doc_id").cast("long").alias("doc_id")
     texts = attach(chunks.select("chunk", "row", doc_id, "doc.text"), _by_document(copies), "lines")
 
-    def keys_of(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def keys_of(chunk: pa.Table) -> tuple[np.ndarray, None]:
         variants = _neighbourhoods(chunk, max_edits, min_words)
-        keys = variants.key[run_starts(variants.line, variants.key)]
-        return keys, np.zeros(len(keys), np.int64)
+        return variants.key[run_starts(variants.line, variants.key)], None
 
     def shared(chunk: pa.Table, report: pa.Table) -> pa.Table:
         variants = _neighbourhoods(chunk, max_edits, min_words)

@@ -40,11 +40,13 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
 
     eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    hashes, longer = lengths.astype(np.uint64) * _GOLDEN, slice(None)
-    for done in range(0, _LONG_WORD_BYTES, 8):
-        wanted = _LOW_BYTES[np.minimum(lengths[longer] - done, 8)]
-        hashes[longer] = mix(hashes[longer] ^ (eight_bytes[starts[longer] + done] & wanted))
-        longer = np.flatnonzero(lengths > done + 8)
+    hashes = eight_bytes[starts] & _LOW_BYTES.take(lengths, mode="clip")
+    hashes, longer = mix(hashes ^ lengths.view(np.uint64) * _GOLDEN), np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        further = eight_bytes[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+        hashes[longer] = mix(hashes[longer] ^ further)
+        longer = longer[left > 8]
     for word in longer:
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
     return hashes, np.searchsorted(starts, offsets)
@@ -79,6 +81,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The positions of non-negative values in rising order. Small ones are sorted in linear time."""
+    return np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     factors = np.full(count, base, np.uint64)
     factors[0] = 1

@@ -7,7 +7,7 @@ into one compressed `parcel`, and Spark shuffles and groups the parcels.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,11 +16,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterclinic.llm.support.hashing import mix, run_starts
+from afterclinic.llm.support.hashing import mix, run_starts, stable_order
 
-PARCELS = "to long, parcel binary"
+PARCELS = "to long, stamp long, parcel binary"
 FAN_OUT = 4096
 
+# The rows of a matrix of records. A field that is the same in all may be given as one number.
+Fields = np.ndarray | Sequence[np.ndarray | int]
+
 
 @dataclass(frozen=True)
 class Route:
@@ -33,23 +36,26 @@ class Route:
     groups: int
     fan_out: int
 
-    def address(self, to: np.ndarray, records: np.ndarray, hop: int = 1) -> pa.Table:
+    def address(self, to: np.ndarray, records: Fields, hop: int = 1) -> pa.Table:
         """In a task: the parcels for records that go to the groups `to`, keeping their order."""
         sets = self.fan_out**hop
         stop = to if sets >= self.groups else (mix(to.view(np.uint64)) % sets).view(np.int64)
-        order = np.argsort(stop.astype(np.min_scalar_type(stop.max(initial=0))), kind="stable")
-        stop, fields = stop[order], np.vstack([records, to]).take(order, axis=1)
-        starts, compressor = run_starts(stop), zstandard.ZstdCompressor(level=1)
-        pieces = np.split(fields, starts, axis=1)[1:]
-        parcels = pa.array([pack(piece, compressor) for piece in pieces], pa.binary())
-        return pa.table({"to": stop[starts], "parcel": parcels})
+        fields = [*records, to]
+        if (stop[1:] < stop[:-1]).any():
+            order = stable_order(stop)
+            stop, *fields = (own.take(order) if np.ndim(own) else own for own in (stop, *fields))
+        starts = run_starts(stop)
+        # A task that is run again may see its records in another order, but gives the same stamp.
+        stamp = np.full(len(starts), np.sum(fields[0]) ^ len(to))
+        parcels = pa.array(_pack_pieces(fields, starts, len(to)), pa.binary())
+        return pa.table({"to": stop[starts], "stamp": stamp, "parcel": parcels})
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
         """Forward parcels until `to` is their records' own group."""
         hop = 1
         while self.fan_out**hop < self.groups:
             lanes = -(-self.groups // self.fan_out**hop)
-            laned = parcels.withColumn("lane", F.pmod(F.xxhash64("parcel"), F.lit(lanes)))
+            laned = parcels.withColumn("lane", F.pmod(F.xxhash64("stamp"), F.lit(lanes)))
             hop += 1
             parcels = laned.groupBy("to", "lane").applyInArrow(self._relay(hop), PARCELS)
         return parcels
@@ -72,22 +78,9 @@ def received(parcels: pa.Table, width: int) -> np.ndarray:
     return _unpack_all(parcels)[:-1] if len(parcels) else np.zeros((width, 0), np.int64)
 
 
-def pack(records: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
-    """Compress one or more records: rising fields as steps, and the bytes of like weight together."""
-    steps = np.diff(records, prepend=records[:, :1])
-    rising = steps.min(axis=1) >= 0
-    base = np.where(rising, records[:, 0], records.min(axis=1))
-    np.subtract(records, base[:, None], out=steps, where=~rising[:, None])
-    used = np.bitwise_or.reduce(steps, axis=1)
-    planes = _byte_planes(np.ascontiguousarray(steps))[_nonzero_bytes(used)]
-    header = np.concatenate([records.shape, rising, base, used])
-    stream = (compressor or zstandard.ZstdCompressor(level=1)).compressobj(
-        size=header.nbytes + planes.nbytes
-    )
-    parts = []
-    for plane in (header, *planes):
-        parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join(parts) + stream.flush()
+def pack(records: np.ndarray) -> bytes:
+    """Compress one or more records."""
+    return _pack_pieces(records, np.zeros(1, np.int64), records.shape[1])[0]
 
 
 def unpack(parcel: bytes, decompressor: zstandard.ZstdDecompressor | None = None) -> np.ndarray:
@@ -104,6 +97,38 @@ def unpack(parcel: bytes, decompressor: zstandard.ZstdDecompressor | None = None
     return records
 
 
+def _pack_pieces(fields: Fields, starts: np.ndarray, count: int) -> list[bytes]:
+    """Compress the records from each start on: rising fields as steps, like bytes together."""
+    if not count:
+        return []
+    rising, base, used = np.zeros((3, len(starts), len(fields)), np.int64)
+    planes = []
+    for i, field in enumerate(fields):
+        if not np.ndim(field):
+            base[:, i] = field
+            continue
+        values = np.empty(count, np.int64)
+        np.subtract(field[1:], field[:-1], out=values[1:])
+        values[starts] = 0
+        if values.min() >= 0:
+            rising[:, i], base[:, i] = True, field[starts]
+        else:
+            base[:, i] = field.min()
+            np.subtract(field, base[0, i], out=values)
+        used[:, i] = np.bitwise_or.reduce(values)
+        planes += list(_byte_planes(values[None])[_nonzero_bytes(used[0, i : i + 1])])
+
+    sizes, compressor = np.diff(starts, append=count), zstandard.ZstdCompressor(level=1)
+    headers = np.column_stack([np.full_like(sizes, len(fields)), sizes, rising, base, used])
+    parcels = []
+    for header, start, size in zip(headers, starts.tolist(), sizes.tolist()):
+        stream, parts = compressor.compressobj(size=header.nbytes + size * len(planes)), []
+        for part in (header, *(plane[start : start + size] for plane in planes)):
+            parts += stream.compress(part), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        parcels.append(b"".join(parts) + stream.flush())
+    return parcels
+
+
 def _unpack_all(parcels: pa.Table) -> np.ndarray:
     decompressor = zstandard.ZstdDecompressor()
     return np.hstack([unpack(parcel, decompressor) for parcel in parcels["parcel"].to_pylist()])

@@ -28,23 +28,24 @@ def shard_route(chunks: DataFrame) -> Route:
 
 
 def report_repeats(
-    chunks: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], route: Route
+    chunks: DataFrame,
+    keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]],
+    route: Route,
 ) -> DataFrame:
     """Parcels to each chunk about its repeated keys, for `read_repeats`.
 
     Args:
-        keys_of: Gives a chunk's well-mixed keys, and a non-negative owner for each.
+        keys_of: Gives a chunk's well-mixed keys, and a non-negative owner for each if they matter.
     """
 
     def count_in_chunk(chunk: pa.Table) -> pa.Table:
         keys, owners = keys_of(chunk)
         slots = _slots(keys, route)
-        order = np.argsort(slots)
-        starts = run_starts(slots[order])
-        slots, counts = slots[order[starts]], np.diff(starts, append=len(order))
-        first = np.minimum.reduceat(owners[order], starts)
-        sender = np.full(len(slots), chunk["chunk"][0].as_py())
-        return route.address(slots >> 32, np.stack([slots, counts, first, sender]))
+        ordered = np.sort(slots)
+        starts = run_starts(ordered)
+        first = 0 if owners is None else np.minimum.reduceat(owners[np.argsort(slots)], starts)
+        slots, counts = ordered[starts], np.diff(starts, append=len(ordered))
+        return route.address(slots >> 32, [slots, counts, first, chunk["chunk"][0].as_py()])
 
     def count_in_shard(parcels: pa.Table) -> pa.Table:
         records = received(parcels, 4)

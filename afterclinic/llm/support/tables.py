@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from afterclinic.sources.workspace import fresh_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_QUICK_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -30,7 +31,7 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     path = path or fresh_folder(spark, "corpus")
     with _freeing_shuffles(spark):
-        frame.write.parquet(path, compression="zstd")
+        frame.write.options(**_QUICK_ZSTD).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -40,7 +41,7 @@ def store_bucketed(frame: DataFrame, key: str, buckets: int, path: str | None =
     path = path or fresh_folder(spark, "corpus")
     with _external_table(spark) as name, _freeing_shuffles(spark):
         writer = frame.write.bucketBy(buckets, key)
-        writer.saveAsTable(name, format="parquet", path=path, compression="zstd")
+        writer.saveAsTable(name, format="parquet", path=path, **_QUICK_ZSTD)
     return open_bucketed(spark, path, frame.schema, key, buckets)
 
 
