@@ -24,13 +24,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from afterclinic.llm.support import count_tables
 from afterclinic.llm.support.chunks import CHUNK_BYTES, cut_into_chunks
 from afterclinic.llm.support.count_tables import Layout, distinct_keys, map_rows, totals
 from afterclinic.llm.support.hashing import ranges, word_hashes
 from afterclinic.llm.support.parcels import PARCELS, Route, pack, received, route_to, unpack
-from afterclinic.llm.support.tables import bucket_count, shuffle_partitions, store, store_bucketed
+from afterclinic.llm.support.tables import (
+    bucket_count,
+    open_bucketed,
+    shuffle_partitions,
+    store_bucketed,
+)
 from afterclinic.sources.workspace import fresh_folder
 
 # The hash of the token that ends a text, and that fills the context before its first word.
@@ -103,6 +109,7 @@ class Summary:
     """The few numbers of a model that every task needs."""
 
     shards: int
+    buckets: int
     train_tokens: int
     vocabulary_size: int
     unknown_mass: float
@@ -145,20 +152,28 @@ class _Chunk:
         self.lengths = row["lengths"][0].values.to_numpy()
         self.document, self._position = ranges(np.zeros_like(self.lengths), self.lengths)
         (words,), (self._tokens,) = (unpack(row[name][0].as_py()) for name in ("words", "tokens"))
-        self._counts, ids = self._read(_VOCABULARY)
-        self._ids, self._boundary = ids[self._tokens], ids[words.searchsorted(_BOUNDARY)]
-
-    def keys(self, table: _Table) -> np.ndarray:
-        """Every position's key in a table."""
-        steps = range(table.back, table.back + table.length)
-        earlier = [np.where(self._position < n, self._boundary, np.roll(self._ids, n)) for n in steps]
-        return np.stack(earlier)
+        self._counts, ids = self._read(_VOCABULARY, words[None])
+        first, rank = distinct_keys(ids[None])
+        self._ids, self._ranks = ids[first], rank[self._tokens]
+        self._boundary = rank[words.searchsorted(_BOUNDARY)]
+
+    def distinct(self, table: _Table) -> tuple[np.ndarray, np.ndarray]:
+        """The keys to look up in a table, each once, and which of them every position has."""
+        ranks = [
+            np.where(self._position < step, self._boundary, np.roll(self._ranks, step))
+            for step in range(table.back, table.back + table.length)
+        ]
+        if table.length == 1:
+            return self._ids[None], ranks[0]
+        first, which = distinct_keys(np.stack(ranks))
+        return np.stack([self._ids[own[first]] for own in ranks]), which
 
     def values(self, table: _Table) -> np.ndarray:
         """Every position's values in a table, the count first."""
         if table == _VOCABULARY:
             return self._counts[self._tokens][None]
-        return self._read(table).take(distinct_keys(self.keys(table))[1], axis=1)
+        keys, which = self.distinct(table)
+        return self._read(table, keys).take(which, axis=1)
 
     def probabilities(self, order: int, summary: Summary) -> np.ndarray:
         """Every token's probability given the `order - 1` tokens before it."""
@@ -171,9 +186,9 @@ class _Chunk:
         shorter = self.probabilities(order - 1, summary)
         return np.where(counts > 0, kept / np.maximum(total, 1), weight * shorter)
 
-    def _read(self, table: _Table) -> np.ndarray:
+    def _read(self, table: _Table, keys: np.ndarray) -> np.ndarray:
         own = self._answers.filter(pc.equal(self._answers["table"], table.name))
-        return table.layout(self._route).read(own)
+        return table.layout(self._route).read(keys, own)
 
 
 @dataclass(frozen=True)
@@ -217,7 +232,8 @@ class KatzModel:
 
     def table(self, table: _Table) -> DataFrame:
         """The shards of one of the model's tables."""
-        return self.spark.read.schema(count_tables.SHARDS).parquet(f"{self.path}/{table.name}")
+        path, schema = f"{self.path}/{table.name}", StructType.fromDDL(count_tables.SHARDS)
+        return open_bucketed(self.spark, path, schema, "shard", self.summary.buckets)
 
 
 class _Reader:
@@ -232,7 +248,9 @@ class _Reader:
             return layout.ask(row["chunk"][0].as_py(), unpack(row["words"][0].as_py()))
 
         questions = map_rows(tokenized.select("chunk", "words"), ask)
-        self._words = store(self._answers(_VOCABULARY, questions))
+        buckets = bucket_count(model.spark)
+        answers = self._answers(_VOCABULARY, questions).repartition(buckets, "to")
+        self._words = store_bucketed(answers, "to", buckets)
 
     def map(
         self, tables: Sequence[_Table], work: Callable[[_Chunk], pa.Table], schema: str
@@ -248,8 +266,7 @@ class _Reader:
         layout = table.layout(self._route)
 
         def ask(chunk: _Chunk) -> pa.Table:
-            keys = chunk.keys(table)
-            return layout.ask(chunk.number, keys.take(distinct_keys(keys)[0], axis=1))
+            return layout.ask(chunk.number, chunk.distinct(table)[0])
 
         return self.map([], ask, PARCELS)
 
@@ -275,19 +292,24 @@ def fit_katz(
     spark = tokenized.sparkSession
     path = path or fresh_folder(spark, "katz")
     route = route_to(max(tokenized.count(), shuffle_partitions(spark)))
+    buckets = bucket_count(spark)
+
+    def store(shards: DataFrame, table: _Table) -> DataFrame:
+        return store_bucketed(shards, "shard", buckets, f"{path}/{table.name}")
 
-    words = store(_count_words(tokenized, route), f"{path}/{_VOCABULARY.name}")
+    words = store(_count_words(tokenized, route), _VOCABULARY)
     size, tokens, tally = count_tables.statistics(words)
     shares = good_turing_discounts(tally, reliable_above)
     freed = sum(count * tally[count] * (1 - share) for count, share in enumerate(shares))
-    summary = Summary(route.groups, tokens, size, freed or 1.0, tokens + (not freed), [shares])
+    total = tokens + (not freed)
+    summary = Summary(route.groups, buckets, tokens, size, freed or 1.0, total, [shares])
 
     reader = _Reader(KatzModel(spark, path, summary), tokenized)
     for n in range(2, order + 1):
-        ngrams = store(_count_ngrams(reader, n, summary, route), f"{path}/{_Table(n).name}")
+        ngrams = store(_count_ngrams(reader, n, summary, route), _Table(n))
         shares = good_turing_discounts(count_tables.statistics(ngrams)[2], reliable_above)
         summary = replace(summary, discounts=[*summary.discounts, shares])
-        store(_weigh_contexts(ngrams, n, summary, route), f"{path}/{_Table(n - 1, back=1).name}")
+        store(_weigh_contexts(ngrams, n, summary, route), _Table(n - 1, back=1))
 
     note = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(summary))))
     note.write.text(f"{path}/summary")
@@ -306,7 +328,7 @@ def _count_words(tokenized: DataFrame, route: Route) -> DataFrame:
     def in_chunk(row: pa.RecordBatch) -> pa.Table:
         (words,), (tokens,) = (unpack(row[name][0].as_py()) for name in ("words", "tokens"))
         counts = np.bincount(tokens[_in_training(row)], minlength=len(words))
-        return layout.send(np.stack([words[counts > 0], counts[counts > 0]]))
+        return layout.send([words[counts > 0], counts[counts > 0]])
 
     def in_shard(shard: int, parcels: pa.Table) -> np.ndarray:
         records = received(parcels, 2)
@@ -324,12 +346,12 @@ def _count_ngrams(reader: _Reader, n: int, summary: Summary, route: Route) -> Da
     layout = table.layout(route)
 
     def in_chunk(chunk: _Chunk) -> pa.Table:
-        training, keys = np.flatnonzero(_in_training(chunk.row)), chunk.keys(table)
-        first, which = distinct_keys(keys.take(training, axis=1))
-        at = training[first]
-        total = chunk.values(suffix_contexts)[0, at] if n > 2 else summary.word_total
-        of_suffix = np.broadcast_arrays(chunk.values(suffixes)[0, at], total)
-        return layout.send(np.vstack([keys.take(at, axis=1), np.bincount(which), *of_suffix]))
+        keys, which = chunk.distinct(table)
+        values = np.empty((3, keys.shape[1]), np.int64)
+        values[0] = np.bincount(which[_in_training(chunk.row)], minlength=keys.shape[1])
+        values[1][which] = chunk.values(suffixes)[0]
+        values[2][which] = chunk.values(suffix_contexts)[0] if n > 2 else summary.word_total
+        return layout.send(np.vstack([keys, values]).compress(values[0] > 0, axis=1))
 
     def in_shard(_: int, parcels: pa.Table) -> np.ndarray:
         records = received(parcels, n + 3)
@@ -361,8 +383,8 @@ def _weigh_contexts(ngrams: DataFrame, n: int, summary: Summary, route: Route) -
     def in_ngram_shard(row: pa.RecordBatch) -> pa.Table:
         records = unpack(row["records"][0].as_py())
         first, which = distinct_keys(records[1:n])
-        sums = [by_class(which, counts) for counts in records[n : n + 2]]
-        return layout.send(np.vstack([records[1:n].take(first, axis=1), records[-1, first], *sums]))
+        own, lower = (by_class(which, counts) for counts in records[n : n + 2])
+        return layout.send([*records[1:n].take(first, axis=1), records[-1, first], *own, *lower])
 
     def in_context_shard(_: int, parcels: pa.Table) -> np.ndarray:
         records = received(parcels, n + 2 * classes)

@@ -1,8 +1,8 @@
 """Tables from integer keys to integer values, hash-partitioned into shards that fit a task.
 
-A table is a Parquet folder with one row of packed records per shard. Callers add up a chunk's
-records before they send them, and ask for each of its keys once, so even the commonest key brings
-its shard only one record per chunk.
+A table has one row of packed records per shard, and is stored in buckets so that lookups go to it
+and it is never shuffled. Callers add up a chunk's records before they send them, and ask for each
+of its keys once, so even the commonest key brings its shard only one record per chunk.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterclinic.llm.support.hashing import mix, run_starts
-from afterclinic.llm.support.parcels import PARCELS, Route, pack, received, unpack
+from afterclinic.llm.support.hashing import mix, run_starts, stable_order
+from afterclinic.llm.support.parcels import PARCELS, Fields, Route, pack, received, unpack
 
 SHARDS = "shard long, records binary, size long, total long, tally array<long>"
 
@@ -32,25 +32,30 @@ class Layout:
     values: int
     route: Route
 
-    def send(self, records: np.ndarray) -> pa.Table:
+    def send(self, records: Fields) -> pa.Table:
         """In a task: the parcels that take records to the shards of their keys."""
-        digest = np.zeros(records.shape[1], np.uint64)
-        for field in records[: self.keys]:
-            digest = mix(digest + field.view(np.uint64))
-        return self.route.address((digest % self.route.groups).view(np.int64), records)
+        return self.route.address(self._shards(records), records)
 
     def ask(self, chunk: int, keys: np.ndarray) -> pa.Table:
         """In a task: the parcels that ask for the values of distinct keys on behalf of a chunk."""
-        count = keys.shape[1]
-        return self.send(np.vstack([keys, np.full(count, chunk), np.arange(count)]))
+        return self.send([*keys, chunk])
+
+    def read(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """In a task: the values of the keys that a chunk asked for; zeros for missing keys.
 
-    def read(self, answers: pa.Table) -> np.ndarray:
-        """In a task: the values that a chunk asked for, in its order; zeros for missing keys."""
+        Each shard answers in the order in which it was asked, so answers need not name their keys.
+        """
         records = received(answers, self.values + 1)
-        order = np.empty_like(records[-1])
-        order[records[-1]] = np.arange(len(order))
+        order = np.empty(keys.shape[1], np.int64)
+        order[stable_order(self._shards(keys))] = stable_order(records[-1])
         return records[:-1].take(order, axis=1)
 
+    def _shards(self, records: Fields) -> np.ndarray:
+        digest = np.zeros(len(records[0]), np.uint64)
+        for field in records[: self.keys]:
+            digest = mix(digest + field.view(np.uint64))
+        return (digest % self.route.groups).view(np.int64)
+
 
 def build_shards(
     parcels: DataFrame, layout: Layout, merge: Callable[[int, pa.Table], np.ndarray]
@@ -82,8 +87,8 @@ def answer(table: DataFrame, layout: Layout, questions: DataFrame) -> DataFrame:
     """The parcels that bring each chunk the values it asked for."""
     width, route = layout.keys, layout.route
 
-    def look_up(shard: pa.Table, group: pa.Table) -> pa.Table:
-        asked = received(group, width + 2)
+    def look_up(key: tuple[pa.Scalar], shard: pa.Table, group: pa.Table) -> pa.Table:
+        asked = received(group, width + 1)
         values = np.zeros((layout.values, asked.shape[1]), np.int64)
         if len(shard):
             known = unpack(shard["records"][0].as_py())
@@ -91,7 +96,7 @@ def answer(table: DataFrame, layout: Layout, questions: DataFrame) -> DataFrame:
             have, want = np.split(codes, [known.shape[1]])
             at = have.searchsorted(want).clip(max=len(have) - 1)
             values = known[width : width + layout.values].take(at, axis=1) * (have[at] == want)
-        return route.address(asked[-2], np.vstack([values, asked[-1]]))
+        return route.address(asked[-1], [*values, key[0].as_py()])
 
     shards = table.select("shard", "records").groupBy("shard")
     paired = shards.cogroup(route.deliver(questions).groupBy("to"))
