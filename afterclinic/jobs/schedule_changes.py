@@ -44,14 +44,19 @@ def schedule_change_merge(
 
     The report month is published with the schedule as loaded through the first cutoff, unless it is
     stored already. The loads up to each further cutoff are then merged in as one batch, and all
-    others as a last. By default the cutoffs are the first and the seventh day after the month.
+    others as a last, which stays open for later runs. By default the cutoffs are the first and the
+    seventh day after the month.
     """
     tables, month = Extracts(spark, source), study.report_month
     cutoffs = cutoffs or [month.last + timedelta(days) for days in (1, 7)]
     output = output or job_folder(spark, f"schedule_{month.first}", source)
     keeper = ScheduleKeeper(tables, output, month)
     for after, through in pairwise([None, *cutoffs, None]):
-        keeper.merge(tables["slot_loads"].where(loaded_between(after, through)))
+        batch = tables["slot_loads"].where(loaded_between(after, through))
+        if through is None:
+            keeper.merge(batch)
+        elif str(through) > keeper.schedule.progress.get("through", ""):
+            keeper.merge(batch, through=str(through))
     return keeper.changes()
 
 
@@ -73,7 +78,7 @@ class ScheduleKeeper:
         if self.report.progress.get("month", str(month.first)) != str(month.first):
             raise ValueError(f"{output} holds the report of another month")
 
-    def merge(self, loads: DataFrame) -> None:
+    def merge(self, loads: DataFrame, **progress: str) -> None:
         """Take in rows of `slot_loads`. Versions that are known or overtaken change nothing.
 
         The schedule is written last, so after a stop the same rows are still news.
@@ -82,9 +87,9 @@ class ScheduleKeeper:
         offered = loads.groupBy("slot_row_id").agg(newest).select("newest.*")
         if self.schedule.exists:
             self._publish()
-            self._merge_versions(materialize(offered))
+            self._merge_versions(materialize(offered), **progress)
         else:
-            self.schedule.replace(offered, corrections=0)
+            self.schedule.replace(offered, corrections=0, **progress)
             self._publish()
 
     def changes(self) -> DataFrame:
@@ -101,7 +106,7 @@ class ScheduleKeeper:
             rows = hourly_report(self._tables.replacing("slots", slots), self._month)
             self.report.replace(rows.drop("report_month"), month=str(self._month.first))
 
-    def _merge_versions(self, offered: DataFrame) -> None:
+    def _merge_versions(self, offered: DataFrame, **progress: str) -> None:
         known = materialize(self.schedule.read().join(offered, "slot_row_id", "left_semi"))
         versions = known.select("slot_row_id", F.col("version").alias("known"))
         compared = offered.join(versions, "slot_row_id", "left")
@@ -113,7 +118,7 @@ class ScheduleKeeper:
         self.corrections.append(changes.withColumn("correction", F.lit(self.corrections.version)))
         apply_changes(self.report, changes)
         done = self.corrections.version
-        exchange(self.schedule, displaced, news, ["slot_row_id"], corrections=done)
+        exchange(self.schedule, displaced, news, ["slot_row_id"], corrections=done, **progress)
 
     def _report_changes(self, displaced: DataFrame, news: DataFrame) -> DataFrame:
         """Redo the provider-days that a slot left or entered, from the report's own active time."""
