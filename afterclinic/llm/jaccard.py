@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from afterclinic.llm import shingles
-from afterclinic.llm.support.chunks import CHUNK_BYTES, attach, store_in_chunks
-from afterclinic.llm.support.columns import in_id_order, unwrap
+from afterclinic.llm.support.chunks import CHUNK_BYTES, attach, store_in_chunks, texts_of
+from afterclinic.llm.support.columns import in_id_order, restore
 from afterclinic.llm.support.components import EDGES, connected_components
 from afterclinic.llm.support.repeats import report_repeats, shard_route
 from afterclinic.llm.support.skew import join_salted, with_group_values
@@ -70,12 +70,12 @@ class JaccardJoin:
         chunks = store_in_chunks(docs, self.chunk_bytes)
         others = self._classes(chunks).where(F.col("place.row") != F.col("head.row"))
         marked = attach(chunks, others.select("place.row", F.lit(True).alias("copy")), "copy")
-        return unwrap(marked.where(F.isnull("copy")))
+        return restore(marked.where(F.isnull("copy")))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets, and which documents have each set.
 
-        Unlike `components`, this takes quadratic time in a group of near copies, as its result does.
+        Unlike `components`, this takes quadratic time in a group of near copies, as it must.
 
         Returns:
             The links (`left_id`, `right_id`, `jaccard`) between sets, named by their least ids; and
@@ -125,8 +125,7 @@ class JaccardJoin:
     def _describe(self, chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The size, fingerprint and blocks of every document, and of each set that may link."""
         route, width, percent = shard_route(chunks), self.shingle_words, self.percent
-        doc_id = F.col("doc.doc_id").cast("long").alias("doc_id")
-        texts = chunks.select("chunk", "row", doc_id, "doc.text")
+        texts = texts_of(chunks)
         reports = report_repeats(texts, partial(shingles.owned_shingles, width), route)
 
         def describe(chunk: pa.Table, report: pa.Table) -> pa.Table:
@@ -141,7 +140,7 @@ class JaccardJoin:
         return documents, store(sets)
 
     def _seats(self, sets: DataFrame) -> DataFrame:
-        """One row per set and block. Bands are a little wider than the sizes of linked sets differ."""
+        """One row per set and block. Linked sets differ in size by less than a band is wide."""
         band = F.floor(F.log("n_shingles") / math.log(100.001 / self.percent))
         return sets.withColumn("block", F.explode("blocks")).select(
             "node",
@@ -158,8 +157,8 @@ class JaccardJoin:
         seated = join_salted(seats, self._grids(seats), ["block", "band"], "node")
         seat = F.struct("block", F.col("band").alias("own_band"), "probe", "grids")
         by_row = seated.groupBy(F.col("node").alias("row")).agg(F.collect_list(seat).alias("seats"))
-        texts = attach(chunks, by_row, "seats").where(F.isnotnull("seats"))
-        texts = texts.select(F.col("row").alias("node"), "seats", "doc.text")
+        texts = attach(texts_of(chunks), by_row, "seats").where(F.isnotnull("seats"))
+        texts = texts.select(F.col("row").alias("node"), "seats", "text")
         schema = f"{texts.drop('text').schema.toDDL()}, shingles binary"
         sets = texts.mapInArrow(partial(shingles.with_sets, self.shingle_words), schema)
 

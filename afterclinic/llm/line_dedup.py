@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterclinic.llm.support.chunks import CHUNK_BYTES, attach, store_in_chunks
-from afterclinic.llm.support.columns import WORD, in_id_order, let, unwrap
+from afterclinic.llm.support.chunks import CHUNK_BYTES, attach, store_in_chunks, texts_of
+from afterclinic.llm.support.columns import WORD, in_id_order, let, restore
 from afterclinic.llm.support.hashing import SpanHasher, mix, ranges, run_starts, word_hashes
 from afterclinic.llm.support.repeats import read_repeats, report_repeats, shard_route
 from afterclinic.llm.support.skew import join_salted, with_group_values
@@ -55,13 +55,10 @@ def dedup_lines(
     repeats = copies.union(_near_copies(variants, max_edits))
 
     marked = attach(chunks, _by_document(repeats), "lines")
-    text, removed = F.col("doc.text"), F.col("lines")
+    text, removed = F.col("given_text"), F.col("lines")
     rewritten = F.when(removed.isNull(), text).otherwise(_without_lines(text, removed))
-    result = marked.select(
-        F.col("doc").withField("text", rewritten).alias("doc"),
-        F.coalesce(removed, F.array()).alias("removed_lines"),
-    )
-    return unwrap(result, "removed_lines")
+    results = {"given_text": rewritten, "removed_lines": F.coalesce(removed, F.array())}
+    return restore(marked.withColumns(results), "removed_lines")
 
 
 def within_edits(left: list, right: list, edits: int) -> bool:
@@ -117,8 +114,8 @@ def _neighbourhoods(chunk: pa.Table, max_edits: int, min_words: int) -> _Neighbo
 
 def _exact_copies(chunks: DataFrame) -> DataFrame:
     """The `row` and `line` of all but the first of equal lines, which need emit no variants."""
-    split = F.posexplode(F.split("doc.text", "\n")).alias("line", "words")
-    lines = chunks.select("doc.doc_id", "row", split).where(F.col("words").rlike(WORD))
+    split = F.posexplode(F.split("text", "\n")).alias("line", "words")
+    lines = texts_of(chunks).select("doc_id", "row", split).where(F.col("words").rlike(WORD))
     digest = F.unhex(F.substring(F.sha2("words", 256), 1, 32)).alias("digest")
     lines = store(lines.select(digest, in_id_order("doc_id", "row", "line").alias("place")))
     values = [F.min("place").alias("first"), F.count("*").alias("copies")]
@@ -131,8 +128,7 @@ def _shared_variants(
 ) -> DataFrame:
     """Each line with the keys that another line may have too, and its ways to reach each key."""
     route = shard_route(chunks)
-    doc_id = F.col("doc.doc_id").cast("long").alias("doc_id")
-    texts = attach(chunks.select("chunk", "row", doc_id, "doc.text"), _by_document(copies), "lines")
+    texts = attach(texts_of(chunks), _by_document(copies), "lines")
 
     def keys_of(chunk: pa.Table) -> tuple[np.ndarray, None]:
         variants = _neighbourhoods(chunk, max_edits, min_words)

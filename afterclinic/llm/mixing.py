@@ -14,14 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterclinic.llm.support.columns import (
-    group_key,
-    or_empty,
-    unwrap,
-    with_fields,
-    word_count,
-    wrap,
-)
+from afterclinic.llm.support.columns import group_key, or_empty, restore, set_aside, word_count
 from afterclinic.llm.support.skew import with_offsets, with_stripes, with_turns
 from afterclinic.llm.support.tables import store
 from afterclinic.operators.ranks import with_ranks
@@ -52,10 +45,10 @@ def plan_mix(
         empty texts have size 0 and are not taken. Rows with null or repeated ids count one by one,
         and an empty table gives no rows.
     """
-    size = word_count(or_empty("doc.text")).alias("size")
-    sized = with_fields(wrap(docs), F.struct(group_key("doc.source").alias("key"), size))
-    striped = with_stripes(sized, seed, "doc.doc_id", "doc.text")
-    stripes = store(striped.groupBy("key", "doc.source", "size", "stripe").count())
+    source, size = F.col("given_source"), word_count(or_empty("given_text"))
+    sized = set_aside(docs).withColumns({"key": group_key(source), "source": source, "size": size})
+    striped = with_stripes(sized, seed, "given_doc_id", "given_text")
+    stripes = store(striped.groupBy("key", "source", "size", "stripe").count())
 
     histogram = stripes.groupBy("key", "source", "size").agg(F.sum("count").alias("count"))
     words = F.sum(F.col("size") * F.col("count")).alias("source_size")
@@ -72,7 +65,7 @@ def plan_mix(
     copies = F.col("passes") + (F.col("turn") < F.col("extra")).cast("long")
     planned = with_turns(striped, offsets, cell).withColumn("copies", copies)
     planned = planned.withColumn("taken", F.col("copies") * F.col("size"))
-    return unwrap(planned, "size", "source_size", "target", "taken", "copies")
+    return restore(planned, "size", "source_size", "target", "taken", "copies")
 
 
 def apply_mix(plan: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterclinic.llm.support.columns import or_empty, unwrap, with_fields, word_count, wrap
+from afterclinic.llm.support.columns import or_empty, restore, set_aside, with_fields, word_count
 from afterclinic.llm.support.skew import with_offsets, with_stripes, with_turns
 from afterclinic.llm.support.tables import store
 
@@ -58,8 +58,8 @@ def batch_sequences(
         The rows with their `bucket`, from 0, its `padded_length`, a `batch_id` that counts from 0
         without gaps, and their `slot` in the batch. These replace input columns of their names.
     """
-    striped = with_stripes(wrap(sequences), seed, "doc.doc_id", "doc.piece")
-    striped = striped.withColumn("n_tokens", F.col("doc.n_tokens"))
+    striped = with_stripes(set_aside(sequences), seed, "given_doc_id", "given_piece")
+    striped = striped.withColumn("n_tokens", F.col("given_n_tokens"))
     counts = store(striped.groupBy("n_tokens", "stripe").count())
     lengths = counts.groupBy("n_tokens").agg(F.sum("count")).limit(batch_tokens + 1).collect()
     histogram = dict(lengths)
@@ -85,7 +85,7 @@ def batch_sequences(
         "batch_id": of_bucket(first_batches) + F.call_function("div", F.col("turn"), capacity),
         "slot": F.col("turn") % capacity,
     }
-    return unwrap(placed.withColumns(added), "bucket", *added)
+    return restore(placed.withColumns(added), "bucket", *added)
 
 
 def optimal_buckets(histogram: Mapping[int, int], buckets: int) -> list[int]:

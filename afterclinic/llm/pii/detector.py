@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from afterclinic.llm.pii import spans
 from afterclinic.llm.pii.spans import KINDS
-from afterclinic.llm.support.columns import char_count, let, or_empty, unwrap, with_fields, wrap
+from afterclinic.llm.support.columns import (
+    char_count,
+    let,
+    or_empty,
+    restore,
+    set_aside,
+    with_fields,
+)
 from afterclinic.llm.support.logistic import lasso_logistic
 from afterclinic.llm.support.trees import Tree, boost, sigmoid
 
@@ -78,7 +85,7 @@ class Detector:
             and empty texts have no spans and stay as they are. Rows are treated on their own, so
             null ids, repeated rows and empty tables need no care.
         """
-        text = or_empty("doc.text")
+        text = or_empty("given_text")
 
         def is_accepted(candidate: Column) -> Column:
             return self.probability(candidate) >= F.lit(self.thresholds)[candidate["kind"]]
@@ -88,9 +95,9 @@ class Detector:
             every = spans.in_order(F.concat(certain, spans.outermost(F.concat(certain, accepted))))
             return F.struct(certain.alias("certain_spans"), every.alias("spans"))
 
-        found = with_fields(wrap(docs), let(spans.certain_spans(text), combine))
-        found = found.withColumn("redacted", spans.redact(F.col("doc.text"), F.col("spans")))
-        return unwrap(found, "certain_spans", "spans", "redacted")
+        found = with_fields(set_aside(docs), let(spans.certain_spans(text), combine))
+        found = found.withColumn("redacted", spans.redact(F.col("given_text"), F.col("spans")))
+        return restore(found, "certain_spans", "spans", "redacted")
 
 
 def fit_detector(

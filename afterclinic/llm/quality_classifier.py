@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterclinic.llm.support.columns import or_empty, unwrap, with_fields, wrap
+from afterclinic.llm.support.columns import or_empty, restore, set_aside, with_fields
 from afterclinic.llm.support.logistic import lasso_logistic
 from afterclinic.llm.support.skew import seeded_sample
 from afterclinic.llm.support.trees import Condition, boost
@@ -71,7 +71,7 @@ class RuleEnsemble:
         """
         scored = _with_statistics(docs).withColumn("score", self.probability())
         decided = scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
-        return unwrap(decided, "score", "predicted")
+        return restore(decided, "score", "predicted")
 
 
 def fit_rule_ensemble(
@@ -97,10 +97,10 @@ def fit_rule_ensemble(
     usable = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sampled = F.broadcast(seeded_sample(usable, max_examples, seed, "doc_id"))
     examples = _with_statistics(docs.select("doc_id", "text").join(sampled, "doc_id"))
-    examples = examples.select("doc.doc_id", "doc.quality", *STATISTICS).distinct()
-    rows = examples.orderBy(examples.columns).limit(max_examples).drop("doc_id").collect()
-    sample = np.array(rows, float).reshape(-1, 1 + len(STATISTICS))
-    quality, statistics = sample[:, 0], sample[:, 1:]
+    examples = examples.select("given_doc_id", "given_quality", *STATISTICS).distinct()
+    rows = examples.orderBy(examples.columns).limit(max_examples).collect()
+    sample = np.array(rows, float).reshape(-1, 2 + len(STATISTICS))
+    quality, statistics = sample[:, 1], sample[:, 2:]
 
     forest = boost(statistics, quality, trees, depth, rate=0.1, share=0.5, seed=seed)
     rules = list(dict.fromkeys(_as_rule(path) for tree in forest for path in tree.paths()))
@@ -120,7 +120,7 @@ def _as_rule(path: tuple[Condition, ...]) -> Rule:
 
 def _with_statistics(docs: DataFrame) -> DataFrame:
     needed = dict.fromkeys(count for pair in _RATIOS.values() for count in pair)
-    counted = with_fields(wrap(docs), text_counts(or_empty("doc.text"), *needed))
+    counted = with_fields(set_aside(docs), text_counts(or_empty("given_text"), *needed))
     return counted.withColumns(
         {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in _RATIOS.items()}
     )

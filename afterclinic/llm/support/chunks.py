@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from afterclinic.llm.support.columns import wrap
+from afterclinic.llm.support.columns import set_aside
 from afterclinic.llm.support.tables import bucket_count, store_bucketed
 
 CHUNK_BYTES = 4 * 2**20
@@ -40,8 +40,8 @@ def cut_into_chunks(
 
 
 def store_in_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Each document as the struct `doc`, with its text's `bytes`, its `chunk` and a unique `row`."""
-    sized = wrap(docs).withColumn("bytes", F.octet_length("doc.text"))
+    """The documents `set_aside`, each with its text's `bytes`, its `chunk` and a unique `row`."""
+    sized = set_aside(docs).withColumn("bytes", F.octet_length("given_text"))
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, rows in cut_into_chunks(batches, chunk_bytes):
@@ -53,13 +53,19 @@ def store_in_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     return store_bucketed(numbered, "chunk", bucket_count(docs.sparkSession))
 
 
+def texts_of(chunks: DataFrame) -> DataFrame:
+    """Each document's `chunk`, `row`, `doc_id` and `text`."""
+    doc_id = F.col("given_doc_id").cast("long").alias("doc_id")
+    return chunks.select("chunk", "row", doc_id, F.col("given_text").alias("text"))
+
+
 def chunk_count(chunks: DataFrame) -> int:
     """The number of chunks that `store_in_chunks` made."""
     return chunks.where(F.col("row") % 2**_ROW_BITS == 0).count()
 
 
 def attach(chunks: DataFrame, notes: DataFrame, name: str) -> DataFrame:
-    """Left join the column `name` of `notes`, which have at most one row per `row`, to the chunks."""
+    """Left join to the chunks the column `name` of `notes`, which name no `row` twice."""
     by_row = F.map_from_entries(F.collect_list(F.struct("row", name))).alias(name)
     by_chunk = notes.groupBy(F.shiftright("row", _ROW_BITS).alias("chunk")).agg(by_row)
     own_note = F.try_element_at(name, F.col("row"))

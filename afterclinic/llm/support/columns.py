@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_GIVEN = "given_"
+
 
 def or_empty(text: str) -> Column:
     """A text column with null read as the empty text."""
@@ -61,16 +63,17 @@ def in_id_order(doc_id: str, *tiebreak: str) -> Column:
     return F.struct(F.isnull(doc_id).alias("unnamed"), F.col(doc_id).alias("doc_id"), *tiebreak)
 
 
-def wrap(docs: DataFrame) -> DataFrame:
-    """Each row as the one struct `doc`, so that no input column can clash with a working column."""
-    return docs.select(F.struct("*").alias("doc"))
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Rename each column to `given_<name>`, so that none can clash with a working column."""
+    return docs.toDF(*[_GIVEN + name for name in docs.columns])
 
 
-def unwrap(rows: DataFrame, *added: str) -> DataFrame:
-    """The columns within `doc`, then the `added` ones, which replace any of the same name."""
-    taken = {name.lower() for name in added}
-    names = [name for name in rows.schema["doc"].dataType.names if name.lower() not in taken]
-    return rows.select(*[F.col("doc")[name].alias(name) for name in names], *added)
+def restore(rows: DataFrame, *added: str) -> DataFrame:
+    """The columns that were set aside, then the `added` ones, which replace any of their names."""
+    replaced = {_GIVEN + name.lower() for name in added}
+    given = [n for n in rows.columns if n.startswith(_GIVEN) and n.lower() not in replaced]
+    chosen = rows.select(*[f"`{name.replace('`', '``')}`" for name in given], *added)
+    return chosen.toDF(*[name.removeprefix(_GIVEN) for name in given], *added)
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:

@@ -15,7 +15,7 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Names that the operators use for working columns and results, and one that needs quoting.
 CLASHING = [
-    *"doc row chunk bytes key salt count size stripe draw turn offset lines x group".split(),
+    *"given_text row chunk bytes key salt count size stripe draw turn offset lines x group".split(),
     *"score spans taken copy n_words removed_lines bucket node a.b".split(),
 ]
 

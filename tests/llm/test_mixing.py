@@ -61,6 +61,13 @@ def test_odd_rows_and_named_weights(spark):
     assert sorted(plan.columns) == sorted([*docs.columns, "source_size", "target", "copies"])
 
 
+def test_a_plan_without_texts_shuffles_none_and_counts_words_once(cluster_like, tiny):
+    docs = cluster_like.read.parquet(f"{tiny}/documents.parquet")
+    taken = plan_mix(docs, (1,)).select("doc_id", "taken")
+    plan = taken._jdf.queryExecution().optimizedPlan().toString()
+    assert "given_text" not in plan and plan.count("regexp_extract_all") == 1
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_without_words_nothing_is_taken(spark, texts):
     rows = plan_mix(documents(spark, texts), (5, 2, 1)).collect()

@@ -72,9 +72,9 @@ def test_notes_reach_chunks_without_shuffling_texts(cluster_like):
     texts = [prose(seed, 50) for seed in range(60)]
     chunks = store_in_chunks(documents(cluster_like, texts), chunk_bytes=500)
     assert 20 <= chunk_count(chunks) == chunks.select("chunk").distinct().count()
-    notes = chunks.where("doc.doc_id < 5").select("row", F.col("doc.doc_id").alias("note"))
+    notes = chunks.where("given_doc_id < 5").select("row", F.col("given_doc_id").alias("note"))
     noted = attach(chunks, notes, "note")
-    assert {row.doc.doc_id: row.note for row in noted.collect()} == {
+    assert {row.given_doc_id: row.note for row in noted.collect()} == {
         i: i if i < 5 else None for i in range(60)
     }
     final = noted._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
