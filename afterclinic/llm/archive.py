@@ -20,7 +20,9 @@ from afterclinic.llm.support.skew import join_salted, with_group_values
 from afterclinic.llm.support.tables import bucket_count, open_bucketed, store, store_bucketed
 
 _PAYLOADS = "sha256 string, payload binary"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def archive_records(records: DataFrame, path: str) -> None:

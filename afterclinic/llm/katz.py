@@ -202,7 +202,8 @@ class KatzModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KatzModel:
         """Open a model that `fit_katz` stored."""
-        return cls(spark, path, Summary(**json.loads(spark.read.text(f"{path}/summary").first()[0])))
+        (summary,) = spark.read.text(f"{path}/summary").first()
+        return cls(spark, path, Summary(**json.loads(summary)))
 
     def score(self, tokenized: DataFrame) -> DataFrame:
         """One row per document, held out or not; none for an empty table.

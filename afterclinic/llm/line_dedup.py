@@ -74,7 +74,7 @@ def within_edits(left: list, right: list, edits: int) -> bool:
 
 @dataclass(frozen=True)
 class _Neighbourhoods:
-    """A chunk's `lines`, and per variant its `line`, its `key` and a hash of where its `gaps` are."""
+    """A chunk's `lines`, and per variant its `line`, its `key` and a hash of its `gaps`."""
 
     lines: pa.Table
     line: np.ndarray

@@ -88,7 +88,7 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: float, seed: int =
 
 
 def _nearest_sum(sizes: np.ndarray, counts: np.ndarray, goal: float, seed: int) -> np.ndarray:
-    """Bounded subset sum. Each count is split into bundles of 1, 2, 4, ..., tried in seeded order."""
+    """Bounded subset sum. Counts are split into bundles of 1, 2, 4, ..., in seeded order."""
     limit = round(goal) + min(round(goal), int(sizes.max(initial=0)))
     bundles = []
     for i in np.flatnonzero(counts):

@@ -66,7 +66,7 @@ class PartitionIndex:
         return self._nearest(queries, k, self.router.partitions).drop("partition")
 
     def _nearest(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """Large partitions are cut into slices, and their queries into blocks, for bounded tasks."""
+        """Large partitions are cut into slices, and their queries into blocks, to bound tasks."""
         dimensions = len(self.router.weights)
         # Whichever partitions a query visits, they must hold enough vectors besides its own.
         enough = int(np.searchsorted(np.cumsum(sorted(self.sizes)), k + 1)) + 1
@@ -172,7 +172,7 @@ def _rerank(k: int, queries: pa.Table, stored: pa.Table) -> pa.Table:
     found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0), np.zeros(0, np.int64))]
     if len(queries) and len(stored):
         dimensions, partition = len(stored["embedding"][0]), stored["partition"][0].as_py()
-        ids, units = _first_of_equal(stored["vec_id"].to_numpy(), _matrix(stored, dimensions), k + 1)
+        ids, units = _first_of_equal(stored, dimensions, k + 1)
         for start in range(0, len(queries), _ROWS_AT_ONCE):
             block = queries.slice(start, _ROWS_AT_ONCE)
             own_ids, own = block["vec_id"].to_numpy(), _units(_matrix(block, dimensions))
@@ -189,8 +189,9 @@ def _rerank(k: int, queries: pa.Table, stored: pa.Table) -> pa.Table:
     return pa.table(columns, ["query_id", "vec_id", "score", "partition"])
 
 
-def _first_of_equal(ids: np.ndarray, matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+def _first_of_equal(stored: pa.Table, dimensions: int, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and unit vectors, without the copies of a vector that ties would always rank too low."""
+    ids, matrix = stored["vec_id"].to_numpy(), _matrix(stored, dimensions)
     rows = np.ascontiguousarray(matrix).view(f"V{matrix[0].nbytes}").ravel()
     kind = np.unique(rows, return_inverse=True)[1]
     order = np.lexsort((ids, kind))

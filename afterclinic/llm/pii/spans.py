@@ -1,8 +1,8 @@
 """Spans of personal data in a text: those that are certain, and candidates for more.
 
-A span is a struct of `kind` (its position in `KINDS`), `start` and `end`, in code points from 0 with
-the end excluded. The patterns never give back what they have matched or start anew within a run of
-like characters, so their time is linear in the text.
+A span is a struct of `kind` (its position in `KINDS`), `start` and `end`, in code points from 0 and
+with the end excluded. The patterns do not start anew within a run of like characters, so their time
+is linear in the text.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def certain_spans(text: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """All matches of the loose patterns: spans with their `value` and the text `before` and `after`."""
+    """The loose patterns' matches: spans with their `value` and the text `before` and `after`."""
     return F.concat(*[_matches(text, kind, pattern) for kind, pattern in _GENERATORS])
 
 
@@ -122,7 +122,8 @@ def redact(text: Column, spans: Column) -> Column:
 
     def rewrite(characters: Column, ordered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+            length = F.greatest(end - start, F.lit(0))
+            return F.array_join(F.slice(characters, start + 1, length), "")
 
         def up_to_tag(span: Column, i: Column) -> Column:
             start = F.zeroifnull(F.get(ordered, i - 1)["end"])

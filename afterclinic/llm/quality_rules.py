@@ -18,9 +18,7 @@ MAX_REPEAT_PERCENT = 20
 BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def judge_quality(
-    docs: DataFrame, support: float = 0.75, false_alarms: float = 1e-5
-) -> DataFrame:
+def judge_quality(docs: DataFrame, support: float = 0.75, false_alarms: float = 1e-5) -> DataFrame:
     """Count what each whole text is made of, and decide whether to keep it.
 
     A text fails outright if it is too short or too much of it lies in repeated windows. The others
@@ -46,16 +44,16 @@ def judge_quality(
     failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n_words)
     statistics, least_spreads = zip(*_statistics())
     point = F.when(~failed, F.array(*statistics)).alias("x")
-    rows = store(counted.select("doc_id", *BASE_COUNTS, failed.alias("base_failed"), "group", point))
+    rows = counted.select("doc_id", *BASE_COUNTS, failed.alias("base_failed"), "group", point)
 
     limit = chi_square_quantile(1 - false_alarms, len(statistics))
     kept = (~F.col("base_failed") & (F.col("distance") <= limit)).alias("kept")
-    judged = with_robust_distances(rows, "doc_id", least_spreads, support)
+    judged = with_robust_distances(store(rows), "doc_id", least_spreads, support)
     return judged.select("doc_id", *BASE_COUNTS, "base_failed", kept, "distance")
 
 
 def _statistics() -> list[tuple[Column, float]]:
-    """Statistics on scales where prose is about normal, each with a spread that is never unusual."""
+    """Statistics on scales where prose is about normal, each with its least spread."""
 
     def angle(part: str) -> Column:
         return F.asin(F.sqrt(F.col(part) / F.col("word_chars")))

@@ -97,7 +97,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(own).cast("long").alias(f"n_{kind}")
 
     digest = F.sha2(listing(certain), 256).alias("base_sha256")
-    return found.select("doc_id", *map(count, KINDS), digest, listing(F.col("spans")).alias("spans"))
+    every = listing(F.col("spans")).alias("spans")
+    return found.select("doc_id", *map(count, KINDS), digest, every)
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words, and bounds such that text i has those from `bounds[i]` to the next."""
+    """The hashes of all words, and the bounds between each text's words and the next one's."""
     if len(texts) == 0:
         return np.zeros(0, np.uint64), np.zeros(1, np.int64)
     # The padding ends each text's last word, and lets any word be read eight bytes at a time.
@@ -62,12 +62,12 @@ class SpanHasher:
         np.cumsum(hashes * self._powers[:-1], out=self._sums[1:])
 
     def span(self, start: np.ndarray, end: np.ndarray, after: np.ndarray | int = 0) -> np.ndarray:
-        """What the words from `start` to `end` add to a sequence in which `after` others precede."""
+        """What the words from `start` to `end` add to a sequence's hash, `after` so many others."""
         return (self._sums[end] - self._sums[start]) * self._inverses[start] * self._powers[after]
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every i, `counts[i]` successive numbers from `starts[i]`: each one's i, and the number."""
+    """For every i, `counts[i]` successive numbers from `starts[i]`: their i's, and the numbers."""
     owner = np.repeat(np.arange(len(counts)), counts)
     return owner, np.arange(len(owner)) + (starts - (np.cumsum(counts) - counts))[owner]
 
@@ -82,7 +82,7 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def stable_order(values: np.ndarray) -> np.ndarray:
-    """The positions of non-negative values in rising order. Small ones are sorted in linear time."""
+    """The positions of non-negative values in rising order. Small ones take linear time."""
     return np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
 
 

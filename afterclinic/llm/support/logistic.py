@@ -49,7 +49,7 @@ def lasso_logistic(
 def _descend(
     start: np.ndarray, slope: np.ndarray, curvature: np.ndarray, penalties: np.ndarray
 ) -> np.ndarray:
-    """The step that minimises a penalised quadratic, always moving the coordinate that gains most."""
+    """The step that minimises a penalised quadratic, moving the best coordinate at a time."""
     weights, scale = start.copy(), np.maximum(curvature.diagonal(), 1e-12)
     while True:
         free = weights * scale - slope

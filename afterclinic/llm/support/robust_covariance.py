@@ -70,7 +70,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 200.0
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        too_low = chi_square_cdf(middle, degrees) < probability
+        low, high = (middle, high) if too_low else (low, middle)
     return high
 
 
@@ -97,7 +98,8 @@ def _with_distances(
     else:
         joined = join_salted(rows, estimates, ["group"], member, how)
     terms = [
-        f"{1 + (i != j)} * precision[{i * size + j}] * (x[{i}] - centre[{i}]) * (x[{j}] - centre[{j}])"
+        f"{1 + (i != j)} * precision[{i * size + j}]"
+        f" * (x[{i}] - centre[{i}]) * (x[{j}] - centre[{j}])"
         for i, j in combinations_with_replacement(range(size), 2)
     ]
     return joined.withColumn("distance", F.expr(" + ".join(terms)))
@@ -111,7 +113,8 @@ def _concentrate(placed: DataFrame, least_spreads: Sequence[float], support: flo
     moments |= {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in pairs}
     shell = F.floor(_SHELLS_PER_E_FOLD * F.log1p("distance")).alias("shell")
     shells = placed.groupBy("group", F.col("log_det").alias("log_det_before"), shell).agg(
-        F.count("*").alias("n"), *[F.expr(f"sum({term}) AS {name}") for name, term in moments.items()]
+        F.count("*").alias("n"),
+        *[F.expr(f"sum({term}) AS {name}") for name, term in moments.items()],
     )
     group = Window.partitionBy("group")
     wanted = F.ceil(support * F.sum("n").over(group))

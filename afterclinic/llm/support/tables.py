@@ -70,7 +70,7 @@ def _external_table(spark: SparkSession) -> Iterator[str]:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a write's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:

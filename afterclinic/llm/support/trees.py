@@ -117,7 +117,8 @@ class _Grower:
             return leaf
         split = Condition(int(self.usable[best]), float(values[best, at : at + 2].mean()))
         high = split.holds(self.features)
-        return Tree(0.0, split, *(self.grow(_among(rows, side), depth - 1) for side in (high, ~high)))
+        branches = (self.grow(_among(rows, side), depth - 1) for side in (high, ~high))
+        return Tree(0.0, split, *branches)
 
 
 def _among(rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:

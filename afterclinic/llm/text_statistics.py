@@ -14,7 +14,7 @@ SYMBOLS = "#*$%&|<>"
 
 
 def text_counts(text: Column, *names: str) -> Column:
-    """A struct of the named `COUNTS` for a text that is not null, which is split into words once."""
+    """A struct of the named `COUNTS` for a non-null text, which is split into words once."""
 
     def measure(split: Column) -> Column:
         return F.struct(*[COUNTS[name](text, split).cast("long").alias(name) for name in names])

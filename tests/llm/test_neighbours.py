@@ -52,7 +52,8 @@ def test_blocks_and_a_hot_vector_leave_the_exact_search_exact(cluster_like):
     units[::3] = units[0]
     vectors = vectors_of(cluster_like, units)
     index = build_index(vectors, block_values=16 * 64, trial_queries=30)
-    rows = index.exact_search(vectors.where("vec_id % 10 = 0")).orderBy("query_id", "rank").collect()
+    found = index.exact_search(vectors.where("vec_id % 10 = 0"))
+    rows = found.orderBy("query_id", "rank").collect()
     assert [(row.query_id, row.vec_id) for row in rows] == true_neighbours(units, 10)
 
 
@@ -61,9 +62,8 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_come(spark):
     embeddings += [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0]]
     vectors = with_clashes(vectors_of(spark, embeddings, [0, 1, 2, 2, None, *range(5, 12)]))
     rows = build_index(vectors).search(vectors).orderBy("query_id", "rank").collect()
-    assert [row[:3] for row in rows] == [
-        *[(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (2, 1, 1), (2, 2, 0)]
-    ]
+    expected = [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (2, 1, 1), (2, 2, 0)]
+    assert [row[:3] for row in rows] == expected
     assert [row.score for row in rows[:2]] == pytest.approx([0.5**0.5, -1])
 
 

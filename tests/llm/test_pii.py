@@ -65,10 +65,8 @@ def test_context_and_format_decide_what_is_redacted(spark, detector):
         "+1 (212) 555-0147, a@example.com": "[PHONE], [EMAIL]",
         "card 4111.1111.1111.1111 or 2001:db8::ff00:42": "card [CARD] or [IP]",
         "seen at 192[.]0[.]2[.]17.": "seen at [IP].",
-        "On 2024-03-15 at 10:30:45, pi was 3.14159265": "On 2024-03-15 at 10:30:45, pi was 3.14159265",
-        "": "",
-        None: None,
     }
+    expected |= {text: text for text in ["On 2024-03-15 at 10:30:45, pi was 3.14159265", "", None]}
     found = detector.detect(with_clashes(documents(spark, list(expected), [None] * len(expected))))
     assert {row.text: row.redacted for row in found.collect()} == expected
     assert not runs_python(found)
@@ -90,7 +88,8 @@ def test_held_out_examples_are_found_and_chances_are_calibrated(spark, detector)
 
 def test_very_long_runs_and_very_many_matches(spark, detector):
     texts = ["a" * 300_000 + " @ x@y.z", "1-" * 150_000, "a@" + "b." * 100_000, "é a@b.c " * 20_000]
-    rows = detector.detect(documents(spark, texts * 2, [0, 1, 2, 3] * 2)).orderBy("doc_id").collect()
+    docs = documents(spark, texts * 2, [0, 1, 2, 3] * 2)
+    rows = detector.detect(docs).orderBy("doc_id").collect()
     assert [len(row.certain_spans) for row in rows[::2]] == [1, 0, 1, 20_000]
     assert rows[-1].redacted == rows[-2].redacted == "é [EMAIL] " * 20_000
 

@@ -93,7 +93,8 @@ def test_what_is_odd_depends_on_the_source(spark):
     sources = [None] * 60 + ["headlines"] * 41 + ["twins"] * 2
     ids = [None, *range(1, 102), 101]
     rows = judge_quality(documents(spark, texts, ids, sources)).orderBy("doc_id").collect()
-    assert [row.kept for row in rows] == [True] * 48 + [False] * 12 + [True] * 40 + [False, True, True]
+    expected = [True] * 48 + [False] * 12 + [True] * 40 + [False, True, True]
+    assert [row.kept for row in rows] == expected
 
 
 def test_no_documents_give_no_verdicts(spark):

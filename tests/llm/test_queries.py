@@ -57,7 +57,8 @@ def test_add_one_scores_agree_with_their_sql(spark, sample):
 
 
 def test_personal_data_digests(spark, sample):
-    texts, rows = column(sample, "documents", "text"), queries.personal_data(spark, sample).collect()
+    texts = column(sample, "documents", "text")
+    rows = queries.personal_data(spark, sample).collect()
     assert len(rows) == len(texts)
     for row in rows:
         spans = plain_spans(texts[row.doc_id])
@@ -70,7 +71,8 @@ def test_personal_data_digests(spark, sample):
 def test_neighbours_reach_the_recall(spark, sample):
     matrix = np.array(list(column(sample, "embeddings", "embedding").values()))
     truth = true_neighbours(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), 50)
-    found = [(row.query_id, row.vec_id) for row in queries.nearest_neighbours(spark, sample).collect()]
+    rows = queries.nearest_neighbours(spark, sample).collect()
+    found = [(row.query_id, row.vec_id) for row in rows]
     assert len(found) == len(truth) and len({*found} & {*truth}) >= 0.9 * len(truth)
 
 
@@ -82,14 +84,15 @@ def test_near_duplicates_agree_with_brute_force(spark, tiny):
 def test_both_quality_filters_agree_with_labels_they_never_saw(spark, sample):
     quality = column(sample, "labels", "quality")
     scores = queries.quality_scores(spark, sample).where("held_out").select("doc_id", "predicted")
-    verdicts = queries.quality_verdicts(spark, sample).where("n_words >= 10").select("doc_id", "kept")
-    for decisions, least in ((scores, 0.97), (verdicts, 0.97)):
+    verdicts = queries.quality_verdicts(spark, sample).where("n_words >= 10")
+    for decisions in (scores, verdicts.select("doc_id", "kept")):
         right = [quality[doc_id] == own for doc_id, own in decisions.collect() if doc_id in quality]
-        assert np.mean(right) >= least
+        assert np.mean(right) >= 0.97
 
 
 def test_the_mix_meets_its_targets(spark, sample):
-    sources, rows = column(sample, "documents", "source"), queries.source_mix(spark, sample).collect()
+    sources = column(sample, "documents", "source")
+    rows = queries.source_mix(spark, sample).collect()
     targets, taken = {sources[row.doc_id]: row.target for row in rows}, Counter()
     for row in rows:
         taken[sources[row.doc_id]] += row.taken
