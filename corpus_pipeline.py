@@ -1,8 +1,8 @@
 """From raw documents to training batches: filter, deduplicate lines and texts, mix and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the `COLUMNS` of the documents, and leave out any others. Null ids, languages and
-sources pass like any value, texts are handled whole, and an empty table stays empty.
+but the last return the `COLUMNS` of the documents, and leave out any others. Null ids, languages
+and sources pass like any value, texts are handled whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
