@@ -40,8 +40,10 @@ def cut_into_chunks(
 
 
 def store_in_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The documents `set_aside`, each with its text's `bytes`, its `chunk` and a unique `row`."""
-    sized = set_aside(docs).withColumn("bytes", F.octet_length("given_text"))
+    """The documents `set_aside`, each with its `chunk` and a unique `row`."""
+    # Within a struct, columns of any name pass through Python.
+    size = F.octet_length("given_text").alias("bytes")
+    sized = set_aside(docs).select(F.struct("*").alias("doc"), size)
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, rows in cut_into_chunks(batches, chunk_bytes):
@@ -49,7 +51,7 @@ def store_in_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
             yield rows.append_column("row", pa.array((chunk << _ROW_BITS) + np.arange(len(rows))))
 
     schema = StructType(list(sized.schema)).add("chunk", LongType()).add("row", LongType())
-    numbered = sized.mapInArrow(number, schema)
+    numbered = sized.mapInArrow(number, schema).select("doc.*", "chunk", "row")
     return store_bucketed(numbered, "chunk", bucket_count(docs.sparkSession))
 
 
