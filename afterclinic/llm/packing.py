@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterclinic.functions.numeric import quotient
 from afterclinic.llm.support.columns import or_empty, restore, set_aside, with_fields, word_count
 from afterclinic.llm.support.skew import with_offsets, with_stripes, with_turns
 from afterclinic.llm.support.tables import store
 
+_IDENTITY = ("doc_id", "piece", "n_tokens", "text")
+
 
 def pack_batches(
     docs: DataFrame,
@@ -50,15 +53,18 @@ def batch_sequences(
 ) -> DataFrame:
     """Deal sequences (`doc_id`, `piece`, a positive `n_tokens`), of any tokenizer, into batches.
 
-    The buckets are chosen on the histogram of all lengths. In each, sequences are taken in a seeded
-    order, and every batch but the last holds as many as fit in `batch_tokens` with their padding.
-    The order is cut into stripes, so that no bucket is gathered in one task.
+    The buckets are chosen on the histogram of all lengths. In each, every batch but the last holds
+    as many sequences as fit in `batch_tokens` with their padding. They are dealt like cards, in a
+    seeded order, so the copies of a sequence never share a batch if their bucket has more batches
+    than there are copies. The order is cut into stripes, so that no bucket is gathered in one task,
+    and a `text` column, if there is one, spreads the sequences whose ids are null or equal.
 
     Returns:
         The rows with their `bucket`, from 0, its `padded_length`, a `batch_id` that counts from 0
         without gaps, and their `slot` in the batch. These replace input columns of their names.
     """
-    striped = with_stripes(set_aside(sequences), seed, "given_doc_id", "given_piece")
+    identity = [name for name in _IDENTITY if name in sequences.columns]
+    striped = with_stripes(set_aside(sequences), seed, *[f"given_{name}" for name in identity])
     striped = striped.withColumn("n_tokens", F.col("given_n_tokens"))
     counts = store(striped.groupBy("n_tokens", "stripe").count())
     lengths = counts.groupBy("n_tokens").agg(F.sum("count")).limit(batch_tokens + 1).collect()
@@ -66,11 +72,12 @@ def batch_sequences(
     if not all(length and 0 < length <= batch_tokens for length in histogram):
         raise ValueError("every sequence must have between 1 and batch_tokens tokens")
 
-    widths, first_batches, batches = optimal_buckets(histogram, buckets), [], 0
+    widths, batches, in_last = optimal_buckets(histogram, buckets), [], []
     for narrower, width in pairwise([0, *widths]):
-        first_batches.append(batches)
         members = sum(count for length, count in histogram.items() if narrower < length <= width)
-        batches += -(-members // (batch_tokens // width))
+        full, rest = divmod(members - 1, batch_tokens // width)
+        batches.append(full + 1)
+        in_last.append(rest + 1)
 
     def of_bucket(values: list[int]) -> Column:
         return F.get(F.lit(values).cast("array<long>"), "bucket")
@@ -79,11 +86,11 @@ def batch_sequences(
     stripes = counts.groupBy(bucket.alias("bucket"), "stripe").agg(F.sum("count").alias("count"))
     offsets = with_offsets(stripes, ["bucket"])
     placed = with_turns(striped.withColumn("bucket", bucket), offsets, ["bucket"])
-    capacity = of_bucket([batch_tokens // width for width in widths])
+    batch, slot = _dealt(F.col("turn"), of_bucket(batches), of_bucket(in_last))
     added = {
         "padded_length": of_bucket(widths),
-        "batch_id": of_bucket(first_batches) + F.call_function("div", F.col("turn"), capacity),
-        "slot": F.col("turn") % capacity,
+        "batch_id": of_bucket([0, *accumulate(batches)]) + batch,
+        "slot": slot,
     }
     return restore(placed.withColumns(added), "bucket", *added)
 
@@ -118,3 +125,11 @@ def optimal_buckets(histogram: Mapping[int, int], buckets: int) -> list[int]:
     for starts in reversed(layers):
         ends.append(starts[ends[-1]])
     return sorted(int(lengths[end - 1]) for end in ends if end)
+
+
+def _dealt(turn: Column, batches: Column, in_last: Column) -> tuple[Column, Column]:
+    """A turn's batch and slot. The last batch is passed over once it has its `in_last`."""
+    late = turn - in_last * batches
+    batch = F.when(late < 0, turn % batches).otherwise(late % (batches - 1))
+    late_slot = in_last + quotient(late, batches - 1)
+    return batch, F.when(late < 0, quotient(turn, batches)).otherwise(late_slot)

@@ -67,6 +67,22 @@ def test_null_ids_and_repeated_rows_get_slots_of_their_own(spark):
     assert pack_batches(documents(spark, [])).collect() == []
 
 
+def test_copies_of_a_sequence_go_to_different_batches(spark):
+    texts = [prose(n, 10 + n % 15) for n in range(101)]
+    rows = pack_batches(documents(spark, texts * 3, [*range(101)] * 3), **SETTINGS).collect()
+    assert len({(row.doc_id, row.batch_id) for row in rows}) == len(rows) == 303
+
+
+def test_texts_without_ids_are_dealt_by_the_seed_and_not_by_their_order(spark):
+    texts = [prose(n, 20) for n in range(60)]
+
+    def places(given: list[str]) -> dict:
+        rows = pack_batches(documents(spark, given, [None] * 60), **SETTINGS).collect()
+        return {row.text: (row.batch_id, row.slot) for row in rows}
+
+    assert places(texts) == places(texts[::-1])
+
+
 def test_sequences_keep_their_columns_and_must_fit_a_batch(spark):
     sequences = spark.createDataFrame([(1, 0, 9)], "doc_id long, piece int, n_tokens int")
     (row,) = batch_sequences(with_clashes(sequences), batch_tokens=9).collect()
