@@ -9,6 +9,7 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
@@ -101,6 +102,13 @@ def split_records(content: bytes) -> Iterator[tuple[bytes, bytes]]:
     stream: BinaryIO = io.BytesIO(content)
     if content.startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
+    try:
+        yield from _records_of(stream)
+    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+        raise MalformedWarc(f"a file cannot be decompressed: {error}") from error
+
+
+def _records_of(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
             raise MalformedWarc(f"a record starts with {version[:40]!r}")

@@ -100,3 +100,11 @@ def test_a_changed_payload_is_noticed(spark, tmp_path):
 def test_damaged_files_are_refused(content):
     with pytest.raises(warc.MalformedWarc):
         list(warc.split_records(content))
+
+
+def test_damaged_gzip_files_are_refused():
+    packed = gzip.compress(record(b"x", b"block"))
+    # Spoilt on purpose: cut short, with a wrong checksum, and with an invalid first block.
+    for content in (packed[:-12], packed[:-8] + bytes(8), packed[:10] + b"\xff" + packed[11:]):
+        with pytest.raises(warc.MalformedWarc, match="cannot be decompressed"):
+            list(warc.split_records(content))
