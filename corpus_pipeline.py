@@ -7,6 +7,9 @@ and sources pass like any value, texts are handled whole, and an empty table sta
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from afterclinic.llm.packing import pack_batches
 from afterclinic.llm.queries import production_mix, quality_model, read_table
 from afterclinic.llm.support.columns import WORD
 from afterclinic.llm.support.tables import store
+from afterclinic.sources.stored import StoredTable
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -71,3 +75,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's rows in `<output>/<stage>`, and return them all by name.
+
+    Finished stages are skipped, so a run that was stopped can simply be repeated. An output belongs
+    to one state of one corpus: another folder is refused, and changed tables need a new output.
+    """
+    docs, results, corpus = read_table(spark, sf_dir, "documents"), {}, sf_dir.rstrip("/")
+    for name, stage in STAGES:
+        table = StoredTable(spark, f"{output}/{name}")
+        if not table.exists:
+            table.replace(stage(spark, docs, sf_dir), corpus=corpus)
+        elif table.progress.get("corpus") != corpus:
+            raise ValueError(f"{table.path} was not made from {corpus}")
+        docs = results[name] = table.read()
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish a corpus from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training batches.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the stages' results; a rerun resumes there")
+    given = parser.parse_args(arguments)
+    spark = SparkSession.builder.config("spark.ui.enabled", False).getOrCreate()
+    for name, rows in publish(spark, given.corpus, given.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
