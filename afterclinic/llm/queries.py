@@ -61,6 +61,68 @@ FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """
 
+DEDUPLICATED_LINES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY doc_id) AS doc, doc_id, text,
+           string_split(coalesce(text, ''), chr(10)) AS split
+    FROM documents
+), lines AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY doc, number) AS place,
+           regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS words
+    FROM (SELECT doc, unnest(split) AS line, unnest(range(len(split))) AS number FROM texts)
+), variants AS MATERIALIZED (
+    SELECT place, gap,
+           md5(array_to_string(words[1:greatest(gap - 1, 0)] || words[gap + 1:], ' ')) AS variant
+    FROM (SELECT *, unnest(range(len(words) + 1)) AS gap FROM lines WHERE len(words) >= 5)
+), repeats AS (
+    SELECT own.place, true AS removed
+    FROM variants own
+    JOIN (SELECT variant, gap, min(place) AS place FROM variants GROUP BY ALL) other USING (variant)
+    WHERE other.place < own.place AND (own.gap = other.gap OR 0 IN (own.gap, other.gap))
+    UNION
+    SELECT place, true FROM lines WHERE len(words) > 0
+    QUALIFY place > min(place) OVER (PARTITION BY line)
+), rewritten AS (
+    SELECT doc,
+           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (removed IS NULL), '') AS rest,
+           coalesce(list(number::INT ORDER BY number) FILTER (removed), []) AS removed_lines
+    FROM lines LEFT JOIN repeats USING (place)
+    GROUP BY doc
+)
+SELECT doc_id, CASE WHEN text IS NOT NULL THEN rest END AS text, removed_lines,
+       len(removed_lines) AS n_removed
+FROM texts JOIN rewritten USING (doc)
+"""
+
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc, string_agg(word, ' ') OVER (
+        PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM (SELECT doc, len(words) AS n, unnest(words) AS word, unnest(range(n)) AS place FROM texts)
+    QUALIFY place <= greatest(n - 5, 0)
+), sizes AS MATERIALIZED (
+    SELECT doc, doc_id, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (doc)
+    GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT near, far
+    FROM (SELECT a.doc AS near, b.doc AS far, count(*) AS shared
+          FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    JOIN sizes a ON a.doc = near JOIN sizes b ON b.doc = far
+    WHERE 100 * shared >= 75 * (a.n_shingles + b.n_shingles - shared)
+), reach(doc, reached) AS (
+    SELECT doc, doc_id FROM sizes UNION SELECT far, reached FROM reach JOIN links ON doc = near
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id
+FROM sizes JOIN reach USING (doc)
+GROUP BY doc, doc_id, n_shingles
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""

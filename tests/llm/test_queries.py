@@ -17,6 +17,7 @@ from afterclinic.llm import queries
 from afterclinic.llm.pii.spans import KINDS
 from afterclinic.llm.support.tables import store
 from tests.compare import assert_same_rows
+from tests.failures import stopped_at_write
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.llm.test_jaccard import brute_force
 from tests.llm.test_neighbours import true_neighbours
@@ -56,6 +57,19 @@ def test_add_one_scores_agree_with_their_sql(spark, sample):
     assert np.sum(unseen["base_score"]) < np.sum(unseen["score"]) < 0
 
 
+def test_deduplicated_lines_agree_with_their_sql(spark, sample):
+    expected = stated(queries.DEDUPLICATED_LINES_SQL, documents=table(sample, "documents"))
+    found = queries.deduplicated_lines(spark, sample).toArrow()
+    assert np.sum(expected["n_removed"]) > 0
+    assert found.sort_by("doc_id").to_pylist() == expected.sort_by("doc_id").to_pylist()
+
+
+def test_near_duplicates_agree_with_their_sql(spark, sample):
+    expected = stated(queries.NEAR_DUPLICATES_SQL, documents=table(sample, "documents"))
+    assert len(expected["component_id"].unique()) < len(expected)
+    assert_same_rows(queries.near_duplicates(spark, sample), expected)
+
+
 def test_personal_data_digests(spark, sample):
     texts = column(sample, "documents", "text")
     rows = queries.personal_data(spark, sample).collect()
@@ -137,3 +151,23 @@ def test_the_pipeline_runs_on_an_empty_corpus(spark, tiny, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(table(tiny, name)[:0], tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(
+    spark, tiny, sample, tmp_path, monkeypatch, capsys
+):
+    started = []
+
+    def first_documents(count: int):
+        return lambda spark, docs, folder: started.append(count) or docs.limit(count)
+
+    stages = [("first", first_documents(20)), ("second", first_documents(10))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with stopped_at_write(2):
+        corpus_pipeline.publish(spark, tiny, str(tmp_path))
+    corpus_pipeline.main([tiny, str(tmp_path)])
+    assert started == [20, 10, 10]
+    assert capsys.readouterr().out == "first: 20 rows\nsecond: 10 rows\n"
+    assert pq.read_table(tmp_path / "second").num_rows == 10
+    with pytest.raises(ValueError, match="was not made from"):
+        corpus_pipeline.publish(spark, sample, str(tmp_path))
