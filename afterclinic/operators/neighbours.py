@@ -19,7 +19,8 @@ def nearest_neighbours(
     """Each seeker's nearest candidates of its group by Manhattan distance, ties to the lower id.
 
     Both inputs have a unique `id`, a non-null `group` and whole-number coordinates `x` and `y`. The
-    result has `id`, `group`, `place` from 1, `neighbour` and `distance`.
+    result has `id`, `group`, `place` from 1, `neighbour` and `distance`. The inputs are read more
+    than once, so they should come from a table or a checkpoint.
 
     Candidates are lined up along a space-filling curve and packed into nested boxes of `fanout`
     parts. All seekers descend through the boxes together, one join per level, and leave a box
@@ -27,7 +28,7 @@ def nearest_neighbours(
     seeker opens a handful of boxes on each of logarithmically many levels.
     """
     on_curve = candidates.withColumn("curve", _z_order(F.col("x"), F.col("y")))
-    points = checkpoint(_rotate(with_ranks(on_curve, ["group"], "curve", tiebreak=["id"])))
+    points = checkpoint(_rotate(with_ranks(on_curve, ["group"], "curve", ["id"], repeatable=True)))
     largest_group = points.agg(F.max("group_rows")).first()[0] or 1
 
     part_size = 1

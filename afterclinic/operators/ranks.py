@@ -19,6 +19,8 @@ def with_ranks(
     value: str,
     tiebreak: Sequence[str],
     blocks: int | None = None,
+    *,
+    repeatable: bool = False,
 ) -> DataFrame:
     """Rank the rows of each group by a non-null `value`, without gathering any group in one task.
 
@@ -28,13 +30,14 @@ def with_ranks(
     Args:
         tiebreak: Columns that make a row unique in its group.
         blocks: The number of blocks. By default Spark chooses it from the size of the data.
+        repeatable: `rows` is cheap to read again and then the same, as rows from a checkpoint are.
 
     Returns:
         The rows with `group_rows`; `position`, from 0, in the order of value and tiebreak; and the
         number of the group's rows with a lower value (`below`) and with no higher one (`up_to`).
     """
     # Recomputed after the loss of an executor, a sum could move by a bit and so change blocks.
-    rows, order = checkpoint(rows), [*group, value, *tiebreak]
+    rows, order = rows if repeatable else checkpoint(rows), [*group, value, *tiebreak]
     ranged = rows.repartitionByRange(blocks, *order) if blocks else rows.repartitionByRange(*order)
     # Range bounds are sampled anew in each evaluation, so the blocks must be fixed before use.
     ranged = checkpoint(ranged.withColumn("block", F.spark_partition_id()))

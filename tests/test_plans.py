@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from afterclinic.catalog import QUERIES, SUBJECTS
 from afterclinic.operators import joins
 from afterclinic.operators.activity import provider_hours
+from afterclinic.plans.pilot.controls import matched_controls
 from afterclinic.plans.pilot.panel import BASELINE_FACTS, build_panel
 from afterclinic.plans.reports.closure import chart_closure_weekly
 from afterclinic.plans.reports.hourly import hourly_report, typed_activity
@@ -92,6 +93,11 @@ def test_top_activities_shuffle_the_log_by_the_hour(cluster_like, tiny, computed
     assert shuffles_above_the_log(computed_early[-1])[0] == "user_id, day, hour"
 
 
+def test_matching_checkpoints_only_what_took_a_shuffle(cluster_like, tiny, computed_early):
+    matched_controls(cluster_like, tiny)
+    assert computed_early and all("Exchange" in plan_of(frame) for frame in computed_early)
+
+
 def test_a_small_joined_lookup_is_broadcast_without_seeking_hot_keys(spark, large, monkeypatch):
     monkeypatch.delattr(joins, "_pieces")
     assert "Exchange hashpartitioning" not in plan_of(chart_closure_weekly(spark, large))
