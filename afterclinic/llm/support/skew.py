@@ -11,7 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterclinic.llm.support.tables import shuffle_partitions
+from afterclinic.llm.support.tables import shuffle_partitions, store
+
+# A stripe of no more rows than this is never worth cutting.
+_SMALL_STRIPE = 1000
 
 
 def join_salted(
@@ -41,7 +44,7 @@ def with_stripes(rows: DataFrame, seed: int, *identity: str) -> DataFrame:
 
     Stripes follow the order of the draws, so rankings do not depend on how many there are.
     """
-    width = 2**62 // (4 * shuffle_partitions(rows.sparkSession))
+    width = 2**62 // _stripe_count(rows)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 2)
     return rows.withColumn("draw", draw).withColumn("stripe", F.expr(f"draw div {width}"))
 
@@ -53,10 +56,18 @@ def with_offsets(stripes: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def with_turns(rows: DataFrame, offsets: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add each row's `turn` in its group, from 0, in the order of the draws, in one shuffle."""
-    stripe = [*group, "stripe"]
-    in_stripe = F.row_number().over(Window.partitionBy(stripe).orderBy("draw")) - 1
-    return rows.join(offsets, stripe).withColumn("turn", F.col("offset") + in_stripe)
+    """Add each row's `turn` in its group, from 0, in the order of the draws, in one shuffle.
+
+    Repeats of a row share its draw, so they can crowd a stripe. Stripes with over twice an even
+    share of all rows are therefore cut further, which changes no turn.
+    """
+    stripe, offsets = [*group, "stripe"], store(offsets)
+    total, largest = (value or 0 for value in offsets.agg(F.sum("count"), F.max("count")).first())
+    most = max(2 * total / _stripe_count(rows), _SMALL_STRIPE)
+    usual = _numbered(rows, offsets.where(F.col("count") <= most), stripe)
+    if largest <= most:
+        return usual
+    return usual.unionByName(_numbered_in_parts(rows, offsets.where(F.col("count") > most), stripe))
 
 
 def seeded_sample(rows: DataFrame, size: int, seed: int, identity: str) -> DataFrame:
@@ -69,6 +80,27 @@ def seeded_sample(rows: DataFrame, size: int, seed: int, identity: str) -> DataF
     return rows.where(likely).orderBy(draw, *rows.columns).limit(size)
 
 
+def _stripe_count(rows: DataFrame) -> int:
+    return 4 * shuffle_partitions(rows.sparkSession)
+
+
+def _numbered(rows: DataFrame, offsets: DataFrame, cell: list[str]) -> DataFrame:
+    in_cell = F.row_number().over(Window.partitionBy(cell).orderBy("draw")) - 1
+    return rows.join(offsets, cell).withColumn("turn", F.col("offset") + in_cell)
+
+
+def _numbered_in_parts(rows: DataFrame, crowded: DataFrame, stripe: list[str]) -> DataFrame:
+    """Number the rows of the `crowded` stripes, which are fewer than two per shuffle task."""
+    own = rows.join(F.broadcast(crowded.select(stripe)), stripe, "left_semi")
+    # Only their position tells repeats apart, so it is stored before anything relies on it.
+    own = store(own.withColumn("part", F.monotonically_increasing_id() % _stripe_count(rows)))
+    cell = [*stripe, "draw", "part"]
+    cells = own.groupBy(cell).agg(F.count("*").alias("repeats")).join(F.broadcast(crowded), stripe)
+    so_far = F.sum("repeats").over(Window.partitionBy(stripe).orderBy("draw", "part"))
+    cells = cells.withColumn("offset", F.col("offset") + so_far - F.col("repeats"))
+    return _numbered(own, cells, cell).drop("part", "repeats")
+
+
 def _salted(rows: DataFrame, member: str) -> DataFrame:
     parts = shuffle_partitions(rows.sparkSession)
     return rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(parts)).cast("int"))

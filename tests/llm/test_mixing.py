@@ -61,6 +61,12 @@ def test_odd_rows_and_named_weights(spark):
     assert sorted(plan.columns) == sorted([*docs.columns, "source_size", "target", "copies"])
 
 
+def test_a_row_that_makes_up_most_of_a_source_is_taken_in_part(cluster_like):
+    docs = documents(cluster_like, ["same two"] * 3000, ids=[7] * 2000 + [*range(1000)])
+    rows = plan_mix(with_clashes(docs), (1,), share=1.5).collect()
+    assert Counter(row.copies for row in rows) == {1: 1500, 2: 1500}
+
+
 def test_a_plan_without_texts_shuffles_none_and_counts_words_once(cluster_like, tiny):
     docs = cluster_like.read.parquet(f"{tiny}/documents.parquet")
     taken = plan_mix(docs, (1,)).select("doc_id", "taken")

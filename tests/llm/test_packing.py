@@ -73,6 +73,17 @@ def test_copies_of_a_sequence_go_to_different_batches(spark):
     assert len({(row.doc_id, row.batch_id) for row in rows}) == len(rows) == 303
 
 
+def test_thousands_of_repeats_get_the_same_places_in_any_partitioning(spark, cluster_like):
+    def places(session) -> dict:
+        docs = documents(session, ["a b c"] * 3000, ids=[None] * 2000 + [*range(1000)])
+        rows = pack_batches(docs.repartition(5), **SETTINGS).collect()
+        return {(row.batch_id, row.slot): row.doc_id for row in rows}
+
+    dealt = places(spark)
+    assert sorted(dealt) == [divmod(n, 25) for n in range(3000)]
+    assert dealt == places(cluster_like)
+
+
 def test_texts_without_ids_are_dealt_by_the_seed_and_not_by_their_order(spark):
     texts = [prose(n, 20) for n in range(60)]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 import random
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -21,7 +22,7 @@ from afterclinic.llm.support.count_tables import distinct_keys
 from afterclinic.llm.support.hashing import word_hashes
 from afterclinic.llm.support.logistic import lasso_logistic
 from afterclinic.llm.support.parcels import pack, unpack
-from afterclinic.llm.support.skew import join_salted
+from afterclinic.llm.support.skew import join_salted, with_offsets, with_stripes, with_turns
 from afterclinic.llm.support.trees import boost, sigmoid
 from tests.llm.corpus import documents, prose, words_of
 
@@ -68,6 +69,17 @@ def test_a_salted_join_spreads_a_hot_key(cluster_like):
     assert sum(hot) == 2990 and max(hot) < 2500
 
 
+def test_repeats_of_one_row_take_their_turns_in_several_tasks(cluster_like):
+    name = F.when(F.col("id") % 3 > 0, F.col("id")).alias("name")
+    rows = cluster_like.range(9000).select(name, (F.col("id") < 300).alias("group"))
+    rows = with_stripes(rows, 0, "name")
+    offsets = with_offsets(rows.groupBy("group", "stripe").count(), ["group"])
+    placed = with_turns(rows, offsets, ["group"]).withColumn("task", F.spark_partition_id())
+    placed = sorted(placed.collect(), key=lambda row: (row.group, row.draw, row.turn))
+    assert [row.turn for row in placed] == [*range(8700), *range(300)]
+    assert max(Counter(row.task for row in placed if row.name is None).values()) < 2000
+
+
 def test_notes_reach_chunks_without_shuffling_texts(cluster_like):
     texts = [prose(seed, 50) for seed in range(60)]
     chunks = store_in_chunks(documents(cluster_like, texts), chunk_bytes=500)
