@@ -14,7 +14,7 @@ from afterclinic.llm.support.columns import or_empty, restore, set_aside, with_f
 from afterclinic.llm.support.skew import with_offsets, with_stripes, with_turns
 from afterclinic.llm.support.tables import store
 
-_IDENTITY = ("doc_id", "piece", "n_tokens", "text")
+_IDENTITY = ("doc_id", "piece", "n_tokens", "text", "token_ids")
 
 
 def pack_batches(
@@ -57,7 +57,7 @@ def batch_sequences(
     as many sequences as fit in `batch_tokens` with their padding. They are dealt like cards, in a
     seeded order, so the copies of a sequence never share a batch if their bucket has more batches
     than there are copies. The order is cut into stripes, so that no bucket is gathered in one task,
-    and a `text` column, if there is one, spreads the sequences whose ids are null or equal.
+    and `text` or `token_ids`, if there is such a column, orders those whose ids are null or equal.
 
     Returns:
         The rows with their `bucket`, from 0, its `padded_length`, a `batch_id` that counts from 0
