@@ -14,7 +14,6 @@ word ids, the last word first.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -34,8 +33,10 @@ from afterclinic.llm.support.parcels import PARCELS, Route, pack, received, rout
 from afterclinic.llm.support.tables import (
     bucket_count,
     open_bucketed,
+    read_json,
     shuffle_partitions,
     store_bucketed,
+    write_json,
 )
 from afterclinic.sources.workspace import fresh_folder
 
@@ -202,8 +203,7 @@ class KatzModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KatzModel:
         """Open a model that `fit_katz` stored."""
-        (summary,) = spark.read.text(f"{path}/summary").first()
-        return cls(spark, path, Summary(**json.loads(summary)))
+        return cls(spark, path, Summary(**read_json(spark, f"{path}/summary")))
 
     def score(self, tokenized: DataFrame) -> DataFrame:
         """One row per document, held out or not; none for an empty table.
@@ -312,8 +312,7 @@ def fit_katz(
         summary = replace(summary, discounts=[*summary.discounts, shares])
         store(_weigh_contexts(ngrams, n, summary, route), _Table(n - 1, back=1))
 
-    note = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(summary))))
-    note.write.text(f"{path}/summary")
+    write_json(spark, f"{path}/summary", asdict(summary))
     return KatzModel(spark, path, summary)
 
 

@@ -19,13 +19,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterclinic.llm.routing import Router, learn_router
 from afterclinic.llm.support.hashing import ranges, run_starts
 from afterclinic.llm.support.skew import seeded_sample
-from afterclinic.llm.support.tables import store
+from afterclinic.llm.support.tables import read_json, store, write_json
 
 _SAMPLE_PER_PARTITION = 32
 _ROWS_AT_ONCE = 128
@@ -52,6 +52,26 @@ class PartitionIndex:
     recall: float
     block_values: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PartitionIndex:
+        """Open an index that `save` wrote, in this application or another."""
+        saved = read_json(spark, f"{path}/router")
+        router = Router(np.array(saved.pop("weights")), np.array(saved.pop("bias")))
+        return cls(spark.read.parquet(f"{path}/vectors"), router=router, **saved)
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, the router last, so that no partial index can load."""
+        store(self.vectors, f"{path}/vectors")
+        numbers = {
+            "weights": self.router.weights.tolist(),
+            "bias": self.router.bias.tolist(),
+            "sizes": self.sizes,
+            "probes": self.probes,
+            "recall": self.recall,
+            "block_values": self.block_values,
+        }
+        write_json(self.vectors.sparkSession, f"{path}/router", numbers)
+
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
         """Each query's `k` nearest vectors found, or all if there are fewer, other than its own id.
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclinic.llm.pii import spans
@@ -20,6 +20,7 @@ from afterclinic.llm.support.columns import (
     with_fields,
 )
 from afterclinic.llm.support.logistic import lasso_logistic
+from afterclinic.llm.support.tables import read_json, write_json
 from afterclinic.llm.support.trees import Tree, boost, sigmoid
 
 # Words that announce each kind, and words that announce other numbers and names.
@@ -64,6 +65,16 @@ class Detector:
     slope: float
     thresholds: list[float]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Detector:
+        """Read a detector that `save` wrote."""
+        saved = read_json(spark, path)
+        return cls(**saved | {"trees": [Tree.from_dict(tree) for tree in saved["trees"]]})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the detector to a new folder as JSON. It holds for this version's features only."""
+        write_json(spark, path, asdict(self))
+
     def probability(self, candidate: Column) -> Column:
         """The chance that one of `spans.candidates` is personal data."""
         measures = _features(candidate)

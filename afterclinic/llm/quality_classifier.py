@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclinic.llm.support.columns import or_empty, restore, set_aside, with_fields
 from afterclinic.llm.support.logistic import lasso_logistic
 from afterclinic.llm.support.skew import seeded_sample
+from afterclinic.llm.support.tables import read_json, write_json
 from afterclinic.llm.support.trees import Condition, boost
 from afterclinic.llm.text_statistics import text_counts
 
@@ -44,6 +45,23 @@ class RuleEnsemble:
     intercept: float
     weights: dict[Rule, float]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RuleEnsemble:
+        """Read the rules that `save` wrote."""
+        saved, weights = read_json(spark, path), {}
+        for parts, weight in saved["rules"]:
+            rule = tuple(Condition(STATISTICS.index(name), *bound) for name, *bound in parts)
+            weights[rule] = weight
+        return cls(saved["intercept"], weights)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the rules to a new folder as JSON, with their statistics by name."""
+        rules = [
+            ([(STATISTICS[part.feature], part.threshold, part.above) for part in rule], weight)
+            for rule, weight in self.weights.items()
+        ]
+        write_json(spark, path, {"intercept": self.intercept, "rules": rules})
+
     def __str__(self) -> str:
         lines = [f"{self.intercept:+.3f} always"]
         for rule, weight in sorted(self.weights.items(), key=lambda item: -abs(item[1])):

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from afterclinic.sources.workspace import fresh_folder
@@ -58,6 +61,16 @@ def open_bucketed(
         return spark.table(name)
 
 
+def write_json(spark: SparkSession, path: str, values: dict[str, Any]) -> None:
+    """Keep a model's few numbers in a new folder, on any storage that Spark can write to."""
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(values))).write.text(path)
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
+    """What `write_json` was given."""
+    return json.loads(spark.read.text(path).first().value)
+
+
 @contextmanager
 def _external_table(spark: SparkSession) -> Iterator[str]:
     """A passing catalog name: Spark knows of buckets only through tables. The files outlive it."""

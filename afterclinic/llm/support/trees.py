@@ -39,6 +39,14 @@ class Tree:
     high: Tree | None = None
     low: Tree | None = None
 
+    @classmethod
+    def from_dict(cls, fields: dict) -> Tree:
+        """The inverse of `dataclasses.asdict`."""
+        if fields["split"] is None:
+            return cls(fields["value"])
+        branches = cls.from_dict(fields["high"]), cls.from_dict(fields["low"])
+        return cls(fields["value"], Condition(**fields["split"]), *branches)
+
     def predict(self, features: np.ndarray) -> np.ndarray:
         """What the tree adds to the log odds of each row of a matrix."""
         if self.split is None:
