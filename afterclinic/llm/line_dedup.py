@@ -3,12 +3,16 @@
 Two lines within k word edits become equal when at most k words are deleted from each (Bocek, Hunt
 and Stiller, 2007). Every distinct line therefore emits its deletion variants as hashed keys, lines
 with an equal key are joined, and their edit distance is verified.
+
+A key also tells where words were deleted, such that all lines that meet at it are within the bound.
+Only the earliest of them then matters, and no group of near copies is compared pair by pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterclinic.llm.support.chunks import CHUNK_BYTES, attach, store_in_chunks, texts_of
-from afterclinic.llm.support.columns import WORD, in_id_order, let, restore
+from afterclinic.llm.support.columns import WORD, in_id_order, let, restore, words
 from afterclinic.llm.support.hashing import SpanHasher, mix, ranges, run_starts, word_hashes
 from afterclinic.llm.support.repeats import read_repeats, report_repeats, shard_route
 from afterclinic.llm.support.skew import join_salted, with_group_values
 from afterclinic.llm.support.tables import store
 
-_SHARED_VARIANTS = "key long, gaps array<long>, doc_id long, row long, line int, words string"
+_SUSPECTS = "doc_id long, row long, line int, words string, offers array<long>, asks array<long>"
 
 
 def dedup_lines(
@@ -50,9 +54,9 @@ def dedup_lines(
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0 and less than min_words")
     chunks = store_in_chunks(docs, chunk_bytes)
-    copies = store(_exact_copies(chunks))
-    variants = store(_shared_variants(chunks, copies, max_edits, min_words))
-    repeats = copies.union(_near_copies(variants, max_edits))
+    copies = store(_exact_copies(chunks, min_words))
+    suspects = store(_suspects(chunks, copies, max_edits, min_words))
+    repeats = copies.union(_near_copies(suspects, max_edits))
 
     marked = attach(chunks, _by_document(repeats), "lines")
     text, removed = F.col("given_text"), F.col("lines")
@@ -74,7 +78,10 @@ def within_edits(left: list, right: list, edits: int) -> bool:
 
 @dataclass(frozen=True)
 class _Neighbourhoods:
-    """A chunk's `lines`, and per variant its `line`, its `key` and a hash of its `gaps`."""
+    """A chunk's `lines`, and per variant its `line`, its `key` and a row of its `gaps`.
+
+    A gap is the place of a deleted word among the kept ones, from 1. Zeros fill up the row.
+    """
 
     lines: pa.Table
     line: np.ndarray
@@ -99,34 +106,60 @@ def _neighbourhoods(chunk: pa.Table, max_edits: int, min_words: int) -> _Neighbo
     # A variant is the hash `head` of what is left before `rest`, followed by the words from there.
     hasher, line = SpanHasher(hashes), np.flatnonzero(wanted)
     rest, found = bounds[line], []
-    head = gaps = np.zeros(len(line), np.uint64)
+    head, gaps = np.zeros(len(line), np.uint64), np.zeros((len(line), max_edits), np.uint32)
     for deleted in range(max_edits + 1):
         kept, end = rest - bounds[line] - deleted, bounds[line + 1]
         found.append((line, mix(head + hasher.span(rest, end, kept)), gaps))
         if deleted < max_edits:
             parent, word = ranges(rest, end - rest)
-            line, rest, kept = line[parent], rest[parent], kept[parent]
+            line, rest, kept, gaps = line[parent], rest[parent], kept[parent], gaps.take(parent, 0)
             head = head[parent] + hasher.span(rest, word, kept)
-            gaps = mix(gaps)[parent] + (kept + word - rest + 1).view(np.uint64)
+            gaps[:, deleted] = kept + word - rest + 1
             rest = word + 1
     return _Neighbourhoods(lines, *map(np.concatenate, zip(*found)))
 
 
-def _exact_copies(chunks: DataFrame) -> DataFrame:
+def _join_keys(key: np.ndarray, gaps: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Arrays of one join key per variant, with the variants that offer it and that ask for it.
+
+    Lines that reach a variant through the gaps A and B, with C in both, are at most |A| + |B| - |C|
+    edits apart. So for each choice of C, A asks for the room that it leaves of the bound, and B
+    offers every room that its other gaps fit in.
+    """
+    max_edits, deleted = gaps.shape[1], np.count_nonzero(gaps, axis=1)
+    for size in range(max_edits + 1):
+        for common in combinations(gaps.T, size):
+            placed, exists = key, np.ones(len(key), bool)
+            for gap in common:
+                placed, exists = mix(placed + gap), exists & (gap > 0)
+            for room in range(max_edits - size + 1):
+                offers, asks = deleted - size <= room, deleted + room == max_edits
+                yield mix(placed) + room, exists & offers, exists & asks
+
+
+def _evenly_spaced(line: Column, min_words: int) -> Column:
+    """A line's words with single spaces between, unless it is so short that white space counts."""
+    uneven = line.startswith(" ") | line.endswith(" ")
+    for space in ("  ", "\t", "\x0b", "\x0c", "\r"):
+        uneven |= line.contains(space)
+    as_it_is = F.when(~uneven, line).when(F.size(words(line)) < min_words, line)
+    return as_it_is.otherwise(F.array_join(words(line), " "))
+
+
+def _exact_copies(chunks: DataFrame, min_words: int) -> DataFrame:
     """The `row` and `line` of all but the first of equal lines, which need emit no variants."""
     split = F.posexplode(F.split("text", "\n")).alias("line", "words")
     lines = texts_of(chunks).select("doc_id", "row", split).where(F.col("words").rlike(WORD))
-    digest = F.unhex(F.substring(F.sha2("words", 256), 1, 32)).alias("digest")
+    content = _evenly_spaced(F.col("words"), min_words)
+    digest = F.unhex(F.substring(F.sha2(content, 256), 1, 32)).alias("digest")
     lines = store(lines.select(digest, in_id_order("doc_id", "row", "line").alias("place")))
     values = [F.min("place").alias("first"), F.count("*").alias("copies")]
     repeated = with_group_values(lines, ["digest"], "place", values, F.col("copies") > 1)
     return repeated.where(F.col("place") > F.col("first")).select("place.row", "place.line")
 
 
-def _shared_variants(
-    chunks: DataFrame, copies: DataFrame, max_edits: int, min_words: int
-) -> DataFrame:
-    """Each line with the keys that another line may have too, and its ways to reach each key."""
+def _suspects(chunks: DataFrame, copies: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    """Once each, the lines with variants that another line may have too, and their join keys."""
     route = shard_route(chunks)
     texts = attach(texts_of(chunks), _by_document(copies), "lines")
 
@@ -137,31 +170,28 @@ def _shared_variants(
     def shared(chunk: pa.Table, report: pa.Table) -> pa.Table:
         variants = _neighbourhoods(chunk, max_edits, min_words)
         at, _, _ = read_repeats(variants.key, report, route)
-        line, key = variants.line[at], variants.key[at].view(np.int64)
-        starts = run_starts(line, key)
-        gaps = pa.ListArray.from_arrays([*starts, len(at)], variants.gaps[at].view(np.int64))
-        lines = variants.lines.take(line[starts])
-        return lines.add_column(0, "gaps", gaps).add_column(0, "key", pa.array(key[starts]))
+        suspects, owner = np.unique(variants.line[at], return_inverse=True)
+        at, bounds = at[np.argsort(owner)], np.append(0, np.cumsum(np.bincount(owner)))
+        keys, *roles = map(np.column_stack, zip(*_join_keys(variants.key[at], variants.gaps[at])))
+        lines = variants.lines.take(suspects)
+        for name, wanted in zip(("offers", "asks"), roles):
+            offsets = np.append(0, np.cumsum(wanted.sum(axis=1)))[bounds]
+            own = pa.ListArray.from_arrays(offsets, keys[wanted].view(np.int64))
+            lines = lines.append_column(name, own)
+        return lines
 
     reports = report_repeats(texts, keys_of, route).groupBy("to")
-    variants = texts.groupBy("chunk").cogroup(reports).applyInArrow(shared, _SHARED_VARIANTS)
+    lines = texts.groupBy("chunk").cogroup(reports).applyInArrow(shared, _SUSPECTS)
     place = in_id_order("doc_id", "row", "line").alias("place")
-    return variants.select("key", "gaps", place, "words")
-
+    return lines.select(place, "words", "offers", "asks")
 
-def _near_copies(variants: DataFrame, max_edits: int) -> DataFrame:
-    """The `row` and `line` of the lines that have an earlier one within the bound.
 
-    Lines that reach a key through the same gaps differ only in those gaps, so the earliest of them
-    stands for all. A line thus meets a few others per key, however many share it.
-    """
-    ways = variants.select("key", "place", F.explode("gaps").alias("gaps"))
-    earliest = ways.groupBy("key", "gaps").agg(F.min("place").alias("place"))
-    witnesses = variants.join(earliest, ["key", "place"], "left_semi").select(
-        "key", F.col("place").alias("witness_place"), F.col("words").alias("witness")
-    )
-    pairs = join_salted(variants.drop("gaps"), witnesses, ["key"], "place")
-    pairs = pairs.where(F.col("witness_place") < F.col("place"))
+def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
+    """The `row` and `line` of the lines that have an earlier one within the bound."""
+    offers, asks = (suspects.select("place", F.explode(k).alias("key")) for k in ("offers", "asks"))
+    earliest = offers.groupBy("key").agg(F.min("place").alias("first"))
+    met = join_salted(asks, earliest, ["key"], "place").where(F.col("first") < F.col("place"))
+    pairs = store(met.select("place", "first").distinct())
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,9 +202,10 @@ def _near_copies(variants: DataFrame, max_edits: int) -> DataFrame:
             yield batch.select(["row", "line"]).filter(pa.array(close, pa.bool_()))
 
     # As bytes, lines split at ASCII white space only.
-    as_bytes = [F.col(name).cast("binary") for name in ("words", "witness")]
-    pairs = pairs.select("place.row", "place.line", *as_bytes)
-    return pairs.mapInArrow(verify, "row long, line int")
+    texts = suspects.select("place", F.col("words").cast("binary"))
+    witnessed = join_salted(pairs, texts.toDF("first", "witness"), ["first"], "place")
+    both = witnessed.join(texts, "place").select("place.row", "place.line", "words", "witness")
+    return both.mapInArrow(verify, "row long, line int")
 
 
 def _by_document(lines: DataFrame) -> DataFrame:

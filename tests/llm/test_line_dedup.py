@@ -65,6 +65,21 @@ def test_very_long_lines_are_compared_to_their_end(spark):
     assert removed == [[], [0], [], [], [0]]
 
 
+def test_very_long_lines_that_differ_only_in_white_space_are_copies(spark):
+    long = prose(1, 20_000)
+    texts = [long, f"{long}\r", f" {long}", long.replace(" ", "  "), "too short", "too  short"]
+    removed = [lines for _, lines in outcome(documents(spark, texts))]
+    assert removed == [[], [0], [0], [0], [], []]
+
+
+def test_insertions_all_over_a_long_line_repeat_it_but_not_each_other(spark):
+    base = prose(2, 3000).split()
+    longer = [" ".join([*base[:at], "new", *base[at:]]) for at in range(0, 3000, 10)]
+    result = dedup_lines(documents(spark, [*longer[:200], " ".join(base), *longer[200:]]))
+    kept = result.where("text != ''").select("doc_id").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(200))
+
+
 def test_of_thousands_of_lines_with_one_variant_only_the_first_stays(spark):
     texts = [f"printed on day {day} of the year" for day in range(3000)]
     kept = dedup_lines(documents(spark, texts, ids=range(3000, 0, -1))).where("text != ''")
