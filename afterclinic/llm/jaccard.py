@@ -185,11 +185,14 @@ class JaccardJoin:
         """Per block and band, the grids of tiles that its sets enter: its own and its neighbours'.
 
         A grid has a row per strip of a band's probes and a column per strip of their partners.
+        Texts made of many others' passages meet in many blocks, so grids of the same sets in the
+        same roles are kept once.
         """
         cells = seats.groupBy("block", "band").agg(
             F.count("*").alias("sets"),
             F.sum("weight").alias("weight"),
             F.sum(F.when(F.col("probe"), F.col("weight"))).alias("probe_weight"),
+            F.struct(F.min("node"), F.bit_xor(F.xxhash64("node", "probe"))).alias("members"),
         )
         near = Window.partitionBy("block").orderBy("band").rangeBetween(-1, 1)
         grid = F.struct(
@@ -198,9 +201,12 @@ class JaccardJoin:
             F.ceil(F.sum("weight").over(near) / self.strip_weight).alias("n_columns"),
         )
         has_pairs = F.isnotnull("probe_weight") & (F.sum("sets").over(near) > 1)
-        cells = cells.withColumn("grid", F.when(has_pairs, grid))
-        grids = cells.select("block", "band", F.collect_list("grid").over(near).alias("grids"))
-        return grids.where(F.size("grids") > 0)
+        around = F.collect_list("members").over(near)
+        cells = cells.withColumns({"grid": grid, "has_pairs": has_pairs, "around": around})
+        once = cells.where("has_pairs").groupBy("grid", "around").agg(F.min("block").alias("block"))
+        bands = F.explode(F.sequence(F.col("grid.band") - 1, F.col("grid.band") + 1))
+        entered = once.withColumn("band", bands).groupBy("block", "band")
+        return entered.agg(F.collect_list("grid").alias("grids"))
 
     def _compare(
         self, tiles: GroupedData, links_of: Callable[[int, pa.Table], pa.Table], schema: str

@@ -96,6 +96,21 @@ def test_many_documents_of_one_template_are_not_compared_in_all_pairs(
     assert len(texts) - groups <= compared.value < 200 * len(texts)
 
 
+def test_anthologies_of_the_same_texts_do_not_meet_once_for_each_text(spark, monkeypatch):
+    loaded, fill = spark.sparkContext.accumulator(0), Tile.__init__
+
+    def counting(tile: Tile, sets: list[np.ndarray], percent: int) -> None:
+        loaded.add(sum(map(len, sets)))
+        fill(tile, sets, percent)
+
+    monkeypatch.setattr(Tile, "__init__", counting)
+    parts = [prose(seed, 60) for seed in range(400)]
+    texts = parts + [" ".join(parts[at:] + parts[:at][::-1]) for at in (0, 100, 200, 300)]
+    found = components(documents(spark, texts))
+    assert found == brute_force(texts) and found[-1][2] == 400
+    assert 0 < loaded.value < 4 * sum(size for _, size, _ in found)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     texts, ids = ["a b", "a b", "A  B", "c", None, None], [5, 5, None, None, 8, 9]
     docs = with_clashes(documents(spark, texts, ids))
