@@ -199,7 +199,7 @@ def _rerank(k: int, queries: pa.Table, stored: pa.Table) -> pa.Table:
             rough = np.where(own_ids[:, None] == ids, -np.inf, own @ units.T)
             least = np.partition(rough, -min(k, len(ids)), axis=1)[:, [-min(k, len(ids))]]
             query, match = np.nonzero(np.isfinite(rough) & (rough >= least - _ROUNDING))
-            score = (own[query] * units[match]).sum(axis=1)
+            score = _cosines(own, units, np.stack([query, match]))
             order = np.lexsort((ids[match], -score, query))
             _, rank = ranges(np.zeros(len(block), int), np.bincount(query, minlength=len(block)))
             best = order[rank < k]
@@ -209,6 +209,12 @@ def _rerank(k: int, queries: pa.Table, stored: pa.Table) -> pa.Table:
     return pa.table(columns, ["query_id", "vec_id", "score", "partition"])
 
 
+def _cosines(own: np.ndarray, units: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The pairs' cosines, a slice's worth at a time, since all near copies of a vector may tie."""
+    pieces = np.array_split(pairs, 1 + pairs.shape[1] // len(units), axis=1)
+    return np.concatenate([(own[query] * units[match]).sum(axis=1) for query, match in pieces])
+
+
 def _first_of_equal(stored: pa.Table, dimensions: int, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and unit vectors, without the copies of a vector that ties would always rank too low."""
     ids, matrix = stored["vec_id"].to_numpy(), _matrix(stored, dimensions)

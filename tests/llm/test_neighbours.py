@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from afterclinic.llm.neighbours import build_index
+from afterclinic.llm.neighbours import _rerank, build_index
 from afterclinic.llm.routing import balanced_parts, neighbour_graph
 from tests.llm.corpus import with_clashes
 
@@ -57,6 +58,19 @@ def test_blocks_and_a_hot_vector_leave_the_exact_search_exact(cluster_like):
     assert [(row.query_id, row.vec_id) for row in rows] == true_neighbours(units, 10)
 
 
+def test_thousands_of_near_ties_are_ranked_in_bounded_memory():
+    chance = np.random.default_rng(0)
+    copies = chance.normal(size=256) + 1e-9 * chance.normal(size=(2000, 256))
+    stored = pa.table({"vec_id": range(2000), "embedding": list(copies), "partition": [0] * 2000})
+    tracemalloc.start()
+    try:
+        matches = _rerank(5, stored[:128], stored)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(matches) == 5 * 128 and peak < 20 * copies.nbytes
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_all_come(spark):
     embeddings = [[1.0, 0.0], [1e300, 1e300], [-1e-300, 0.0], [-1e-300, 0.0], [3.0, 0.0]]
     embeddings += [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0]]
