@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from itertools import count
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import duckdb
 import pyarrow as pa
@@ -17,7 +18,7 @@ from afterclinic.sources.stored import StoredTable, by_day, by_month
 from afterclinic.sources.views import publish_view
 from afterclinic.sources.workspace import OUTPUT_ROOT, job_folder, shared_folder, standing_folder
 from tests.extracts import rows_of
-from tests.failures import stopped_at_write
+from tests.failures import stopped_after_moves, stopped_at_write
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -94,18 +95,92 @@ def test_other_engines_see_exactly_the_current_rows(spark, tmp_path, table, amou
 
 @pytest.mark.parametrize("moves", range(1, 6))
 def test_a_write_that_stops_between_two_moves_is_finished_later(spark, table, amounts, moves):
-    move, done = StoredTable._move, count()
+    with stopped_after_moves(moves):
+        table.replace(amounts((JANUARY, 9)), batch=1)
+    assert StoredTable(spark, table.path).has_batch(1)
+    assert rows_of(spark.read.parquet(table.path), "day", "n") == [(JANUARY, 9)]
 
-    def failing(*arguments) -> None:
-        if next(done) == moves:
-            raise OSError("simulated stop")
-        move(*arguments)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="simulated stop"):
-        patch.setattr(StoredTable, "_move", failing)
+@pytest.mark.parametrize("moves", range(1, 4))
+def test_an_undivided_table_that_stops_between_two_moves_is_finished_too(
+    spark, tmp_path, amounts, moves
+):
+    table = StoredTable(spark, f"{tmp_path}/whole")
+    table.replace(amounts((JANUARY, 1)), batch=0)
+    with stopped_after_moves(moves):
         table.replace(amounts((JANUARY, 9)), batch=1)
     assert StoredTable(spark, table.path).has_batch(1)
-    assert rows_of(spark.read.parquet(table.path), "day", "n") == [(JANUARY, 9)]
+    assert rows_of(spark.read.parquet(table.path)) == [(JANUARY, 9)]
+
+
+def january_in_files(spark, files: int, n: int):
+    rows = spark.range(files, numPartitions=files)
+    return rows.select(F.lit(JANUARY).alias("day"), F.lit(n).cast("long").alias("n"))
+
+
+@pytest.mark.parametrize("parts", [[JANUARY], None], ids=["a month", "undivided"])
+def test_a_replacement_takes_as_many_calls_for_many_files_as_for_one(spark, tmp_path, parts):
+    client = spark.sparkContext._gateway._gateway_client
+
+    def calls_to_replace(files: int) -> Counter:
+        folder = tmp_path / str(files)
+        table = StoredTable(spark, str(folder), parts and by_month("day"))
+        table.replace(january_in_files(spark, files, 1))
+        rows = january_in_files(spark, files, 2)
+        with patch.object(client, "send_command", wraps=client.send_command) as sent:
+            table.replace(rows, parts)
+        assert len(list(folder.rglob("part-*"))) == files
+        assert rows_of(table.read()) == [(JANUARY, 2)] * files
+        # Each call of a Java method is sent as the lines "c", the object and the method's name.
+        commands = [call.args[0].split("\n") for call in sent.call_args_list]
+        return Counter(lines[2] for lines in commands if lines[0] == "c")
+
+    few, many = calls_to_replace(1), calls_to_replace(200)
+    assert few == many and 0 < many["rename"] <= 5
+
+
+def test_other_engines_never_find_a_share_of_a_month(spark, tmp_path, table):
+    table.replace(january_in_files(spark, 20, 3), [JANUARY])
+    move, seen = StoredTable._move, []
+
+    def watched(*arguments) -> None:
+        move(*arguments)
+        totals = f"SELECT day, sum(n) FROM '{tmp_path}/a table/**/*.parquet' GROUP BY day"
+        seen.append(dict(duckdb.sql(totals).fetchall()))
+
+    with patch.object(StoredTable, "_move", watched):
+        table.replace(january_in_files(spark, 20, 4), [JANUARY])
+    assert [totals.get(JANUARY) for totals in seen] == [60, None, 80, 80, 80]
+    assert {totals[FEBRUARY] for totals in seen} == {2}
+
+
+@pytest.mark.parametrize("moves", range(1, 5))
+def test_a_reader_that_overtakes_the_writer_does_no_harm(spark, table, amounts, moves):
+    rename, done = table._rename, count()
+
+    def overtaken(source, target) -> None:
+        if next(done) == moves:
+            assert rows_of(StoredTable(spark, table.path).read([JANUARY])) == [(JANUARY, 9)]
+        rename(source, target)
+
+    table._rename = overtaken
+    table.replace(amounts((JANUARY, 9)), [JANUARY])
+    assert rows_of(spark.read.parquet(table.path), "day", "n") == [(JANUARY, 9), (FEBRUARY, 2)]
+
+
+def test_the_last_write_is_told_apart_in_new_and_standing_parts(table, amounts):
+    arriving = [(JANUARY, 5), (date(2024, 3, 1), 6)]
+    table.append(amounts(*arriving))
+    assert rows_of(table.read_last_write()) == arriving
+    assert table.last_written_parts == ["2024-01-01", "2024-03-01"]
+
+
+def test_files_of_others_are_never_moved_with_a_table(spark, tmp_path, amounts):
+    table = StoredTable(spark, f"{tmp_path}/whole")
+    table.replace(amounts((JANUARY, 1)))
+    (tmp_path / "whole" / "remarks.txt").write_text("Checked.")
+    with pytest.raises(ValueError, match="not a stored table"):
+        table.replace(amounts((JANUARY, 2)))
 
 
 def test_a_job_cannot_take_over_a_table_that_is_divided_differently(spark, table):
