@@ -17,6 +17,7 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 CLASHING = [
     *"given_text row chunk bytes key salt count size stripe draw turn offset lines x group".split(),
     *"score spans taken copy n_words removed_lines bucket node a.b".split(),
+    *"part mask digest good labels blocks places term terms documents".split(),
 ]
 
 # Null, empty and blank texts, odd white space, and characters beyond one byte and one UTF-16 unit.
@@ -27,8 +28,12 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def lowered(text: str | None) -> str:
+    return (text or "").translate(_LOWER)
+
+
 def lower_words(text: str | None) -> list[str]:
-    return words_of((text or "").translate(_LOWER))
+    return words_of(lowered(text))
 
 
 def prose(seed: int, length: int, vocabulary: int = 5000) -> str:
@@ -45,11 +50,12 @@ def documents(
     texts: Sequence[str | None],
     ids: Sequence[int | None] | None = None,
     sources: Sequence[str | None] | None = None,
+    langs: Sequence[str | None] | None = None,
 ) -> DataFrame:
     columns = {
         "doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()),
         "text": pa.array(texts, pa.string()),
-        "lang": pa.nulls(len(texts), pa.string()),
+        "lang": pa.array(langs or [None] * len(texts), pa.string()),
         "source": pa.array(sources or [None] * len(texts), pa.string()),
         "n_chars": pa.array([None if text is None else len(text) for text in texts], pa.int64()),
     }
