@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ def or_empty(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A text with A-Z in lower case and no other character changed. `lower` is the faster way."""
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text))
+    return lowered.otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
