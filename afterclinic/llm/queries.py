@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclinic.llm import archive, katz, warc
+from afterclinic.llm.divergence import profile_sources
+from afterclinic.llm.filter_audit import audit_filters
 from afterclinic.llm.jaccard import JaccardJoin
+from afterclinic.llm.licenses import LicenseScanner
 from afterclinic.llm.line_dedup import dedup_lines
 from afterclinic.llm.mixing import plan_mix
 from afterclinic.llm.neighbours import build_index
@@ -123,6 +126,107 @@ FROM sizes JOIN reach USING (doc)
 GROUP BY doc, doc_id, n_shingles
 """
 
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), verdicts AS (
+    SELECT doc_id, part, concat(
+        CASE WHEN len(words) < 200 THEN 'A' END,
+        CASE WHEN 100 * len(list_distinct(words)) < 50 * len(words) THEN 'B' END,
+        CASE WHEN 100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body) THEN 'C' END,
+        CASE WHEN regexp_matches(body, '[#$%&*|]') THEN 'D' END,
+        CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY body) THEN 'E' END) AS failed
+    FROM texts
+), alike AS (
+    SELECT part, failed, quality, toxic, count(*) AS n
+    FROM verdicts LEFT JOIN labels USING (doc_id)
+    GROUP BY ALL
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), orders AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+), fates AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           regexp_matches(failed, '[_' || left(filter_order, step - 1) || ']') AS gone
+    FROM alike, orders, range(1, 6) AS steps(step)
+), counts AS (
+    SELECT part, filter_order, step::INT AS step, letter,
+           sum(if(NOT gone AND NOT fails, n, 0))::BIGINT AS kept,
+           sum(if(NOT gone AND fails, n, 0))::BIGINT AS removed,
+           sum(if(gone AND fails, n, 0))::BIGINT AS redundant,
+           sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+           sum(if(NOT gone AND fails AND quality = 1, n, 0))::BIGINT AS good_lost,
+           sum(if(NOT gone AND fails AND toxic = 1, n, 0))::BIGINT AS toxic_lost
+    FROM fates
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM counts
+"""
+
+LICENSE_PHRASES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), stretches AS (
+    SELECT doc, place, string_agg(word || ' ', '') OVER (
+        PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS stretch
+    FROM (SELECT doc, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+), phrases(phrase, name) AS (
+    VALUES ('gnu general public license ', 'gpl'), ('apache license ', 'apache'),
+           ('cc by ', 'cc-by'), ('mit license ', 'mit')
+), places AS (
+    SELECT doc, place, name FROM stretches JOIN phrases ON starts_with(stretch, phrase)
+)
+SELECT doc_id, n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT name, ',' ORDER BY name), '') AS base_labels
+FROM (SELECT doc, doc_id, len(words) AS n_words FROM texts) LEFT JOIN places USING (doc)
+GROUP BY doc, doc_id, n_words
+"""
+
+SOURCE_DIVERGENCES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(body, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), vocabulary AS (
+    SELECT lang, term,
+           1 + 1000000000 * (count(*) + 2) // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 10
+), counts AS (
+    SELECT lang, source, term, q, count(doc) AS n
+    FROM (SELECT DISTINCT lang, source FROM texts)
+    LEFT JOIN vocabulary USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), gaps AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+           sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p))::BIGINT AS value
+    FROM shares a JOIN shares b
+    ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source <> b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // (p + q))::BIGINT
+    FROM shares WHERE n > 0 AND p > q
+)
+SELECT *,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM gaps
+QUALIFY part = 'pair' OR rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -214,6 +318,29 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(read_table(spark, folder, "documents"))
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each of the five standard filters removes in each of their orders."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    return LicenseScanner().scan(read_table(spark, folder, "documents"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language and source, its distance from each other source and its ten telling terms."""
+    profiles = profile_sources(read_table(spark, folder, "documents"))
+
+    def as_part(rows: DataFrame, part: str, item: str) -> DataFrame:
+        named = F.lit(part).alias("part"), F.col(item).alias("item")
+        return rows.select("lang", "source", *named, "value", "rank")
+
+    pairs = as_part(profiles.pair_divergences(), "pair", "other")
+    return pairs.union(as_part(profiles.telling_terms(), "term", "term"))
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
     """The quality classifier, with a third of the labels held out for judging it."""
     return fit_rule_ensemble(docs, labels.where(~_in_fold(1, of=3)))

@@ -70,6 +70,24 @@ def test_near_duplicates_agree_with_their_sql(spark, sample):
     assert_same_rows(queries.near_duplicates(spark, sample), expected)
 
 
+def test_filter_interactions_agree_with_their_sql(spark, sample):
+    tables = {name: table(sample, name) for name in ("documents", "labels")}
+    expected = stated(queries.FILTER_INTERACTIONS_SQL, **tables)
+    assert_same_rows(queries.filter_interactions(spark, sample), expected)
+
+
+def test_license_phrases_agree_with_their_sql(spark, sample):
+    expected = stated(queries.LICENSE_PHRASES_SQL, documents=table(sample, "documents"))
+    found = queries.license_labels(spark, sample).toArrow()
+    assert_same_rows(found.select(expected.column_names), expected)
+    assert np.sum(found["n_base"]) > 0 and "all-rights-reserved" in found["labels"].to_pylist()
+
+
+def test_source_divergences_agree_with_their_sql(spark, sample):
+    expected = stated(queries.SOURCE_DIVERGENCES_SQL, documents=table(sample, "documents"))
+    assert_same_rows(queries.source_divergences(spark, sample), expected)
+
+
 def test_personal_data_digests(spark, sample):
     texts = column(sample, "documents", "text")
     rows = queries.personal_data(spark, sample).collect()
