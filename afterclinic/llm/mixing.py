@@ -2,7 +2,8 @@
 
 Documents are counted by source and exact size. A source is first taken whole as often as fits its
 target. For the remaining budget, a bounded knapsack over its counts decides how many documents of
-each size to take once more, and a seeded order decides which.
+each size to take once more, and a seeded order decides which. At any size of budget, no other
+choice comes nearer to it.
 """
 
 from __future__ import annotations
@@ -16,13 +17,10 @@ from pyspark.sql import functions as F
 
 from afterclinic.llm.support.columns import group_key, or_empty, restore, set_aside, word_count
 from afterclinic.llm.support.skew import with_offsets, with_stripes, with_turns
+from afterclinic.llm.support.subset_sum import nearest_sum
 from afterclinic.llm.support.tables import store
 from afterclinic.operators.ranks import with_ranks
 
-# The knapsack is left about this many words, or twice the longest document if that is more. The
-# rest of a budget is spent on all sizes in proportion, which keeps the mix of sizes as it was.
-KNAPSACK_WORDS = 2**16
-
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -43,7 +41,8 @@ def plan_mix(
         `target`, the `copies` of it that the mix takes, and their words as `taken`. These replace
         input columns of their names; others pass unchanged. A null source is a source. Null and
         empty texts have size 0 and are not taken. Rows with null or repeated ids count one by one,
-        and an empty table gives no rows.
+        and an empty table gives no rows. Of two sums that are equally near a target, the smaller
+        is taken.
     """
     source, size = F.col("given_source"), word_count(or_empty("given_text"))
     sized = set_aside(docs).withColumns({"key": group_key(source), "source": source, "size": size})
@@ -69,54 +68,14 @@ def plan_mix(
 
 
 def apply_mix(plan: DataFrame) -> DataFrame:
-    """Each row of a plan as often as the mix takes it, with `copy` counting them from 0."""
+    """Each row of a plan as often as the mix takes it, with `copy` counting them from 0.
+
+    That replaces an input column of the name.
+    """
     taken = plan.where(F.col("copies") > 0)
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: float, seed: int = 0) -> np.ndarray:
-    """How many of the `counts` documents of each size to take, to come nearest to a budget."""
-    counts = counts * (sizes > 0)
-    longest, total = int(sizes.max(initial=0)), int(sizes @ counts)
-    fraction = max(budget - max(KNAPSACK_WORDS, 2 * longest), 0) / max(total, 1)
-    taken, owed = np.zeros_like(counts), 0.0
-    for i in np.argsort(-sizes)[: np.count_nonzero(sizes)]:
-        owed += fraction * sizes[i] * counts[i]
-        taken[i] = min(counts[i], owed // sizes[i])
-        owed -= taken[i] * sizes[i]
-    return taken + _nearest_sum(sizes, counts - taken, budget - int(sizes @ taken), seed)
-
-
-def _nearest_sum(sizes: np.ndarray, counts: np.ndarray, goal: float, seed: int) -> np.ndarray:
-    """Bounded subset sum. Counts are split into bundles of 1, 2, 4, ..., in seeded order."""
-    limit = round(goal) + min(round(goal), int(sizes.max(initial=0)))
-    bundles = []
-    for i in np.flatnonzero(counts):
-        left, number = min(counts[i], limit // sizes[i]), 1
-        while left:
-            bundles.append((i, min(number, left)))
-            left, number = left - min(number, left), 2 * number
-
-    # For every sum within reach, the bundle that first completed it.
-    reached, last = np.zeros(limit + 1, bool), np.zeros(limit + 1, np.int32)
-    reached[0] = True
-    for bundle in np.random.default_rng(seed).permutation(len(bundles)):
-        if reached[round(goal)]:
-            break
-        i, number = bundles[bundle]
-        words = sizes[i] * number
-        new = words + np.flatnonzero(reached[:-words] & ~reached[words:])
-        reached[new], last[new] = True, bundle
-
-    sums, taken = np.flatnonzero(reached), np.zeros_like(counts)
-    rest = sums[np.abs(sums - goal).argmin()]
-    while rest:
-        i, number = bundles[last[rest]]
-        taken[i] += number
-        rest -= sizes[i] * number
-    return taken
-
-
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         pairs = [(group_key(F.lit(name)), F.lit(float(value))) for name, value in weights.items()]
@@ -154,4 +113,4 @@ def _quotas(histogram: pa.Table, seed: int) -> pa.Table:
     passes, budget = divmod(target, max(source_size, 1))
     quotas = histogram.select(["key", "size", "source_size", "target"])
     quotas = quotas.append_column("passes", pa.array(int(passes) * np.sign(sizes)))
-    return quotas.append_column("extra", pa.array(fit_budget(sizes, counts, budget, seed)))
+    return quotas.append_column("extra", pa.array(nearest_sum(sizes, counts, budget, seed)))

@@ -8,7 +8,8 @@ from itertools import product
 import numpy as np
 import pytest
 
-from afterclinic.llm.mixing import apply_mix, fit_budget, plan_mix
+from afterclinic.llm.mixing import apply_mix, plan_mix
+from afterclinic.llm.support.subset_sum import nearest_sum
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes, words_of
 
 
@@ -17,17 +18,56 @@ def test_no_subset_comes_nearer_to_a_budget():
     for _ in range(200):
         sizes, counts = chance.choice(40, 4, replace=False), chance.integers(1, 5, 4)
         budget = chance.uniform(0, sizes @ counts)
-        taken = fit_budget(sizes, counts, budget)
+        taken = nearest_sum(sizes, counts, budget)
         best = min(abs(sizes @ option - budget) for option in product(*map(range, counts + 1)))
         assert (0 <= taken).all() and (taken <= counts).all()
         assert abs(sizes @ taken - budget) == pytest.approx(best)
 
 
+def nearest_of_all_sums(sizes: np.ndarray, counts: np.ndarray, budget: float) -> int:
+    reachable = np.zeros(sizes @ counts + 1, bool)
+    reachable[0] = True
+    for size in np.repeat(sizes, counts):
+        reachable[size:] |= reachable[:-size].copy()
+    sums = np.flatnonzero(reachable)
+    return sums[np.abs(sums - budget).argmin()]
+
+
+@pytest.mark.parametrize(
+    ("lengths", "kinds", "most"),
+    [
+        (range(5_000, 60_000), 16, 1),
+        (range(1000, 1004), 3, 200),
+        ([1, *range(700, 9000, 700)], 8, 20),
+        (range(1, 12), 3, 4),
+    ],
+    ids=["few long texts", "nearly equal lengths", "wide gaps", "ties"],
+)
+def test_budgets_of_any_size_get_the_nearest_of_all_sums(lengths, kinds, most):
+    chance = np.random.default_rng(kinds)
+    for seed in range(60):
+        sizes = chance.choice(lengths, kinds, replace=False)
+        counts = chance.integers(1, most + 1, kinds)
+        budget = chance.integers(2 * sizes @ counts + 1) / 2
+        taken = nearest_sum(sizes, counts, budget, seed)
+        assert (0 <= taken).all() and (taken <= counts).all()
+        assert sizes @ taken == nearest_of_all_sums(sizes, counts, budget)
+
+
+def test_a_whole_length_is_given_back_if_that_meets_the_budget():
+    assert nearest_sum(np.array([1000, 1001]), np.array([500, 500]), 300_000).tolist() == [300, 0]
+
+
+def test_a_huge_budget_out_of_reach_is_settled_without_trying_every_document():
+    sizes, counts = np.array([20_000, 40_000, 1]), np.array([10**9, 10**9, 1])
+    assert sizes @ nearest_sum(sizes, counts, 10**13 + 9000) == 10**13 + 1
+
+
 def test_a_huge_budget_is_met_exactly_and_evenly_across_sizes():
     sizes = np.arange(0, 3000)
     counts = 10**10 // (sizes + 10)
     budget = int(sizes @ counts) // 3
-    taken = fit_budget(sizes, counts, budget)
+    taken = nearest_sum(sizes, counts, budget)
     assert sizes @ taken == budget
     assert taken[1:] / counts[1:] == pytest.approx(1 / 3, abs=1e-3)
 
