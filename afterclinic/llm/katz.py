@@ -29,7 +29,7 @@ from afterclinic.llm.support import count_tables
 from afterclinic.llm.support.chunks import CHUNK_BYTES, cut_into_chunks
 from afterclinic.llm.support.count_tables import Layout, distinct_keys, map_rows, totals
 from afterclinic.llm.support.hashing import ranges, word_hashes
-from afterclinic.llm.support.parcels import PARCELS, Route, pack, received, route_to, unpack
+from afterclinic.llm.support.parcels import PARCELS, Route, pack, route_to, unpack
 from afterclinic.llm.support.tables import (
     bucket_count,
     open_bucketed,
@@ -242,11 +242,11 @@ class _Reader:
 
     def __init__(self, model: KatzModel, tokenized: DataFrame) -> None:
         self._model, self._tokenized = model, tokenized
-        self._route = route_to(model.summary.shards)
+        self._route = route_to(model.summary.shards, tokenized.count())
         layout = _VOCABULARY.layout(self._route)
 
         def ask(row: pa.RecordBatch) -> pa.Table:
-            return layout.ask(row["chunk"][0].as_py(), unpack(row["words"][0].as_py()))
+            return layout.send(row["chunk"][0].as_py(), unpack(row["words"][0].as_py()))
 
         questions = map_rows(tokenized.select("chunk", "words"), ask)
         buckets = bucket_count(model.spark)
@@ -267,7 +267,7 @@ class _Reader:
         layout = table.layout(self._route)
 
         def ask(chunk: _Chunk) -> pa.Table:
-            return layout.ask(chunk.number, chunk.distinct(table)[0])
+            return layout.send(chunk.number, chunk.distinct(table)[0])
 
         return self.map([], ask, PARCELS)
 
@@ -328,17 +328,14 @@ def _count_words(tokenized: DataFrame, route: Route) -> DataFrame:
     def in_chunk(row: pa.RecordBatch) -> pa.Table:
         (words,), (tokens,) = (unpack(row[name][0].as_py()) for name in ("words", "tokens"))
         counts = np.bincount(tokens[_in_training(row)], minlength=len(words))
-        return layout.send([words[counts > 0], counts[counts > 0]])
+        return layout.send(row["chunk"][0].as_py(), [words[counts > 0], counts[counts > 0]])
 
-    def in_shard(shard: int, parcels: pa.Table) -> np.ndarray:
-        records = received(parcels, 2)
-        first, which = distinct_keys(records[:1])
-        counts = totals(which, records[1])
+    def with_ids(shard: int, records: np.ndarray) -> np.ndarray:
         # Common words get small ids, which pack well. Id 0 is the unknown word.
-        ranks = np.argsort(np.argsort(-counts, kind="stable"))
-        return np.stack([records[0, first], counts, 1 + shard + ranks * route.groups])
+        ranks = np.argsort(np.argsort(-records[1], kind="stable"))
+        return np.vstack([records, 1 + shard + ranks * route.groups])
 
-    return count_tables.build_shards(map_rows(tokenized, in_chunk), layout, in_shard)
+    return count_tables.build_shards(map_rows(tokenized, in_chunk), layout, [1], with_ids)
 
 
 def _count_ngrams(reader: _Reader, n: int, summary: Summary, route: Route) -> DataFrame:
@@ -351,17 +348,10 @@ def _count_ngrams(reader: _Reader, n: int, summary: Summary, route: Route) -> Da
         values[0] = np.bincount(which[_in_training(chunk.row)], minlength=keys.shape[1])
         values[1][which] = chunk.values(suffixes)[0]
         values[2][which] = chunk.values(suffix_contexts)[0] if n > 2 else summary.word_total
-        return layout.send(np.vstack([keys, values]).compress(values[0] > 0, axis=1))
-
-    def in_shard(_: int, parcels: pa.Table) -> np.ndarray:
-        records = received(parcels, n + 3)
-        first, which = distinct_keys(records[:n])
-        merged = records.take(first, axis=1)
-        merged[n] = totals(which, records[n])
-        return merged
+        return layout.send(chunk.number, np.vstack([keys, values]).compress(values[0] > 0, axis=1))
 
     parcels = reader.map([suffixes, suffix_contexts] if n > 2 else [], in_chunk, PARCELS)
-    return count_tables.build_shards(parcels, layout, in_shard)
+    return count_tables.build_shards(parcels, layout, [n])
 
 
 def _weigh_contexts(ngrams: DataFrame, n: int, summary: Summary, route: Route) -> DataFrame:
@@ -384,18 +374,17 @@ def _weigh_contexts(ngrams: DataFrame, n: int, summary: Summary, route: Route) -
         records = unpack(row["records"][0].as_py())
         first, which = distinct_keys(records[1:n])
         own, lower = (by_class(which, counts) for counts in records[n : n + 2])
-        return layout.send([*records[1:n].take(first, axis=1), records[-1, first], *own, *lower])
+        contexts = [*records[1:n].take(first, axis=1), records[-1, first], *own, *lower]
+        return layout.send(row["shard"][0].as_py(), contexts)
 
-    def in_context_shard(_: int, parcels: pa.Table) -> np.ndarray:
-        records = received(parcels, n + 2 * classes)
-        first, which = distinct_keys(records[: n - 1])
-        own, lower = np.split(np.stack([totals(which, field) for field in records[n:]]), 2)
+    def in_context_shard(_: int, records: np.ndarray) -> np.ndarray:
+        own, lower = np.split(records[n:], 2)
         freed = (small - summary.discounted(n, small)) @ own[:-1]
         total = small @ own[:-1] + own[-1] + (freed == 0)
-        lower_total = records[n - 1, first]
+        lower_total = records[n - 1]
         lower_free = lower_total - lower[-1] - summary.discounted(n - 1, small) @ lower[:-1]
         backoff = (np.where(freed == 0, 1, freed) / total) / (lower_free / lower_total)
-        return np.vstack([records[: n - 1].take(first, axis=1), total, backoff.view(np.int64)])
+        return np.vstack([records[: n - 1], total, backoff.view(np.int64)])
 
-    parcels = map_rows(ngrams.select("records"), in_ngram_shard)
-    return count_tables.build_shards(parcels, layout, in_context_shard)
+    parcels = map_rows(ngrams.select("shard", "records"), in_ngram_shard)
+    return count_tables.build_shards(parcels, layout, range(n, n + 2 * classes), in_context_shard)

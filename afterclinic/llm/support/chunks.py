@@ -21,22 +21,31 @@ from afterclinic.llm.support.columns import set_aside
 from afterclinic.llm.support.tables import bucket_count, store_bucketed
 
 CHUNK_BYTES = 4 * 2**20
-_ROW_BITS = 12
-_CHUNK_BITS = 24
+_ROW_BITS = 22
+_CHUNK_BITS = 18
+# Shorter texts count as this long, which bounds the rows of a chunk.
+_LEAST_BYTES = 256
 
 
 def cut_into_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int
 ) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Cut a task's rows by their `bytes` into uniquely numbered chunks. A text is never split."""
-    numbers = count(TaskContext.get().partitionId() << _CHUNK_BITS)
+    if not 0 < chunk_bytes <= _LEAST_BYTES << _ROW_BITS:
+        raise ValueError("chunk_bytes must be positive and at most 1 GiB")
+    numbers, pieces, room = count(TaskContext.get().partitionId() << _CHUNK_BITS), [], chunk_bytes
     for batch in batches:
-        sizes = pc.fill_null(batch["bytes"], 0).to_numpy()
-        before, start = np.cumsum(sizes) - sizes, 0
+        sizes = np.maximum(pc.fill_null(batch["bytes"], 0).to_numpy(), _LEAST_BYTES)
+        before, start = np.append(0, np.cumsum(sizes)), 0
         while start < len(batch):
-            end = min(np.searchsorted(before, before[start] + chunk_bytes), start + 2**_ROW_BITS)
-            yield next(numbers), batch[start:end]
-            start = end
+            end = min(before.searchsorted(before[start] + room), len(batch))
+            pieces.append(batch[start:end])
+            start, room = end, room - (before[end] - before[start])
+            if room <= 0:
+                yield next(numbers), pa.concat_batches(pieces)
+                pieces, room = [], chunk_bytes
+    if pieces:
+        yield next(numbers), pa.concat_batches(pieces)
 
 
 def store_in_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

@@ -2,21 +2,31 @@
 
 A table has one row of packed records per shard, and is stored in buckets so that lookups go to it
 and it is never shuffled. Callers add up a chunk's records before they send them, and ask for each
-of its keys once, so even the commonest key brings its shard only one record per chunk.
+of its keys once. Relays do the same, so even the commonest key brings no task many records.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from afterclinic.llm.support.hashing import mix, run_starts, stable_order
-from afterclinic.llm.support.parcels import PARCELS, Fields, Route, pack, received, unpack
+from afterclinic.llm.support.parcels import (
+    PARCELS,
+    Fields,
+    Route,
+    pack,
+    received,
+    replies,
+    reply,
+    unpack,
+)
 
 SHARDS = "shard long, records binary, size long, total long, tally array<long>"
 
@@ -32,20 +42,16 @@ class Layout:
     values: int
     route: Route
 
-    def send(self, records: Fields) -> pa.Table:
-        """In a task: the parcels that take records to the shards of their keys."""
-        return self.route.address(self._shards(records), records)
-
-    def ask(self, chunk: int, keys: np.ndarray) -> pa.Table:
-        """In a task: the parcels that ask for the values of distinct keys on behalf of a chunk."""
-        return self.send([*keys, chunk])
+    def send(self, sender: int, records: Fields) -> pa.Table:
+        """In a task: the parcels that take records, or keys to look up, to their shards."""
+        return self.route.address(sender, self._shards(records), records)
 
     def read(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
         """In a task: the values of the keys that a chunk asked for; zeros for missing keys.
 
         Each shard answers in the order in which it was asked, so answers need not name their keys.
         """
-        records = received(answers, self.values + 1)
+        records = replies(answers, self.values + 1)
         order = np.empty(keys.shape[1], np.int64)
         order[stable_order(self._shards(keys))] = stable_order(records[-1])
         return records[:-1].take(order, axis=1)
@@ -58,22 +64,29 @@ class Layout:
 
 
 def build_shards(
-    parcels: DataFrame, layout: Layout, merge: Callable[[int, pa.Table], np.ndarray]
+    parcels: DataFrame,
+    layout: Layout,
+    summed: Iterable[int],
+    finish: Callable[[int, np.ndarray], np.ndarray] = lambda shard, records: records,
 ) -> DataFrame:
-    """A table of the records, in key order, that `merge` makes of each shard's parcels.
+    """A table of what `finish` makes of each shard's records: one per key, in key order.
 
     Records may have further fields after their values, which are stored but never looked up.
+
+    Args:
+        summed: The fields that add up over a key's records. All others must follow from the key.
     """
+    merge = partial(_one_per_key, layout.keys, list(summed))
 
     def build(group: pa.Table) -> pa.Table:
         shard = group["to"][0].as_py()
-        records = merge(shard, group)
+        records = finish(shard, merge(received(group)[0]))
         counts = records[layout.keys]
         tally = np.bincount(counts[counts < TALLIED_COUNTS], minlength=TALLIED_COUNTS)
         values = shard, pack(records), len(counts), counts.sum(), tally
         return pa.table([[v] for v in values], ["shard", "records", "size", "total", "tally"])
 
-    return layout.route.deliver(parcels).groupBy("to").applyInArrow(build, SHARDS)
+    return layout.route.deliver(parcels, merge).applyInArrow(build, SHARDS)
 
 
 def statistics(table: DataFrame) -> tuple[int, int, list[int]]:
@@ -85,22 +98,29 @@ def statistics(table: DataFrame) -> tuple[int, int, list[int]]:
 
 def answer(table: DataFrame, layout: Layout, questions: DataFrame) -> DataFrame:
     """The parcels that bring each chunk the values it asked for."""
-    width, route = layout.keys, layout.route
+    width = layout.keys
 
     def look_up(key: tuple[pa.Scalar], shard: pa.Table, group: pa.Table) -> pa.Table:
-        asked = received(group, width + 1)
-        values = np.zeros((layout.values, asked.shape[1]), np.int64)
+        asked, _, askers = received(group, width)
+        values = np.zeros((layout.values, len(askers)), np.int64)
         if len(shard):
             known = unpack(shard["records"][0].as_py())
-            codes = _codes(np.hstack([known[:width], asked[:width]]))
-            have, want = np.split(codes, [known.shape[1]])
+            have, want = np.split(_codes(np.hstack([known[:width], asked])), [known.shape[1]])
             at = have.searchsorted(want).clip(max=len(have) - 1)
             values = known[width : width + layout.values].take(at, axis=1) * (have[at] == want)
-        return route.address(asked[-1], [*values, key[0].as_py()])
+        return reply(askers, [*values, key[0].as_py()])
+
+    def in_shards(groups: GroupedData) -> DataFrame:
+        shards = table.select("shard", "records").groupBy("shard")
+        return shards.cogroup(groups).applyInArrow(look_up, PARCELS)
 
-    shards = table.select("shard", "records").groupBy("shard")
-    paired = shards.cogroup(route.deliver(questions).groupBy("to"))
-    return route.deliver(paired.applyInArrow(look_up, PARCELS))
+    def hand_back(group: pa.Table, answers: pa.Table) -> pa.Table:
+        asked, shards, askers = received(group)
+        first, which = distinct_keys(asked)
+        values = layout.read(asked.take(first, axis=1), answers)
+        return reply(askers, [*values.take(which, axis=1), shards])
+
+    return layout.route.consult(questions, partial(_one_per_key, width, []), in_shards, hand_back)
 
 
 def map_rows(rows: DataFrame, parcels_of: Callable[[pa.RecordBatch], pa.Table]) -> DataFrame:
@@ -130,6 +150,14 @@ def totals(which: np.ndarray, values: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _one_per_key(keys: int, summed: list[int], records: np.ndarray) -> np.ndarray:
+    first, which = distinct_keys(records[:keys])
+    merged = records.take(first, axis=1)
+    for field in summed:
+        merged[field] = totals(which, records[field])
+    return merged
+
+
 def _codes(keys: np.ndarray) -> np.ndarray:
     """One integer per key that sorts as the keys do. Keys of several fields are not negative."""
     codes = keys[0]

@@ -13,69 +13,100 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from afterclinic.llm.support.hashing import mix, run_starts, stable_order
+from afterclinic.llm.support.hashing import run_starts, stable_order
 
-PARCELS = "to long, stamp long, parcel binary"
+PARCELS = "to long, sender long, parcel binary"
 FAN_OUT = 4096
 
 # The rows of a matrix of records. A field that is the same in all may be given as one number.
 Fields = np.ndarray | Sequence[np.ndarray | int]
+# Reduces records to one per key. Their last field is their group, which follows from the key.
+Merge = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Route:
-    """The way of records to one of about `groups` groups.
+    """The way of records from `senders` chunks or shards to the `groups` of their keys.
 
-    With more than `fan_out` groups, parcels would hold too few records to be worth packing. They
-    then go to sets of groups first, where those of many tasks are merged and divided further.
+    With more than `fan_out` of either, parcels would hold too few records to be worth packing, and
+    a common key would bring its group too many. Parcels then pass through relays, each of which
+    serves a set of groups and about `fan_out` senders, merges the records of equal keys, and
+    divides them further. So no task ever gets much more than `fan_out` records of one key.
     """
 
     groups: int
+    senders: int
     fan_out: int
 
-    def address(self, to: np.ndarray, records: Fields, hop: int = 1) -> pa.Table:
+    def address(self, sender: int, to: np.ndarray, records: Fields, hop: int = 1) -> pa.Table:
         """In a task: the parcels for records that go to the groups `to`, keeping their order."""
         sets = self.fan_out**hop
-        stop = to if sets >= self.groups else (mix(to.view(np.uint64)) % sets).view(np.int64)
-        fields = [*records, to]
-        if (stop[1:] < stop[:-1]).any():
-            order = stable_order(stop)
-            stop, *fields = (own.take(order) if np.ndim(own) else own for own in (stop, *fields))
-        starts = run_starts(stop)
-        # A task that is run again may see its records in another order, but gives the same stamp.
-        stamp = np.full(len(starts), np.sum(fields[0]) ^ len(to))
-        parcels = pa.array(_pack_pieces(fields, starts, len(to)), pa.binary())
-        return pa.table({"to": stop[starts], "stamp": stamp, "parcel": parcels})
-
-    def deliver(self, parcels: DataFrame) -> DataFrame:
-        """Forward parcels until `to` is their records' own group."""
-        hop = 1
-        while self.fan_out**hop < self.groups:
-            lanes = -(-self.groups // self.fan_out**hop)
-            laned = parcels.withColumn("lane", F.pmod(F.xxhash64("stamp"), F.lit(lanes)))
-            hop += 1
-            parcels = laned.groupBy("to", "lane").applyInArrow(self._relay(hop), PARCELS)
-        return parcels
-
-    def _relay(self, hop: int) -> Callable[[pa.Table], pa.Table]:
-        def forward(parcels: pa.Table) -> pa.Table:
-            fields = _unpack_all(parcels)
-            return self.address(fields[-1], fields[:-1], hop)
-
-        return forward
+        return _parcels(sender, to if sets >= self.groups else to % sets, [*records, to, sender])
+
+    def deliver(self, parcels: DataFrame, merge: Merge) -> GroupedData:
+        """The parcels of each group."""
+        return self._stations(parcels, merge)[-1]
+
+    def consult(
+        self,
+        questions: DataFrame,
+        merge: Merge,
+        respond: Callable[[GroupedData], DataFrame],
+        hand_back: Callable[[pa.Table, pa.Table], pa.Table],
+    ) -> DataFrame:
+        """Deliver questions, and bring the answers back to their senders by the same way.
+
+        Args:
+            respond: Makes each group `reply` to those who asked it.
+            hand_back: Does so for a relay, from the questions and the answers that it received.
+        """
+        *relays, groups = self._stations(questions, merge)
+        answers = respond(groups)
+        for asked in reversed(relays):
+            answers = asked.cogroup(answers.groupBy("to")).applyInArrow(hand_back, PARCELS)
+        return answers
+
+    def _stations(self, parcels: DataFrame, merge: Merge, hop: int = 1) -> list[GroupedData]:
+        """The parcels at the relays of each hop, and last at their groups."""
+        lanes = -(-max(self.groups, self.senders) // self.fan_out**hop)
+        if lanes == 1:
+            return [parcels.groupBy("to")]
+
+        def forward(arrived: pa.Table) -> pa.Table:
+            *records, to = merge(_unpack_all(arrived)[:-1])
+            return self.address(arrived["to"][0].as_py(), to, records, hop + 1)
+
+        relay = F.col("to") * lanes + F.pmod(F.xxhash64("sender"), F.lit(lanes))
+        relays = parcels.withColumn("to", relay).groupBy("to")
+        return [relays, *self._stations(relays.applyInArrow(forward, PARCELS), merge, hop + 1)]
+
+
+def route_to(groups: int, senders: int = 1) -> Route:
+    """A route with the usual fan-out. Senders need only be given if they outnumber the groups."""
+    return Route(max(groups, 1), senders, FAN_OUT)
+
+
+def received(parcels: pa.Table, width: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """In a task: the records that came to a group or relay, and each one's group and sender.
+
+    Args:
+        width: The number of fields, which is needed if there may be no parcel.
+    """
+    fields = _unpack_all(parcels, width + 2)
+    return fields[:-2], fields[-2], fields[-1]
 
 
-def route_to(groups: int) -> Route:
-    """A route with the usual fan-out."""
-    return Route(max(groups, 1), FAN_OUT)
+def reply(to: np.ndarray, records: Fields) -> pa.Table:
+    """In a task: the parcels that take records straight back to senders, keeping their order."""
+    return _parcels(0, to, records)
 
 
-def received(parcels: pa.Table, width: int) -> np.ndarray:
-    """In a task: the records, of `width` fields each, in a group's parcels."""
-    return _unpack_all(parcels)[:-1] if len(parcels) else np.zeros((width, 0), np.int64)
+def replies(parcels: pa.Table, width: int) -> np.ndarray:
+    """In a task: the records, of `width` fields each, that came back to a sender."""
+    return _unpack_all(parcels, width)
 
 
 def pack(records: np.ndarray) -> bytes:
@@ -97,6 +128,15 @@ def unpack(parcel: bytes, decompressor: zstandard.ZstdDecompressor | None = None
     return records
 
 
+def _parcels(sender: int, stops: np.ndarray, fields: Fields) -> pa.Table:
+    if (stops[1:] < stops[:-1]).any():
+        order = stable_order(stops)
+        stops, *fields = (own.take(order) if np.ndim(own) else own for own in (stops, *fields))
+    starts = run_starts(stops)
+    packed = pa.array(_pack_pieces(fields, starts, len(stops)), pa.binary())
+    return pa.table({"to": stops[starts], "sender": np.full(len(starts), sender), "parcel": packed})
+
+
 def _pack_pieces(fields: Fields, starts: np.ndarray, count: int) -> list[bytes]:
     """Compress the records from each start on: rising fields as steps, like bytes together."""
     if not count:
@@ -129,7 +169,9 @@ def _pack_pieces(fields: Fields, starts: np.ndarray, count: int) -> list[bytes]:
     return parcels
 
 
-def _unpack_all(parcels: pa.Table) -> np.ndarray:
+def _unpack_all(parcels: pa.Table, width: int = 0) -> np.ndarray:
+    if not len(parcels):
+        return np.zeros((width, 0), np.int64)
     decompressor = zstandard.ZstdDecompressor()
     return np.hstack([unpack(parcel, decompressor) for parcel in parcels["parcel"].to_pylist()])
 

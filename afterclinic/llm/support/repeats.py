@@ -1,9 +1,9 @@
 """Finding the hashed keys that occur more than once in a corpus.
 
 Nearly all shingles and line variants occur once and can match nothing. Each chunk counts its own
-keys, the counts meet in shards, and only the keys that repeat are reported back. However common a
-key is, it brings its shard one record per chunk. Keys travel shortened to 32 bits within a shard,
-so a few single ones pass as repeated, but a repeated one is never missed.
+keys, the counts meet in shards, and only the keys that repeat are reported back. Keys travel
+shortened to 32 bits within a shard, so a few single ones pass as repeated, but a repeated one is
+never missed.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from afterclinic.llm.support.chunks import chunk_count
 from afterclinic.llm.support.hashing import run_starts
-from afterclinic.llm.support.parcels import PARCELS, Route, received, route_to
+from afterclinic.llm.support.parcels import PARCELS, Route, received, replies, reply, route_to
 from afterclinic.llm.support.tables import shuffle_partitions
 
 _SIEVE_SIZE = 2**22
@@ -45,35 +45,55 @@ def report_repeats(
         starts = run_starts(ordered)
         first = 0 if owners is None else np.minimum.reduceat(owners[np.argsort(slots)], starts)
         slots, counts = ordered[starts], np.diff(starts, append=len(ordered))
-        return route.address(slots >> 32, [slots, counts, first, chunk["chunk"][0].as_py()])
+        return route.address(chunk["chunk"][0].as_py(), slots >> 32, [slots, counts, first])
 
     def count_in_shard(parcels: pa.Table) -> pa.Table:
-        records = received(parcels, 4)
+        records, _, senders = received(parcels)
         ordered = np.sort(records[0])
         again = ordered[1:][ordered[1:] == ordered[:-1]]
         repeated = records[1] > 1
         repeated[_find(records[0], again)[0]] = True
-        records = records[:, repeated]
-        slots, counts, first, sender = records.take(np.argsort(records[0]), axis=1)
-        starts = run_starts(slots)
-        totals = [np.add.reduceat(counts, starts), np.minimum.reduceat(first, starts)]
-        for_each = np.repeat(totals, np.diff(starts, append=len(slots)), axis=1)
-        return route.address(sender, np.vstack([slots, for_each]))
+        return _tell(senders[repeated], records[0, repeated], _add_up(records[:, repeated]))
 
-    counted = route.deliver(chunks.groupBy("chunk").applyInArrow(count_in_chunk, PARCELS))
-    return route.deliver(counted.groupBy("to").applyInArrow(count_in_shard, PARCELS))
+    def hand_back(parcels: pa.Table, report: pa.Table) -> pa.Table:
+        records, _, senders = received(parcels)
+        return _tell(senders, records[0], _by_slot(replies(report, 3)))
+
+    def in_shards(shards: GroupedData) -> DataFrame:
+        return shards.applyInArrow(count_in_shard, PARCELS)
+
+    counted = chunks.groupBy("chunk").applyInArrow(count_in_chunk, PARCELS)
+    return route.consult(counted, _add_up, in_shards, hand_back)
 
 
 def read_repeats(
     keys: np.ndarray, report: pa.Table, route: Route
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """In a task: the positions of a chunk's repeated keys, their counts and their least owners."""
-    records = received(report, 3)
-    slots, counts, first = records.take(np.argsort(records[0]), axis=1)
+    slots, counts, first = _by_slot(replies(report, 3))
     positions, matches = _find(_slots(keys, route), slots)
     return positions, counts[matches], first[matches]
 
 
+def _add_up(records: np.ndarray) -> np.ndarray:
+    """One record per slot, in their order, with the total count and the least owner."""
+    records = _by_slot(records)
+    starts = run_starts(records[0])
+    merged = records.take(starts, axis=1)
+    merged[1:3] = np.add.reduceat(records[1], starts), np.minimum.reduceat(records[2], starts)
+    return merged
+
+
+def _tell(senders: np.ndarray, slots: np.ndarray, repeats: np.ndarray) -> pa.Table:
+    """Reply with the `repeats`, which are in the order of their slots, to all who sent those."""
+    positions, matches = _find(slots, repeats[0])
+    return reply(senders[positions], repeats.take(matches, axis=1))
+
+
+def _by_slot(records: np.ndarray) -> np.ndarray:
+    return records.take(np.argsort(records[0]), axis=1)
+
+
 def _slots(keys: np.ndarray, route: Route) -> np.ndarray:
     return (keys % np.uint64(route.groups << 32)).view(np.int64)
 

@@ -13,15 +13,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
-from afterclinic.llm.support.chunks import attach, chunk_count, store_in_chunks
+from afterclinic.llm.katz import fit_katz, tokenize
+from afterclinic.llm.support import parcels
+from afterclinic.llm.support.chunks import attach, chunk_count, store_in_chunks, texts_of
 from afterclinic.llm.support.columns import running
 from afterclinic.llm.support.components import EDGES, connected_components
 from afterclinic.llm.support.count_tables import distinct_keys
 from afterclinic.llm.support.hashing import word_hashes
 from afterclinic.llm.support.logistic import lasso_logistic
 from afterclinic.llm.support.parcels import pack, unpack
+from afterclinic.llm.support.repeats import report_repeats, shard_route
 from afterclinic.llm.support.skew import join_salted, with_offsets, with_stripes, with_turns
 from afterclinic.llm.support.trees import boost, sigmoid
 from tests.llm.corpus import documents, prose, words_of
@@ -93,6 +97,40 @@ def test_notes_reach_chunks_without_shuffling_texts(cluster_like):
     assert final.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in final
 
 
+@pytest.mark.parametrize(("chunk_bytes", "chunks"), [(10**6, 15), (10**7, 2), (2**30, 1)])
+def test_chunks_have_the_size_asked_for_across_batches(spark, chunk_bytes, chunks):
+    docs = spark.range(30_000, numPartitions=1).select(F.lit("x" * 500).alias("text"))
+    stored = store_in_chunks(docs, chunk_bytes)
+    assert (chunk_count(stored), stored.select("row").distinct().count()) == (chunks, 30_000)
+
+
+@pytest.mark.parametrize("chunks", [64, 512])
+def test_a_key_of_every_chunk_brings_no_task_more_records_as_chunks_multiply(
+    spark, monkeypatch, chunks
+):
+    arrivals = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    unpack_all = parcels._unpack_all
+
+    def counting(arrived: pa.Table, width: int = 0) -> np.ndarray:
+        fields = unpack_all(arrived, width)
+        arrivals.add(np.unique(fields[0], return_counts=True)[1].tolist())
+        return fields
+
+    monkeypatch.setattr(parcels, "_unpack_all", counting)
+    monkeypatch.setattr(parcels, "FAN_OUT", 8)
+    docs = documents(spark, ["same"] * chunks)
+
+    tokenized = tokenize(docs, chunk_bytes=1)
+    scores = fit_katz(tokenized, order=1).score(tokenized).collect()
+    chance = (chunks / (2 * chunks + 1)) ** 2
+    assert [10**row.score for row in scores] == pytest.approx([chance] * chunks)
+
+    texts = texts_of(store_in_chunks(docs, chunk_bytes=1))
+    reports = report_repeats(texts, lambda _: (np.ones(1, np.uint64), None), shard_route(texts))
+    assert [unpack(row.parcel)[1].tolist() for row in reports.collect()] == [[chunks]] * chunks
+    assert 8 <= max(arrivals.value) <= 24
+
+
 def test_components_of_a_shuffled_path_and_a_star(cluster_like):
     path = random.Random(1).sample(range(40), 40)
     edges = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 300)), (7, 7)]
