@@ -5,13 +5,15 @@ and Stiller, 2007). Every distinct line therefore emits its deletion variants as
 with an equal key are joined, and their edit distance is verified.
 
 A key also tells where words were deleted, such that all lines that meet at it are within the bound.
-Only the earliest of them then matters, and no group of near copies is compared pair by pair.
+Only the earliest of them then matters, and no group of near copies is compared pair by pair. Should
+two hashes collide, the verification fails and the key's next line is tried.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -21,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterclinic.llm.support.chunks import CHUNK_BYTES, attach, store_in_chunks, texts_of
-from afterclinic.llm.support.columns import WORD, in_id_order, let, restore, words
-from afterclinic.llm.support.hashing import SpanHasher, mix, ranges, run_starts, word_hashes
+from afterclinic.llm.support.columns import WORD, in_id_order, let, restore, with_fields, words
+from afterclinic.llm.support.hashing import mix, placed_sums, ranges, run_starts, word_hashes
 from afterclinic.llm.support.repeats import read_repeats, report_repeats, shard_route
 from afterclinic.llm.support.skew import join_salted, with_group_values
 from afterclinic.llm.support.tables import store
@@ -31,17 +33,16 @@ _SUSPECTS = "doc_id long, row long, line int, words string, offers array<long>,
 
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 1, min_words: int = 5, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame, max_edits: int = 1, words_per_edit: int = 5, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """Remove every line that is within `max_edits` of an earlier one, whether that stays or not.
+    """Remove every line that is within the edit bound of an earlier one, whether that stays or not.
 
     Lines end at "\\n" and are ordered by `doc_id`, then by position. An edit inserts, deletes or
-    replaces one word; case counts, the amount of white space does not.
+    replaces one word; case counts, the amount of white space does not. For lines of any length, the
+    bound is one edit for every `words_per_edit` words of the longer line, up to `max_edits`.
 
     Args:
         max_edits: A line of n words has about n ** max_edits variants.
-        min_words: Shorter lines match only lines of exactly the same characters, as a single word
-            is too much of them to overlook.
 
     Returns:
         Every input row with its `text` rewritten, and `removed_lines`: the positions, from 0, of
@@ -51,12 +52,12 @@ def dedup_lines(
         a repeated row loses its lines. Texts and lines of any length are compared whole. An empty
         table gives an empty table.
     """
-    if not 0 <= max_edits < min_words:
-        raise ValueError("max_edits must be at least 0 and less than min_words")
-    chunks = store_in_chunks(docs, chunk_bytes)
-    copies = store(_exact_copies(chunks, min_words))
-    suspects = store(_suspects(chunks, copies, max_edits, min_words))
-    repeats = copies.union(_near_copies(suspects, max_edits))
+    if max_edits < 0 or words_per_edit < 1:
+        raise ValueError("max_edits must be at least 0 and words_per_edit at least 1")
+    chunks, bound = store_in_chunks(docs, chunk_bytes), _Bound(max_edits, words_per_edit)
+    copies = store(_exact_copies(chunks))
+    suspects = store(_suspects(chunks, copies, bound))
+    repeats = reduce(DataFrame.union, _near_copies(suspects, bound), copies)
 
     marked = attach(chunks, _by_document(repeats), "lines")
     text, removed = F.col("given_text"), F.col("lines")
@@ -65,31 +66,62 @@ def dedup_lines(
     return restore(marked.withColumns(results), "removed_lines")
 
 
-def within_edits(left: list, right: list, edits: int) -> bool:
-    """Whether at most `edits` insertions, deletions and replacements turn `left` into `right`."""
-    if edits == 0 or abs(len(left) - len(right)) > edits:
-        return left == right
-    at = next((i for i, (a, b) in enumerate(zip(left, right)) if a != b), None)
-    return at is None or any(
-        within_edits(left[at + skip_left :], right[at + skip_right :], edits - 1)
-        for skip_left, skip_right in ((1, 1), (1, 0), (0, 1))
-    )
+def within_edits(left: Column, right: Column, edits: Column) -> Column:
+    """Whether at most `edits` insertions, deletions and replacements turn one array into another.
+
+    For each shift between the two, only the furthest place in `left` that so many edits reach is
+    kept (Ukkonen, 1985), so the time is linear in the arrays.
+    """
+
+    def slide(start: Column, shift: Column) -> Column:
+        starts = (left, start), (right, start + shift)
+        rests = [F.slice(own, at + 1, F.size(own)) for own, at in starts]
+        agree = F.array_append(F.zip_with(*rests, lambda a, b: a.eqNullSafe(b)), False)
+        return start + F.array_position(agree, False).cast("int") - 1
+
+    def edit_once(reach: Column, _: Column) -> Column:
+        def further(own: Column, i: Column) -> Column:
+            start = F.greatest(own + 1, F.get(reach, i - 1), F.get(reach, i + 1) + 1)
+            return slide(start, i - edits)
+
+        return F.transform(reach, further)
+
+    shifts = F.sequence(-edits, edits)
+    unedited = F.transform(shifts, lambda shift: F.when(shift == 0, slide(F.lit(0), shift)))
+    reach = F.aggregate(F.array_repeat(F.lit(0), edits), unedited, edit_once)
+    at_end = F.get(reach, F.size(right) - F.size(left) + edits) >= F.size(left)
+    return F.coalesce(at_end, F.lit(False))
+
+
+@dataclass(frozen=True)
+class _Bound:
+    """How many edits two lines may be apart, by the number of words of the longer one."""
+
+    max_edits: int
+    words_per_edit: int
+
+    def edits(self, longer: np.ndarray) -> np.ndarray:
+        return np.minimum(longer // self.words_per_edit, self.max_edits)
+
+    def column(self, longer: Column) -> Column:
+        return F.least((longer / self.words_per_edit).cast("int"), F.lit(self.max_edits))
 
 
 @dataclass(frozen=True)
 class _Neighbourhoods:
-    """A chunk's `lines`, and per variant its `line`, its `key` and a row of its `gaps`.
+    """A chunk's `lines` and their `lengths`, and per variant its `line`, `key` and row of `gaps`.
 
     A gap is the place of a deleted word among the kept ones, from 1. Zeros fill up the row.
     """
 
     lines: pa.Table
+    lengths: np.ndarray
     line: np.ndarray
     key: np.ndarray
     gaps: np.ndarray
 
 
-def _neighbourhoods(chunk: pa.Table, max_edits: int, min_words: int) -> _Neighbourhoods:
+def _neighbourhoods(chunk: pa.Table, bound: _Bound) -> _Neighbourhoods:
     split = pc.split_pattern(chunk["text"].fill_null(""), "\n").combine_chunks()
     per_document = pc.list_value_length(split).to_numpy()
     document, position = ranges(np.zeros(len(chunk), int), per_document)
@@ -98,59 +130,60 @@ def _neighbourhoods(chunk: pa.Table, max_edits: int, min_words: int) -> _Neighbo
     lines = lines.append_column("words", split.flatten())
 
     hashes, bounds = word_hashes(lines["words"])
-    wanted = np.diff(bounds) >= min_words
+    lengths = np.diff(bounds)
+    wanted = lengths > 0
     copies = chunk["lines"].combine_chunks()
     first_line = (np.cumsum(per_document) - per_document)[pc.list_parent_indices(copies).to_numpy()]
     wanted[first_line + copies.flatten().to_numpy()] = False
 
     # A variant is the hash `head` of what is left before `rest`, followed by the words from there.
-    hasher, line = SpanHasher(hashes), np.flatnonzero(wanted)
+    line, (_, places) = np.flatnonzero(wanted), ranges(np.zeros_like(lengths), lengths)
     rest, found = bounds[line], []
-    head, gaps = np.zeros(len(line), np.uint64), np.zeros((len(line), max_edits), np.uint32)
-    for deleted in range(max_edits + 1):
-        kept, end = rest - bounds[line] - deleted, bounds[line + 1]
-        found.append((line, mix(head + hasher.span(rest, end, kept)), gaps))
-        if deleted < max_edits:
-            parent, word = ranges(rest, end - rest)
-            line, rest, kept, gaps = line[parent], rest[parent], kept[parent], gaps.take(parent, 0)
-            head = head[parent] + hasher.span(rest, word, kept)
-            gaps[:, deleted] = kept + word - rest + 1
-            rest = word + 1
-    return _Neighbourhoods(lines, *map(np.concatenate, zip(*found)))
-
-
-def _join_keys(key: np.ndarray, gaps: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Arrays of one join key per variant, with the variants that offer it and that ask for it.
+    head, gaps = np.zeros(len(line), np.uint64), np.zeros((len(line), bound.max_edits), np.uint32)
+    for deleted in range(bound.max_edits + 1):
+        sums, end = placed_sums(hashes, places - deleted), bounds[line + 1]
+        found.append((line, head + sums[end] - sums[rest], gaps))
+        if deleted < bound.max_edits:
+            parent, word = ranges(rest, (end - rest) * (bound.edits(lengths[line]) > deleted))
+            line, gaps = line[parent], gaps.take(parent, 0)
+            head, rest = (head - sums[rest])[parent] + sums[word], word + 1
+            gaps[:, deleted] = places[word] - deleted + 1
+    return _Neighbourhoods(lines, lengths, *map(np.concatenate, zip(*found)))
+
+
+def _join_keys(variants: _Neighbourhoods, at: np.ndarray, bound: _Bound) -> Iterator[tuple]:
+    """Arrays of one join key per chosen variant, with those that offer it and that ask for it.
 
     Lines that reach a variant through the gaps A and B, with C in both, are at most |A| + |B| - |C|
-    edits apart. So for each choice of C, A asks for the room that it leaves of the bound, and B
-    offers every room that its other gaps fit in.
+    edits apart. So for each choice of C, B offers its number of gaps, and A asks for every number
+    that keeps the two within the bound.
     """
-    max_edits, deleted = gaps.shape[1], np.count_nonzero(gaps, axis=1)
-    for size in range(max_edits + 1):
+    key, gaps = variants.key[at], variants.gaps[at]
+    own = np.count_nonzero(gaps, axis=1)
+    kept = variants.lengths[variants.line[at]] - own
+    for size in range(bound.max_edits + 1):
         for common in combinations(gaps.T, size):
             placed, exists = key, np.ones(len(key), bool)
             for gap in common:
                 placed, exists = mix(placed + gap), exists & (gap > 0)
-            for room in range(max_edits - size + 1):
-                offers, asks = deleted - size <= room, deleted + room == max_edits
-                yield mix(placed) + room, exists & offers, exists & asks
+            for theirs in range(size, bound.max_edits + 1):
+                within = own + theirs - size <= bound.edits(kept + np.maximum(own, theirs))
+                yield mix(placed) + theirs, exists & (own == theirs), exists & within
 
 
-def _evenly_spaced(line: Column, min_words: int) -> Column:
-    """A line's words with single spaces between, unless it is so short that white space counts."""
+def _evenly_spaced(line: Column) -> Column:
+    """A line's words with single spaces between. Most lines are so already, and are not split."""
     uneven = line.startswith(" ") | line.endswith(" ")
     for space in ("  ", "\t", "\x0b", "\x0c", "\r"):
         uneven |= line.contains(space)
-    as_it_is = F.when(~uneven, line).when(F.size(words(line)) < min_words, line)
-    return as_it_is.otherwise(F.array_join(words(line), " "))
+    return F.when(uneven, F.array_join(words(line), " ")).otherwise(line)
 
 
-def _exact_copies(chunks: DataFrame, min_words: int) -> DataFrame:
+def _exact_copies(chunks: DataFrame) -> DataFrame:
     """The `row` and `line` of all but the first of equal lines, which need emit no variants."""
     split = F.posexplode(F.split("text", "\n")).alias("line", "words")
     lines = texts_of(chunks).select("doc_id", "row", split).where(F.col("words").rlike(WORD))
-    content = _evenly_spaced(F.col("words"), min_words)
+    content = _evenly_spaced(F.col("words"))
     digest = F.unhex(F.substring(F.sha2(content, 256), 1, 32)).alias("digest")
     lines = store(lines.select(digest, in_id_order("doc_id", "row", "line").alias("place")))
     values = [F.min("place").alias("first"), F.count("*").alias("copies")]
@@ -158,21 +191,21 @@ def _exact_copies(chunks: DataFrame, min_words: int) -> DataFrame:
     return repeated.where(F.col("place") > F.col("first")).select("place.row", "place.line")
 
 
-def _suspects(chunks: DataFrame, copies: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+def _suspects(chunks: DataFrame, copies: DataFrame, bound: _Bound) -> DataFrame:
     """Once each, the lines with variants that another line may have too, and their join keys."""
     route = shard_route(chunks)
     texts = attach(texts_of(chunks), _by_document(copies), "lines")
 
     def keys_of(chunk: pa.Table) -> tuple[np.ndarray, None]:
-        variants = _neighbourhoods(chunk, max_edits, min_words)
+        variants = _neighbourhoods(chunk, bound)
         return variants.key[run_starts(variants.line, variants.key)], None
 
     def shared(chunk: pa.Table, report: pa.Table) -> pa.Table:
-        variants = _neighbourhoods(chunk, max_edits, min_words)
+        variants = _neighbourhoods(chunk, bound)
         at, _, _ = read_repeats(variants.key, report, route)
         suspects, owner = np.unique(variants.line[at], return_inverse=True)
         at, bounds = at[np.argsort(owner)], np.append(0, np.cumsum(np.bincount(owner)))
-        keys, *roles = map(np.column_stack, zip(*_join_keys(variants.key[at], variants.gaps[at])))
+        keys, *roles = map(np.column_stack, zip(*_join_keys(variants, at, bound)))
         lines = variants.lines.take(suspects)
         for name, wanted in zip(("offers", "asks"), roles):
             offsets = np.append(0, np.cumsum(wanted.sum(axis=1)))[bounds]
@@ -186,26 +219,35 @@ def _suspects(chunks: DataFrame, copies: DataFrame, max_edits: int, min_words: i
     return lines.select(place, "words", "offers", "asks")
 
 
-def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The `row` and `line` of the lines that have an earlier one within the bound."""
+def _near_copies(suspects: DataFrame, bound: _Bound) -> Iterator[DataFrame]:
+    """The `row` and `line` of the lines that have an earlier one within the bound.
+
+    There is one turn unless hashes collide. The keys concerned then go on with their next lines.
+    """
     offers, asks = (suspects.select("place", F.explode(k).alias("key")) for k in ("offers", "asks"))
-    earliest = offers.groupBy("key").agg(F.min("place").alias("first"))
-    met = join_salted(asks, earliest, ["key"], "place").where(F.col("first") < F.col("place"))
-    pairs = store(met.select("place", "first").distinct())
-
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            close = [
-                within_edits(line.as_py().split(), witness.as_py().split(), max_edits)
-                for line, witness in zip(batch["words"], batch["witness"])
-            ]
-            yield batch.select(["row", "line"]).filter(pa.array(close, pa.bool_()))
-
-    # As bytes, lines split at ASCII white space only.
-    texts = suspects.select("place", F.col("words").cast("binary"))
+    while True:
+        earliest = offers.groupBy("key").agg(F.min("place").alias("first"))
+        met = join_salted(asks, earliest, ["key"], "place").where(F.col("first") < F.col("place"))
+        pairs = store(met.groupBy("place", "first").agg(F.collect_set("key").alias("keys")))
+        verified = store(_verified(pairs, suspects.select("place", "words"), bound))
+        yield verified.where("close").select("place.row", "place.line")
+
+        refuted = verified.where("NOT close").withColumn("key", F.explode("keys"))
+        if not refuted.count():
+            return
+        tried = join_salted(offers, refuted.select("key", "first").distinct(), ["key"], "place")
+        offers = store(tried.where(F.col("place") > F.col("first")).select("place", "key"))
+        asks = refuted.select("place", "key")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, bound: _Bound) -> DataFrame:
+    """Add whether the lines at `place` and `first` are `close`, by their words themselves."""
     witnessed = join_salted(pairs, texts.toDF("first", "witness"), ["first"], "place")
-    both = witnessed.join(texts, "place").select("place.row", "place.line", "words", "witness")
-    return both.mapInArrow(verify, "row long, line int")
+    split = F.struct(words(F.col("words")).alias("own"), words(F.col("witness")).alias("other"))
+    both = with_fields(witnessed.join(texts, "place"), split)
+    edits = bound.column(F.greatest(F.size("own"), F.size("other")))
+    close = within_edits(F.col("own"), F.col("other"), edits)
+    return both.select(*pairs.columns, close.alias("close"))
 
 
 def _by_document(lines: DataFrame) -> DataFrame:

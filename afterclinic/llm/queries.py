@@ -76,15 +76,13 @@ WITH texts AS MATERIALIZED (
 ), variants AS MATERIALIZED (
     SELECT place, gap,
            md5(array_to_string(words[1:greatest(gap - 1, 0)] || words[gap + 1:], ' ')) AS variant
-    FROM (SELECT *, unnest(range(len(words) + 1)) AS gap FROM lines WHERE len(words) >= 5)
+    FROM (SELECT *, unnest(range(len(words) + 1)) AS gap FROM lines)
+    WHERE len(words) >= if(gap = 0, 1, 5)
 ), repeats AS (
-    SELECT own.place, true AS removed
+    SELECT DISTINCT own.place, true AS removed
     FROM variants own
     JOIN (SELECT variant, gap, min(place) AS place FROM variants GROUP BY ALL) other USING (variant)
     WHERE other.place < own.place AND (own.gap = other.gap OR 0 IN (own.gap, other.gap))
-    UNION
-    SELECT place, true FROM lines WHERE len(words) > 0
-    QUALIFY place > min(place) OVER (PARTITION BY line)
 ), rewritten AS (
     SELECT doc,
            coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (removed IS NULL), '') AS rest,

@@ -53,17 +53,26 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 class SpanHasher:
-    """Polynomial hashes of any stretch of a sequence of word hashes, each in constant time."""
+    """Polynomial hashes of short stretches of word hashes, wherever they lie, in constant time."""
 
     def __init__(self, hashes: np.ndarray) -> None:
-        self._powers = _powers(_GOLDEN, len(hashes) + 1)
         self._inverses = _powers(pow(_GOLDEN, -1, 2**64), len(hashes) + 1)
         self._sums = np.zeros(len(hashes) + 1, np.uint64)
-        np.cumsum(hashes * self._powers[:-1], out=self._sums[1:])
+        np.cumsum(hashes * _powers(_GOLDEN, len(hashes)), out=self._sums[1:])
 
-    def span(self, start: np.ndarray, end: np.ndarray, after: np.ndarray | int = 0) -> np.ndarray:
-        """What the words from `start` to `end` add to a sequence's hash, `after` so many others."""
-        return (self._sums[end] - self._sums[start]) * self._inverses[start] * self._powers[after]
+    def span(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The hash of the words from `start` to `end`."""
+        return (self._sums[end] - self._sums[start]) * self._inverses[start]
+
+
+def placed_sums(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Running sums, from 0, of word hashes that are each scrambled with their place.
+
+    Their differences hash stretches of any length: no pattern of words makes the terms cancel.
+    """
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes + places.view(np.uint64) * _GOLDEN), out=sums[1:])
+    return sums
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

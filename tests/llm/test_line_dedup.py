@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from afterclinic.llm.line_dedup import dedup_lines
+from afterclinic.llm import line_dedup
+from afterclinic.llm.line_dedup import dedup_lines, within_edits
 from afterclinic.llm.support import parcels
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashes, words_of
 
@@ -20,11 +24,11 @@ def edit_distance(left: list[str], right: list[str]) -> int:
     return row[-1]
 
 
-def brute_force(texts: list[str | None], max_edits: int, min_words: int) -> list[tuple]:
+def brute_force(texts: list[str | None], max_edits: int, words_per_edit: int) -> list[tuple]:
     def matches(line: str, other: str) -> bool:
         a, b = words_of(line), words_of(other)
-        fuzzy = min(len(a), len(b)) >= min_words and edit_distance(a, b) <= max_edits
-        return bool(a) and (line == other or fuzzy)
+        bound = min(max_edits, max(len(a), len(b)) // words_per_edit)
+        return bool(a and b) and edit_distance(a, b) <= bound
 
     seen, results = [], []
     for text in texts:
@@ -43,8 +47,12 @@ def outcome(docs, **settings) -> list[tuple]:
     return [(row.text, row.removed_lines) for row in rows]
 
 
-@pytest.mark.parametrize(("max_edits", "alphabet"), [(0, "ab"), (1, "abcé"), (2, "abcdefgé")])
-def test_dense_random_lines_agree_with_brute_force(cluster_like, monkeypatch, max_edits, alphabet):
+@pytest.mark.parametrize(
+    ("max_edits", "words_per_edit", "alphabet"), [(0, 5, "ab"), (1, 5, "abcé"), (2, 3, "abcdefgé")]
+)
+def test_dense_random_lines_agree_with_brute_force(
+    cluster_like, monkeypatch, max_edits, words_per_edit, alphabet
+):
     monkeypatch.setattr(parcels, "FAN_OUT", 4)
     chance = random.Random(max_edits)
 
@@ -52,10 +60,41 @@ def test_dense_random_lines_agree_with_brute_force(cluster_like, monkeypatch, ma
         return chance.choice([" ", " \t"]).join(chance.choices(alphabet, k=chance.randrange(9)))
 
     texts = ["\n".join(line() for _ in range(5)) for _ in range(60)] + ODD_TEXTS * 2
-    expected = brute_force(texts, max_edits, min_words=5)
-    assert expected != brute_force(texts, 0, min_words=99)
+    expected = brute_force(texts, max_edits, words_per_edit)
+    assert expected != brute_force(texts, max_edits - 1, words_per_edit)
     docs = documents(cluster_like, texts).repartition(3)
-    assert outcome(docs, max_edits=max_edits, chunk_bytes=500) == expected
+    bound = {"max_edits": max_edits, "words_per_edit": words_per_edit}
+    assert outcome(docs, **bound, chunk_bytes=1000) == expected
+
+
+def test_the_verification_agrees_with_the_full_edit_distance(spark):
+    lines = [list(line) for length in range(5) for line in product("ab", repeat=length)]
+    left, right, edits = zip(*product(lines, lines, range(4)))
+    cases = pa.table({"left": left, "right": right, "edits": pa.array(edits, pa.int32())})
+    close = within_edits(*map(F.col, cases.column_names))
+    for a, b, bound, found in spark.createDataFrame(cases).select("*", close).collect():
+        assert found == (edit_distance(a, b) <= bound)
+
+
+def test_short_lines_fall_under_the_same_bound(spark):
+    texts = ["Accept all cookies", "Accept all cookies\r", "Reject all cookies"]
+    texts += ["We use some cookies", "We use some tasty cookies"]
+    assert [lines for _, lines in outcome(documents(spark, texts))] == [[], [0], [], [], [0]]
+
+
+def test_lines_that_defeat_polynomial_hashes_hide_no_copy(spark):
+    thue_morse = [number.bit_count() % 2 for number in range(1024)]
+    first, swapped = (" ".join(pair[bit] for bit in thue_morse) for pair in ("xy", "yx"))
+    texts = [first, swapped, f"{swapped} z"]
+    assert [lines for _, lines in outcome(documents(spark, texts))] == [[], [], [0]]
+
+
+def test_colliding_hashes_neither_hide_nor_invent_copies(spark, monkeypatch):
+    placed_sums = line_dedup.placed_sums
+    # Without the places, all orders of the same words collide.
+    monkeypatch.setattr(line_dedup, "placed_sums", lambda own, places: placed_sums(own, 0 * places))
+    texts = ["a b c d e", "e d c b a", "c a e b d", "c a e b d x", "e d y b a"]
+    assert [lines for _, lines in outcome(documents(spark, texts))] == [[], [], [], [0], [0]]
 
 
 def test_very_long_lines_are_compared_to_their_end(spark):
@@ -69,7 +108,7 @@ def test_very_long_lines_that_differ_only_in_white_space_are_copies(spark):
     long = prose(1, 20_000)
     texts = [long, f"{long}\r", f" {long}", long.replace(" ", "  "), "too short", "too  short"]
     removed = [lines for _, lines in outcome(documents(spark, texts))]
-    assert removed == [[], [0], [0], [0], [], []]
+    assert removed == [[], [0], [0], [0], [], [0]]
 
 
 def test_insertions_all_over_a_long_line_repeat_it_but_not_each_other(spark):
