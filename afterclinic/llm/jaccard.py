@@ -5,10 +5,11 @@
    filter), and so also share that shingle's first document, after which the block is named.
    Only sets that could be the smaller of a linked pair there are its probes, so a template that is
    too small a part of its documents to link them costs no comparisons.
-3. A block is cut into tiles of bounded size, each of which sets a strip of one size band's probes
-   against a strip of that band and its two neighbours. Other bands differ too much in size.
-4. In a tile, hashed bitmaps bound each pair's overlap from above (Sandes, Teodoro and Melo, 2020).
-   Only the pairs that pass have their sorted arrays intersected.
+3. A block is cut into tiles of bounded size, each of which sets a strip of one size band against a
+   strip of that band and its neighbours. Other bands differ too much in size.
+4. Tiles get only sizes and hashed bitmaps, which bound each pair's overlap from above (Sandes,
+   Teodoro and Melo, 2020). However many blocks a pair shares, it is compared in one.
+5. Only the sets of the pairs that pass are sent their sorted arrays, to be intersected.
 
 No step loses a link. Shingles are compared by their 64-bit hashes.
 """
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterclinic.llm import shingles
@@ -31,6 +32,8 @@ from afterclinic.llm.support.components import EDGES, connected_components
 from afterclinic.llm.support.repeats import report_repeats, shard_route
 from afterclinic.llm.support.skew import join_salted, with_group_values
 from afterclinic.llm.support.tables import store
+from afterclinic.llm.tiles import LINKS, SURVIVORS, TILE, all_links, screen, spanning_links
+from afterclinic.operators.joins import join_lookup
 
 # Each set weighs this much beyond its shingles, which bounds the number of small sets in a strip.
 _SET_WEIGHT = 256
@@ -83,8 +86,8 @@ class JaccardJoin:
         """
         chunks = store_in_chunks(docs.select("doc_id", "text"), self.chunk_bytes)
         documents, sets = self._describe(chunks)
-        tiles = self._tiles(chunks, self._seats(sets))
-        links = store(self._compare(tiles, shingles.all_links, shingles.LINKS).distinct())
+        seats = self._seats(sets).withColumn("lead", F.col("probe"))
+        links = store(self._compare(chunks, sets, seats, all_links, LINKS))
         for side in ("node", "other"):
             names = sets.select(F.col("node").alias(side), F.col("first").alias(f"{side}_place"))
             links = join_salted(links, names, [side], "other" if side == "node" else "node")
@@ -106,15 +109,22 @@ class JaccardJoin:
         """
         documents, sets = self._describe(chunks)
         seats = self._seats(sets)
-        first_tiles = self._tiles(chunks, seats, first_strip_only=True)
-        labels = connected_components(self._compare(first_tiles, shingles.spanning_links, EDGES))
 
-        cells = seats.where("probe").groupBy("block", "band").agg(F.sum("weight").alias("weight"))
-        crowded = store(cells.where(F.col("weight") > self.strip_weight).select("block"))
+        def edges_among(led: DataFrame) -> DataFrame:
+            return self._compare(chunks, sets, led, spanning_links, EDGES)
+
+        strips = F.ceil(F.sum("weight") / self.strip_weight).alias("strips")
+        cells = seats.where("probe").groupBy("block", "band").agg(strips).where("strips > 1")
+        by_band = F.map_from_entries(F.collect_list(F.struct("band", "strips"))).alias("strips")
+        crowded = store(cells.groupBy("block").agg(by_band))
+        in_first_strip = F.zeroifnull(_strip(F.try_element_at("strips", F.col("band")))) == 0
+        seats = join_lookup(seats, crowded, "block", "left", spread_by=["node"])
+        seats = seats.withColumn("lead", F.col("probe") & in_first_strip)
+        labels = connected_components(edges_among(seats))
+
         if crowded.count():
-            seats = join_salted(seats, crowded.distinct(), ["block"], "node")
-            tiles = self._tiles(chunks, _outside_bulk(store(_labelled(seats, labels))))
-            late = store(self._compare(tiles, shingles.spanning_links, EDGES))
+            rest = seats.where(F.isnotnull("strips") & ~F.col("lead")).drop("strips")
+            late = store(edges_among(_outside_bulk(store(_labelled(rest, labels)))))
             if late.count():
                 labels = connected_components(labels.union(late))
 
@@ -135,7 +145,7 @@ class JaccardJoin:
         documents = store(paired.applyInArrow(describe, shingles.DESCRIPTIONS))
         documents = documents.withColumn("place", in_id_order("doc_id", "row"))
         seated = documents.where(F.size("blocks") > 0)
-        alike = seated.groupBy("fingerprint", "n_shingles", "blocks", "probed")
+        alike = seated.groupBy("fingerprint", "n_shingles", "blocks", "probed", "bitmap")
         sets = alike.agg(F.min("place").alias("first")).withColumn("node", F.col("first.row"))
         return documents, store(sets)
 
@@ -150,57 +160,77 @@ class JaccardJoin:
             F.array_contains("probed", F.col("block")).alias("probe"),
         )
 
-    def _tiles(
-        self, chunks: DataFrame, seats: DataFrame, first_strip_only: bool = False
-    ) -> GroupedData:
-        """The tiles in which every `probe` meets each set of its block that is close in size."""
-        seated = join_salted(seats, self._grids(seats), ["block", "band"], "node")
-        seat = F.struct("block", F.col("band").alias("own_band"), "probe", "grids")
-        by_row = seated.groupBy(F.col("node").alias("row")).agg(F.collect_list(seat).alias("seats"))
+    def _compare(
+        self,
+        chunks: DataFrame,
+        sets: DataFrame,
+        seats: DataFrame,
+        links_of: Callable[[int, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Screen the pairs that have a `lead`, and apply `links_of` to each tile's survivors."""
+        percent, screened = self.percent, self._tiles(sets, seats).groupBy(TILE)
+        survivors = screened.applyInArrow(lambda rows: screen(percent, rows), SURVIVORS)
+        own_seats = F.collect_list(F.struct(*TILE, "seat", "partners")).alias("seats")
+        by_row = survivors.groupBy(F.col("node").alias("row")).agg(own_seats)
         texts = attach(texts_of(chunks), by_row, "seats").where(F.isnotnull("seats"))
         texts = texts.select(F.col("row").alias("node"), "seats", "text")
-        schema = f"{texts.drop('text').schema.toDDL()}, shingles binary"
-        sets = texts.mapInArrow(partial(shingles.with_sets, self.shingle_words), schema)
-
-        in_grids = sets.select("node", "shingles", F.inline("seats")).select("*", F.inline("grids"))
-        rows = F.lit(1) if first_strip_only else F.col("n_rows")
-        own_row = F.pmod(F.xxhash64("node"), F.col("n_rows"))
-        own_column = F.pmod(F.xxhash64("node"), F.col("n_columns"))
-        probes = F.col("probe") & (F.col("band") == F.col("own_band")) & (own_row < rows)
-        row_start, step = own_row * F.col("n_columns"), F.col("n_columns")
-        across = F.when(probes, F.sequence(row_start, row_start + step - 1)).otherwise(F.array())
-        down = F.sequence(own_column, rows * step - 1, step)
-        placed = in_grids.withColumn("tile", F.explode(F.array_union(across, down)))
-        return placed.select(
-            "block",
-            "band",
-            "tile",
+        with_sets = f"{texts.drop('text').schema.toDDL()}, shingles binary"
+        arrays = texts.mapInArrow(partial(shingles.with_sets, self.shingle_words), with_sets)
+        seated = arrays.select("node", "shingles", F.inline("seats")).groupBy(TILE)
+        return seated.applyInArrow(lambda rows: links_of(percent, rows), schema)
+
+    def _tiles(self, sets: DataFrame, seats: DataFrame) -> DataFrame:
+        """The tiles in which every `lead` meets each set of its block that is close in size."""
+        seated = join_salted(seats, self._grids(seats), ["block", "band"], "node")
+        seat = F.struct("block", F.col("band").alias("own_band"), "probe", "lead", "grids")
+        by_node = seated.groupBy("node").agg(F.collect_list(seat).alias("seats")).join(sets, "node")
+        in_grids = by_node.select("*", F.inline("seats")).select("*", F.inline("grids"))
+        # A set that is smaller than a grid's leads meets them there only if it waits for them.
+        in_grids = in_grids.where("band <= own_band OR (probe AND NOT lead)")
+
+        step, own_column = F.col("n_columns"), _strip(F.col("n_columns"))
+        leads = F.col("lead") & (F.col("band") == F.col("own_band"))
+        row_start = _strip(F.col("n_rows")) * step
+        across = F.when(leads, F.sequence(row_start, row_start + step - 1)).otherwise(F.array())
+        down = F.sequence(own_column, F.col("n_rows") * step - 1, step)
+
+        def earlier(blocks: str) -> Column:
+            return F.filter(blocks, lambda block: block < F.col("block")).alias(blocks)
+
+        return in_grids.withColumn("tile", F.explode(F.array_union(across, down))).select(
+            *TILE,
             "node",
-            "shingles",
-            (probes & F.col("tile").between(row_start, row_start + step - 1)).alias("left"),
+            "n_shingles",
+            "bitmap",
+            "probe",
+            "lead",
+            earlier("blocks"),
+            earlier("probed"),
+            (leads & F.col("tile").between(row_start, row_start + step - 1)).alias("left"),
             (F.col("tile") % step == own_column).alias("right"),
-        ).groupBy("block", "band", "tile")
+        )
 
     def _grids(self, seats: DataFrame) -> DataFrame:
         """Per block and band, the grids of tiles that its sets enter: its own and its neighbours'.
 
-        A grid has a row per strip of a band's probes and a column per strip of their partners.
+        A grid has a row per strip of a band's leads and a column per strip of their partners.
         Texts made of many others' passages meet in many blocks, so grids of the same sets in the
         same roles are kept once.
         """
         cells = seats.groupBy("block", "band").agg(
             F.count("*").alias("sets"),
             F.sum("weight").alias("weight"),
-            F.sum(F.when(F.col("probe"), F.col("weight"))).alias("probe_weight"),
+            F.sum(F.when(F.col("lead"), F.col("weight"))).alias("lead_weight"),
             F.struct(F.min("node"), F.bit_xor(F.xxhash64("node", "probe"))).alias("members"),
         )
         near = Window.partitionBy("block").orderBy("band").rangeBetween(-1, 1)
         grid = F.struct(
             "band",
-            F.ceil(F.col("probe_weight") / self.strip_weight).alias("n_rows"),
+            F.ceil(F.col("lead_weight") / self.strip_weight).alias("n_rows"),
             F.ceil(F.sum("weight").over(near) / self.strip_weight).alias("n_columns"),
         )
-        has_pairs = F.isnotnull("probe_weight") & (F.sum("sets").over(near) > 1)
+        has_pairs = F.isnotnull("lead_weight") & (F.sum("sets").over(near) > 1)
         around = F.collect_list("members").over(near)
         cells = cells.withColumns({"grid": grid, "has_pairs": has_pairs, "around": around})
         once = cells.where("has_pairs").groupBy("grid", "around").agg(F.min("block").alias("block"))
@@ -208,11 +238,9 @@ class JaccardJoin:
         entered = once.withColumn("band", bands).groupBy("block", "band")
         return entered.agg(F.collect_list("grid").alias("grids"))
 
-    def _compare(
-        self, tiles: GroupedData, links_of: Callable[[int, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        percent = self.percent
-        return tiles.applyInArrow(lambda rows: links_of(percent, rows), schema)
+
+def _strip(strips: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), strips)
 
 
 def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -220,7 +248,7 @@ def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _outside_bulk(seats: DataFrame) -> DataFrame:
-    """Make the sets outside a block's largest component its probes, unless it has fewer already."""
+    """Make the sets outside a block's largest component its leads, or its probes if fewer."""
     sizes = seats.groupBy("block", "label").agg(
         F.count("*").alias("sets"), F.count_if("probe").alias("probes")
     )
@@ -228,7 +256,7 @@ def _outside_bulk(seats: DataFrame) -> DataFrame:
     fewer = F.sum("sets") - largest["sets"] < F.sum("probes")
     bulk = sizes.groupBy("block").agg(F.when(fewer, largest["label"]).alias("bulk"))
     compared = join_salted(seats, bulk, ["block"], "node")
-    return store(compared.withColumn("probe", F.coalesce(F.col("label") != F.col("bulk"), "probe")))
+    return store(compared.withColumn("lead", F.coalesce(F.col("label") != F.col("bulk"), "probe")))
 
 
 def _with_head(documents: DataFrame, heads: DataFrame) -> DataFrame:

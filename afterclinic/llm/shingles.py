@@ -1,4 +1,4 @@
-"""What the Jaccard join's tasks do with the shingle sets of one chunk or one tile."""
+"""What the Jaccard join's tasks do with the shingle sets of one chunk."""
 
 from __future__ import annotations
 
@@ -13,14 +13,13 @@ import xxhash
 from afterclinic.llm.support.hashing import SpanHasher, mix, ranges, run_starts, word_hashes
 from afterclinic.llm.support.parcels import Route
 from afterclinic.llm.support.repeats import read_repeats
+from afterclinic.llm.tiles import bitmap_of
 
 DESCRIPTIONS = (
     "doc_id long, row long, n_shingles long, fingerprint binary,"
-    " blocks array<long>, probed array<long>"
+    " blocks array<long>, probed array<long>, bitmap binary"
 )
-LINKS = "node long, other long, jaccard double"
 
-_BITS_PER_SHINGLE = 4
 _TEXTS_AT_ONCE = 256
 
 
@@ -44,7 +43,7 @@ def owned_shingles(width: int, chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]
 
 
 def describe(chunk: pa.Table, report: pa.Table, route: Route, width: int, percent: int) -> pa.Table:
-    """Each document's set size and fingerprint, and the blocks of its rarest shingles.
+    """Each document's set size, fingerprint and bitmap, and the blocks of its rarest shingles.
 
     Shingles are ordered by their rounded frequency, then by block, so that a prefix spans few
     blocks. Those that no other document has come first and need no block. The smaller set of a
@@ -65,15 +64,18 @@ def describe(chunk: pa.Table, report: pa.Table, route: Route, width: int, percen
         owners, blocks = np.unique(seats[:, run_starts(*seats)], axis=1)
         return pa.ListArray.from_arrays(owners.searchsorted(range(len(chunk) + 1)), blocks)
 
-    fingerprints = map(xxhash.xxh3_128_digest, _each_set(shingles, text, len(chunk)))
+    sets = _each_set(shingles, text, len(chunk))
+    blocks = blocks_of_prefix(-(-sizes * percent // 100))
+    bitmaps = [bitmap_of(own) if n else None for own, n in zip(sets, np.diff(blocks.offsets))]
     return pa.table(
         {
             "doc_id": chunk["doc_id"],
             "row": chunk["row"],
             "n_shingles": sizes,
-            "fingerprint": pa.array(fingerprints, pa.binary()),
-            "blocks": blocks_of_prefix(-(-sizes * percent // 100)),
+            "fingerprint": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+            "blocks": blocks,
             "probed": blocks_of_prefix(-(-sizes * 2 * percent // (100 + percent))),
+            "bitmap": pa.array(bitmaps, pa.binary()),
         }
     )
 
@@ -88,66 +90,5 @@ def with_sets(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
             yield rows.drop_columns("text").append_column("shingles", as_bytes)
 
 
-class Tile:
-    """The sets of one tile with their bitmaps, which are as wide as the tile's band needs."""
-
-    def __init__(self, sets: list[np.ndarray], percent: int) -> None:
-        self.sets, self.percent = sets, percent
-        self.sizes = np.array([len(own) for own in sets])
-        width = 64 * -(-_BITS_PER_SHINGLE * int(self.sizes.max()) // 64)
-        bits = np.zeros((len(sets), width), bool)
-        bits[np.repeat(np.arange(len(sets)), self.sizes), np.concatenate(sets) % width] = True
-        self.bitmaps = np.packbits(bits, axis=1).view(np.uint64)
-
-    def overlap_bounds(self, one: int, others: np.ndarray) -> np.ndarray:
-        """The most that a set can share with each other: a differing bit is an unshared shingle."""
-        differing = np.bitwise_count(self.bitmaps[others] ^ self.bitmaps[one]).sum(1, np.int64)
-        sizes = self.sizes[one], self.sizes[others]
-        return np.minimum((sum(sizes) - differing) // 2, np.minimum(*sizes))
-
-    def links(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the `others` with which a set links, and its Jaccard similarity to each."""
-        others = others[self._suffices(self.overlap_bounds(one, others), one, others)]
-        if not len(others):
-            return others, np.zeros(0)
-        own, theirs = self.sets[one], np.concatenate([self.sets[other] for other in others])
-        found, sizes = own.take(own.searchsorted(theirs), mode="clip") == theirs, self.sizes[others]
-        overlap = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
-        linked = self._suffices(overlap, one, others)
-        return others[linked], (overlap / (len(own) + sizes - overlap))[linked]
-
-    def _suffices(self, overlap: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-        return 100 * overlap >= self.percent * (self.sizes[one] + self.sizes[others] - overlap)
-
-
-def all_links(percent: int, rows: pa.Table) -> pa.Table:
-    """The links from a tile's left sets to its right ones, with the lesser `node` first."""
-    tile, nodes, left, right = _open_tile(rows, percent)
-    found = [(nodes[:0], nodes[:0], np.zeros(0))]
-    for one in left:
-        others, similarity = tile.links(one, right[right != one])
-        ends = nodes[one], nodes[others]
-        found.append((np.minimum(*ends), np.maximum(*ends), similarity))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["node", "other", "jaccard"])
-
-
-def spanning_links(percent: int, rows: pa.Table) -> pa.Table:
-    """Each set of a tile with the least node that it reaches there. Connected pairs are skipped."""
-    tile, nodes, left, right = _open_tile(rows, percent)
-    labels = nodes.copy()
-    for one in left:
-        others, _ = tile.links(one, right[labels[right] != labels[one]])
-        if len(others):
-            merged = np.append(labels[others], labels[one])
-            labels[np.isin(labels, merged)] = merged.min()
-    return pa.table({"node": nodes[labels != nodes], "label": labels[labels != nodes]})
-
-
-def _open_tile(rows: pa.Table, percent: int) -> tuple[Tile, np.ndarray, np.ndarray, np.ndarray]:
-    sets = [np.frombuffer(own, np.uint64) for own in rows["shingles"].to_pylist()]
-    left, right = (np.flatnonzero(rows[side].to_numpy()) for side in ("left", "right"))
-    return Tile(sets, percent), rows["node"].to_numpy(), left, right
-
-
 def _each_set(shingles: np.ndarray, text: np.ndarray, texts: int) -> list[np.ndarray]:
     return [shingles[start:end] for start, end in pairwise(text.searchsorted(range(texts + 1)))]

@@ -6,10 +6,15 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import Accumulator
+from pyspark.accumulators import AddingAccumulatorParam
 
+from afterclinic.llm import jaccard
 from afterclinic.llm.jaccard import JaccardJoin
-from afterclinic.llm.shingles import Tile
+from afterclinic.llm.support import parcels
+from afterclinic.llm.tiles import Bitmaps, bitmap_of
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose, with_clashes
 
 
@@ -54,7 +59,8 @@ def test_components_agree_with_brute_force(spark):
     assert components(documents(spark, families())) == brute_force(families())
 
 
-def test_small_tiles_and_chunks_lose_no_link(cluster_like):
+def test_small_tiles_and_chunks_lose_no_link(cluster_like, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 8)
     found = components(documents(cluster_like, families()), strip_weight=600, chunk_bytes=2000)
     assert found == brute_force(families())
 
@@ -82,13 +88,13 @@ def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
 def test_many_documents_of_one_template_are_not_compared_in_all_pairs(
     spark, monkeypatch, own_words, groups
 ):
-    compared, links = spark.sparkContext.accumulator(0), Tile.links
+    compared, bounds = spark.sparkContext.accumulator(0), Bitmaps.overlap_bounds
 
-    def counting(tile: Tile, one: int, others: np.ndarray):
+    def counting(bitmaps: Bitmaps, one: int, others: np.ndarray):
         compared.add(len(others))
-        return links(tile, one, others)
+        return bounds(bitmaps, one, others)
 
-    monkeypatch.setattr(Tile, "links", counting)
+    monkeypatch.setattr(Bitmaps, "overlap_bounds", counting)
     template = " ".join(f"t{n}" for n in range(84))
     texts = [template + "".join(f" {doc}:{n}" for n in range(own_words)) for doc in range(20_000)]
     found = components(documents(spark, texts), strip_weight=2**15)
@@ -96,19 +102,56 @@ def test_many_documents_of_one_template_are_not_compared_in_all_pairs(
     assert len(texts) - groups <= compared.value < 200 * len(texts)
 
 
-def test_anthologies_of_the_same_texts_do_not_meet_once_for_each_text(spark, monkeypatch):
-    loaded, fill = spark.sparkContext.accumulator(0), Tile.__init__
+@pytest.fixture
+def tile_bytes(spark, monkeypatch) -> Accumulator:
+    """Counts all bytes that tiles get, for screening and for intersecting."""
+    loaded = spark.sparkContext.accumulator(0)
+    for step in (jaccard.screen, jaccard.spanning_links):
 
-    def counting(tile: Tile, sets: list[np.ndarray], percent: int) -> None:
-        loaded.add(sum(map(len, sets)))
-        fill(tile, sets, percent)
+        def counting(percent: int, rows: pa.Table, step=step) -> pa.Table:
+            loaded.add(rows.nbytes)
+            return step(percent, rows)
 
-    monkeypatch.setattr(Tile, "__init__", counting)
+        monkeypatch.setattr(jaccard, step.__name__, counting)
+    return loaded
+
+
+def patchworks(count: int) -> list[str]:
+    """Texts of 10 out of 60 passages each, which share rare shingles and yet do not link."""
+    chance, passages = random.Random(0), [prose(seed, 40) for seed in range(60)]
+    return [" ".join(chance.sample(passages, 10)) for _ in range(count)]
+
+
+def test_texts_that_only_share_passages_send_no_arrays_to_tiles(spark, tile_bytes):
+    found = components(documents(spark, patchworks(4000)))
+    assert len({component for _, _, component in found}) == 4000
+    # With arrays, each of a set's many seats would cost eight bytes a shingle.
+    assert 0 < tile_bytes.value < 16 * sum(size for _, size, _ in found)
+
+
+def test_no_pair_is_compared_twice(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    bounds = Bitmaps.overlap_bounds
+
+    def recording(bitmaps: Bitmaps, one: int, others: np.ndarray):
+        compared.add([frozenset(bitmaps.sizes[[one, other]].tolist()) for other in others])
+        return bounds(bitmaps, one, others)
+
+    monkeypatch.setattr(Bitmaps, "overlap_bounds", recording)
+    # No two sets have the same size, which therefore names them.
+    texts = [" ".join(text.split()[: 250 + i]) for i, text in enumerate(patchworks(150))]
+    texts += [prose(0, length) for length in range(410, 470)]
+    texts = list({len(shingle_set(text)): text for text in texts}.values())
+    assert components(documents(spark, texts), strip_weight=5000) == brute_force(texts)
+    assert len(compared.value) == len(set(compared.value)) > 1000
+
+
+def test_anthologies_of_the_same_texts_do_not_meet_once_for_each_text(spark, tile_bytes):
     parts = [prose(seed, 60) for seed in range(400)]
     texts = parts + [" ".join(parts[at:] + parts[:at][::-1]) for at in (0, 100, 200, 300)]
     found = components(documents(spark, texts))
     assert found == brute_force(texts) and found[-1][2] == 400
-    assert 0 < loaded.value < 4 * sum(size for _, size, _ in found)
+    assert 0 < tile_bytes.value < 4 * 8 * sum(size for _, size, _ in found)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
@@ -129,6 +172,7 @@ def test_bitmaps_never_bound_an_overlap_too_low(size):
     chance = np.random.default_rng(size)
     pool = chance.integers(0, 2**64, 3 * size, np.uint64)
     sets = [np.unique(chance.choice(pool, size)) for _ in range(40)]
-    bounds = Tile(sets, 75).overlap_bounds(0, np.arange(40))
+    bitmaps = Bitmaps(np.array([len(own) for own in sets]), list(map(bitmap_of, sets)))
+    bounds = bitmaps.overlap_bounds(0, np.arange(40))
     assert all(bound >= len(np.intersect1d(sets[0], own)) for bound, own in zip(bounds, sets))
     assert np.median(bounds) < 0.75 * len(sets[0])
