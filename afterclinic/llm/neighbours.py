@@ -1,18 +1,18 @@
 """Approximate nearest neighbours by cosine, through learned partitions.
 
-Every vector is filed under its most probable partition. A query goes to its several most probable
-ones, and all vectors there are ranked exactly. How many it needs depends on the data, so that is
-measured against brute force.
+Every vector is filed under its most probable partition, a leaf of a tree that grows with the table.
+A query goes to its several most probable ones, and all vectors there are ranked exactly. How many
+it needs depends on the data, so that is measured against brute force.
 
 Vectors are rows with a `vec_id` and an `embedding`. Those that are null, empty or zero, that hold
-null or non-finite components, whose id is null, or whose length is not the index's take no part.
-Repeated rows count once, and other columns are ignored.
+null or non-finite components, or whose id is null take no part. Vectors of every length are
+indexed, and compared with those of the same length. Repeated rows count once, and other columns are
+ignored.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -21,15 +21,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from afterclinic.llm.routing import Router, learn_router
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from afterclinic.llm.partition_tree import (
+    PartitionTree,
+    every_piece,
+    grow_tree,
+    is_kept_from_samples,
+    own_piece,
+    piece_count,
+    root_partition,
+)
+from afterclinic.llm.routing import unit_vectors
 from afterclinic.llm.support.hashing import ranges, run_starts
 from afterclinic.llm.support.skew import seeded_sample
 from afterclinic.llm.support.tables import read_json, store, write_json
+from afterclinic.operators.joins import join_lookup
 
-_SAMPLE_PER_PARTITION = 32
+_FIRST_BEAM = 64
 _ROWS_AT_ONCE = 128
-_MATCHES = "query_id long, vec_id long, score double, partition long"
+_MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 # Matrix products round differently from one row to the next, but by far less than this.
 _ROUNDING = 1e-12
@@ -37,40 +48,34 @@ _ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """Stored `vectors` with their `partition`, the `sizes` of those, and the way to them.
+    """Stored `vectors` with their `partition`, and the `tree` that leads to those.
 
     Attributes:
-        probes: The number of partitions that a query visits.
+        beam: The number of partitions that a query follows on its way down the tree.
+        probes: The number of partitions that it then visits.
         recall: The share of the trial queries' true neighbours that lie in their probed partitions.
-        block_values: About how many vector components each side of a task's comparison holds.
     """
 
     vectors: DataFrame
-    sizes: list[int]
-    router: Router
-    probes: int
-    recall: float
-    block_values: int
+    tree: PartitionTree
+    beam: int = _FIRST_BEAM
+    probes: int = _FIRST_BEAM
+    recall: float = 1.0
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PartitionIndex:
         """Open an index that `save` wrote, in this application or another."""
-        saved = read_json(spark, f"{path}/router")
-        router = Router(np.array(saved.pop("weights")), np.array(saved.pop("bias")))
-        return cls(spark.read.parquet(f"{path}/vectors"), router=router, **saved)
+        saved = read_json(spark, f"{path}/settings")
+        vectors, routers = (spark.read.parquet(f"{path}/{name}") for name in ("vectors", "routers"))
+        return cls(vectors, PartitionTree(routers, **saved.pop("tree")), **saved)
 
     def save(self, path: str) -> None:
-        """Write the index to a new folder, the router last, so that no partial index can load."""
+        """Write the index to a new folder, its settings last, so that no partial index can load."""
         store(self.vectors, f"{path}/vectors")
-        numbers = {
-            "weights": self.router.weights.tolist(),
-            "bias": self.router.bias.tolist(),
-            "sizes": self.sizes,
-            "probes": self.probes,
-            "recall": self.recall,
-            "block_values": self.block_values,
-        }
-        write_json(self.vectors.sparkSession, f"{path}/router", numbers)
+        store(self.tree.routers, f"{path}/routers")
+        tree = {"levels": self.tree.levels, "block_values": self.tree.block_values}
+        settings = {"tree": tree, "beam": self.beam, "probes": self.probes, "recall": self.recall}
+        write_json(self.vectors.sparkSession, f"{path}/settings", settings)
 
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
         """Each query's `k` nearest vectors found, or all if there are fewer, other than its own id.
@@ -79,134 +84,120 @@ class PartitionIndex:
             `query_id`, `rank` from 1, `vec_id` and `score`, the cosine in double precision. Ties go
             to the smaller id. No queries or no vectors give no rows.
         """
-        return self._nearest(queries, k, self.probes).drop("partition")
+        queries = _usable(queries)
+        visits = self.tree.visits(queries, self.beam, self.probes, at_least=k + 1)
+        return self._nearest(self.vectors, queries, visits, k)
 
     def exact_search(self, queries: DataFrame, k: int = 5) -> DataFrame:
-        """The same by brute force: every query visits every partition, block by block."""
-        return self._nearest(queries, k, self.router.partitions).drop("partition")
-
-    def _nearest(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """Large partitions are cut into slices, and their queries into blocks, to bound tasks."""
-        dimensions = len(self.router.weights)
-        # Whichever partitions a query visits, they must hold enough vectors besides its own.
-        enough = int(np.searchsorted(np.cumsum(sorted(self.sizes)), k + 1)) + 1
-        queries = _usable(queries).where(F.size("embedding") == dimensions)
-        routed = store(_routed(queries, self.router, max(probes, enough)))
-        visits = routed.withColumn("partition", F.explode("partition"))
-
-        rows = max(self.block_values // dimensions, 1)
+        """The same by brute force: every query meets every vector, block by block."""
+        queries, at_roots = _usable(queries), self.vectors.withColumn("partition", root_partition())
+        return self._nearest(at_roots, queries, queries.select("vec_id", root_partition()), k)
+
+    def _nearest(
+        self, stored: DataFrame, queries: DataFrame, visits: DataFrame, k: int
+    ) -> DataFrame:
+        """A query is sent once to each `shelf` of up to 16 sibling partitions that it visits.
+
+        Large shelves are cut into slices, and their queries into blocks, to bound tasks.
+        """
+        shelf = F.left("partition", F.length("partition") - 1).alias("shelf")
+        visits = visits.groupBy("vec_id", shelf).agg(F.collect_set("partition").alias("partitions"))
+        visits, stored = visits.join(queries, "vec_id"), stored.select("*", shelf)
         slices, blocks = (
-            F.lit(np.maximum(-(-np.array(sizes) // rows), 1))[F.col("partition")]
-            for sizes in (self.sizes, _sizes(visits, self.router))
+            rows.groupBy("shelf").agg(piece_count(self.tree.block_values).alias(name))
+            for rows, name in ((stored, "slices"), (visits, "blocks"))
         )
-        own = F.xxhash64("vec_id")
-        stored = self.vectors.withColumn("slice", F.pmod(own, slices))
-        stored = stored.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        visits = visits.withColumn("block", F.pmod(own, blocks))
-        visits = visits.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        cell = "partition", "slice", "block"
+        grid = store(slices.join(blocks, "shelf"))
+        stored = join_lookup(stored, grid, "shelf").withColumn("slice", own_piece("slices"))
+        visits = join_lookup(visits, grid, "shelf").withColumn("block", own_piece("blocks"))
+        stored = stored.withColumn("block", every_piece("blocks")).drop("slices", "blocks")
+        visits = visits.withColumn("slice", every_piece("slices")).drop("slices", "blocks")
+        cell = "shelf", "slice", "block"
         paired = visits.groupBy(*cell).cogroup(stored.groupBy(*cell))
-        matches = paired.applyInArrow(partial(_rerank, k), _MATCHES)
+        matches = paired.applyInArrow(partial(_search_shelf, k), from_arrow_schema(_MATCHES))
 
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = matches.withColumn("rank", F.dense_rank().over(nearest_first))
         best = ranked.where(F.col("rank") <= k).dropDuplicates(["query_id", "rank"])
-        return best.select("query_id", "rank", "vec_id", "score", "partition")
+        return best.select("query_id", "rank", "vec_id", "score")
 
 
 def build_index(
     vectors: DataFrame,
     target_recall: float = 0.96,
     k: int = 5,
+    partition_size: int = 256,
     sample_size: int = 10_000,
     trial_queries: int = 500,
     block_values: int = 2**20,
     seed: int = 0,
 ) -> PartitionIndex:
-    """Index all vectors of the commonest length, and choose the number of probes.
+    """Index all vectors, and choose the number of probes.
 
     Args:
         target_recall: The share of the trial queries' true `k` nearest that must be found.
-        sample_size: The bound on the seeded sample from which partitions are learnt. There is at
-            most one partition for every 32 of these, so raise it for finer partitions.
-        trial_queries: The bound on the further vectors, outside that sample, that are searched for
+        partition_size: About how many vectors a partition holds; at most the root of their number.
+        sample_size: The bound on the seeded sample from which each router is learnt.
+        trial_queries: The bound on the further vectors, outside all samples, that are searched for
             by brute force among all.
+        block_values: About how many vector components each side of a task's comparison holds.
     """
     usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable.where(F.size("embedding") == dimensions)
-
-    for_trials = F.pmod(F.hash("vec_id"), F.lit(4)) == 0
-    drawn = seeded_sample(usable.where(~for_trials), sample_size, seed, "vec_id").toArrow()
-    sample = np.unique(_units(_matrix(drawn, dimensions)), axis=0)
-    partitions = min(math.sqrt(count), len(sample) / _SAMPLE_PER_PARTITION)
-    router = learn_router(sample, int(math.log2(max(partitions, 1))), seed)
-
-    filed = store(_routed(usable, router, 1).withColumn("partition", F.col("partition")[0]))
-    sizes = _sizes(filed, router)
-    index = PartitionIndex(filed, sizes, router, router.partitions, 1.0, block_values)
-    trials = store(seeded_sample(filed.where(for_trials), trial_queries, seed, "vec_id"))
-    return _calibrated(index, trials, k, target_recall)
+    leaf_size = min(partition_size, math.sqrt(usable.count()))
+    tree, filed = grow_tree(usable, leaf_size, sample_size, block_values, seed)
+    trials = seeded_sample(usable.where(is_kept_from_samples()), trial_queries, seed, "vec_id")
+    return _calibrated(PartitionIndex(filed, tree), store(trials), k, target_recall)
 
 
 def _calibrated(index: PartitionIndex, trials: DataFrame, k: int, target: float) -> PartitionIndex:
     """Find at which probe each true neighbour of the trial queries would be met."""
-    partitions = index.router.partitions
-    truth = index._nearest(trials, k, partitions).select("query_id", "partition").collect()
-    if not truth:
-        return index
-    queries = trials.toArrow()
-    routes = index.router.likeliest(_units(_matrix(queries, len(index.router.weights))), partitions)
-    turns = dict(zip(queries["vec_id"].to_pylist(), np.argsort(routes, axis=1) + 1))
-    needed = np.array([turns[query][partition] for query, partition in truth])
-    probes = int(np.quantile(needed, target, method="higher"))
-    return replace(index, probes=probes, recall=float(np.mean(needed <= probes)))
+    truth = index.vectors.join(F.broadcast(index.exact_search(trials, k)), "vec_id")
+    truth, beam = store(truth.select(F.col("query_id").alias("vec_id"), "partition")), index.beam
+    while True:
+        visits = index.tree.visits(trials, beam, beam, at_least=k + 1)
+        met = truth.join(visits, ["vec_id", "partition"], "left").select("turn").collect()
+        if not met:
+            return index
+        turns = np.array([turn or math.inf for (turn,) in met])
+        if (probes := np.quantile(turns, target, method="higher")) < math.inf:
+            recall = float(np.mean(turns <= probes))
+            return replace(index, beam=beam, probes=int(probes), recall=recall)
+        beam *= 4
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: F.isnotnull(x) & (F.abs(x) < math.inf))
-    return rows.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0))
+    usable = rows.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0))
+    return store(usable.distinct())
 
 
-def _routed(vectors: DataFrame, router: Router, count: int) -> DataFrame:
-    """Add as `partition` the array of each vector's most probable partitions."""
-
-    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = router.likeliest(_units(_matrix(batch, len(router.weights))), count)
-            bounds = np.arange(len(batch) + 1) * chosen.shape[1]
-            yield batch.append_column("partition", pa.ListArray.from_arrays(bounds, chosen.ravel()))
-
-    return vectors.mapInArrow(route, "vec_id long, embedding array<double>, partition array<long>")
-
-
-def _sizes(filed: DataFrame, router: Router) -> list[int]:
-    counts = dict(filed.groupBy("partition").count().collect())
-    return [counts.get(partition, 0) for partition in range(router.partitions)]
+def _search_shelf(k: int, queries: pa.Table, stored: pa.Table) -> pa.Table:
+    """Rank each partition's vectors for the queries that visit it."""
+    wishes, found = queries["partitions"].combine_chunks(), [_MATCHES.empty_table()]
+    visitor, visited = pc.list_parent_indices(wishes), wishes.flatten()
+    for partition in visited.unique():
+        if len(members := stored.filter(pc.equal(stored["partition"], partition))):
+            visitors = queries.take(visitor.filter(pc.equal(visited, partition)))
+            found.append(_rerank(k, visitors, members))
+    return pa.concat_tables(found).combine_chunks()
 
 
 def _rerank(k: int, queries: pa.Table, stored: pa.Table) -> pa.Table:
-    """The `k` nearest of one slice of vectors to each of one block of queries."""
-    found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0), np.zeros(0, np.int64))]
-    if len(queries) and len(stored):
-        dimensions, partition = len(stored["embedding"][0]), stored["partition"][0].as_py()
-        ids, units = _first_of_equal(stored, dimensions, k + 1)
-        for start in range(0, len(queries), _ROWS_AT_ONCE):
-            block = queries.slice(start, _ROWS_AT_ONCE)
-            own_ids, own = block["vec_id"].to_numpy(), _units(_matrix(block, dimensions))
-            rough = np.where(own_ids[:, None] == ids, -np.inf, own @ units.T)
-            least = np.partition(rough, -min(k, len(ids)), axis=1)[:, [-min(k, len(ids))]]
-            query, match = np.nonzero(np.isfinite(rough) & (rough >= least - _ROUNDING))
-            score = _cosines(own, units, np.stack([query, match]))
-            order = np.lexsort((ids[match], -score, query))
-            _, rank = ranges(np.zeros(len(block), int), np.bincount(query, minlength=len(block)))
-            best = order[rank < k]
-            where = np.full(len(best), partition)
-            found.append((own_ids[query[best]], ids[match[best]], score[best], where))
-    columns = list(map(np.concatenate, zip(*found)))
-    return pa.table(columns, ["query_id", "vec_id", "score", "partition"])
+    """The `k` nearest of some vectors to each of some queries."""
+    (ids, units), found = _first_of_equal(stored, k + 1), []
+    for start in range(0, len(queries), _ROWS_AT_ONCE):
+        block = queries.slice(start, _ROWS_AT_ONCE)
+        own_ids, own = block["vec_id"].to_numpy(), unit_vectors(block)
+        rough = np.where(own_ids[:, None] == ids, -np.inf, own @ units.T)
+        least = np.partition(rough, -min(k, len(ids)), axis=1)[:, [-min(k, len(ids))]]
+        query, match = np.nonzero(np.isfinite(rough) & (rough >= least - _ROUNDING))
+        score = _cosines(own, units, np.stack([query, match]))
+        order = np.lexsort((ids[match], -score, query))
+        _, rank = ranges(np.zeros(len(block), int), np.bincount(query, minlength=len(block)))
+        best = order[rank < k]
+        found.append((own_ids[query[best]], ids[match[best]], score[best]))
+    return pa.table(list(map(np.concatenate, zip(*found))), schema=_MATCHES)
 
 
 def _cosines(own: np.ndarray, units: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -215,23 +206,12 @@ def _cosines(own: np.ndarray, units: np.ndarray, pairs: np.ndarray) -> np.ndarra
     return np.concatenate([(own[query] * units[match]).sum(axis=1) for query, match in pieces])
 
 
-def _first_of_equal(stored: pa.Table, dimensions: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+def _first_of_equal(stored: pa.Table, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and unit vectors, without the copies of a vector that ties would always rank too low."""
-    ids, matrix = stored["vec_id"].to_numpy(), _matrix(stored, dimensions)
-    rows = np.ascontiguousarray(matrix).view(f"V{matrix[0].nbytes}").ravel()
-    kind = np.unique(rows, return_inverse=True)[1]
+    ids, units = stored["vec_id"].to_numpy(), unit_vectors(stored)
+    kind = np.unique(units.view(f"V{units[0].nbytes}").ravel(), return_inverse=True)[1]
     order = np.lexsort((ids, kind))
     order = order[run_starts(kind[order], ids[order])]
     copies = np.bincount(kind[order])
     kept = order[ranges(np.zeros_like(copies), copies)[1] < most]
-    return ids[kept], _units(matrix[kept])
-
-
-def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
-    return np.asarray(pc.list_flatten(rows["embedding"])).reshape(-1, dimensions)
-
-
-def _units(matrix: np.ndarray) -> np.ndarray:
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    scaled = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    return ids[kept], units[kept]

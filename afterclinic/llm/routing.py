@@ -9,6 +9,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 GRAPH_NEIGHBOURS = 10
 _ROWS_AT_ONCE = 256
@@ -21,23 +23,33 @@ class Router:
     weights: np.ndarray
     bias: np.ndarray
 
-    @property
-    def partitions(self) -> int:
-        """The number of partitions."""
-        return len(self.bias)
+    @classmethod
+    def from_bytes(cls, data: bytes, dimensions: int) -> Router:
+        """The inverse of `to_bytes`."""
+        matrix = np.frombuffer(data, "<f8").reshape(dimensions + 1, -1)
+        return cls(matrix[:-1], matrix[-1])
 
-    def likeliest(self, units: np.ndarray, count: int) -> np.ndarray:
-        """Each vector's `count` most probable partitions, the most probable first."""
+    def to_bytes(self) -> bytes:
+        """The router as a value of a table."""
+        return np.vstack([self.weights, self.bias]).astype("<f8").tobytes()
+
+    def log_chances(self, units: np.ndarray) -> np.ndarray:
+        """Per vector and partition, the log probability that a neighbour of it lies there."""
         scores = units @ self.weights + self.bias
-        if count == 1:
-            return scores.argmax(axis=1)[:, None]
-        return np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        scores -= scores.max(axis=1, keepdims=True)
+        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+
+
+def unit_vectors(rows: pa.Table) -> np.ndarray:
+    """One or more rows' `embedding`, all of one length, as a matrix of vectors of norm 1."""
+    matrix = np.asarray(pc.list_flatten(rows["embedding"])).reshape(len(rows), -1)
+    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
+    scaled = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def learn_router(units: np.ndarray, levels: int, seed: int = 0) -> Router:
     """A router to `2 ** levels` partitions, from a sample of unit vectors."""
-    if levels == 0:
-        return Router(np.zeros((units.shape[1], 1)), np.zeros(1))
     units = units.astype(np.float32)
     neighbours = neighbour_graph(units)
     part = balanced_parts(units, neighbours, levels, seed)

@@ -20,10 +20,10 @@ def vectors_of(spark, embeddings, ids=None):
     return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": lists}))
 
 
-def clustered(count: int, spread: float) -> np.ndarray:
+def clustered(count: int, spread: float, clusters: int = 40) -> np.ndarray:
     chance = np.random.default_rng(0)
-    centres = chance.normal(size=(40, 16))
-    points = centres[chance.integers(40, size=count)] + spread * chance.normal(size=(count, 16))
+    centres = chance.normal(size=(clusters, 16))[chance.integers(clusters, size=count)]
+    points = centres + spread * chance.normal(size=(count, 16))
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
@@ -35,12 +35,42 @@ def true_neighbours(units: np.ndarray, step: int) -> list[tuple[int, int]]:
     return found
 
 
+def partition_sizes(index) -> dict[str, int]:
+    return dict(index.vectors.groupBy("partition").count().collect())
+
+
+def test_partitions_multiply_with_the_table_and_candidates_do_not(spark):
+    def measured(count: int) -> tuple[int, float]:
+        units = clustered(count, 0.2, clusters=count // 50)
+        vectors = vectors_of(spark, units)
+        index = build_index(vectors, partition_size=50, sample_size=1000)
+        queries, sizes = vectors.where("vec_id % 50 = 0"), partition_sizes(index)
+        found = {(row.query_id, row.vec_id) for row in index.search(queries).collect()}
+        truth = set(true_neighbours(units, 50))
+        assert index.tree.levels > 1 and len(found & truth) >= 0.9 * len(truth)
+        visits = index.tree.visits(queries, index.beam, index.probes, at_least=6).collect()
+        return len(sizes), sum(sizes[row.partition] for row in visits) / (count // 50)
+
+    (partitions, candidates), (more_partitions, more_candidates) = measured(4000), measured(16_000)
+    assert more_partitions > 3 * partitions and more_candidates < 1.5 * candidates
+
+
+def test_vectors_of_every_length_find_those_of_their_own(cluster_like):
+    units = clustered(300, 0.3)
+    embeddings = [*units, *units[:200, :8], [1.0, 0.0], [1.0, 1.0], [0.0, 1.0], [1.0]]
+    vectors = vectors_of(cluster_like, embeddings)
+    rows = build_index(vectors).search(vectors.where("vec_id % 50 = 0")).collect()
+    assert all(len(embeddings[row.query_id]) == len(embeddings[row.vec_id]) for row in rows)
+    assert sorted(row[:3] for row in rows)[50:] == [(500, 1, 501), (500, 2, 502)]
+
+
 @pytest.mark.parametrize(("spread", "most_probed"), [(0.3, 0.2), (100.0, 0.6)])
 def test_recall_is_high_with_a_part_of_the_partitions(spark, spread, most_probed):
     units = clustered(4000, spread)
     vectors = vectors_of(spark, units * np.arange(1, 4001)[:, None])
     index = build_index(vectors, sample_size=2000)
-    assert sum(index.sizes) == 4000 and index.probes <= most_probed * len(index.sizes)
+    sizes = partition_sizes(index)
+    assert sum(sizes.values()) == 4000 and index.probes <= most_probed * len(sizes)
     rows = index.search(vectors.where("vec_id % 50 = 0")).collect()
     truth = set(true_neighbours(units, 50))
     assert len({(row.query_id, row.vec_id) for row in rows} & truth) >= 0.9 * len(truth)
@@ -61,7 +91,7 @@ def test_blocks_and_a_hot_vector_leave_the_exact_search_exact(cluster_like):
 def test_thousands_of_near_ties_are_ranked_in_bounded_memory():
     chance = np.random.default_rng(0)
     copies = chance.normal(size=256) + 1e-9 * chance.normal(size=(2000, 256))
-    stored = pa.table({"vec_id": range(2000), "embedding": list(copies), "partition": [0] * 2000})
+    stored = pa.table({"vec_id": range(2000), "embedding": list(copies)})
     tracemalloc.start()
     try:
         matches = _rerank(5, stored[:128], stored)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
-import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -55,8 +54,8 @@ def test_a_saved_index_finds_the_same_neighbours(spark, cluster_like, tiny, tmp_
     built = build_index(read_table(spark, tiny, "embeddings"))
     built.save(f"{tmp_path}/index")
     loaded = PartitionIndex.load(cluster_like, f"{tmp_path}/index")
-    np.testing.assert_array_equal(loaded.router.weights, built.router.weights)
-    assert (loaded.sizes, loaded.probes, loaded.recall) == (built.sizes, built.probes, built.recall)
+    assert sorted(loaded.tree.routers.collect()) == sorted(built.tree.routers.collect()) != []
+    assert (loaded.beam, loaded.probes, loaded.recall) == (built.beam, built.probes, built.recall)
     assert found(loaded) == found(built) != []
 
 
