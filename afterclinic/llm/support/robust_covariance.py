@@ -2,8 +2,12 @@
 
 Starting from medians and quartiles, concentration steps (Rousseeuw and Van Driessen, 1999) replace
 a group's estimate by the mean and covariance of its nearest rows, for as long as that lowers the
-determinant. A least variance on the diagonal keeps the covariance invertible in tiny groups and for
-statistics that hardly vary (Boudt and others, 2020).
+determinant. A least variance on the diagonal keeps the covariance invertible for statistics that
+hardly vary (Boudt and others, 2020).
+
+A few rows cannot tell which of them is the odd one. Every group is therefore joined by imaginary
+rows that follow the estimate for the whole table and always belong to its support. Each real row
+takes a tenth off their number, so tiny groups rest on the whole table and large ones on themselves.
 
 Each step is one pass over all rows. Their moments are added up in thin shells of distance before
 the shuffle, so a group of any size comes down to a few thousand rows at most.
@@ -13,10 +17,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterclinic.llm.support.skew import join_salted
@@ -24,38 +29,49 @@ from afterclinic.llm.support.tables import store
 
 _SHELLS_PER_E_FOLD = 50
 _LEAST_GAIN = 0.01
+_POOLED_ROWS_LEFT = 0.9
 _NORMAL_QUARTILE_RANGE = 1.349
 _BROADCAST_GROUPS = 20_000
 
 
+@dataclass(frozen=True)
+class _Pool:
+    """The imaginary `rows` of an empty group, and their `moments`: mean elements and products."""
+
+    rows: float
+    moments: dict[str, float]
+
+    def joining(self, own_rows: Column) -> Column:
+        return self.rows * F.pow(_POOLED_ROWS_LEFT, own_rows)
+
+
 def with_robust_distances(
-    rows: DataFrame, member: str, least_spreads: Sequence[float], support: float
+    rows: DataFrame,
+    member: str,
+    least_spreads: Sequence[float],
+    support: float,
+    pooled_rows: float = 20,
 ) -> DataFrame:
-    """Add each row's squared Mahalanobis `distance` from the estimate for its group.
+    """Add each row's squared Mahalanobis `distance` from its group's estimate, and its `log_det`.
 
     Args:
         rows: A stored table with a non-null `group`, and `x`: an array of numbers, or null for rows
             that take no part and get no distance.
         member: A column that varies within groups, by which large ones are spread over tasks.
         least_spreads: The least standard deviation of each element of `x`.
-        support: The share of a group's rows on which its estimate rests.
+        support: The share of a group's real and imaginary rows on which its estimate rests.
+        pooled_rows: The number of imaginary rows before any real one has lowered it.
     """
     size = len(least_spreads)
     points = rows.where(F.isnotnull("x")).select("group", "x", member)
-    estimates = store(_first_estimates(points, least_spreads))
-    groups = moving = estimates.count()
-    settled = [estimates.limit(0)]
-    while moving:
-        placed = _with_distances(points, estimates, moving, member, size, "inner")
-        stepped = store(_concentrate(placed, least_spreads, support))
-        # Only a group that gains goes on, and the least variance bounds the gains, so all stop.
-        gains = F.col("log_det") < F.col("log_det_before") - _LEAST_GAIN
-        settled.append(stepped.where(~gains).select(estimates.columns))
-        estimates = stepped.where(gains).select(estimates.columns)
-        moving = estimates.count()
-    estimates = reduce(DataFrame.union, settled)
+    pool = _Pool(0, dict.fromkeys(_moments(size), 0.0))
+    as_one = points.withColumn("group", F.lit(""))
+    whole, _ = _estimates(as_one, member, least_spreads, support, pool)
+    if moments := whole.select(*pool.moments).collect():
+        pool = _Pool(pooled_rows, moments[0].asDict())
+    estimates, groups = _estimates(points, member, least_spreads, support, pool)
     placed = _with_distances(rows, estimates, groups, member, size, "left")
-    return placed.select(*rows.columns, "distance")
+    return placed.select(*rows.columns, "distance", "log_det")
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -75,16 +91,42 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-def _first_estimates(points: DataFrame, least_spreads: Sequence[float]) -> DataFrame:
-    size = len(least_spreads)
-    quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75]) for i in range(size)]
-    weights = [
-        1 / (((own[2] - own[0]) / _NORMAL_QUARTILE_RANGE) ** 2 + least**2)
-        for own, least in zip(quartiles, least_spreads)
-    ]
+def _moments(size: int) -> dict[str, str]:
+    """SQL for the elements of `x` and their products, by name."""
+    pairs = combinations_with_replacement(range(size), 2)
+    products = {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in pairs}
+    return {f"m{i}": f"x[{i}]" for i in range(size)} | products
+
+
+def _estimates(
+    points: DataFrame, member: str, least_spreads: Sequence[float], support: float, pool: _Pool
+) -> tuple[DataFrame, int]:
+    """Every group's estimate, and how many there are."""
+    estimates, settled = store(_first_estimates(points, least_spreads, pool)), []
+    groups = moving = estimates.count()
+    while moving or not settled:
+        placed = _with_distances(points, estimates, moving, member, len(least_spreads), "inner")
+        stepped = store(_concentrate(placed, least_spreads, support, pool))
+        # Only a group that gains goes on, and the least variance bounds the gains, so all stop.
+        gains = F.col("log_det") < F.col("log_det_before") - _LEAST_GAIN
+        settled.append(stepped.where(~gains))
+        estimates = stepped.where(gains)
+        moving = estimates.count()
+    return reduce(DataFrame.union, settled), groups
+
+
+def _first_estimates(points: DataFrame, least_spreads: Sequence[float], pool: _Pool) -> DataFrame:
+    size, centre, weights = len(least_spreads), [], []
+    own = F.count("*") / (F.count("*") + pool.joining(F.count("*")))
+    for i, least in enumerate(least_spreads):
+        quartiles = F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75])
+        spread = (quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE
+        mean, square = pool.moments[f"m{i}"], pool.moments[f"m{i}_{i}"]
+        centre.append(own * quartiles[1] + (1 - own) * mean)
+        weights.append(1 / (own * spread**2 + (1 - own) * (square - mean**2) + least**2))
     diagonal = [weights[i] if i == j else F.lit(0.0) for i, j in product(range(size), repeat=2)]
     return points.groupBy("group").agg(
-        F.array([own[1] for own in quartiles]).alias("centre"),
+        F.array(centre).alias("centre"),
         F.array(diagonal).alias("precision"),
         F.lit(math.inf).alias("log_det"),
     )
@@ -105,25 +147,25 @@ def _with_distances(
     return joined.withColumn("distance", F.expr(" + ".join(terms)))
 
 
-def _concentrate(placed: DataFrame, least_spreads: Sequence[float], support: float) -> DataFrame:
+def _concentrate(
+    placed: DataFrame, least_spreads: Sequence[float], support: float, pool: _Pool
+) -> DataFrame:
     """Each group's estimate from its nearest rows. Those in the last shell needed count in part."""
     size = len(least_spreads)
-    pairs = list(combinations_with_replacement(range(size), 2))
-    moments = {f"m{i}": f"x[{i}]" for i in range(size)}
-    moments |= {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in pairs}
     shell = F.floor(_SHELLS_PER_E_FOLD * F.log1p("distance")).alias("shell")
     shells = placed.groupBy("group", F.col("log_det").alias("log_det_before"), shell).agg(
         F.count("*").alias("n"),
-        *[F.expr(f"sum({term}) AS {name}") for name, term in moments.items()],
+        *[F.expr(f"sum({term}) AS {name}") for name, term in _moments(size).items()],
     )
     group = Window.partitionBy("group")
-    wanted = F.ceil(support * F.sum("n").over(group))
+    real = F.sum("n").over(group)
+    imaginary = pool.joining(real)
+    wanted = F.greatest(F.ceil(support * real - (1 - support) * imaginary), F.lit(0))
     nearer = F.sum("n").over(group.orderBy("shell")) - F.col("n")
-    weight = F.least((wanted - nearer) / F.col("n"), F.lit(1.0)) / wanted
-    inner = shells.withColumn("weight", weight).where(F.col("weight") > 0)
-    means = inner.groupBy("group", "log_det_before").agg(
-        *[F.expr(f"sum(weight * {name}) AS {name}") for name in moments]
-    )
+    needed = F.greatest(F.least((wanted - nearer) / F.col("n"), F.lit(1.0)), F.lit(0.0))
+    shares = {"weight": needed / (wanted + imaginary), "pooled": imaginary / (wanted + imaginary)}
+    mixed = [f"sum(weight * {m}) + max(pooled) * {x}D AS {m}" for m, x in pool.moments.items()]
+    means = shells.withColumns(shares).groupBy("group", "log_det_before").agg(*map(F.expr, mixed))
 
     # The nearest part of a normal distribution has less than the whole's covariance by this factor.
     consistency = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
@@ -134,7 +176,7 @@ def _concentrate(placed: DataFrame, least_spreads: Sequence[float], support: flo
     )
     centre = F.array([F.col(f"m{i}") for i in range(size)]).alias("centre")
     inverse = F.inline(F.array(F.expr(_inverse(f"array({covariance})", size))))
-    return means.select("group", "log_det_before", centre, inverse)
+    return means.select("*", centre, inverse)
 
 
 def _inverse(matrix: str, size: int) -> str:

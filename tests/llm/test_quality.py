@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+import string
+import unicodedata
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from afterclinic.llm.quality_classifier import fit_rule_ensemble
+from afterclinic.llm.quality_classifier import RuleEnsemble, fit_rule_ensemble
 from afterclinic.llm.quality_rules import judge_quality
 from afterclinic.llm.support import robust_covariance
 from afterclinic.llm.support.robust_covariance import (
@@ -18,9 +21,12 @@ from afterclinic.llm.support.robust_covariance import (
     chi_square_quantile,
     with_robust_distances,
 )
+from afterclinic.llm.support.trees import Condition
 from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_python, with_clashes, words_of
 
 LABELS = "doc_id long, quality int"
+# A normal distribution in the plane has this many times the covariance of its inner three quarters.
+CONSISTENCY = 0.75 / (0.75 - 0.25 * math.log(4))
 
 # Ways to spoil a text on purpose.
 SPOILERS = [
@@ -46,6 +52,47 @@ def plain_counts(text: str | None) -> tuple:
     )
 
 
+def plain_statistics(text: str | None) -> list[float]:
+    words = words_of(text)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    chars = "".join(words)
+    ratios = [
+        (len(chars), words),
+        (len(set(words)), words),
+        (len(words), lines),
+        (len(lines) - len(set(lines)), lines),
+        (sum(char in "#*$%&|<>" for char in chars), chars),
+        (sum(unicodedata.category(char) == "Lu" for char in chars), chars),
+        (sum(char in string.digits for char in chars), chars),
+        (sum(char in string.punctuation for char in chars), chars),
+    ]
+    return [len(words), *[part / max(len(whole), 1) for part, whole in ratios]]
+
+
+def plain_score(model: RuleEnsemble, text: str | None) -> float:
+    statistics, log_odds = plain_statistics(text), model.intercept
+    for rule, weight in model.weights.items():
+        log_odds += weight * all((statistics[c.feature] > c.threshold) == c.above for c in rule)
+    return 1 / (1 + math.exp(-log_odds))
+
+
+def test_rules_on_every_statistic_score_as_in_plain_python(spark):
+    chance, pieces = random.Random(0), ["a ", "bc ", "Á", "7", "é#\n", "😀|\t", "\n", ".", " \r\n"]
+    texts = ["".join(chance.choices(pieces, k=n)) for n in range(150)] + ODD_TEXTS
+
+    def condition(feature: int) -> Condition:
+        # Every threshold is some text's own value, so ties occur.
+        threshold = float(plain_statistics(chance.choice(texts))[feature])
+        return Condition(feature, threshold, chance.random() < 0.5)
+
+    rules = [tuple(map(condition, chance.sample(range(9), 1 + n % 3))) for n in range(60)]
+    model = RuleEnsemble(0.3, {rule: chance.gauss(0, 0.5) for rule in rules})
+    rows = model.score(documents(spark, texts)).orderBy("doc_id").collect()
+    expected = [plain_score(model, text) for text in texts]
+    assert [row.score for row in rows] == pytest.approx(expected, rel=1e-12)
+    assert [row.predicted for row in rows] == [score >= 0.5 for score in expected]
+
+
 def test_a_few_rules_classify_held_out_texts(spark):
     quality = [int(i % 4 > 0) for i in range(800)]
     texts = [prose(i, 40 + i % 90) for i in range(800)]
@@ -63,6 +110,7 @@ def test_a_few_rules_classify_held_out_texts(spark):
     rows = model.score(with_clashes(documents(spark, odd, [None] * len(odd)))).collect()
     assert len(rows) == len(odd) and len({(row.text, row.score) for row in rows}) == len(odd) // 2
     assert all(0 < row.score < 1 and row.n_words == "own" for row in rows)
+    assert [row.score for row in rows] == pytest.approx([plain_score(model, r.text) for r in rows])
 
 
 @pytest.mark.parametrize(("labels", "predicted"), [([], 1), ([(0, 0)], 0), ([(0, 1)], 1)])
@@ -93,10 +141,37 @@ def test_what_is_odd_depends_on_the_source(spark):
     sources = [None] * 60 + ["headlines"] * 41 + ["twins"] * 2
     ids = [None, *range(1, 102), 101]
     rows = judge_quality(documents(spark, texts, ids, sources)).orderBy("doc_id").collect()
-    expected = [True] * 48 + [False] * 12 + [True] * 40 + [False, True, True]
+    expected = [True] * 48 + [False] * 12 + [True] * 40 + [False] * 3
     assert [row.kept for row in rows] == expected
 
 
+def test_garbage_is_rejected_in_groups_of_any_size(spark):
+    sources = [str(size) for size in [*range(1, 13), 60] for _ in range(size)]
+    spoilt = [sources.index(source) == i for i, source in enumerate(sources)]
+    texts = [SPOILERS[1](prose(i, 150)) if bad else prose(i, 150) for i, bad in enumerate(spoilt)]
+    rows = judge_quality(documents(spark, texts, sources=sources)).orderBy("doc_id").collect()
+    assert [not row.kept for row in rows] == spoilt and not any(row.base_failed for row in rows)
+
+
+def test_determinants_are_those_of_the_best_of_all_subsets(spark):
+    chance = np.random.default_rng(0)
+    groups = chance.normal(size=(60, 12, 2)) @ chance.normal(size=(60, 2, 2))
+    for number, points in enumerate(groups):
+        points[: 1 + number % 3] += 15
+
+    def least_log_det(points: np.ndarray) -> float:
+        subsets = np.array([np.cov(own, rowvar=False, ddof=0) for own in combinations(points, 9)])
+        return np.log(np.linalg.det(CONSISTENCY * subsets + 0.5**2 * np.eye(2))).min()
+
+    names = np.repeat(np.arange(60), 12).astype(str)
+    table = pa.table({"id": range(720), "group": names, "x": list(groups.reshape(-1, 2))})
+    rows = with_robust_distances(spark.createDataFrame(table), "id", [0.5] * 2, 0.75, pooled_rows=0)
+    found = np.array([row.log_det for row in rows.orderBy("id").collect()[::12]])
+    excess = found - list(map(least_log_det, groups))
+    # Concentration steps from one start can end in a local minimum.
+    assert excess.min() > -1e-9 and np.mean(excess < 1e-9) >= 0.7 and excess.max() < 0.5
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
@@ -116,8 +191,7 @@ def test_the_estimate_resists_a_cluster_of_outliers(cluster_like, monkeypatch):
         inner = points[np.argsort(distances)[:2250]]
         centred, covariance = points - inner.mean(axis=0), np.cov(inner.T, bias=True)
         distances = np.einsum("ij,jk,ik->i", centred, np.linalg.inv(covariance), centred)
-    consistency = 0.75 / (0.75 - 0.25 * math.log(4))
-    assert np.median(found * consistency / distances) == pytest.approx(1, abs=0.02)
+    assert np.median(found * CONSISTENCY / distances) == pytest.approx(1, abs=0.02)
     outlying = found > chi_square_quantile(0.999, 2)
     assert outlying[:300].all() and outlying[300:].mean() < 0.005
 
