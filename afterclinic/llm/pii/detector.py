@@ -37,7 +37,7 @@ _OTHER_CUES = (
 
 # Forms of a value: a date, a span of years, grouped thousands, a decimal, a clock time, pairs of
 # hexadecimal digits, a North American number, a trunk prefix, an area code, a card issuer's prefix,
-# an IPv6 group or gap, a spelt-out sign, a bare "at", and a common top-level domain.
+# the first group of an IPv6 range in use, a spelt-out sign, a bare "at", and a common domain.
 _SHAPES = [
     r"^(?:(?:19|20)\d\d[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)\b",
     r"^\(?(?:1[89]|20)\d\d ?[/-] ?(?:1[89]|20)\d\d$",
@@ -49,7 +49,7 @@ _SHAPES = [
     r"^\(?0",
     r"\(\d{2,5}\)",
     r"^(?:4|5[1-5]|3[47]|6011)",
-    r"::|\p{XDigit}{4}:",
+    r"^(?i:[23]\p{XDigit}|f[c-f])\p{XDigit}{2}:",
     r"[\[({<]\D|@| (?i:dot) ",
     r" (?i:at) ",
     r"(?i)\b(?:com|org|net|edu|gov|io|de|fr|es|uk)$",

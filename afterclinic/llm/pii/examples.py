@@ -1,7 +1,7 @@
 """Annotated training texts made from templates, for users who have no annotated texts of their own.
 
 Every value is random. In a template, `#` is any digit, `N` a digit from 2 to 9, `H` a hexadecimal
-digit, `~` a letter, and a final `L` the Luhn check digit.
+digit, `X` a letter from a to f in either case, `~` a letter, and a final `L` the Luhn check digit.
 """
 
 from __future__ import annotations
@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from afterclinic.llm.pii.spans import KINDS, passes_luhn
 from afterclinic.llm.support.columns import let, with_fields
 
-_PLACEHOLDERS = {"#": digits, "N": digits[2:], "H": digits + "abcdef", "~": ascii_lowercase}
+_PLACEHOLDERS = {
+    "#": digits,
+    "N": digits[2:],
+    "H": digits + "abcdef",
+    "X": "abcdefABCDEF",
+    "~": ascii_lowercase,
+}
 _PLAIN_LEADS = ["", "and then ", "see ", "with ", "as in\n", "it was ", "also, "]
 _TAILS = ["", ".", ", thanks", " today", "\nRegards", " or so", " and more"]
 
@@ -118,11 +124,16 @@ _FAMILIES: list[tuple[str | None, list[str], list[str]]] = [
         ],
     ),
     (None, ["it is ", "we ", *_PLAIN_LEADS], ["~~~~~~ at ~~~~~~.com", "~~~ at ~~~~.~~~~~"]),
+    (
+        None,
+        ["use ", "return ", "from ", "x = ", "items[", *_PLAIN_LEADS],
+        ["X::X", "XXXX::XXX", "XXX::XXXX", "XX::XXX::XX", "::XXX", "X##::XXX", "#::#", "::#"],
+    ),
 ]
 
 
 def template_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
-    """Short texts with one value or look-alike each, as `text` and true `spans`."""
+    """Short texts with one value or look-alike each, as `text`, true `spans` and `template`."""
 
     def pick(options: Column, purpose: Column | str) -> Column:
         draw = F.xxhash64(F.lit(seed), "id", F.lit(purpose))
@@ -146,13 +157,14 @@ def template_examples(spark: SparkSession, count: int = 6000, seed: int = 0) ->
         for kind, leads, templates in _FAMILIES
     ]
     chosen = with_fields(spark.range(count), pick(F.array(families), "family"))
-    lead, value = pick(F.col("leads"), "lead"), fill(pick(F.col("templates"), "template"))
-    filled = with_fields(chosen, F.struct(lead.alias("lead"), value.alias("value")))
+    lead, template = pick(F.col("leads"), "lead"), pick(F.col("templates"), "template")
+    filled = with_fields(chosen, F.struct(lead.alias("lead"), fill(template).alias("value")))
     start = F.length("lead")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
     return filled.select(
         F.concat("lead", "value", pick(F.lit(_TAILS), "tail")).alias("text"),
         F.when(F.isnotnull("kind"), F.array(span)).otherwise(F.array()).alias("spans"),
+        template.alias("template"),
     )
 
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from afterclinic.llm.pii.detector import fit_detector
+from afterclinic.llm.pii.detector import _CUES, _OTHER_CUES, _SHAPES, Detector, fit_detector
 from afterclinic.llm.pii.examples import template_examples
-from afterclinic.llm.pii.spans import candidates, span_of
+from afterclinic.llm.pii.spans import _GENERATORS, CONTEXT_CHARS, KINDS, candidates, span_of
+from afterclinic.llm.support.trees import sigmoid
 from tests.llm.corpus import ODD_TEXTS, documents, runs_python, with_clashes
 
 
@@ -18,9 +21,13 @@ def digits(value: str) -> list[int]:
     return [int(digit) for digit in re.findall("[0-9]", value)]
 
 
-def is_card(value: str) -> bool:
+def has_check_digit(value: str) -> bool:
     total = sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits(value)[::-1]))
-    return 13 <= len(digits(value)) <= 19 and total % 10 == 0
+    return total % 10 == 0
+
+
+def is_card(value: str) -> bool:
+    return 13 <= len(digits(value)) <= 19 and has_check_digit(value)
 
 
 PLAIN_RULES = [
@@ -40,6 +47,47 @@ def plain_spans(text: str | None) -> list[tuple[int, int, int]]:
     ]
 
 
+def plain_features(kind: str, value: str, before: str, after: str) -> list[float]:
+    def has(pattern: str, text: str) -> bool:
+        return bool(regex.search(pattern, text))
+
+    groups, parts = [len(own) for own in re.findall("[0-9]+", value)], re.sub(r"[][()]", "", value)
+    cues = _CUES[kind], _OTHER_CUES
+    return [
+        *[kind == name for name in KINDS],
+        *[has(shape, value) for shape in _SHAPES],
+        *[len(re.findall(f"[{own}]", value)) for own in ("0-9", "A-Za-z", " ", ".", "/-", ":")],
+        len(groups),
+        min(groups, default=0),
+        max(groups, default=0),
+        bool(groups) and has_check_digit(value),
+        [part.isdigit() and int(part) < 256 for part in parts.split(".")] == [True] * 4,
+        *[has(rf"(?i)\b(?:{words})\b\W*+(?:\w++\W*+){{0,2}}$", before) for words in cues],
+        has(r"[\p{L}\p{Sc}\d#=_/.-]\Z", before),
+        has(r"^(?:[\p{L}\d%_]|[./-]\w| ?\p{Sc})", after),
+    ]
+
+
+def plain_detection(detector: Detector, text: str) -> list[tuple[int, int, int]]:
+    proposed = plain_spans(text)
+    for kind, pattern in _GENERATORS:
+        gaps = regex.split(pattern, text)
+        for match, before, after in zip(regex.finditer(pattern, text), gaps, gaps[1:]):
+            context = before[-CONTEXT_CHARS:], after[:CONTEXT_CHARS]
+            features = np.array([plain_features(kind, match[0], *context)], float)
+            (total,) = sum(tree.predict(features) for tree in detector.trees)
+            chance = sigmoid(detector.intercept + detector.slope * total)
+            if chance >= detector.thresholds[KINDS.index(kind)]:
+                proposed.append((KINDS.index(kind), *match.span()))
+
+    def lies_within_another(i: int, start: int, end: int) -> bool:
+        around = [(j, a, b) for j, (_, a, b) in enumerate(proposed) if a <= start and end <= b]
+        return any(j < i or b - a > end - start for j, a, b in around)
+
+    added = [span for i, span in enumerate(proposed) if not lies_within_another(i, *span[1:])]
+    return sorted({*plain_spans(text), *added})
+
+
 @pytest.fixture(scope="module")
 def detector(spark):
     return fit_detector(template_examples(spark))
@@ -57,6 +105,25 @@ def test_certain_spans_agree_with_plain_patterns_and_always_stay(spark, detector
     assert all(row.spans == sorted(set(row.spans)) for row in rows)
 
 
+def test_added_spans_agree_with_plain_python(spark, detector):
+    chance = random.Random(0)
+    pieces = [row.text for row in template_examples(spark, 600, seed=2).collect()]
+    texts = [chance.choice(["", " ", " 😀\n"]).join(chance.sample(pieces, 4)) for _ in range(250)]
+    rows = detector.detect(documents(spark, texts)).orderBy("doc_id").collect()
+    expected = [plain_detection(detector, text) for text in texts]
+    assert [list(map(tuple, row.spans)) for row in rows] == expected
+    assert sum(len(row.spans) - len(row.certain_spans) for row in rows) > 200
+
+
+def test_formats_that_were_held_out_whole_are_mostly_judged_right(spark):
+    examples, held_out = template_examples(spark), F.crc32("template") % 4 == 0
+    unseen = examples.where(held_out).withColumnRenamed("spans", "truth")
+    rows = fit_detector(examples.where(~held_out)).detect(unseen).collect()
+    added = [span in row.truth for row in rows for span in {*row.spans} - {*row.certain_spans}]
+    found = [span in row.spans for row in rows for span in row.truth]
+    assert np.mean(added) >= 0.9 and np.mean(found) >= 0.8
+
+
 def test_context_and_format_decide_what_is_redacted(spark, detector):
     expected = {
         "😀 kim [at] example [dot] org wrote": "😀 [EMAIL] wrote",
@@ -67,6 +134,7 @@ def test_context_and_format_decide_what_is_redacted(spark, detector):
         "seen at 192[.]0[.]2[.]17.": "seen at [IP].",
     }
     expected |= {text: text for text in ["On 2024-03-15 at 10:30:45, pi was 3.14159265", "", None]}
+    expected |= {code: code for code in ["a::b", "call Face::add(x[1::2], f64::E, ::dec)"]}
     found = detector.detect(with_clashes(documents(spark, list(expected), [None] * len(expected))))
     assert {row.text: row.redacted for row in found.collect()} == expected
     assert not runs_python(found)
