@@ -46,8 +46,24 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of copies. Null and empty texts all stay."""
-    return JaccardJoin().deduplicate(docs.select(COLUMNS))
+    """Keep the row with the least id of each group of copies. Null and empty texts all stay.
+
+    Line dedup leaves of a near copy just the lines in which it differs, and those no longer look
+    like a copy. Documents are therefore compared both as they are and as the folder has them.
+    """
+    join = JaccardJoin()
+    originals = join.components(_before_line_dedup(docs, read_table(spark, sf_dir, "documents")))
+    fragments = store(originals.where(F.col("doc_id") > F.col("component_id")).select("doc_id"))
+    return join.deduplicate(docs.select(COLUMNS)).join(fragments, "doc_id", "left_anti")
+
+
+def _before_line_dedup(docs: DataFrame, corpus: DataFrame) -> DataFrame:
+    """The rows of the corpus that have the id of one of the documents, and all of its lines."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    left = docs.select(F.col("doc_id").alias("own_id"), lines.alias("own_lines")).distinct()
+    has_all = F.size(F.array_except("own_lines", lines)) == 0
+    is_original = (F.col("doc_id") == F.col("own_id")) & has_all
+    return corpus.select("doc_id", "text").join(left, is_original, "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

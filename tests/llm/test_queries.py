@@ -152,6 +152,7 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     labels = pa.table({"doc_id": range(60), "quality": [1] * 40 + [0] * 20})
     pq.write_table(labels, tmp_path / "labels.parquet")
     docs, kept = documents(spark, [*texts, good[3], *ODD_TEXTS], ids), []
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == documents(spark, []).dtypes
         docs = store(stage(spark, with_clashes(docs), str(tmp_path)))
@@ -165,6 +166,48 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert packed == mixed
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_on_its_own_with_null_empty_and_very_long_texts(spark, tmp_path, name):
+    long, good = prose(0, 60_000, vocabulary=10**9), [prose(seed, 150) for seed in range(1, 31)]
+    # The last texts are spoilt on purpose.
+    texts = [None, "", None, "", long, long, *good, *[text.replace(" ", "### ") for text in good]]
+    docs = documents(spark, texts)
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+    labels = pa.table({"doc_id": range(66), "quality": [1] * 36 + [0] * 30})
+    pq.write_table(labels, tmp_path / "labels.parquet")
+    rows = dict(corpus_pipeline.STAGES)[name](spark, with_clashes(docs), str(tmp_path)).collect()
+
+    if name == "packing":
+        tokens = [sum(row.n_tokens for row in rows if row.doc_id == i) for i in range(6)]
+        assert tokens == [1, 1, 1, 1, 60_001, 60_001]
+        return
+    copies = Counter(row.doc_id for row in rows)
+    expected = {
+        "quality_classifier": [[1, 1, 1, 1, 1, 1]],
+        "line_dedup": [[1, 1, 1, 1, 1, 0]],
+        "jaccard_join": [[1, 1, 1, 1, 1, 0]],
+        "source_mixing": [[0, 0, 0, 0, 1, 2], [0, 0, 0, 0, 2, 1]],
+    }
+    assert [copies[i] for i in range(6)] in expected[name]
+    assert all(row.text == texts[row.doc_id] for row in rows)
+
+
+def test_of_each_group_of_near_copies_one_is_left_and_no_fragment(spark, sample):
+    docs, kept = queries.read_table(spark, sample, "documents"), []
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = store(stage(spark, docs, sample))
+        kept.append(docs.toArrow())
+    groups = stated(queries.NEAR_DUPLICATES_SQL, documents=kept[0])["component_id"].to_pylist()
+    deduplicated, survivors = (set(rows["doc_id"].to_pylist()) for rows in kept[1:])
+    assert survivors == deduplicated & set(groups) and len(deduplicated - survivors) > 5
+
+
+def test_texts_that_are_not_the_folders_are_judged_by_themselves(spark, tmp_path):
+    pq.write_table(documents(spark, ["same"] * 2).toArrow(), tmp_path / "documents.parquet")
+    docs = documents(spark, ["one text", "another text"])
+    assert corpus_pipeline.keep_one_of_near_copies(spark, docs, str(tmp_path)).count() == 2
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, tiny, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(table(tiny, name)[:0], tmp_path / f"{name}.parquet")
