@@ -12,7 +12,7 @@ from afterclinic.operators.activity import against_schedule, credit_log
 from afterclinic.operators.roster import roster_accounts
 from afterclinic.operators.slots import is_clinic_hour, scheduled_parts
 from afterclinic.sources.extracts import Extracts, Source
-from afterclinic.sources.increments import RunningTotals, replace_keys
+from afterclinic.sources.increments import RunningTotals, replace_keys, upsert
 from afterclinic.sources.stored import StoredTable, by_day, by_month
 from afterclinic.sources.workspace import job_folder
 from afterclinic.streaming.runner import CATCH_UP, Pace, consume
@@ -26,31 +26,28 @@ def stream_active_minutes(
 ) -> DataFrame:
     """Each roster provider's active minutes per clock hour and type, kept current.
 
-    Each batch appends its whole seconds, so an hour may have several stored rows until they are
-    folded. They are added up, and only then truncated to minutes, when the table is read.
+    The table has one row per provider, hour and type. A batch upserts the hours that it changes,
+    and rewrites only the days that held one of them. Rows also keep their `active_seconds`, so that
+    late ones add to those and not to truncated minutes.
     """
     output = output or job_folder(spark, "active_minutes", source)
-    key = ["prov_id", "day", "hour", "activity_type"]
+    key = ["prov_id", "hour_start", "activity_type"]
+    hours = StoredTable(spark, output, by_day("hour_start"))
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(F.sum("active_seconds").alias("active_seconds"))
-
-    hours = RunningTotals(StoredTable(spark, output, by_month("day")), key, add_up)
+        totals = rows.groupBy(key).agg(F.sum("active_seconds").alias("active_seconds"))
+        return totals.withColumn("active_minutes", truncated_minutes(F.col("active_seconds")))
 
     def store(log: DataFrame, batch: int) -> None:
-        if not hours.table.has_batch(batch):
-            accounts = roster_accounts(Extracts(spark, source))
-            hours.add(credit_log(log, accounts, "activity_type"), batch=batch)
+        if not hours.has_batch(batch):
+            credited = credit_log(log, roster_accounts(Extracts(spark, source)), "activity_type")
+            timed = credited.withColumn("hour_start", hour_start("day", "hour"))
+            upsert(hours, timed, key, add_up, batch=batch)
 
     log = Extracts(spark, source).stream("activity_log", pace.files_per_batch)
     typed = log.select(*LOG_FACTS, activity_type("workspace").alias("activity_type"))
     consume(typed, store, output, pace)
-    return hours.read().select(
-        "prov_id",
-        hour_start("day", "hour").alias("hour_start"),
-        "activity_type",
-        truncated_minutes(F.col("active_seconds")).alias("active_minutes"),
-    )
+    return hours.read().select(*key, "active_minutes")
 
 
 def stream_outside_hours_alerts(

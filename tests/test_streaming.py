@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from afterclinic.catalog import QUERIES
 from afterclinic.sources.schemas import COLUMNS
 from afterclinic.sources.stored import StoredTable
 from afterclinic.streaming.accounts import stream_log_dedup, stream_work_sessions
-from afterclinic.streaming.activity import stream_outside_hours_alerts
+from afterclinic.streaming.activity import stream_active_minutes, stream_outside_hours_alerts
 from afterclinic.streaming.closure_status import stream_closure_status
 from afterclinic.streaming.runner import Pace
 from tests.compare import assert_same_rows, specified
@@ -141,6 +142,21 @@ def test_a_stream_without_files_gives_an_empty_table_and_goes_on_later(after_loa
     assert rows_of(after_load(stream_log_dedup), "kept_rows") == [(1,)]
 
 
+def test_other_engines_read_one_row_per_hour_and_untouched_days_stay(after_load, tmp_path):
+    def files_of(day: str) -> set[Path]:
+        return set((tmp_path / "out" / f"stored_day={day}").glob("part-*"))
+
+    monday, tuesday = logged("2024-01-08 20:00", 1, 100), logged("2024-01-09 20:00", 1, 60)
+    after_load(stream_active_minutes, monday, tuesday)
+    mondays, tuesdays = files_of("2024-01-08"), files_of("2024-01-09")
+    with stopped_at_write(1, after_commit=True):
+        after_load(stream_active_minutes, monday)
+    after_load(stream_active_minutes, monday)
+    stored = duckdb.sql(f"SELECT hour_start, active_minutes FROM '{tmp_path}/out/*/*.parquet'")
+    assert sorted(stored.fetchall()) == [(monday[1], 5), (tuesday[1], 1)]
+    assert files_of("2024-01-09") == tuesdays and not files_of("2024-01-08") & mondays
+
+
 def test_a_correction_withdraws_an_alert(after_load):
     alerts = after_load(stream_outside_hours_alerts, logged("2024-01-08 20:00", 1, 3600))
     assert rows_of(alerts, "outside_seconds", "last_hour") == [(3600, 20)]
