@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,8 @@ def study_panel_release(
     undo that by trying ids, so pass a private one for any release that leaves the organisation.
 
     A run replaces three tables. Only `<output>/release` is for handing out. `<output>/link` leads
-    back to the providers, and `<output>/masking` counts those masked and withheld.
+    back to the providers, and `<output>/masking` counts those masked and withheld. The release is
+    computed first, so a run that fails there changes nothing, and all three record the run's id.
     """
     if not secret or min_group < 1:
         raise ValueError("a release needs a secret and a positive group size")
@@ -55,20 +58,30 @@ def study_panel_release(
     study_id = F.sha2(F.concat(F.lit(f"{secret}:"), "prov_id"), 256)
     released = providers.where(F.col("masked") != "withheld").withColumn("study_id", study_id)
 
-    counted = with_every_label(providers, "masked", MASKINGS).groupBy("masked")
-    counted = counted.agg(F.count("prov_id").alias("providers"))
-    StoredTable(spark, f"{output}/masking").replace(counted)
-    StoredTable(spark, f"{output}/link").replace(released.select("study_id", "prov_id"))
-
     labels = ["specialty", "prov_type", "masked", "group_size"]
     weeks = open_panel(spark, source, study, panel).join(released, "prov_id")
     rows = weeks.select("study_id", "week_start", *labels, *RELEASED_FIGURES)
     release = StoredTable(spark, f"{output}/release")
     # Left as the join arranged them, files and rows would follow the providers' real ids.
-    release.replace(rows.repartition("study_id").sortWithinPartitions("study_id", "week_start"))
+    rows = rows.repartition("study_id").sortWithinPartitions("study_id", "week_start")
+    run = uuid.uuid4().hex
+    release.replace(rows, run=run)
+    StoredTable(spark, f"{output}/link").replace(released.select("study_id", "prov_id"), run=run)
+
+    counted = with_every_label(providers, "masked", MASKINGS).groupBy("masked")
+    counted = counted.agg(F.count("prov_id").alias("providers"))
+    StoredTable(spark, f"{output}/masking").replace(counted, run=run)
     return release.read()
 
 
+def release_link(spark: SparkSession, output: str) -> DataFrame:
+    """The `prov_id` behind each `study_id` of a release. A link from another run is refused."""
+    release, link = (StoredTable(spark, f"{output}/{name}") for name in ("release", "link"))
+    if release.progress.get("run") != link.progress.get("run"):
+        raise ValueError(f"the release at {output} was stopped before its link; run it again")
+    return link.read()
+
+
 def _masked(roster: DataFrame, min_group: int) -> DataFrame:
     """Every provider with its remaining labels, how far it is `masked`, and its `group_size`."""
     providers = roster.select("prov_id", "specialty", "prov_type", F.lit("none").alias("masked"))

@@ -14,6 +14,7 @@ from afterclinic.jobs.closure_restatements import (
     closure_restatement_history,
     held_on,
 )
+from afterclinic.jobs.panel_release import release_link, study_panel_release
 from afterclinic.jobs.schedule_changes import schedule_change_merge
 from afterclinic.operators.closure import closure_series
 from afterclinic.plans.reports.hourly import hourly_activity
@@ -137,3 +138,20 @@ def test_a_release_masks_small_groups_and_a_rerun_replaces_it(tmp_path):
     assert link.to_pydict() == {"study_id": ids[:6], "prov_id": [f"P{n}" for n in range(6)]}
     files = [file for file in (tmp_path / "out").rglob("*") if file.is_file()]
     assert not any(b"hush" in file.read_bytes() for file in files)
+
+
+def test_a_stopped_release_never_gets_the_link_of_another_secret(spark, tiny, panel_of, tmp_path):
+    def release(secret: str) -> list[tuple]:
+        rows = study_panel_release(spark, tiny, secret=secret, panel=panel, output=str(tmp_path))
+        return rows_of(rows.select("study_id").distinct())
+
+    # Both secrets are made up for the test.
+    panel = panel_of(tiny)
+    first = release("one")
+    with stopped_at_write(1):
+        release("two")
+    assert rows_of(release_link(spark, str(tmp_path)), "study_id") == first
+    with stopped_at_write(2):
+        release("two")
+    with pytest.raises(ValueError, match="stopped before its link"):
+        release_link(spark, str(tmp_path))
