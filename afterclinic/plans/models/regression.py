@@ -1,4 +1,4 @@
-"""Small MLlib regressions over named columns that also cope with little or one-sided data."""
+"""Small regressions that also cope with little or one-sided data."""
 
 from __future__ import annotations
 
@@ -38,6 +38,42 @@ def fit_weighted_mean(
     return _linear_score(estimator, training, features, label)
 
 
+def cross_fit_means(
+    rows: DataFrame,
+    samples: Sequence[Column],
+    features: Sequence[Column],
+    label: Column,
+    weight: Column,
+    fold: Column,
+    folds: int,
+) -> list[Column]:
+    """For each sample of the rows, a ridge regression's prediction from the folds but a row's own.
+
+    One pass gives the sums of all these fits. The penalty weighs as much as one average row.
+
+    Args:
+        samples: Conditions that exclude each other. Rows that meet none are not learnt from.
+        fold: Each row's fold, from 0 to `folds - 1`.
+    """
+    sample = F.coalesce(*[F.when(own, number) for number, own in enumerate(samples)])
+    products = [F.sum(weight * x * y) for x in features for y in [*features, label]]
+    cells = rows.where(sample.isNotNull()).groupBy(sample, fold).agg(F.count("*"), *products)
+    sums = np.zeros((len(samples), folds, 1 + len(products)))
+    for number, own_fold, *values in cells.collect():
+        sums[number, own_fold] = values
+
+    def coefficients(totals: np.ndarray) -> list[float]:
+        gram, moments = np.hsplit(totals[1:].reshape(len(features), -1), [-1])
+        ridged = gram + np.diag(gram.diagonal() / max(totals[0], 1) + (gram.diagonal() == 0))
+        return np.linalg.solve(ridged, moments).ravel().round(COEFFICIENT_DECIMALS).tolist()
+
+    def prediction(by_fold: np.ndarray) -> Column:
+        fits = [coefficients(np.delete(by_fold, own, axis=0).sum(axis=0)) for own in range(folds)]
+        return sum(F.lit(list(slopes))[fold] * x for slopes, x in zip(zip(*fits), features))
+
+    return [prediction(by_fold) for by_fold in sums]
+
+
 def _linear_score(
     estimator: GeneralizedLinearRegression, training: DataFrame, features: Sequence[str], label: str
 ) -> Column:
