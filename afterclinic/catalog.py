@@ -12,12 +12,15 @@ from afterclinic.jobs import (
     hourly_history,
     monthly,
     panel_release,
+    purge,
+    rollout_waves,
     schedule_changes,
     utilization_history,
 )
-from afterclinic.plans.adoption import persistence, uptake
+from afterclinic.plans.adoption import persistence, spread, uptake
 from afterclinic.plans.closure import departments, series
 from afterclinic.plans.models import (
+    benefit,
     clusters,
     components,
     fixed_effects,
@@ -64,6 +67,8 @@ SUBJECTS: dict[str, list[Query]] = {
         schedule_changes.schedule_change_merge,
         closure_restatements.closure_restatement_history,
         panel_release.study_panel_release,
+        purge.provider_data_purge,
+        rollout_waves.rollout_wave_assignment,
     ],
     "Data quality": [
         audit.source_quality_audit,
@@ -121,6 +126,7 @@ SUBJECTS: dict[str, list[Query]] = {
         persistence.adoption_retention_cohorts,
         persistence.utilization_drop_alerts,
         persistence.discontinuation_survival,
+        spread.colleague_adoption_spread,
     ],
     "Pilot evaluation": [
         panel.provider_week_panel,
@@ -143,6 +149,7 @@ SUBJECTS: dict[str, list[Query]] = {
         predictions.adoption_propensity,
         predictions.outside_hours_forecast,
         predictions.slow_closure_risk,
+        benefit.rollout_benefit_prediction,
         clusters.work_pattern_clusters,
         components.activity_mix_components,
     ],

@@ -17,6 +17,8 @@ from afterclinic.jobs.closure_history import upsert_closure_run
 from afterclinic.jobs.extract_load import load_activity_extracts
 from afterclinic.jobs.hourly_history import merge_late_loads, publish_months
 from afterclinic.jobs.panel_release import study_panel_release
+from afterclinic.jobs.purge import ExtractStore
+from afterclinic.jobs.rollout_waves import rollout_wave_assignment
 from afterclinic.session import local_session
 from afterclinic.sources.extracts import Extracts
 from afterclinic.sources.schemas import COLUMNS, FEEDS
@@ -90,6 +92,22 @@ def _release(args: argparse.Namespace) -> None:
     StoredTable(spark, f"{args.output}/masking").read().show()
 
 
+def _assign_waves(args: argparse.Namespace) -> None:
+    spark, design = _session(args), {"waves": args.waves, "seed": args.seed, "output": args.output}
+    rollout_wave_assignment(spark, args.source, study=Study(args.as_of), **design)
+    StoredTable(spark, f"{args.output}/balance").read().orderBy("wave").show()
+
+
+def _store(args: argparse.Namespace) -> None:
+    ExtractStore(_session(args), args.output).copy_from(args.source, args.buckets)
+
+
+def _purge(args: argparse.Namespace) -> None:
+    store = ExtractStore(SparkSession.builder.getOrCreate(), args.store)
+    store.purge(filter(None, args.ids_file.read_text(encoding="utf-8").splitlines())).show()
+    print(f"The superseded files are in {store.history}. They still hold the erased rows.")
+
+
 def _view(args: argparse.Namespace) -> None:
     publish_view(StoredTable(SparkSession.builder.getOrCreate(), args.table), args.name)
 
@@ -154,6 +172,19 @@ def _parser() -> argparse.ArgumentParser:
     release.add_argument("--min-group", type=int, default=5, help="default: %(default)s")
     release.add_argument("--as-of", **today)
 
+    waves = spark_command("assign-waves", _assign_waves, "randomize providers into rollout waves")
+    waves.add_argument("--seed", type=int, required=True)
+    waves.add_argument("--waves", type=int, default=4, help="default: %(default)s")
+    waves.add_argument("--as-of", **today)
+
+    store = spark_command("store", _store, "copy the extracts to a store that can be purged")
+    store.add_argument("--buckets", type=int, default=16, help="per table; default: %(default)s")
+
+    purge = commands.add_parser("purge", help="erase providers from a store of the extracts")
+    purge.set_defaults(command=_purge)
+    purge.add_argument("store", help="the store's folder")
+    purge.add_argument("--ids-file", required=True, type=Path, help="one provider id per line")
+
     view = commands.add_parser("view", help="point a view of the catalog at a stored table")
     view.set_defaults(command=_view)
     view.add_argument("table", help="the table's folder")
