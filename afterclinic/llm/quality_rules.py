@@ -33,7 +33,7 @@ def judge_quality(docs: DataFrame, support: float = 0.75, false_alarms: float =
         Per input row, whether its id is null or repeated or not: `doc_id`, the `BASE_COUNTS`,
         `base_failed`, `kept`, and the squared `distance`, which is null after an outright failure.
         Null texts are empty, and so fail. A null language or source is a group like any other. The
-        smaller a group, the more it is judged by the whole table, and one of up to five texts
+        smaller a group, the more it is judged by the whole table, and one of up to four texts
         entirely; a large group of equal texts keeps them all. Equally distant texts fare alike.
         Other columns are ignored, and an empty table gives no rows.
     """
