@@ -99,7 +99,8 @@ def optimal_buckets(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The at most `buckets` rising lengths to which padding all sequences takes the fewest tokens.
 
     The best start of the last bucket never moves back as more lengths are covered, so each layer of
-    the dynamic programme is solved by halving.
+    the dynamic programme is solved by halving. Of equally good boundaries the lower are taken, from
+    the last bucket back.
     """
     lengths = np.array(sorted(histogram), np.int64)
     if not len(lengths):

@@ -197,9 +197,12 @@ def test_of_each_group_of_near_copies_one_is_left_and_no_fragment(spark, sample)
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = store(stage(spark, docs, sample))
         kept.append(docs.toArrow())
-    groups = stated(queries.NEAR_DUPLICATES_SQL, documents=kept[0])["component_id"].to_pylist()
+    before, after = (
+        set(stated(queries.NEAR_DUPLICATES_SQL, documents=rows)["component_id"].to_pylist())
+        for rows in kept[:2]
+    )
     deduplicated, survivors = (set(rows["doc_id"].to_pylist()) for rows in kept[1:])
-    assert survivors == deduplicated & set(groups) and len(deduplicated - survivors) > 5
+    assert survivors == before & after and len(deduplicated - survivors) > 5
 
 
 def test_texts_that_are_not_the_folders_are_judged_by_themselves(spark, tmp_path):
