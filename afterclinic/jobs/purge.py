@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from posixpath import split
+from posixpath import join, split
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +79,7 @@ class ExtractStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, str(path).rstrip("/")
         parent, name = split(self.path)
-        self.history = f"{parent or '.'}/_{name}.history"
+        self.history = join(parent, f"_{name}.history")
         self.receipts = self._table("receipts")
 
     def copy_from(self, source: Source, buckets: int = 16) -> None:

@@ -168,6 +168,19 @@ def test_a_reader_that_overtakes_the_writer_does_no_harm(spark, table, amounts,
     assert rows_of(spark.read.parquet(table.path), "day", "n") == [(JANUARY, 9), (FEBRUARY, 2)]
 
 
+def test_of_two_writers_at_once_the_slower_fails(spark, table, amounts):
+    commit = table._commit
+
+    def overtaken(**note) -> None:
+        StoredTable(spark, table.path).replace(amounts((JANUARY, 7)), [JANUARY])
+        commit(**note)
+
+    table._commit = overtaken
+    with pytest.raises(RuntimeError, match="another job wrote"):
+        table.replace(amounts((JANUARY, 9)), [JANUARY])
+    assert rows_of(table.read()) == [(JANUARY, 7), (FEBRUARY, 2)]
+
+
 def test_the_last_write_is_told_apart_in_new_and_standing_parts(table, amounts):
     arriving = [(JANUARY, 5), (date(2024, 3, 1), 6)]
     table.append(amounts(*arriving))
