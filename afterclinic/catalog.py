@@ -62,6 +62,7 @@ SUBJECTS: dict[str, list[Query]] = {
         monthly.monthly_report_run,
         hourly_history.hourly_activity_publish,
         hourly_history.hourly_activity_late_merge,
+        hourly_history.hourly_activity_refresh,
         closure_history.chart_closure_upsert,
         utilization_history.utilization_incremental_merge,
         schedule_changes.schedule_change_merge,

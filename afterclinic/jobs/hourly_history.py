@@ -27,6 +27,10 @@ from afterclinic.sources.workspace import job_folder, materialize
 from afterclinic.study import PILOT, Period, Study, first_of_month
 
 UNDATED_LOAD = "undated"
+MONTHS_PER_PASS = 3
+
+# The rows and seconds that each load, by its date, has in one month of the log.
+Loads = dict[str, list[int]]
 
 
 def hourly_activity_publish(
@@ -55,6 +59,44 @@ def hourly_activity_late_merge(
     return merge_late_loads(spark, source, output, month.first)
 
 
+def hourly_activity_refresh(
+    spark: SparkSession, source: Source, *, study: Study = PILOT, output: str | None = None
+) -> DataFrame:
+    """Keep the whole permanent table current, and report what became of each month.
+
+    One pass over three columns of the log shows which of the observed period's whole months have
+    changed since they were written, and only their folders are replaced. A stopped run can simply
+    be repeated.
+
+    Returns:
+        Per `report_month`: its `outcome`, the `new_log_rows` and `new_seconds` since it was last
+        written, and the `report_rows` that the table now holds. The outcome is 'published' for a
+        new month, 'restated' or 'unchanged'. If the log has lost rows, as when old loads expire, it
+        is 'log_incomplete', and the month stays as it is.
+    """
+    output = output or job_folder(spark, "hourly_history", source)
+    table, tables = hourly_history(spark, output), Extracts(spark, source)
+    counted, loads = table.progress, _load_totals(tables, study.observed.whole_months)
+    outcomes = {month: _outcome(counted.get(str(month)), own) for month, own in loads.items()}
+    stale = [month for month, outcome in outcomes.items() if outcome in ("published", "restated")]
+    for group in batched(stale, MONTHS_PER_PASS):
+        _write_months(table, tables, {month: loads[month] for month in group})
+
+    def entry(month: date) -> Column:
+        now, then = loads[month].values(), counted.get(str(month), {}).values()
+        rows, seconds = (sum(x[i] for x in now) - sum(x[i] for x in then) for i in range(2))
+        return F.struct(
+            F.lit(month).alias("report_month"),
+            F.lit(outcomes[month]).alias("outcome"),
+            F.lit(rows).cast("bigint").alias("new_log_rows"),
+            F.lit(seconds).cast("bigint").alias("new_seconds"),
+        )
+
+    ledger = spark.range(1, numPartitions=1).select(F.inline(F.array(*map(entry, loads))))
+    stored = table.read(loads).groupBy("report_month").agg(F.count("*").alias("report_rows"))
+    return ledger.join(stored, "report_month", "left").fillna(0, ["report_rows"])
+
+
 def hourly_history(spark: SparkSession, output: str) -> StoredTable:
     """The permanent table. Its progress has, per month, the rows and seconds counted of each load.
 
@@ -72,7 +114,7 @@ def publish_months(
     *,
     restate: bool = False,
     loaded_through: date | None = None,
-    months_per_pass: int = 3,
+    months_per_pass: int = MONTHS_PER_PASS,
 ) -> list[date]:
     """Publish the reports of a range of months, and return the months that were written.
 
@@ -87,10 +129,8 @@ def publish_months(
         log = tables["activity_log"].where(F.col("loaded_on") <= loaded_through)
         tables = tables.replacing("activity_log", log)
     for group in batched(pending, months_per_pass):
-        period = Period.of_months(group[0], group[-1])
-        rows = hourly_report(tables, period).where(F.col("report_month").isin(*group))
-        loads = _load_totals(tables, period)
-        table.replace(rows, group, **{str(month): loads[month] for month in group})
+        loads = _load_totals(tables, Period.of_months(group[0], group[-1]))
+        _write_months(table, tables, {month: loads[month] for month in group})
     return pending
 
 
@@ -107,7 +147,7 @@ def merge_late_loads(spark: SparkSession, source: Source, output: str, month: da
     if counted is None:
         raise ValueError(f"{month:%B %Y} has not been published to {output}")
     loads = _load_totals(tables, period)[period.first]
-    if any(loads.get(name, [0])[0] < rows for name, (rows, _) in counted.items()):
+    if _has_lost_rows(counted, loads):
         raise ValueError(f"the log has lost rows of {month:%B %Y}; restate the month instead")
 
     grown = [name for name, totals in loads.items() if totals != counted.get(name)]
@@ -139,7 +179,26 @@ def apply_changes(table: StoredTable, changes: DataFrame, **progress: object) ->
     exchange(table, changes.dropna(subset=["old_minutes"]), arriving, REPORT_KEY, **progress)
 
 
-def _load_totals(tables: Extracts, period: Period) -> dict[date, dict[str, list[int]]]:
+def _write_months(table: StoredTable, tables: Extracts, months: dict[date, Loads]) -> None:
+    """Replace the reports of some months, and in the same step the record of their loads."""
+    rows = hourly_report(tables, Period.of_months(min(months), max(months)))
+    progress = {str(month): loads for month, loads in months.items()}
+    table.replace(rows.where(F.col("report_month").isin(*months)), months, **progress)
+
+
+def _outcome(counted: Loads | None, loads: Loads) -> str:
+    if counted is None:
+        return "published"
+    if _has_lost_rows(counted, loads):
+        return "log_incomplete"
+    return "unchanged" if loads == counted else "restated"
+
+
+def _has_lost_rows(counted: Loads, loads: Loads) -> bool:
+    return any(loads.get(name, [0])[0] < rows for name, (rows, _) in counted.items())
+
+
+def _load_totals(tables: Extracts, period: Period) -> dict[date, Loads]:
     """Per month of the period, the rows and seconds of each load. There is at most one a day."""
     log = tables["activity_log"].where(during("activity_ts", period))
     sums = log.groupBy(month_start("activity_ts"), "loaded_on")

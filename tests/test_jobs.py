@@ -17,6 +17,7 @@ from afterclinic.jobs.closure_history import (
 from afterclinic.jobs.extract_load import load_activity_extracts
 from afterclinic.jobs.hourly_history import (
     hourly_activity_late_merge,
+    hourly_activity_refresh,
     hourly_history,
     merge_late_loads,
     publish_months,
@@ -85,6 +86,28 @@ def test_a_backfill_continues_with_the_unfinished_months(spark, tiny, output):
     assert_same_rows(hourly_history(spark, output).read(), specified(tiny, "monthly_hourly_rows"))
 
 
+def test_a_refresh_replaces_only_the_months_whose_log_has_grown(spark, tmp_path, output):
+    log = [logged(f"2024-0{month}-10 20:00", 1, 60, loaded_on=JUNE) for month in (1, 2, 3, 3, 5)]
+    first, grown, expired = (
+        write_extracts(tmp_path / name, activity_log=rows, **ONE_PROVIDER)
+        for name, rows in (("first", log[:3]), ("grown", log), ("expired", log[1:]))
+    )
+    hourly_activity_refresh(spark, first, study=Study(as_of=date(2024, 6, 15)), output=output)
+    february = files_in(f"{output}/stored_month=2024-02-01")
+    with stopped_at_write(1):
+        hourly_activity_refresh(spark, expired, output=output)
+    assert [row[1:] for row in rows_of(hourly_activity_refresh(spark, expired, output=output))] == [
+        ("log_incomplete", -1, -60, 9),
+        ("unchanged", 0, 0, 9),
+        ("restated", 1, 60, 9),
+        ("unchanged", 0, 0, 6),
+        ("restated", 1, 60, 9),
+        ("published", 0, 0, 6),
+    ]
+    assert february and february <= files_in(output)
+    assert_same_rows(hourly_history(spark, output).read(), specified(grown, "monthly_hourly_rows"))
+
+
 def test_late_loads_count_once_across_a_stop_and_a_repeat(spark, messy, output):
     with stopped_at_write(2):
         hourly_activity_late_merge(spark, messy, output=output)
