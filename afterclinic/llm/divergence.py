@@ -27,7 +27,7 @@ from afterclinic.llm.support.columns import ascii_lower, or_empty, with_fields
 from afterclinic.llm.support.hashing import run_starts
 from afterclinic.llm.support.pattern_tree import PatternTree
 from afterclinic.llm.support.skew import join_salted
-from afterclinic.llm.support.tables import store
+from afterclinic.llm.support.tables import shuffle_partitions, store
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SHARE_SCALE = 10**9
@@ -41,8 +41,8 @@ class SourceProfiles:
     """The stored term shares of a corpus, from `profile_sources`.
 
     Attributes:
-        groups: Per `lang` and `source`: its `number` in the language, its `floor`, and how many of
-            the language's terms are `missing` from it.
+        groups: Per `lang` and `source`: its `number` among the language's `sources`, its `floor`,
+            and how many of the language's terms are `missing` from it.
         shares: Per group and `term` that it has: the group's share `p` and the language's `q`.
     """
 
@@ -84,14 +84,19 @@ class SourceProfiles:
         """What each pair's sum would be if no term occurred in both of its sources."""
         own = ["lang", "number", "floor"]
         present = self.shares.groupBy(*own, "p").agg(F.count("*").alias("terms"))
-        histograms = store(present.union(self.groups.select(*own, "floor", "missing")))
-        floors = self.groups.select(own).toDF("lang", "partner", "q")
-        met = join_salted(histograms, floors, ["lang"], "p").where("number != partner")
+        histograms = present.union(self.groups.select(*own, "floor", "missing"))
+
+        # These few rows multiply in the join, so their sources are dealt out to all tasks.
+        tasks = shuffle_partitions(self.groups.sparkSession)
+        dealt = histograms.withColumn("salt", F.col("number") % tasks)
+        salts = F.explode(F.sequence(F.lit(0), F.least("sources", F.lit(tasks)) - 1))
+        floors = self.groups.select(*own, salts).toDF("lang", "partner", "q", "salt")
+        met = dealt.repartition(tasks, "lang", "salt").join(floors, ["lang", "salt"])
 
         # Both sources of a pair would count the gap between their floors, once for every term.
         q, is_high = F.col("q"), F.col("number") > F.col("partner")
         gap = _gap(F.col("p"), q) - F.when(is_high, _gap(F.col("floor"), q)).otherwise(0)
-        return met.select(
+        return met.where("number != partner").select(
             "lang",
             F.least("number", "partner").alias("low"),
             F.greatest("number", "partner").alias("high"),
@@ -184,6 +189,7 @@ def _group_totals(counts: DataFrame) -> DataFrame:
     return groups.select(
         *_GROUP,
         (place - 1).cast("long").alias("number"),
+        F.count("*").over(lang).alias("sources"),
         "total",
         F.sum("total").over(lang).alias("lang_total"),
         vocabulary.alias("vocabulary"),
