@@ -97,5 +97,5 @@ def stable_order(values: np.ndarray) -> np.ndarray:
 
 def _powers(base: int, count: int) -> np.ndarray:
     factors = np.full(count, base, np.uint64)
-    factors[0] = 1
+    factors[:1] = 1
     return np.cumprod(factors, out=factors)

@@ -163,6 +163,10 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows == [(None, "c", "own"), (5, "a b", "own"), (8, None, "own"), (9, None, "own")]
 
 
+def test_texts_without_any_word_stay_apart(spark):
+    assert components(documents(spark, [None, "", " "])) == [(i, 0, i) for i in range(3)]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert components(documents(spark, [])) == []
 

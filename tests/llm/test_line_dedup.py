@@ -134,5 +134,6 @@ def test_null_ids_repeated_rows_and_other_columns(spark):
     assert {rows[0][name] for name in CLASHING if name != "removed_lines"} == {"own"}
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert outcome(documents(spark, [])) == []
+@pytest.mark.parametrize("texts", [[], [None, "", "\n \n"]])
+def test_tables_without_rows_or_words_stay_as_they_are(spark, texts):
+    assert outcome(documents(spark, texts)) == [(text, []) for text in texts]
