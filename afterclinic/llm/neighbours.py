@@ -31,9 +31,10 @@ from afterclinic.llm.partition_tree import (
     own_piece,
     piece_count,
     root_partition,
+    with_surplus,
 )
 from afterclinic.llm.routing import unit_vectors
-from afterclinic.llm.support.hashing import ranges, run_starts
+from afterclinic.llm.support.hashing import ranges
 from afterclinic.llm.support.skew import seeded_sample
 from afterclinic.llm.support.tables import read_json, store, write_json
 from afterclinic.operators.joins import join_lookup
@@ -98,8 +99,10 @@ class PartitionIndex:
     ) -> DataFrame:
         """A query is sent once to each `shelf` of up to 16 sibling partitions that it visits.
 
-        Large shelves are cut into slices, and their queries into blocks, to bound tasks.
+        Large shelves are cut into slices, and their queries into blocks, to bound tasks. Of equal
+        vectors, ties leave only the first `k` besides the query a chance, so the rest stay behind.
         """
+        stored = with_surplus(stored, k + 1).where(~F.col("surplus")).drop("surplus")
         shelf = F.left("partition", F.length("partition") - 1).alias("shelf")
         visits = visits.groupBy("vec_id", shelf).agg(F.collect_set("partition").alias("partitions"))
         visits, stored = visits.join(queries, "vec_id"), stored.select("*", shelf)
@@ -185,7 +188,7 @@ def _search_shelf(k: int, queries: pa.Table, stored: pa.Table) -> pa.Table:
 
 def _rerank(k: int, queries: pa.Table, stored: pa.Table) -> pa.Table:
     """The `k` nearest of some vectors to each of some queries."""
-    (ids, units), found = _first_of_equal(stored, k + 1), []
+    ids, units, found = stored["vec_id"].to_numpy(), unit_vectors(stored), []
     for start in range(0, len(queries), _ROWS_AT_ONCE):
         block = queries.slice(start, _ROWS_AT_ONCE)
         own_ids, own = block["vec_id"].to_numpy(), unit_vectors(block)
@@ -204,14 +207,3 @@ def _cosines(own: np.ndarray, units: np.ndarray, pairs: np.ndarray) -> np.ndarra
     """The pairs' cosines, a slice's worth at a time, since all near copies of a vector may tie."""
     pieces = np.array_split(pairs, 1 + pairs.shape[1] // len(units), axis=1)
     return np.concatenate([(own[query] * units[match]).sum(axis=1) for query, match in pieces])
-
-
-def _first_of_equal(stored: pa.Table, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and unit vectors, without the copies of a vector that ties would always rank too low."""
-    ids, units = stored["vec_id"].to_numpy(), unit_vectors(stored)
-    kind = np.unique(units.view(f"V{units[0].nbytes}").ravel(), return_inverse=True)[1]
-    order = np.lexsort((ids, kind))
-    order = order[run_starts(kind[order], ids[order])]
-    copies = np.bincount(kind[order])
-    kept = order[ranges(np.zeros_like(copies), copies)[1] < most]
-    return ids[kept], units[kept]

@@ -31,7 +31,7 @@ _UNDIVIDED_SHARE = 0.9
 # Shorter vectors count as this long, which bounds the rows of a piece.
 _LEAST_VALUES = 32
 
-_VECTORS = "vec_id long, embedding array<double>, partition string"
+_VECTORS = "vec_id long, embedding array<double>, surplus boolean, partition string"
 _VISITS = "vec_id long, partition string, log_chance double, size long"
 
 
@@ -69,8 +69,10 @@ def grow_tree(
     vectors: DataFrame, leaf_size: float, sample_size: int, block_values: int, seed: int
 ) -> tuple[PartitionTree, DataFrame]:
     """The tree of some stored vectors, and those vectors with their leaf as `partition`."""
-    moving, settled, levels = vectors.withColumn("partition", root_partition()), [], []
-    sizes = moving.groupBy("partition").count()
+    moving, settled, levels = store(with_surplus(vectors, 1).select("*", root_partition())), [], []
+    # Equal vectors cannot be divided, so they count as one in deciding what to divide, and how.
+    counts = F.count("*").alias("size"), F.count_if(~F.col("surplus")).alias("count")
+    sizes = moving.groupBy("partition").agg(*counts)
     parent = F.left("partition", F.length("partition") - 2)
     while True:
         overfull = store(sizes.where(F.col("count") > _OVERFULL * leaf_size))
@@ -79,18 +81,30 @@ def grow_tree(
             break
         settled.append(_at_leaves(moving, routers))
         moving = store(_at_routers(moving, routers, block_values).applyInArrow(_file, _VECTORS))
-        sizes = store(moving.groupBy("partition").count())
-        children = F.map_from_entries(F.collect_list(F.struct("partition", "count"))).alias("sizes")
+        sizes = store(moving.groupBy("partition").agg(*counts))
+        children = F.map_from_entries(F.collect_list(F.struct("partition", "size"))).alias("sizes")
         families = sizes.groupBy(parent.alias("parent")).agg(children).toDF("partition", "sizes")
         levels.append(routers.join(families, "partition").withColumn("level", F.lit(len(levels))))
         share = F.col("count") / F.sum("count").over(Window.partitionBy(parent))
         sizes = sizes.withColumn("share", share).where(F.col("share") <= _UNDIVIDED_SHARE)
 
     every = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels, routers)
-    filed = store(reduce(DataFrame.unionByName, settled, moving))
+    filed = store(reduce(DataFrame.unionByName, settled, moving).drop("surplus"))
     return PartitionTree(store(every), len(levels), block_values), filed
 
 
+def with_surplus(vectors: DataFrame, needed: int) -> DataFrame:
+    """Add whether each stored vector is `surplus`: equal to `needed` others with smaller ids."""
+    halves = [F.xxhash64(F.lit(half), "embedding").alias(half) for half in "ab"]
+    keyed = vectors.withColumn("digest", F.struct(*halves))
+    # Spark cuts such ranks off within each task, before the shuffle.
+    rank = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id")).alias("rank")
+    ranked = keyed.select("digest", "vec_id", rank).where(F.col("rank") == needed + 1)
+    firsts = store(ranked.select("digest", F.col("vec_id").alias("first_surplus")))
+    surplus = F.coalesce(F.col("vec_id") >= F.col("first_surplus"), F.lit(False)).alias("surplus")
+    return join_lookup(keyed, firsts, "digest", "left").select(*vectors.columns, surplus)
+
+
 def root_partition() -> Column:
     """The `partition` of all vectors as long as a row's."""
     return F.format_string("%d:00", F.size("embedding")).alias("partition")
@@ -138,7 +152,8 @@ def _learn_routers(
 
     if not most_halvings(sample_size):
         raise ValueError(f"sample_size must be at least {2 * _SAMPLE_PER_PARTITION}")
-    counted = join_lookup(vectors.where(~is_kept_from_samples()), overfull, "partition")
+    eligible = vectors.where(~F.col("surplus") & ~is_kept_from_samples())
+    counted = join_lookup(eligible, overfull, "partition")
     drawn = counted.withColumn("draw", F.xxhash64(F.lit(seed), "vec_id", "embedding") / 2.0**64)
     likely = drawn.where(F.col("draw") + 0.5 <= 2 * sample_size / F.col("count"))
     return likely.groupBy("partition").applyInArrow(learn, "partition string, router binary")
@@ -162,7 +177,7 @@ def _file(vectors: pa.Table, router: pa.Table) -> pa.Table:
     """Move each vector to its most probable child."""
     children, chances = _consult(router, vectors)
     moved = children.take(chances.argmax(axis=1))
-    return vectors.select(["vec_id", "embedding"]).append_column("partition", moved)
+    return vectors.select(["vec_id", "embedding", "surplus"]).append_column("partition", moved)
 
 
 def _descend(width: int, queries: pa.Table, router: pa.Table) -> pa.Table:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from afterclinic.llm import neighbours
 from afterclinic.llm.neighbours import _rerank, build_index
 from afterclinic.llm.routing import balanced_parts, neighbour_graph
 from tests.llm.corpus import with_clashes
@@ -88,6 +89,23 @@ def test_blocks_and_a_hot_vector_leave_the_exact_search_exact(cluster_like):
     assert [(row.query_id, row.vec_id) for row in rows] == true_neighbours(units, 10)
 
 
+def test_a_vector_that_is_most_of_the_table_is_indexed_but_hardly_compared(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(k: int, queries: pa.Table, stored: pa.Table) -> pa.Table:
+        compared.add(len(queries) * len(stored))
+        return _rerank(k, queries, stored)
+
+    units = clustered(20_000, 0.3)
+    units[1000:] = units[1000]
+    vectors = vectors_of(spark, units)
+    index = build_index(vectors)
+    monkeypatch.setattr(neighbours, "_rerank", counting)
+    rows = index.search(vectors.where("vec_id % 50 = 0 AND vec_id > 1000")).collect()
+    assert {(row.rank, row.vec_id) for row in rows} == set(enumerate(range(1000, 1005), start=1))
+    assert index.vectors.count() == 20_000 and compared.value < 1000 * len(rows) / 5
+
+
 def test_thousands_of_near_ties_are_ranked_in_bounded_memory():
     chance = np.random.default_rng(0)
     copies = chance.normal(size=256) + 1e-9 * chance.normal(size=(2000, 256))
