@@ -74,8 +74,9 @@ class LicenseScanner:
         Returns:
             `doc_id` and `n_words`; the `n_base` places of phrases, the `first_word` and `last_word`
             at which one starts, from 0 and null without any, and their `base_labels`; the `labels`
-            of phrases and matching templates together; and as `score` the greatest containment of
-            a matching template, or 0. Labels are distinct, sorted and joined by commas.
+            of phrases and matching templates together; and a `score`: 1 with a phrase, else the
+            greatest containment of a matching template, else 0. Labels are distinct, sorted and
+            joined by commas.
         """
         read = self._read(docs)
         found = self._join(read).groupBy("row")
@@ -89,7 +90,7 @@ class LicenseScanner:
             "last_word",
             F.array_join(F.sort_array("named"), ",").alias("base_labels"),
             F.array_join(F.sort_array(every), ",").alias("labels"),
-            F.coalesce("best", F.lit(0.0)).alias("score"),
+            F.coalesce(F.when(F.col("n_base") > 0, 1.0), "best", F.lit(0.0)).alias("score"),
         )
 
     def matches(self, docs: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def brute_force(scanner: LicenseScanner, text: str | None) -> tuple:
     starts, named = [i for i, _ in places], {label for _, label in places}
     labels = (",".join(sorted(own)) for own in (named, named | {match[3] for match in matches}))
     ends = min(starts, default=None), max(starts, default=None)
-    return len(words), len(places), *ends, *labels, max((m[4] for m in matches), default=0)
+    score = max([float(bool(places)), *[match[4] for match in matches]])
+    return len(words), len(places), *ends, *labels, score
 
 
 @pytest.mark.parametrize("percent", [35, 60, 100])
