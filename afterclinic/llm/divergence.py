@@ -113,9 +113,10 @@ class SourceProfiles:
 
         path = F.array_union("near_items", "far_items").alias("path")
         paths = tiled.groupBy("lang", "near", "far", path).agg(F.count("*").alias("terms"))
-        # Ranges of the sorted paths are of even size, and keep equal beginnings together.
-        order = "lang", "near", "far", "path"
-        in_order = paths.repartitionByRange(*order).sortWithinPartitions(*order)
+        # Ranges are of even size, and keep a tile's paths of the same first item together.
+        tile, head = ("lang", "near", "far"), F.col("path")[0]
+        ranged = paths.repartitionByRange(*tile, head["number"], head["p"], F.hash("path"))
+        in_order = ranged.sortWithinPartitions(*tile, "path")
         return in_order.mapInArrow(partial(_correct_batches, band_sources), _AMOUNTS)
 
 
