@@ -65,7 +65,8 @@ def with_robust_distances(
     size = len(least_spreads)
     points = rows.where(F.isnotnull("x")).select("group", "x", member)
     pool = _Pool(0, dict.fromkeys(_moments(size), 0.0))
-    as_one = points.withColumn("group", F.lit(""))
+    # Unless it is stored, Spark folds a constant key away and joins by nested loops.
+    as_one = store(points.withColumn("group", F.lit("")))
     whole, _ = _estimates(as_one, member, least_spreads, support, pool)
     if moments := whole.select(*pool.moments).collect():
         pool = _Pool(pooled_rows, moments[0].asDict())
