@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterclinic.llm.license_templates import PHRASES, TEMPLATES, Wording
@@ -182,12 +182,18 @@ class LicenseScanner:
         blocks = read.select("row", "doc_id", "n_words", F.inline("blocks"))
         counts = dict(blocks.select(F.explode("tokens")).groupBy("col").count().collect())
         order = sorted(self._vocabulary, key=lambda token: counts.get(token, 0))
+        entries = self._prefix_entries(order)
+        # Unlike a local DataFrame, a literal needs no Python on the executors.
+        literal = F.from_json(F.lit(json.dumps(entries)), _INDEX)
+        index = read.sparkSession.range(1, numPartitions=1).select(F.inline(literal))
 
+        in_prefixes = sorted({entry["token"] for entry in entries})
+        blocks = blocks.where(F.exists("tokens", lambda token: token.isin(in_prefixes)))
         # An intersection keeps the order of its first array.
         in_order = F.array_intersect(F.split(F.lit(",".join(order)), ","), "tokens")
         probes = with_fields(blocks, F.struct(in_order.alias("own"))).drop("tokens")
         probes = probes.select("*", F.posexplode("own").alias("own_place", "token"))
-        met = probes.join(F.broadcast(self._prefix_index(read.sparkSession, order)), "token")
+        met = probes.join(F.broadcast(index), "token")
 
         own, theirs, needed = F.col("own"), F.col("template_tokens"), F.col("needed")
         own_place, place = F.col("own_place"), F.col("place")
@@ -198,7 +204,7 @@ class LicenseScanner:
         matches = met.where(large_enough & enough_left & ~met_before & (overlap >= needed))
         return matches.withColumn("containment", overlap / F.size(theirs))
 
-    def _prefix_index(self, spark: SparkSession, order: list[str]) -> DataFrame:
+    def _prefix_entries(self, order: list[str]) -> list[dict]:
         """Each template under its rarest tokens: one more than a matching block can lack."""
         rank, entries = {token: i for i, token in enumerate(order)}, []
         for number, (template, tokens) in enumerate(zip(self.templates, self._token_sets)):
@@ -206,9 +212,7 @@ class LicenseScanner:
             about = {"template": number, "label": template.label, "needed": needed}
             for place, token in enumerate(ordered[: len(ordered) - needed + 1]):
                 entries.append(about | {"token": token, "place": place, "template_tokens": ordered})
-        # Unlike a local DataFrame, a literal needs no Python on the executors.
-        literal = F.from_json(F.lit(json.dumps(entries)), _INDEX)
-        return spark.range(1, numPartitions=1).select(F.inline(literal))
+        return entries
 
 
 def _words_of(text: str) -> list[str]:
