@@ -168,6 +168,29 @@ def test_a_reader_that_overtakes_the_writer_does_no_harm(spark, table, amounts,
     assert rows_of(spark.read.parquet(table.path), "day", "n") == [(JANUARY, 9), (FEBRUARY, 2)]
 
 
+@pytest.mark.parametrize(
+    "division, parts",
+    [(by_month("day"), None), (by_month("day"), [JANUARY]), (None, None)],
+    ids=["all months", "a month", "undivided"],
+)
+def test_a_reader_that_lists_between_the_two_renames_misses_no_row(
+    spark, tmp_path, amounts, division, parts
+):
+    writer, reader = (StoredTable(spark, f"{tmp_path}/shared", division) for _ in range(2))
+    writer.replace(amounts((JANUARY, 1)))
+    latest, looks = reader._latest, count()
+
+    def overtaken() -> dict:
+        note = latest()
+        if next(looks) == 0:
+            with stopped_after_moves(2):
+                writer.replace(amounts((JANUARY, 9)))
+        return note
+
+    reader._latest = overtaken
+    assert rows_of(reader.read(parts and iter(parts))) == [(JANUARY, 9)]
+
+
 def test_of_two_writers_at_once_the_slower_fails(spark, table, amounts):
     commit = table._commit
 
