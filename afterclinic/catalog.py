@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from afterclinic.jobs import (
     closure_history,
     closure_restatements,
+    hourly_catalog,
     hourly_history,
     monthly,
     panel_release,
@@ -63,6 +64,7 @@ SUBJECTS: dict[str, list[Query]] = {
         hourly_history.hourly_activity_publish,
         hourly_history.hourly_activity_late_merge,
         hourly_history.hourly_activity_refresh,
+        hourly_catalog.hourly_activity_catalog,
         closure_history.chart_closure_upsert,
         utilization_history.utilization_incremental_merge,
         schedule_changes.schedule_change_merge,

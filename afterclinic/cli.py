@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from afterclinic.catalog import QUERIES, SUBJECTS
 from afterclinic.jobs.closure_history import upsert_closure_run
 from afterclinic.jobs.extract_load import load_activity_extracts
+from afterclinic.jobs.hourly_catalog import hourly_catalog_table, publish_to_catalog
 from afterclinic.jobs.hourly_history import merge_late_loads, publish_months
 from afterclinic.jobs.panel_release import study_panel_release
 from afterclinic.jobs.purge import ExtractStore
@@ -70,11 +71,20 @@ def _upsert_closure(args: argparse.Namespace) -> None:
 
 
 def _publish(args: argparse.Namespace) -> None:
-    months = Period.of_months(args.first_month, args.last_month)
-    written = publish_months(_session(args), args.source, args.output, months, restate=args.restate)
+    spark, months = _session(args), Period.of_months(args.first_month, args.last_month)
+    if args.table:
+        table = hourly_catalog_table(spark, args.table, args.output)
+        written = publish_to_catalog(table, args.source, months, restate=args.restate)
+    else:
+        written = publish_months(spark, args.source, args.output, months, restate=args.restate)
     print("Published:", ", ".join(f"{month:%Y-%m}" for month in written) or "nothing new")
 
 
+def _revert(args: argparse.Namespace) -> None:
+    table = hourly_catalog_table(SparkSession.builder.getOrCreate(), args.table, args.output)
+    print(f"{args.month:%Y-%m} is read from edition {table.revert(args.month)} again.")
+
+
 def _merge_late(args: argparse.Namespace) -> None:
     changes = merge_late_loads(_session(args), args.source, args.output, args.month)
     changes.groupBy("change_kind").count().show()
@@ -158,6 +168,13 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("first_month", type=_month, help="YYYY-MM")
     publish.add_argument("last_month", type=_month, nargs="?", help="default: the first month")
     publish.add_argument("--restate", action="store_true", help="redo months that are published")
+    publish.add_argument("--table", help="publish to this table of the catalog, in editions")
+
+    revert = commands.add_parser("revert", help="take back a month's restatement in the catalog")
+    revert.set_defaults(command=_revert)
+    revert.add_argument("month", type=_month, help="YYYY-MM")
+    revert.add_argument("--table", required=True, help="the table's name in the catalog")
+    revert.add_argument("--output", required=True, help="the folder of its editions")
 
     merge = spark_command("merge-late", _merge_late, "merge late log rows into a published month")
     merge.add_argument("month", type=_month, help="YYYY-MM")

@@ -19,11 +19,16 @@ def publish_view(table: StoredTable, name: str) -> None:
 
     The view reads the table's folder whenever it is queried, so it follows all later writes.
     """
-
-    def quoted(text: str) -> str:
-        return f"`{text.replace('`', '``')}`"
-
     columns = ", ".join(map(quoted, table.read().columns))
-    view = ".".join(map(quoted, name.split(".")))
     rows = f"SELECT {columns} FROM parquet.{quoted(table.path)}"
-    table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+    table.spark.sql(f"CREATE OR REPLACE VIEW {quoted_name(name)} AS {rows}")
+
+
+def quoted(identifier: str) -> str:
+    """An identifier as SQL takes it, whatever characters it has."""
+    return f"`{identifier.replace('`', '``')}`"
+
+
+def quoted_name(name: str) -> str:
+    """The name of a table or view, with each of its dotted parts `quoted`."""
+    return ".".join(map(quoted, name.split(".")))
