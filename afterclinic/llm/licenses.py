@@ -3,6 +3,7 @@
 Words are runs of digits, letters and characters beyond ASCII, with A-Z in lower case, so layout and
 punctuation play no part. A token is a pair of successive words. Texts are cut into blocks of tokens
 that overlap by half, and a block matches a template if it contains enough of the template's tokens.
+Each template meets blocks of a size that fits it, so a title and a whole license are sought alike.
 
 Blocks meet templates in an exact set-similarity join (Xiao, Wang, Lin and Yu, 2008). Tokens are
 ordered by their frequency in all blocks, the rarest first. A block must hold a token of the
@@ -18,10 +19,11 @@ import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclinic.llm.license_templates import PHRASES, TEMPLATES, Wording
@@ -33,10 +35,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The templates' tokens, in all, bound the index that is broadcast and the counts that come back.
 MOST_TEMPLATE_TOKENS = 50_000
 
-_INDEX = (
-    "array<struct<token: string, template: int, label: string, place: int, needed: int,"
-    " template_tokens: array<string>>>"
-)
+_PREFIXES = "token: string, half: int, template: int, place: int, size: int, needed: int"
+_TEMPLATES = "template: int, label: string, template_tokens: array<string>"
 
 
 @dataclass(frozen=True)
@@ -47,11 +47,11 @@ class LicenseScanner:
     repeated. Other columns are ignored, and an empty table gives no rows.
 
     Attributes:
-        templates: Each has two words or more, and at most half as many tokens as a block, so that
-            every copy of it lies whole in some block. Give a long license as several sentences.
+        templates: Anything from two words to the whole text of a license.
         phrases: Names that are found only word for word.
         percent: How much of a template's distinct tokens a block must contain.
-        half_block: The number of tokens from the start of one block to that of the next.
+        half_block: The number of tokens from the start of one block to that of the next. For a
+            longer template it is doubled until that fits, so every copy lies whole in some block.
     """
 
     templates: Sequence[Wording] = TEMPLATES
@@ -60,13 +60,12 @@ class LicenseScanner:
     half_block: int = 40
 
     def __post_init__(self) -> None:
-        lengths = [len(_words_of(text)) - 1 for _, text in self.templates]
-        if not lengths or not 1 <= min(lengths) <= max(lengths) <= self.half_block:
-            raise ValueError(f"give templates of 2 to {self.half_block + 1} words")
-        if sum(lengths) > MOST_TEMPLATE_TOKENS:
+        if min(self._lengths, default=0) < 1:
+            raise ValueError("give templates of two words or more")
+        if sum(self._lengths) > MOST_TEMPLATE_TOKENS:
             raise ValueError(f"the templates have more than {MOST_TEMPLATE_TOKENS} tokens")
-        if not 0 < self.percent <= 100:
-            raise ValueError("percent must be between 1 and 100")
+        if self.half_block < 1 or not 0 < self.percent <= 100:
+            raise ValueError("half_block must be positive and percent between 1 and 100")
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """One row per document with the licenses that it names or quotes.
@@ -100,8 +99,8 @@ class LicenseScanner:
             `doc_id`; the block's words, from `start_word` up to `end_word`; the `template`'s number
             and `label`; and the share of its tokens that the block holds, as `containment`.
         """
-        start = F.col("block").cast("long") * self.half_block
-        end = F.least(start + 2 * self.half_block + 1, "n_words")
+        start = F.col("block").cast("long") * F.col("half")
+        end = F.least(start + 2 * F.col("half") + 1, "n_words")
         bounds = start.alias("start_word"), end.alias("end_word")
         matches = self._join(self._read(docs))
         return matches.select("doc_id", *bounds, "template", "label", "containment")
@@ -111,17 +110,31 @@ class LicenseScanner:
         return [set(map(" ".join, pairwise(_words_of(text)))) for _, text in self.templates]
 
     @cached_property
-    def _vocabulary(self) -> list[str]:
-        return sorted(set().union(*self._token_sets))
+    def _lengths(self) -> list[int]:
+        return [len(_words_of(text)) - 1 for _, text in self.templates]
+
+    @cached_property
+    def _halves(self) -> list[int]:
+        """Per template, the tokens in half of one of its blocks."""
+        return [self.half_block << ((n - 1) // self.half_block).bit_length() for n in self._lengths]
+
+    @cached_property
+    def _vocabularies(self) -> dict[int, set[str]]:
+        """Per size of half a block, the tokens of the templates that are sought in such blocks."""
+        vocabularies = {}
+        for half, tokens in zip(self._halves, self._token_sets):
+            vocabularies.setdefault(half, set()).update(tokens)
+        return vocabularies
 
     def _read(self, docs: DataFrame) -> DataFrame:
         """The one pass over the texts: each `row`'s phrases and `blocks`."""
 
         def summary(words: Column) -> Column:
+            blocks = (self._blocks(words, half) for half in self._vocabularies)
             return F.struct(
                 F.size(words).cast("long").alias("n_words"),
                 self._places(words).alias("places"),
-                self._blocks(words).alias("blocks"),
+                F.concat(*blocks).alias("blocks"),
             )
 
         words = F.regexp_extract_all(ascii_lower(or_empty("text")), F.lit(WORD), 0)
@@ -154,67 +167,95 @@ class LicenseScanner:
             lambda starts: F.concat(nowhere, *[occurrences(starts, *own) for own in phrases]),
         )
 
-    def _blocks(self, words: Column) -> Column:
-        """Each `block` with its distinct `tokens`, less those of no template, which add nothing."""
-        openers = sorted({token.split(" ")[0] for token in self._vocabulary})
+    def _blocks(self, words: Column, half: int) -> Column:
+        """Each `block` of one size with those of its distinct `tokens` that its templates have."""
+        vocabulary = sorted(self._vocabularies[half])
+        openers = sorted({token.split(" ")[0] for token in vocabulary})
 
         def tokens_of(own: Column) -> Column:
             def token(word: Column, i: Column) -> Column:
                 return F.when(word.isin(openers), F.concat(word, F.lit(" "), F.get(own, i + 1)))
 
-            return F.filter(F.transform(own, token), lambda pair: pair.isin(self._vocabulary))
+            return F.filter(F.transform(own, token), lambda pair: pair.isin(vocabulary))
 
         def paired(halves: Column) -> Column:
             def block(i: Column) -> Column:
                 tokens = F.array_union(halves[i], F.coalesce(F.get(halves, i + 1), F.array()))
-                return F.struct(i.alias("block"), tokens.alias("tokens"))
+                return F.struct(F.lit(half).alias("half"), i.alias("block"), tokens.alias("tokens"))
 
             numbers = F.sequence(F.lit(0), F.greatest(F.size(halves) - 2, F.lit(0)))
             return F.filter(F.transform(numbers, block), lambda own: F.size(own["tokens"]) > 0)
 
-        half = self.half_block
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1)), F.lit(half))
         halves = F.transform(starts, lambda i: let(F.slice(words, i, half + 1), tokens_of))
         return let(halves, paired)
 
     def _join(self, read: DataFrame) -> DataFrame:
         """Each block with every template that it matches, once."""
+        spark = read.sparkSession
         blocks = read.select("row", "doc_id", "n_words", F.inline("blocks"))
         counts = dict(blocks.select(F.explode("tokens")).groupBy("col").count().collect())
-        order = sorted(self._vocabulary, key=lambda token: counts.get(token, 0))
-        entries = self._prefix_entries(order)
-        # Unlike a local DataFrame, a literal needs no Python on the executors.
-        literal = F.from_json(F.lit(json.dumps(entries)), _INDEX)
-        index = read.sparkSession.range(1, numPartitions=1).select(F.inline(literal))
-
-        in_prefixes = sorted({entry["token"] for entry in entries})
-        blocks = blocks.where(F.exists("tokens", lambda token: token.isin(in_prefixes)))
-        # An intersection keeps the order of its first array.
-        in_order = F.array_intersect(F.split(F.lit(",".join(order)), ","), "tokens")
-        probes = with_fields(blocks, F.struct(in_order.alias("own"))).drop("tokens")
-        probes = probes.select("*", F.posexplode("own").alias("own_place", "token"))
-        met = probes.join(F.broadcast(index), "token")
-
-        own, theirs, needed = F.col("own"), F.col("template_tokens"), F.col("needed")
-        own_place, place = F.col("own_place"), F.col("place")
+
+        def rarest_first(tokens: set[str]) -> list[str]:
+            return sorted(tokens, key=lambda token: (counts.get(token, 0), token))
+
+        ordered = list(map(rarest_first, self._token_sets))
+        entries = self._prefix_entries(ordered)
+        orders = {half: rarest_first(tokens) for half, tokens in self._vocabularies.items()}
+        index = _broadcast_rows(spark, entries, _PREFIXES)
+        met = _probes(blocks, entries, orders).join(index, ["token", "half"])
+
+        own, own_place, needed = F.col("own"), F.col("own_place"), F.col("needed")
+        theirs, place, size = F.col("template_tokens"), F.col("place"), F.col("size")
         large_enough = F.size(own) >= needed
-        enough_left = F.least(F.size(own) - own_place, F.size(theirs) - place) >= needed
+        enough_left = F.least(F.size(own) - own_place, size - place) >= needed
+        templates = [
+            {"template": number, "label": label, "template_tokens": ordered[number]}
+            for number, (label, _) in enumerate(self.templates)
+        ]
+        candidates = met.where(large_enough & enough_left)
+        candidates = candidates.join(_broadcast_rows(spark, templates, _TEMPLATES), "template")
+
         met_before = F.arrays_overlap(F.slice(own, 1, own_place), F.slice(theirs, 1, place))
         overlap = F.size(F.array_intersect(own, theirs))
-        matches = met.where(large_enough & enough_left & ~met_before & (overlap >= needed))
-        return matches.withColumn("containment", overlap / F.size(theirs))
+        matches = candidates.where(~met_before & (overlap >= needed))
+        return matches.withColumn("containment", overlap / size)
 
-    def _prefix_entries(self, order: list[str]) -> list[dict]:
+    def _prefix_entries(self, ordered: list[list[str]]) -> list[dict]:
         """Each template under its rarest tokens: one more than a matching block can lack."""
-        rank, entries = {token: i for i, token in enumerate(order)}, []
-        for number, (template, tokens) in enumerate(zip(self.templates, self._token_sets)):
-            ordered, needed = sorted(tokens, key=rank.get), -(-len(tokens) * self.percent // 100)
-            about = {"template": number, "label": template.label, "needed": needed}
-            for place, token in enumerate(ordered[: len(ordered) - needed + 1]):
-                entries.append(about | {"token": token, "place": place, "template_tokens": ordered})
+        entries = []
+        for number, (half, tokens) in enumerate(zip(self._halves, ordered)):
+            needed = -(-len(tokens) * self.percent // 100)
+            about = {"half": half, "template": number, "size": len(tokens), "needed": needed}
+            for place, token in enumerate(tokens[: len(tokens) - needed + 1]):
+                entries.append(about | {"token": token, "place": place})
         return entries
 
 
+def _probes(blocks: DataFrame, entries: list[dict], orders: dict[int, list[str]]) -> DataFrame:
+    """Each `token` of the blocks that could match, with its `own_place` among the block's `own`."""
+    promising, order = [], []
+    for half, tokens in orders.items():
+        sought, fits = [entry for entry in entries if entry["half"] == half], F.col("half") == half
+        large_enough = F.size("tokens") >= min(entry["needed"] for entry in sought)
+        promising.append(fits & large_enough & _has_any({entry["token"] for entry in sought}))
+        order.append(F.when(fits, F.split(F.lit(",".join(tokens)), ",")))
+    # An intersection keeps the order of its first array.
+    in_order = F.array_intersect(F.coalesce(*order), "tokens").alias("own")
+    probes = with_fields(blocks.where(reduce(or_, promising)), F.struct(in_order)).drop("tokens")
+    return probes.select("*", F.posexplode("own").alias("own_place", "token"))
+
+
+def _has_any(tokens: set[str]) -> Column:
+    return F.exists("tokens", lambda token: token.isin(sorted(tokens)))
+
+
+def _broadcast_rows(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
+    """Rows about the templates. Unlike a local DataFrame, a literal needs no Python in tasks."""
+    literal = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(literal)))
+
+
 def _words_of(text: str) -> list[str]:
     # As bytes, only A-Z are put in lower case.
     return re.findall(WORD, text.encode().lower().decode())

@@ -18,15 +18,17 @@ def words_in(text: str | None) -> list[str]:
 
 
 def all_matches(scanner: LicenseScanner, text: str | None) -> list[tuple]:
-    words, half, found = words_in(text), scanner.half_block, []
-    for start in range(0, max(len(words) - 1 - half, 1), half):
-        block = words[start : start + 2 * half + 1]
-        for number, (label, wording) in enumerate(scanner.templates):
-            tokens = set(pairwise(words_in(wording)))
+    words, found = words_in(text), []
+    for number, (label, wording) in enumerate(scanner.templates):
+        tokens, half = set(pairwise(words_in(wording))), scanner.half_block
+        while half < len(words_in(wording)) - 1:
+            half *= 2
+        for start in range(0, max(len(words) - 1 - half, 1), half):
+            block = words[start : start + 2 * half + 1]
             shared = len(tokens & set(pairwise(block)))
             if 100 * shared >= scanner.percent * len(tokens):
                 found.append((start, start + len(block), number, label, shared / len(tokens)))
-    return found
+    return sorted(found)
 
 
 def brute_force(scanner: LicenseScanner, text: str | None) -> tuple:
@@ -40,8 +42,8 @@ def brute_force(scanner: LicenseScanner, text: str | None) -> tuple:
     return len(words), len(places), *ends, *labels, score
 
 
-@pytest.mark.parametrize("percent", [35, 60, 100])
-def test_no_filter_loses_a_match_or_finds_one_twice(cluster_like, percent):
+@pytest.mark.parametrize(("percent", "half_block"), [(35, 8), (60, 8), (100, 8), (50, 1), (80, 3)])
+def test_no_filter_loses_a_match_or_finds_one_twice(cluster_like, percent, half_block):
     chance = random.Random(percent)
 
     def text(length: int) -> str:
@@ -49,7 +51,7 @@ def test_no_filter_loses_a_match_or_finds_one_twice(cluster_like, percent):
 
     templates = [Wording(f"label{n % 7}", text(chance.randrange(2, 10))) for n in range(25)]
     phrases = [Wording("twice", "a a"), Wording("thrice", "a-a-a"), Wording("once", "é")]
-    scanner = LicenseScanner(templates, phrases, percent, half_block=8)
+    scanner = LicenseScanner(templates, phrases, percent, half_block)
     texts = [text(length % 45) for length in range(135)] + ODD_TEXTS
     docs = documents(cluster_like, texts)
 
@@ -79,6 +81,24 @@ def test_notices_are_found_in_any_layout_and_other_texts_are_left_alone(spark):
     assert 0.8 < rows[0].score < 1 and rows[0].base_labels == "" and not runs_python(found)
 
 
+def test_a_whole_license_is_sought_beside_short_notices(spark):
+    # The license is made up for the test.
+    terms = [f"term{n}" for n in range(1500)]
+    reworded = ["changed" if n % 20 == 0 else term for n, term in enumerate(terms)]
+    cases = {
+        f"{prose(0, 3333)} {' '.join(terms)} All rights reserved.": "all-rights-reserved,own",
+        f"{prose(1, 2500)} {' '.join(reworded)} {prose(2, 9000)}": "own",
+        " ".join(terms[:1100]): "",
+        f"{' '.join(terms[:750])} {prose(3, 6000)} {' '.join(terms[750:])}": "",
+        f"all rights {prose(4, 200)} rights reserved": "",
+    }
+    texts, scanner = list(cases), LicenseScanner([*TEMPLATES, Wording("own", " ".join(terms))])
+    found = scanner.scan(documents(spark, texts))
+    rows = found.orderBy("doc_id").collect()
+    assert [row.labels for row in rows] == list(cases.values()) and not runs_python(found)
+    assert [row[1:] for row in rows] == [brute_force(scanner, text) for text in texts]
+
+
 def test_no_template_is_taken_for_an_unrelated_license():
     for label, text in TEMPLATES:
         found = {match[3] for match in all_matches(LicenseScanner(), text)}
@@ -97,7 +117,7 @@ def test_an_empty_table_has_no_licenses(spark):
     assert LicenseScanner().scan(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("words", [1, 42])
-def test_a_template_that_no_block_could_hold_is_refused(words):
-    with pytest.raises(ValueError, match="2 to 41 words"):
+@pytest.mark.parametrize(("words", "reason"), [(1, "two words or more"), (50_002, "50000 tokens")])
+def test_templates_without_a_token_or_too_large_to_broadcast_are_refused(words, reason):
+    with pytest.raises(ValueError, match=reason):
         LicenseScanner([Wording("own", "word " * words)])
