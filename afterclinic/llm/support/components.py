@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +14,22 @@ from afterclinic.llm.support.skew import join_salted
 from afterclinic.llm.support.tables import store
 
 EDGES = "node long, label long"
+EDGES_AT_ONCE = 2**21
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Each `node` of the `edges` with its component's least node as `label`, but for that node.
 
     Two steps alternate until only stars are left: every task contracts its share of the edges, and
     every node moves on to its label's label, which halves the paths that remain.
+
+    Args:
+        edges_at_once: A task contracts its edges whenever it has read so many, which bounds its
+            memory however large its share is, and however many edges one node has.
     """
     while True:
-        stars = store(edges.repartition("node").mapInArrow(_contract, EDGES))
+        by_node = edges.repartition("node").sortWithinPartitions("node")
+        stars = store(by_node.mapInArrow(partial(_contract_pieces, edges_at_once), EDGES))
         if _are_separate(stars):
             return stars.distinct()
         onward = stars.groupBy("node").agg(F.min("label")).toDF("label", "onward")
@@ -36,11 +43,24 @@ def _are_separate(stars: DataFrame) -> bool:
     return stars.union(centres).groupBy("node").agg(torn).where("torn").count() == 0
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["node"].to_numpy(), batch["label"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, edges = np.unique(np.hstack(ends), return_inverse=True)
+def _contract_pieces(at_once: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contract edges that come in the order of their nodes, so that each node's all meet."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(np.stack([batch["node"].to_numpy(), batch["label"].to_numpy()]))
+        count += len(batch)
+        if len(batch) and count >= at_once:
+            stars = _contract(np.hstack(held))
+            # The last node may have more edges to come.
+            is_open = stars[0] == held[-1][0, -1]
+            held, count = [stars[:, is_open]], 0
+            yield pa.record_batch(list(stars[:, ~is_open]), ["node", "label"])
+    if held:
+        yield pa.record_batch(list(_contract(np.hstack(held))), ["node", "label"])
+
+
+def _contract(ends: np.ndarray) -> np.ndarray:
+    nodes, edges = np.unique(ends, return_inverse=True)
     edges, least = edges.reshape(2, -1), np.arange(len(nodes))
     while edges.size:
         np.minimum.at(least, edges.max(axis=0), edges.min(axis=0))
@@ -49,4 +69,4 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = least[edges]
         edges = edges[:, edges[0] != edges[1]]
     leaves = least != np.arange(len(nodes))
-    yield pa.record_batch({"node": nodes[leaves], "label": nodes[least[leaves]]})
+    return np.stack([nodes[leaves], nodes[least[leaves]]])

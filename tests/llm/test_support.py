@@ -17,7 +17,7 @@ from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
 from afterclinic.llm.katz import fit_katz, tokenize
-from afterclinic.llm.support import parcels
+from afterclinic.llm.support import components, parcels
 from afterclinic.llm.support.chunks import attach, chunk_count, store_in_chunks, texts_of
 from afterclinic.llm.support.columns import running
 from afterclinic.llm.support.components import EDGES, connected_components
@@ -139,6 +139,24 @@ def test_components_of_a_shuffled_path_and_a_star(cluster_like):
     assert sorted(map(tuple, labels)) == expected
 
 
+def test_no_task_holds_all_edges_of_a_hub(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    contract = components._contract
+
+    def counting(ends: np.ndarray) -> np.ndarray:
+        sizes.add([ends.shape[1]])
+        return contract(ends)
+
+    monkeypatch.setattr(components, "_contract", counting)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    path = random.Random(2).sample(range(60), 60)
+    edges = [*zip(path, path[1:]), *((2000, leaf) for leaf in range(100, 2000)), (7, 7)]
+    labels = connected_components(session.createDataFrame(edges, EDGES), edges_at_once=20)
+    expected = [(n, 0) for n in range(1, 60)] + [(n, 100) for n in range(101, 2001)]
+    assert sorted(map(tuple, labels.collect())) == expected and max(sizes.value) <= 21
+
+
 def test_compiled_trees_agree_with_fitted_ones_and_learn_an_interaction(spark):
     features = np.random.default_rng(0).random((400, 3))
     labels = ((features[:, 0] > 0.3) ^ (features[:, 1] > 0.6)).astype(float)
