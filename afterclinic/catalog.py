@@ -65,6 +65,7 @@ SUBJECTS: dict[str, list[Query]] = {
         hourly_history.hourly_activity_late_merge,
         hourly_history.hourly_activity_refresh,
         hourly_catalog.hourly_activity_catalog,
+        hourly_catalog.hourly_activity_revisions,
         closure_history.chart_closure_upsert,
         utilization_history.utilization_incremental_merge,
         schedule_changes.schedule_change_merge,

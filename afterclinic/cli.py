@@ -15,7 +15,12 @@ from pyspark.sql import SparkSession
 from afterclinic.catalog import QUERIES, SUBJECTS
 from afterclinic.jobs.closure_history import upsert_closure_run
 from afterclinic.jobs.extract_load import load_activity_extracts
-from afterclinic.jobs.hourly_catalog import hourly_catalog_table, publish_to_catalog
+from afterclinic.jobs.hourly_catalog import (
+    hourly_catalog_table,
+    publish_to_catalog,
+    refresh_catalog,
+    revisions,
+)
 from afterclinic.jobs.hourly_history import merge_late_loads, publish_months
 from afterclinic.jobs.panel_release import study_panel_release
 from afterclinic.jobs.purge import ExtractStore
@@ -80,6 +85,21 @@ def _publish(args: argparse.Namespace) -> None:
     print("Published:", ", ".join(f"{month:%Y-%m}" for month in written) or "nothing new")
 
 
+def _refresh(args: argparse.Namespace) -> None:
+    table = hourly_catalog_table(_session(args), args.table, args.output)
+    months = Period.of_months(args.first_month, args.last_month)
+    for month, outcome in refresh_catalog(table, args.source, months).items():
+        print(f"{month:%Y-%m}: {outcome}")
+
+
+def _revisions(args: argparse.Namespace) -> None:
+    table = hourly_catalog_table(SparkSession.builder.getOrCreate(), args.table, args.output)
+    counts = revisions(table, args.month).groupBy("edition", "change_kind").count().collect()
+    for edition in table.editions(args.month):
+        own = [f"{kind} {n}" for number, kind, n in sorted(counts) if number == edition.number]
+        print(edition.number, edition.name, *own, sep="  ")
+
+
 def _revert(args: argparse.Namespace) -> None:
     table = hourly_catalog_table(SparkSession.builder.getOrCreate(), args.table, args.output)
     print(f"{args.month:%Y-%m} is read from edition {table.revert(args.month)} again.")
@@ -170,11 +190,20 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--restate", action="store_true", help="redo months that are published")
     publish.add_argument("--table", help="publish to this table of the catalog, in editions")
 
-    revert = commands.add_parser("revert", help="take back a month's restatement in the catalog")
-    revert.set_defaults(command=_revert)
-    revert.add_argument("month", type=_month, help="YYYY-MM")
-    revert.add_argument("--table", required=True, help="the table's name in the catalog")
-    revert.add_argument("--output", required=True, help="the folder of its editions")
+    refresh = spark_command("refresh", _refresh, "restate the catalog's months whose log changed")
+    refresh.add_argument("first_month", type=_month, help="YYYY-MM")
+    refresh.add_argument("last_month", type=_month, nargs="?", help="default: the first month")
+    refresh.add_argument("--table", required=True, help="the table's name in the catalog")
+
+    for name, command, purpose in (
+        ("revisions", _revisions, "list a month's editions and count the rows that each changed"),
+        ("revert", _revert, "take back a month's restatement in the catalog"),
+    ):
+        sub = commands.add_parser(name, help=purpose)
+        sub.set_defaults(command=command)
+        sub.add_argument("month", type=_month, help="YYYY-MM")
+        sub.add_argument("--table", required=True, help="the table's name in the catalog")
+        sub.add_argument("--output", required=True, help="the folder of its editions")
 
     merge = spark_command("merge-late", _merge_late, "merge late log rows into a published month")
     merge.add_argument("month", type=_month, help="YYYY-MM")

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
+from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from afterclinic.jobs.hourly_history import MONTHS_PER_PASS
-from afterclinic.plans.reports.hourly import hourly_report
+from afterclinic.jobs.hourly_history import (
+    MONTHS_PER_PASS,
+    Loads,
+    as_loaded,
+    change_kind,
+    load_totals,
+    outcome_of,
+)
+from afterclinic.plans.reports.hourly import REPORT_KEY, hourly_report
 from afterclinic.sources.catalog_table import CatalogTable
 from afterclinic.sources.extracts import Extracts, Source
 from afterclinic.sources.workspace import job_folder
@@ -30,14 +39,30 @@ def hourly_activity_catalog(
     restated, and a restatement can be taken back. Months that the catalog has are skipped, so a run
     that was stopped can simply be repeated. Without a `name`, the table is named after its folder.
     """
-    output = output or job_folder(spark, "hourly_editions", source)
-    name = name or f"hourly_activity_{uuid.uuid5(uuid.NAMESPACE_URL, output).hex}"
-    table = hourly_catalog_table(spark, name, output)
+    table = _table_for(spark, source, output, name)
     publish_to_catalog(table, source, study.observed.whole_months)
     rows = table.read()
     return rows.select(table.column, *rows.drop(table.column).columns)
 
 
+def hourly_activity_revisions(
+    spark: SparkSession,
+    source: Source,
+    *,
+    study: Study = PILOT,
+    output: str | None = None,
+    name: str | None = None,
+) -> DataFrame:
+    """Keep the catalog table current, and list every figure that changed after it was published.
+
+    The table is that of `hourly_activity_catalog`. Its observed whole months are refreshed, and the
+    result has the `revisions` of them all. A first run revises nothing, and so returns no rows.
+    """
+    table, months = _table_for(spark, source, output, name), study.observed.whole_months
+    refresh_catalog(table, source, months)
+    return reduce(DataFrame.union, [revisions(table, month) for month in months.months])
+
+
 def hourly_catalog_table(spark: SparkSession, name: str, output: str) -> CatalogTable:
     """The table, with a partition per month of a report, to which its earlier PAD rows belong."""
     return CatalogTable(spark, name, output, "report_month")
@@ -60,5 +85,66 @@ def publish_to_catalog(
     tables, published = Extracts(table.spark, source), table.parts
     pending = [month for month in months.months if restate or month not in published]
     for group in batched(pending, months_per_pass):
-        table.replace(hourly_report(tables, Period.of_months(group[0], group[-1])), group)
+        loads = load_totals(tables, Period.of_months(group[0], group[-1]))
+        _write_months(table, tables, {month: loads[month] for month in group})
     return pending
+
+
+def refresh_catalog(
+    table: CatalogTable, source: Source, months: Period, *, loaded_through: date | None = None
+) -> dict[date, str]:
+    """Give a new edition to each month that is new or whose log has changed, and to no other.
+
+    Each edition records the loads that it counted. So a stopped run can be repeated, and a month
+    that was reverted is judged by the edition from which it is read again.
+
+    Args:
+        loaded_through: Count only the log's loads up to this date.
+
+    Returns:
+        Per month: 'published', 'restated', 'unchanged', or 'log_incomplete' if the log has lost
+        rows, as when old loads expire. Such a month stays as it is.
+    """
+    tables = as_loaded(Extracts(table.spark, source), loaded_through)
+    counted, loads = table.records(months.months), load_totals(tables, months)
+    outcomes = {month: outcome_of(counted.get(month), own) for month, own in loads.items()}
+    stale = [month for month, outcome in outcomes.items() if outcome in ("published", "restated")]
+    for group in batched(stale, MONTHS_PER_PASS):
+        _write_months(table, tables, {month: loads[month] for month in group})
+    return outcomes
+
+
+def revisions(table: CatalogTable, month: date) -> DataFrame:
+    """What each edition of a month changed, from one scan and one shuffle of them all.
+
+    Returns:
+        Per `report_month`, `edition` and report row that differs from the edition before:
+        `change_kind` ('insert', 'update' or 'delete'), `old_minutes` and `new_minutes`.
+    """
+    later = F.lit([edition.number for edition in table.editions(month)[1:]]).cast("array<int>")
+    # A report row stands once in each edition, which bounds this map.
+    minutes = F.map_from_entries(F.collect_list(F.struct("edition", "activity_minutes")))
+    rows = table.read_editions(month).groupBy(table.column, *REPORT_KEY)
+
+    def step(edition: Column) -> Column:
+        old, new = (F.try_element_at("minutes", number) for number in (edition - 1, edition))
+        return F.struct(edition.alias("edition"), old.alias("old"), new.alias("new"))
+
+    steps = F.filter(F.transform(later, step), lambda own: ~own["old"].eqNullSafe(own["new"]))
+    changes = rows.agg(minutes.alias("minutes")).select(table.column, *REPORT_KEY, F.inline(steps))
+    old, new = F.col("old"), F.col("new")
+    figures = change_kind(old, new), old.alias("old_minutes"), new.alias("new_minutes")
+    return changes.select(table.column, "edition", *REPORT_KEY, *figures)
+
+
+def _table_for(
+    spark: SparkSession, source: Source, output: str | None, name: str | None
+) -> CatalogTable:
+    output = output or job_folder(spark, "hourly_editions", source)
+    name = name or f"hourly_activity_{uuid.uuid5(uuid.NAMESPACE_URL, output).hex}"
+    return hourly_catalog_table(spark, name, output)
+
+
+def _write_months(table: CatalogTable, tables: Extracts, months: dict[date, Loads]) -> None:
+    rows = hourly_report(tables, Period.of_months(min(months), max(months)))
+    table.replace(rows, months, records=months)

@@ -76,8 +76,8 @@ def hourly_activity_refresh(
     """
     output = output or job_folder(spark, "hourly_history", source)
     table, tables = hourly_history(spark, output), Extracts(spark, source)
-    counted, loads = table.progress, _load_totals(tables, study.observed.whole_months)
-    outcomes = {month: _outcome(counted.get(str(month)), own) for month, own in loads.items()}
+    counted, loads = table.progress, load_totals(tables, study.observed.whole_months)
+    outcomes = {month: outcome_of(counted.get(str(month)), own) for month, own in loads.items()}
     stale = [month for month, outcome in outcomes.items() if outcome in ("published", "restated")]
     for group in batched(stale, MONTHS_PER_PASS):
         _write_months(table, tables, {month: loads[month] for month in group})
@@ -125,11 +125,9 @@ def publish_months(
     """
     table, tables = hourly_history(spark, output), Extracts(spark, source)
     pending = [month for month in months.months if restate or str(month) not in table.progress]
-    if loaded_through:
-        log = tables["activity_log"].where(F.col("loaded_on") <= loaded_through)
-        tables = tables.replacing("activity_log", log)
+    tables = as_loaded(tables, loaded_through)
     for group in batched(pending, months_per_pass):
-        loads = _load_totals(tables, Period.of_months(group[0], group[-1]))
+        loads = load_totals(tables, Period.of_months(group[0], group[-1]))
         _write_months(table, tables, {month: loads[month] for month in group})
     return pending
 
@@ -146,7 +144,7 @@ def merge_late_loads(spark: SparkSession, source: Source, output: str, month: da
     counted = table.progress.get(str(period.first))
     if counted is None:
         raise ValueError(f"{month:%B %Y} has not been published to {output}")
-    loads = _load_totals(tables, period)[period.first]
+    loads = load_totals(tables, period)[period.first]
     if _has_lost_rows(counted, loads):
         raise ValueError(f"the log has lost rows of {month:%B %Y}; restate the month instead")
 
@@ -163,13 +161,18 @@ def merge_late_loads(spark: SparkSession, source: Source, output: str, month: da
 def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The report rows that differ, as 'insert', 'update' or 'delete', with old and new minutes."""
     old, new = F.col("old_minutes"), F.col("new_minutes")
-    kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     sides = [
         rows.select(*REPORT_KEY, F.col("activity_minutes").alias(name))
         for rows, name in ((before, "old_minutes"), (after, "new_minutes"))
     ]
     differing = sides[0].join(sides[1], REPORT_KEY, "full").where(~old.eqNullSafe(new))
-    return differing.select(*REPORT_KEY, kind.alias("change_kind"), old, new)
+    return differing.select(*REPORT_KEY, change_kind(old, new), old, new)
+
+
+def change_kind(old: Column, new: Column) -> Column:
+    """'insert', 'update' or 'delete', for figures that differ. Null stands for a missing row."""
+    kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    return kind.alias("change_kind")
 
 
 def apply_changes(table: StoredTable, changes: DataFrame, **progress: object) -> None:
@@ -179,14 +182,18 @@ def apply_changes(table: StoredTable, changes: DataFrame, **progress: object) ->
     exchange(table, changes.dropna(subset=["old_minutes"]), arriving, REPORT_KEY, **progress)
 
 
-def _write_months(table: StoredTable, tables: Extracts, months: dict[date, Loads]) -> None:
-    """Replace the reports of some months, and in the same step the record of their loads."""
-    rows = hourly_report(tables, Period.of_months(min(months), max(months)))
-    progress = {str(month): loads for month, loads in months.items()}
-    table.replace(rows.where(F.col("report_month").isin(*months)), months, **progress)
+def load_totals(tables: Extracts, period: Period) -> dict[date, Loads]:
+    """Per month of the period, the rows and seconds of each load. There is at most one a day."""
+    log = tables["activity_log"].where(during("activity_ts", period))
+    sums = log.groupBy(month_start("activity_ts"), "loaded_on")
+    loads = {month: {} for month in period.months}
+    for month, day, *totals in sums.agg(F.count("*"), total("active_seconds")).collect():
+        loads[month][str(day or UNDATED_LOAD)] = totals
+    return loads
 
 
-def _outcome(counted: Loads | None, loads: Loads) -> str:
+def outcome_of(counted: Loads | None, loads: Loads) -> str:
+    """What a refresh makes of a month, given the loads `counted` when it was written, if ever."""
     if counted is None:
         return "published"
     if _has_lost_rows(counted, loads):
@@ -194,18 +201,23 @@ def _outcome(counted: Loads | None, loads: Loads) -> str:
     return "unchanged" if loads == counted else "restated"
 
 
-def _has_lost_rows(counted: Loads, loads: Loads) -> bool:
-    return any(loads.get(name, [0])[0] < rows for name, (rows, _) in counted.items())
+def as_loaded(tables: Extracts, through: date | None) -> Extracts:
+    """The extracts with only the log's loads up to a date, or without a date with all of them."""
+    if through is None:
+        return tables
+    log = tables["activity_log"].where(F.col("loaded_on") <= through)
+    return tables.replacing("activity_log", log)
 
 
-def _load_totals(tables: Extracts, period: Period) -> dict[date, Loads]:
-    """Per month of the period, the rows and seconds of each load. There is at most one a day."""
-    log = tables["activity_log"].where(during("activity_ts", period))
-    sums = log.groupBy(month_start("activity_ts"), "loaded_on")
-    loads = {month: {} for month in period.months}
-    for month, day, *totals in sums.agg(F.count("*"), total("active_seconds")).collect():
-        loads[month][str(day or UNDATED_LOAD)] = totals
-    return loads
+def _write_months(table: StoredTable, tables: Extracts, months: dict[date, Loads]) -> None:
+    """Replace the reports of some months, and in the same step the record of their loads."""
+    rows = hourly_report(tables, Period.of_months(min(months), max(months)))
+    progress = {str(month): loads for month, loads in months.items()}
+    table.replace(rows.where(F.col("report_month").isin(*months)), months, **progress)
+
+
+def _has_lost_rows(counted: Loads, loads: Loads) -> bool:
+    return any(loads.get(name, [0])[0] < rows for name, (rows, _) in counted.items())
 
 
 def _in_loads(loads: list[str]) -> Column:

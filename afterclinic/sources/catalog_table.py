@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,24 @@ from pyspark.sql.types import StructType
 from afterclinic.sources.stored import TASKS_COMMIT
 from afterclinic.sources.views import quoted, quoted_name
 
+_NOTE = "_edition.json"
+
+
+class Edition(NamedTuple):
+    """One state of a partition.
+
+    Attributes:
+        name: Its folder, which begins with its time in UTC.
+        number: 1 for the first, else one more than that of the edition that it replaced.
+        replaced: That edition's name. Stopped writes leave folders too, so order does not tell it.
+        record: What its writer noted about it, such as the input that it covers.
+    """
+
+    name: str
+    number: int
+    replaced: str | None
+    record: Any
+
 
 class CatalogTable:
     """An external Parquet table, partitioned by a date, that can be queried while it is written.
@@ -58,10 +76,22 @@ class CatalogTable:
         """The current rows, with the partition column last."""
         return self.spark.table(self.name)
 
-    def replace(self, rows: DataFrame, parts: Iterable[date]) -> None:
+    def read_editions(self, part: date) -> DataFrame:
+        """The rows of all `editions` of a partition in one scan, with their `edition` numbers."""
+        editions, schema = self.editions(part), self.read().drop(self.column).schema
+        folders = [self._folder(edition.name, part) for edition in editions]
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        numbers = F.create_map(*[F.lit(value) for e in editions for value in (e.name, e.number)])
+        name = F.element_at(F.split("_metadata.file_path", "/"), -3)
+        return rows.select("*", F.lit(part).alias(self.column), numbers[name].alias("edition"))
+
+    def replace(
+        self, rows: DataFrame, parts: Iterable[date], records: Mapping[date, Any] | None = None
+    ) -> None:
         """Give each of the `parts` its share of `rows`, which may be none. Other rows are left out.
 
         The parts take effect one after another. A stop leaves each either as it was or replaced.
+        A part's entry in `records`, any JSON value, takes effect and is reverted with its rows.
         """
         parts, standing = sorted(set(parts)), self.parts
         if self.exists and dict(rows.dtypes) != dict(self.read().dtypes):
@@ -71,29 +101,36 @@ class CatalogTable:
         writer.options(**TASKS_COMMIT).parquet(f"{self.path}/{edition}")
         self._create(rows.schema)
         for part in parts:
-            folder = f"{self.path}/{edition}/{self.column}={part}"
-            # This also makes the folder of a part that has no rows.
-            self._note_predecessor(folder, self.edition(part) if part in standing else "")
-            self._point(part, folder, is_new=part not in standing)
+            before = self._current(part) if part in standing else None
+            number, replaced = (before.number + 1, before.name) if before else (1, None)
+            self._note(part, Edition(edition, number, replaced, (records or {}).get(part)))
+            self._point(part, self._folder(edition, part), is_new=not before)
 
     def edition(self, part: date) -> str:
         """The edition from which a partition is read. Its name begins with its time in UTC."""
-        if part not in self.parts:
-            raise ValueError(f"{part} has not been published to {self.name}")
-        return self._describe(part)["location"].split("/")[-2]
+        return self._published(part).name
+
+    def editions(self, part: date) -> list[Edition]:
+        """The editions that led to a partition's present one, and that one, the oldest first.
+
+        Those that were reverted or never took effect are not among them. If old folders have been
+        cleared away, the list begins after the newest of them.
+        """
+        chain = [self._published(part)]
+        while chain[-1].replaced and (earlier := self._noted(chain[-1].replaced, part)):
+            chain.append(earlier)
+        return chain[::-1]
+
+    def records(self, parts: Iterable[date]) -> dict[date, Any]:
+        """What was noted with the present rows of those of the `parts` that are published."""
+        return {part: self._current(part).record for part in set(parts) & set(self.parts)}
 
     def revert(self, part: date) -> str:
         """Go back to the edition of a partition that its present one replaced, and return that."""
-        own = f"{self.column}={part}"
-        stream = self._files.open(self._at(f"{self.path}/{self.edition(part)}/{own}/_replaced"))
-        try:
-            earlier = bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-        folder = f"{self.path}/{earlier}/{own}"
-        if not (earlier and self._files.exists(self._at(folder))):
+        earlier = self._published(part).replaced
+        if not (earlier and self._noted(earlier, part)):
             raise ValueError(f"{self.name} has no earlier edition of {part}")
-        self._point(part, folder, is_new=False)
+        self._point(part, self._folder(earlier, part), is_new=False)
         return earlier
 
     def _create(self, schema: StructType) -> None:
@@ -102,14 +139,37 @@ class CatalogTable:
             f" PARTITIONED BY ({quoted(self.column)}) LOCATION {_string(self.path)}"
         )
 
-    def _note_predecessor(self, folder: str, edition: str) -> None:
-        """Editions of stopped writes lie among the others, so their order does not tell this."""
-        stream = self._files.create(self._at(f"{folder}/_replaced"), False)
+    def _folder(self, edition: str, part: date) -> str:
+        return f"{self.path}/{edition}/{self.column}={part}"
+
+    def _note(self, part: date, edition: Edition) -> None:
+        """Describe an edition beside its rows. This also makes the folder of a part without any."""
+        stream = self._files.create(self._at(self._folder(edition.name, part), _NOTE), False)
+        try:
+            stream.write(json.dumps(edition._asdict()).encode())
+        finally:
+            stream.close()
+
+    def _noted(self, edition: str, part: date) -> Edition | None:
+        place = self._at(self._folder(edition, part), _NOTE)
+        if not self._files.exists(place):
+            return None
+        stream = self._files.open(place)
         try:
-            stream.write(edition.encode())
+            return Edition(**json.loads(bytes(stream.readAllBytes())))
         finally:
             stream.close()
 
+    def _published(self, part: date) -> Edition:
+        if part not in self.parts:
+            raise ValueError(f"{part} has not been published to {self.name}")
+        return self._current(part)
+
+    def _current(self, part: date) -> Edition:
+        """A partition whose folder is lost has no history, and can be replaced like a new one."""
+        name = self._describe(part)["location"].split("/")[-2]
+        return self._noted(name, part) or Edition(name, 0, None, None)
+
     def _point(self, part: date, folder: str, is_new: bool) -> None:
         change = f"ADD {self._partition(part)}" if is_new else f"{self._partition(part)} SET"
         self.spark.sql(f"ALTER TABLE {self.name} {change} LOCATION {_string(folder)}")

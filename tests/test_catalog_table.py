@@ -6,7 +6,7 @@ import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date
-from itertools import count
+from itertools import count, pairwise, product
 from unittest.mock import patch
 
 import pytest
@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from afterclinic.cli import main
 from afterclinic.jobs.hourly_catalog import (
     hourly_activity_catalog,
+    hourly_activity_revisions,
     hourly_catalog_table,
     publish_to_catalog,
+    refresh_catalog,
+    revisions,
 )
+from afterclinic.plans.reports.hourly import REPORT_KEY
 from afterclinic.sources.catalog_table import CatalogTable
 from afterclinic.study import PILOT, Period
 from tests.compare import assert_same_rows, specified
 
-JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
+JANUARY, FEBRUARY, MARCH, JUNE, JULY = (date(2024, month, 1) for month in (1, 2, 3, 6, 7))
 
 
 def amounts(spark, n: int, *days: date | None, files: int = 1):
@@ -132,6 +136,68 @@ def test_reverting_passes_over_editions_that_never_took_effect(spark, table):
         table.revert(MARCH)
 
 
+def test_editions_and_their_records_follow_stops_and_reverts(spark, table):
+    def replace(n: int, *days: date) -> None:
+        table.replace(amounts(spark, n, *days, files=2), [JANUARY], {JANUARY: {"n": n}})
+
+    replace(2, JANUARY)
+    with stopped_at_partition(1):
+        replace(3, JANUARY)
+    assert table.records([JANUARY, FEBRUARY, MARCH]) == {JANUARY: {"n": 2}, FEBRUARY: None}
+    table.revert(JANUARY)
+    assert table.records([JANUARY]) == {JANUARY: None}
+    replace(4, MARCH)
+    replace(5, JANUARY)
+    noted = [(edition.number, edition.record) for edition in table.editions(JANUARY)]
+    assert noted == [(1, None), (2, {"n": 4}), (3, {"n": 5})]
+    rows = sorted(map(tuple, table.read_editions(JANUARY).collect()))
+    assert rows == [(1, JANUARY, 1), (5, JANUARY, 3), (5, JANUARY, 3)]
+
+
+def test_revisions_are_the_differences_of_successive_editions(spark, tmp_path, name):
+    table = hourly_catalog_table(spark, name, str(tmp_path))
+    # One report row for each way to be missing, 0 or 1 in three editions.
+    courses = list(product([None, 0, 1], repeat=3))
+    key = {column: F.col("pos") for column in REPORT_KEY} | {"report_month": F.lit(JUNE)}
+    for number, figures in enumerate(zip(*courses), start=1):
+        rows = spark.range(1).select(F.posexplode(F.lit(list(figures)))).dropna().withColumns(key)
+        table.replace(rows.drop("pos").withColumnRenamed("col", "activity_minutes"), [JUNE])
+        assert revisions(table, JUNE).isEmpty() == (number == 1)
+    expected = [
+        (row, number, "insert" if old is None else "delete" if new is None else "update", old, new)
+        for row, course in enumerate(courses)
+        for number, (old, new) in enumerate(pairwise(course), start=2)
+        if old != new
+    ]
+    found = revisions(table, JUNE)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    columns = "activity_id", "edition", "change_kind", "old_minutes", "new_minutes"
+    assert sorted(map(tuple, found.select(*columns).collect())) == expected
+
+
+def test_a_refresh_restates_a_month_only_for_new_loads(spark, tiny, tmp_path, name, capsys):
+    table = hourly_catalog_table(spark, name, str(tmp_path))
+    target = ["2024-06", "--table", name, "--output", str(tmp_path)]
+
+    def refresh(through: date | None = None) -> str:
+        return refresh_catalog(table, tiny, Period.of_months(JUNE), loaded_through=through)[JUNE]
+
+    assert [refresh(JULY), refresh(JULY)] == ["published", "unchanged"]
+    with stopped_at_partition(1):
+        refresh()
+    assert [refresh(), refresh(), refresh(JULY)] == ["restated", "unchanged", "log_incomplete"]
+    table.revert(JUNE)
+    assert refresh(JULY) == "unchanged"
+    assert main(["refresh", *target, "--source", tiny]) == main(["revisions", *target]) == 0
+
+    expected = specified(tiny, "hourly_activity_late_merge")
+    assert_same_rows(revisions(table, JUNE).drop("report_month", "edition"), expected)
+    kinds, printed = Counter(expected["change_kind"].to_pylist()), capsys.readouterr().out
+    assert printed.startswith("2024-06: restated\n1  ")
+    assert printed.endswith(f"insert {kinds['insert']}  update {kinds['update']}\n")
+
+
 def test_other_tables_and_other_columns_are_refused(spark, tmp_path, table, name):
     for path, column in ((str(tmp_path), "day"), (table.path, "week")):
         with pytest.raises(ValueError, match="is not a table at"):
@@ -148,6 +214,8 @@ def test_a_stopped_backfill_goes_on_with_the_unfinished_months(spark, tiny, tmp_
     assert publish_to_catalog(table, tiny, Period.of_months(MARCH), restate=True) == [MARCH]
     rows = hourly_activity_catalog(spark, tiny, output=str(tmp_path), name=name)
     assert_same_rows(rows, specified(tiny, "hourly_activity_catalog"))
+    assert hourly_activity_revisions(spark, tiny, output=str(tmp_path), name=name).isEmpty()
+    assert [len(table.editions(month)) for month in months.months] == [1, 1, 2, 1, 1, 1]
 
 
 def test_the_command_line_takes_back_a_bad_restatement(spark, tiny, empty, tmp_path, name):
