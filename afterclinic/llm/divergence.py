@@ -23,11 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterclinic.llm.support.columns import ascii_lower, or_empty, with_fields
+from afterclinic.llm.support.columns import or_empty
 from afterclinic.llm.support.hashing import run_starts
 from afterclinic.llm.support.pattern_tree import PatternTree
 from afterclinic.llm.support.skew import join_salted
 from afterclinic.llm.support.tables import shuffle_partitions, store
+from afterclinic.llm.support.term_counts import count_terms
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SHARE_SCALE = 10**9
@@ -137,7 +138,7 @@ def profile_sources(docs: DataFrame, min_documents: int = 10, smoothing: int = 2
     texts = docs.select(*[or_empty(name).alias(name) for name in (*_GROUP, "text")])
     # A term has at most one row per source here.
     same_term = Window.partitionBy("lang", "term")
-    counts = store(_count_terms(texts)).select(
+    counts = store(count_terms(texts, _GROUP)).select(
         *_GROUP,
         "term",
         "count",
@@ -165,18 +166,6 @@ def profile_sources(docs: DataFrame, min_documents: int = 10, smoothing: int = 2
     return SourceProfiles(groups, store(shares))
 
 
-def _count_terms(texts: DataFrame) -> DataFrame:
-    """Per group and term, its `count` and `documents`. Tasks add them up before the shuffle."""
-    terms = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(TERM), 0)
-    split = with_fields(texts, F.struct(terms.alias("terms")))
-    # A text's terms are followed by each distinct one once more, to stand for the document.
-    listed = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("place", "term")
-    sized = split.select(*_GROUP, "terms", F.size("terms").alias("size"))
-    is_occurrence = F.col("place") < F.col("size")
-    counts = F.count_if(is_occurrence).alias("count"), F.count_if(~is_occurrence).alias("documents")
-    return sized.select(*_GROUP, "size", listed).groupBy(*_GROUP, "term").agg(*counts)
-
-
 def _group_totals(counts: DataFrame) -> DataFrame:
     """Each group's totals and its language's. As in any such tree, frequent items go first."""
     groups = counts.groupBy(_GROUP).agg(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from afterclinic.llm import divergence
 from afterclinic.llm.divergence import profile_sources
 from afterclinic.llm.support.pattern_tree import PatternTree
+from afterclinic.llm.support.term_counts import PIECE_BYTES, count_terms
 from tests.llm.corpus import ODD_TEXTS, documents, lowered, prose, with_clashes
 
 
@@ -75,16 +76,32 @@ def test_odd_rows_and_any_bands_agree_with_brute_force(cluster_like, band_source
 
 
 def test_counts_of_many_trillions_stay_exact(spark, monkeypatch):
-    count, weight = divergence._count_terms, 10**13 + 1
+    count, weight = divergence.count_terms, 10**13 + 1
 
-    def inflated(texts):
-        return count(texts).withColumn("count", F.col("count") * weight)
+    def inflated(texts, group):
+        return count(texts, group).withColumn("count", F.col("count") * weight)
 
-    monkeypatch.setattr(divergence, "_count_terms", inflated)
+    monkeypatch.setattr(divergence, "count_terms", inflated)
     corpus = [("a a a", "x", "en"), ("b", "y", "en"), ("a b b c c c c", "z", "en")]
     assert audited(spark, corpus, 1, 128) == brute_force(corpus, 1, weight)
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 500, PIECE_BYTES])
+def test_term_counts_agree_with_the_pattern_in_pieces_of_any_size(spark, piece_bytes):
+    chance, characters = random.Random(1), [*map(chr, range(0x100)), *"İẞK\u2028😀", *"aAzZ" * 60]
+    texts = ["".join(chance.choices(characters, k=chance.randrange(60))) for _ in range(300)]
+    texts += ["", "1 2", "", "ab", "cd", "ab ab AB", "ab ab AB", "x" * 5_000]
+    corpus = [(chance.choice(["", "a", "é"]), text) for text in texts]
+    counts, spread = Counter(), Counter()
+    for source, text in corpus:
+        uses = [(source, term) for term in re.findall(divergence.TERM, lowered(text))]
+        counts.update(uses)
+        spread.update(set(uses))
+    rows = spark.createDataFrame(corpus, "source string, text string").coalesce(2)
+    found = sorted(map(tuple, count_terms(rows, ["source"], piece_bytes).collect()))
+    assert found == sorted((*key, count, spread[key]) for key, count in counts.items())
+
+
 def test_an_empty_table_has_no_sources(spark):
     assert audited(spark, [], 10, 128) == [[], []]
 
