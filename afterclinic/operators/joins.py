@@ -21,11 +21,31 @@ PIECES_PER_TASK = 16
 HOT_ROWS = 2_000
 
 _MOST_HOT_KEYS = 100_000
+# Files that fit in a broadcast so many times over are not worth a job to count their rows.
+_AMPLE_ROOM = 256
 
 
 def fits_in_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return _plan(frame).stats().sizeInBytes() <= _broadcast_limit(frame)
+    """Whether a frame is within `spark.sql.autoBroadcastJoinThreshold`, on disk and as rows.
+
+    Spark estimates by the size of the files, in which a row may take less than a byte. In memory it
+    takes at least eight, and eight more for each column.
+    """
+    size, limit = _estimate(frame), _broadcast_limit(frame)
+    if size > limit:
+        return False
+    return size * _AMPLE_ROOM <= limit or frame.count() * 8 * (1 + len(frame.columns)) <= limit
+
+
+def shuffled(lookup: DataFrame) -> DataFrame:
+    """A lookup that does not fit in a broadcast, marked so if its files would mislead Spark."""
+    return lookup.hint("merge") if _looks_small(lookup) else lookup
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """Spark's size estimate of the tables that a frame reads."""
+    tables = _plan(frame).collectLeaves()
+    return sum(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -34,11 +54,9 @@ def measured(lookup: DataFrame) -> DataFrame:
     Spark takes a join to be as large as the product of its sides. If small tables are joined, the
     result is therefore written out, and its files give its size.
     """
-    if fits_in_broadcast(lookup):
+    if _looks_small(lookup):
         return lookup
-    tables = _plan(lookup).collectLeaves()
-    size = sum(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
-    return materialize(lookup) if size <= _broadcast_limit(lookup) else lookup
+    return materialize(lookup) if input_bytes(lookup) <= _broadcast_limit(lookup) else lookup
 
 
 def join_additive(facts: DataFrame, lookup: DataFrame, key: str, sums: Sequence[str]) -> DataFrame:
@@ -51,7 +69,7 @@ def join_additive(facts: DataFrame, lookup: DataFrame, key: str, sums: Sequence[
     if fits_in_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key)
     grain = [column for column in facts.columns if column not in sums]
-    return facts.groupBy(grain).agg(*[F.sum(c).alias(c) for c in sums]).join(lookup, key)
+    return facts.groupBy(grain).agg(*[F.sum(c).alias(c) for c in sums]).join(shuffled(lookup), key)
 
 
 def join_lookup(
@@ -72,7 +90,7 @@ def join_lookup(
     lookup = measured(lookup)
     if fits_in_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    pieces = _pieces(facts, F.xxhash64(key), hot_rows)
+    lookup, pieces = shuffled(lookup), _pieces(facts, F.xxhash64(key), hot_rows)
     if pieces is None:
         return facts.join(lookup, key, how)
     draw = F.xxhash64(F.spark_partition_id(), *spread_by)
@@ -104,6 +122,14 @@ def _pieces(facts: DataFrame, digest: Column, hot_rows: int) -> Column | None:
     return F.coalesce(*cases, F.lit(1)) if cases else None
 
 
+def _looks_small(frame: DataFrame) -> bool:
+    return _estimate(frame) <= _broadcast_limit(frame)
+
+
+def _estimate(frame: DataFrame) -> int:
+    return _plan(frame).stats().sizeInBytes()
+
+
 def _plan(frame: DataFrame):
     return frame._jdf.queryExecution().optimizedPlan()
 

@@ -15,7 +15,7 @@ from afterclinic.functions.calendar import (
 )
 from afterclinic.functions.numeric import or_zero, power_of_two, ratio, total
 from afterclinic.operators.activity import provider_hours, roster_activity, workload_totals
-from afterclinic.operators.joins import fits_in_broadcast, join_lookup
+from afterclinic.operators.joins import fits_in_broadcast, join_lookup, shuffled
 from afterclinic.operators.roster import roster_accounts
 from afterclinic.operators.slots import (
     PROVIDER_HOUR,
@@ -174,8 +174,8 @@ def _outside_by_activity(tables: Extracts) -> DataFrame:
     if fits_in_broadcast(days):
         outside = log.join(F.broadcast(days), ["user_id", "day"], "left").where(~in_clinic)
     else:
-        hours = days.withColumn("hour", each_hour()).where(in_clinic)
-        outside = log.join(hours, ["user_id", "day", "hour"], "left_anti")
+        hours = days.withColumn("hour", each_hour()).where(in_clinic).drop("clinic_hours")
+        outside = log.join(shuffled(hours), ["user_id", "day", "hour"], "left_anti")
     return (
         outside.groupBy("user_id", month_start("day").alias("month_start"), "activity_id")
         .agg(F.sum("active_seconds").alias("seconds"))
