@@ -7,9 +7,10 @@ from datetime import date
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from afterclinic.functions.numeric import holds
 from afterclinic.jobs.hourly_history import (
     MONTHS_PER_PASS,
     Loads,
@@ -18,6 +19,7 @@ from afterclinic.jobs.hourly_history import (
     load_totals,
     outcome_of,
 )
+from afterclinic.operators.dealing import dealt
 from afterclinic.plans.reports.hourly import REPORT_KEY, hourly_report
 from afterclinic.sources.catalog_table import CatalogTable
 from afterclinic.sources.extracts import Extracts, Source
@@ -121,20 +123,29 @@ def revisions(table: CatalogTable, month: date) -> DataFrame:
         Per `report_month`, `edition` and report row that differs from the edition before:
         `change_kind` ('insert', 'update' or 'delete'), `old_minutes` and `new_minutes`.
     """
-    later = F.lit([edition.number for edition in table.editions(month)[1:]]).cast("array<int>")
-    # A report row stands once in each edition, which bounds this map.
-    minutes = F.map_from_entries(F.collect_list(F.struct("edition", "activity_minutes")))
-    rows = table.read_editions(month).groupBy(table.column, *REPORT_KEY)
-
-    def step(edition: Column) -> Column:
-        old, new = (F.try_element_at("minutes", number) for number in (edition - 1, edition))
-        return F.struct(edition.alias("edition"), old.alias("old"), new.alias("new"))
-
-    steps = F.filter(F.transform(later, step), lambda own: ~own["old"].eqNullSafe(own["new"]))
-    changes = rows.agg(minutes.alias("minutes")).select(table.column, *REPORT_KEY, F.inline(steps))
+    editions = table.editions(month)
+    first, last = editions[0].number, editions[-1].number
+    # A month's only edition has none to differ from, and so is not read.
+    rows = table.read_editions(month).drop(table.column).where(F.lit(first < last))
+    edition, minutes = F.col("edition"), F.col("activity_minutes")
+    # A report row stands once in each edition, which bounds this window.
+    course = Window.partitionBy(REPORT_KEY).orderBy(edition)
+    neighbours = {
+        "before": F.when(F.lag(edition).over(course) == edition - 1, F.lag(minutes).over(course)),
+        "stays": holds(F.lead(edition).over(course) == edition + 1),
+    }
+    arrival = edition, F.col("before"), minutes
+    departure = edition + 1, F.when(~F.col("stays"), minutes), F.lit(None)
+    steps = F.stack(F.lit(2), *arrival, *departure).alias("edition", "old", "new")
     old, new = F.col("old"), F.col("new")
     figures = change_kind(old, new), old.alias("old_minutes"), new.alias("new_minutes")
-    return changes.select(table.column, "edition", *REPORT_KEY, *figures)
+    return (
+        dealt(rows, ["activity_prov_id", "activity_date"])
+        .withColumns(neighbours)
+        .select(*REPORT_KEY, steps)
+        .where(edition.between(first + 1, last) & ~old.eqNullSafe(new))
+        .select(F.lit(month).alias(table.column), "edition", *REPORT_KEY, *figures)
+    )
 
 
 def _table_for(

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from afterclinic.functions.calendar import day_of, during
 from afterclinic.functions.numeric import or_zero, total
+from afterclinic.operators.dealing import dealt
 from afterclinic.operators.joins import join_additive, join_lookup
 from afterclinic.operators.roster import roster_accounts
-from afterclinic.operators.slots import PROVIDER_HOUR, is_clinic_hour, scheduled_parts
+from afterclinic.operators.slots import PROVIDER_HOUR, is_clinic_hour, is_template, scheduled_parts
 from afterclinic.sources.extracts import Extracts
 from afterclinic.study import Period
 
@@ -38,6 +39,23 @@ def roster_activity(tables: Extracts, period: Period | None, *keep: Column | str
     return credit_log(log, roster_accounts(tables), *keep)
 
 
+def fact_days(tables: Extracts, period: Period | None) -> DataFrame:
+    """The account or provider and the day of the period's log rows and slots, with no join."""
+    log = tables["activity_log"].where(during("activity_ts", period))
+    slots = tables["slots"].where(during("slot_start", period) & is_template())
+    logged = log.select("user_id", day_of("activity_ts"))
+    return logged.union(slots.select("prov_id", day_of("slot_start"))).toDF("owner", "day").dropna()
+
+
+def stack_facts(activity: DataFrame, schedule: DataFrame, days: DataFrame | None) -> DataFrame:
+    """Credited activity and scheduled parts in one frame, to be added up by provider and hour.
+
+    Given the `fact_days` behind them, large inputs are `dealt` by provider and day.
+    """
+    facts = activity.unionByName(schedule, allowMissingColumns=True)
+    return facts if days is None else dealt(facts, ["prov_id", "day"], like=days)
+
+
 def against_schedule(activity: DataFrame, schedule: DataFrame) -> DataFrame:
     """One row per provider, `day` and `hour` that has credited activity or a scheduled part.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from afterclinic.functions.calendar import day_of, during, each_month, month_start
 from afterclinic.functions.numeric import truncated_minutes
 from afterclinic.functions.text import activity_type, is_ambulatory
-from afterclinic.operators.activity import credit_each_row, roster_activity
+from afterclinic.operators.activity import credit_each_row, fact_days, roster_activity, stack_facts
 from afterclinic.operators.joins import join_lookup
 from afterclinic.operators.roster import roster_accounts, roster_ids
 from afterclinic.operators.slots import PROVIDER_HOUR, is_clinic_hour, scheduled_parts
@@ -100,7 +100,7 @@ def zero_padding(spark: SparkSession, source: Source, *, study: Study = PILOT) -
 def hourly_report(tables: Extracts, months: Period, split_midnight: bool = False) -> DataFrame:
     """The reports of one or more whole months from one pass, told apart by `report_month`."""
     schedule = scheduled_parts(tables, months, split_midnight)
-    rows = measure_rows(typed_activity(tables, months), schedule)
+    rows = measure_rows(typed_activity(tables, months), schedule, fact_days(tables, months))
     rows = rows.withColumn("report_month", month_start("day"))
     return as_report(rows.unionByName(_padding(tables, months)), "report_month")
 
@@ -111,24 +111,28 @@ def typed_activity(tables: Extracts, period: Period) -> DataFrame:
     return credit_each_row(log, roster_accounts(tables), "activity_id", _ambulatory())
 
 
-def measure_rows(activity: DataFrame, schedule: DataFrame) -> DataFrame:
+def measure_rows(
+    activity: DataFrame, schedule: DataFrame, days: DataFrame | None = None
+) -> DataFrame:
     """`seconds` per provider, day, hour, `activity_id` and `activity_type`, for all measures.
 
     One aggregation totals `typed_activity` and scheduled parts both per activity and per whole
     hour, so each input is read and shuffled once. Each total then fans out into its measures.
+    See `stack_facts` for `days`.
     """
     ambulatory, seconds = F.col("ambulatory"), F.col("active_seconds")
-    per_activity = [*PROVIDER_HOUR, "activity_id"]
+    # Grouping sets would do the same, but Spark shuffles their rows anew however they were dealt.
     totals = (
-        activity.unionByName(schedule, allowMissingColumns=True)
-        .groupingSets([per_activity, PROVIDER_HOUR], *per_activity)
+        stack_facts(activity, schedule, days)
+        .withColumn("whole_hour", F.explode(F.lit([False, True])))
+        .where(F.col("whole_hour") | F.col("activity_id").isNotNull())
+        .withColumn("activity_id", F.when(~F.col("whole_hour"), F.col("activity_id")))
+        .groupBy(*PROVIDER_HOUR, "activity_id", "whole_hour")
         .agg(
-            (F.grouping("activity_id") == 1).alias("whole_hour"),
             F.sum(F.when(ambulatory, seconds)).alias("ambulatory_seconds"),
             F.sum(F.when(~ambulatory, seconds)).alias("other_seconds"),
             F.sum("scheduled_minutes").alias("scheduled_minutes"),
         )
-        .where(F.col("whole_hour") | F.col("activity_id").isNotNull())
     )
     active_id = F.coalesce("activity_id", F.lit(ACTIVE_ID))
     outside_id = F.when(F.col("whole_hour") & ~is_clinic_hour(), OUTSIDE_ID)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from afterclinic.sources.stored import TASKS_COMMIT
 from afterclinic.sources.views import quoted, quoted_name
+from afterclinic.sources.writing import write_parts
 
 _NOTE = "_edition.json"
 
@@ -97,8 +97,8 @@ class CatalogTable:
         if self.exists and dict(rows.dtypes) != dict(self.read().dtypes):
             raise ValueError(f"the rows do not have the columns and types of {self.name}")
         edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
-        writer = rows.where(F.col(self.column).isin(parts)).write.partitionBy(self.column)
-        writer.options(**TASKS_COMMIT).parquet(f"{self.path}/{edition}")
+        wanted = rows.where(F.col(self.column).isin(parts))
+        write_parts(wanted, [self.column], f"{self.path}/{edition}")
         self._create(rows.schema)
         for part in parts:
             before = self._current(part) if part in standing else None

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from afterclinic.jobs.hourly_catalog import hourly_catalog_table, publish_to_catalog, revisions
+from afterclinic.operators import dealing
 from afterclinic.operators.joins import join_lookup
+from afterclinic.plans.reports.hourly import hourly_report
 from afterclinic.plans.workload.outside import top_outside_activities
+from afterclinic.sources.extracts import Extracts
+from afterclinic.sources.writing import OPEN_FILES, write_parts
+from afterclinic.study import PILOT
 from tests.compare import assert_same_rows, specified
 from tests.extracts import logged, roster_of, slot, write_extracts
 
@@ -57,3 +66,50 @@ def test_no_lookup_is_broadcast_for_the_size_of_its_files_alone(small_broadcasts
     joined = join_lookup(small_broadcasts.range(20_000), lookup, "id", "left_semi")
     assert "Broadcast" not in plan_of(joined)
     assert_same_rows(joined, keys)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch) -> None:
+    """Make a few hundred rows too many for one task."""
+    for name, value in {"SMALL_INPUT_BYTES": 0, "ROWS_PER_TASK": 200, "_PROBE_EVERY": 1}.items():
+        monkeypatch.setattr(dealing, name, value)
+
+
+def dealt_by(plan: str) -> set[str]:
+    """The keys by which rows are dealt to a set number of tasks."""
+    pattern = r"hashpartitioning\((.*), \d+\), REPARTITION_BY_NUM"
+    return set(re.findall(pattern, re.sub(r"#\d+L?", "", plan)))
+
+
+def test_tasks_grow_in_number_with_the_rows_and_none_gets_a_hot_key(spark, as_if_large):
+    tasks = [dealing.dealt(spark.range(n), ["id"]).rdd.getNumPartitions() for n in (2_000, 8_000)]
+    assert tasks == [10, 40]
+    hot = spark.range(8_000).select(F.greatest("id", F.lit(3_000)).alias("id"))
+    for rows in (hot, spark.range(0), spark.range(100)):
+        assert dealing.dealt(rows, ["id"]) is rows
+
+
+def test_a_large_hourly_report_is_shuffled_before_it_is_totalled(spark, sample, as_if_large):
+    report = hourly_report(Extracts(spark, sample), PILOT.report_month)
+    plan = plan_of(report)
+    assert dealt_by(plan) == {"prov_id, day"} and plan.count("Exchange hashpartitioning") == 1
+    assert_same_rows(report.drop("report_month"), specified(sample, "hourly_activity"))
+
+
+def test_a_month_that_was_never_restated_is_not_read_for_revisions(spark, tiny, tmp_path):
+    table, month = hourly_catalog_table(spark, "never_restated", str(tmp_path)), PILOT.report_month
+    publish_to_catalog(table, tiny, month)
+    assert "FileScan" not in plan_of(revisions(table, month.first))
+
+
+@pytest.mark.parametrize("own, during", [(None, str(OPEN_FILES)), ("0", "0")])
+def test_a_write_keeps_files_open_and_leaves_the_session_as_it_was(spark, tmp_path, own, during):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if own:
+        session.conf.set(setting, own)
+    in_task = F.udf(lambda _: TaskContext.get().getLocalProperty(setting))("id")
+    rows = session.range(500, numPartitions=1).withColumn("part", F.col("id") % (2 * OPEN_FILES))
+    write_parts(rows.withColumn("setting", in_task), ["part"], f"{tmp_path}/parts")
+    expected = rows.select("id", F.lit(during).alias("setting"), F.col("part").cast("int"))
+    assert_same_rows(session.read.parquet(f"{tmp_path}/parts"), expected)
+    assert session.conf.get(setting, None) == own
