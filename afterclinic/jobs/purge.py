@@ -88,7 +88,8 @@ class ExtractStore:
 
         def copy(name: str) -> None:
             if not self._table(name).exists:
-                self._table(name, by_hash(_LINKS[name][0].column, buckets)).append(tables[name])
+                # Unlike `append`, this shuffles nothing: each task writes to all the buckets.
+                self._table(name, by_hash(_LINKS[name][0].column, buckets)).replace(tables[name])
 
         with ThreadPoolExecutor(len(_LINKS)) as pool:
             list(pool.map(copy, _LINKS))

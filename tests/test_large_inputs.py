@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from afterclinic.jobs.hourly_catalog import hourly_catalog_table, publish_to_catalog, revisions
+from afterclinic.jobs.purge import ExtractStore
 from afterclinic.operators import dealing
 from afterclinic.operators.joins import join_lookup
 from afterclinic.plans.reports.hourly import hourly_report
@@ -113,3 +114,10 @@ def test_a_write_keeps_files_open_and_leaves_the_session_as_it_was(spark, tmp_pa
     expected = rows.select("id", F.lit(during).alias("setting"), F.col("part").cast("int"))
     assert_same_rows(session.read.parquet(f"{tmp_path}/parts"), expected)
     assert session.conf.get(setting, None) == own
+
+
+def test_copying_extracts_to_a_store_shuffles_nothing(spark, tiny, tmp_path, early_plans):
+    store = ExtractStore(spark, f"{tmp_path}/store")
+    store.copy_from(tiny)
+    assert len(early_plans) == 11 and "Exchange" not in "".join(early_plans)
+    assert_same_rows(store.read()["activity_log"], Extracts(spark, tiny)["activity_log"])
