@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterclinic.functions.numeric import total
+from afterclinic.operators.dealing import dealt
 from afterclinic.sources.extracts import Extracts, Source
 
 
@@ -83,24 +84,25 @@ def load_lag_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _findings(tables: Extracts, audit: Audit) -> DataFrame:
-    """Rows shrink to distinct rows, and those to one row per link, which meets its target there."""
+    """Rows and their repeats shrink to one row per link, which meets its target there."""
     rows, target = tables[audit.table], tables[audit.target]
-    distinct_rows = (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .select(
-            F.col(audit.link).alias("link"),
-            "copies",
-            F.when(F.expr(audit.plausible), 0).otherwise(F.col("copies")).alias("bad"),
-        )
+    link, bad = F.col(audit.link).alias("link"), F.when(F.expr(audit.plausible), 0).otherwise(1)
+    repeats = (
+        dealt(rows, rows.columns[:2])
+        .groupBy(rows.columns)
+        .agg((F.count("*") - 1).alias("repeats"))
+        .where(F.col("repeats") > 0)
+        .select(link, "repeats")
     )
     keys = target.select(F.col(target.columns[0]).alias("link"), F.lit(True).alias("known"))
     per_link = (
-        distinct_rows.unionByName(keys, allowMissingColumns=True)
+        rows.select(link, bad.alias("bad"))
+        .unionByName(repeats, allowMissingColumns=True)
+        .unionByName(keys, allowMissingColumns=True)
         .groupBy("link")
         .agg(
-            F.sum("copies").alias("rows"),
-            F.sum(F.col("copies") - 1).alias("repeats"),
+            F.count("bad").alias("rows"),
+            F.sum("repeats").alias("repeats"),
             F.sum("bad").alias("bad"),
             (F.count("known") > 0).alias("known"),
         )

@@ -13,6 +13,7 @@ from afterclinic.jobs.hourly_catalog import hourly_catalog_table, publish_to_cat
 from afterclinic.jobs.purge import ExtractStore
 from afterclinic.operators import dealing
 from afterclinic.operators.joins import join_lookup
+from afterclinic.plans.quality.audit import source_quality_audit
 from afterclinic.plans.reports.hourly import hourly_report
 from afterclinic.plans.workload.outside import top_outside_activities
 from afterclinic.sources.extracts import Extracts
@@ -121,3 +122,15 @@ def test_copying_extracts_to_a_store_shuffles_nothing(spark, tiny, tmp_path, ear
     store.copy_from(tiny)
     assert len(early_plans) == 11 and "Exchange" not in "".join(early_plans)
     assert_same_rows(store.read()["activity_log"], Extracts(spark, tiny)["activity_log"])
+
+
+@pytest.fixture
+def as_if_even(as_if_large, monkeypatch) -> None:
+    """Deal out the messy extracts too, whose hot keys would keep them as they are."""
+    monkeypatch.setattr(dealing, "_HOT_TASKS", float("inf"))
+
+
+def test_a_large_audit_shuffles_rows_before_it_seeks_repeats(spark, messy, as_if_even):
+    found = source_quality_audit(spark, messy)
+    assert {"user_id, activity_ts", "prov_id, slot_start"} <= dealt_by(plan_of(found))
+    assert_same_rows(found, specified(messy, "source_quality_audit"))
