@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from afterclinic.functions.calendar import day_of, loaded_between
 from afterclinic.functions.numeric import holds, whole_seconds
 from afterclinic.jobs.hourly_history import apply_changes, report_changes
+from afterclinic.operators.dealing import dealt, id_block
 from afterclinic.operators.joins import join_lookup
 from afterclinic.operators.slots import PROVIDER_HOUR, is_open, scheduled_parts
 from afterclinic.plans.reports.hourly import (
@@ -83,8 +84,9 @@ class ScheduleKeeper:
 
         The schedule is written last, so after a stop the same rows are still news.
         """
-        newest = F.max_by(F.struct("*"), "version").alias("newest")
-        offered = loads.groupBy("slot_row_id").agg(newest).select("newest.*")
+        newest = F.max_by(F.struct(*loads.columns), "version").alias("newest")
+        blocks = dealt(loads.withColumn("block", id_block("slot_row_id")), ["block"])
+        offered = blocks.groupBy("slot_row_id", "block").agg(newest).select("newest.*")
         if self.schedule.exists:
             self._publish()
             self._merge_versions(materialize(offered), **progress)

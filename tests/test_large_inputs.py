@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from afterclinic.jobs.hourly_catalog import hourly_catalog_table, publish_to_catalog, revisions
 from afterclinic.jobs.purge import ExtractStore
+from afterclinic.jobs.schedule_changes import schedule_change_merge
 from afterclinic.operators import dealing
 from afterclinic.operators.joins import join_lookup
 from afterclinic.plans.quality.audit import source_quality_audit
@@ -134,3 +135,12 @@ def test_a_large_audit_shuffles_rows_before_it_seeks_repeats(spark, messy, as_if
     found = source_quality_audit(spark, messy)
     assert {"user_id, activity_ts", "prov_id, slot_start"} <= dealt_by(plan_of(found))
     assert_same_rows(found, specified(messy, "source_quality_audit"))
+
+
+def test_a_large_feed_is_shuffled_before_its_versions_are_compared(
+    spark, sample, as_if_large, early_plans, monkeypatch
+):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 10_000)
+    found = schedule_change_merge(spark, sample)
+    assert dealt_by(early_plans[0]) == {"block"} and early_plans[0].count("Exchange") == 1
+    assert_same_rows(found, specified(sample, "schedule_change_merge"))
