@@ -56,16 +56,18 @@ def stack_facts(activity: DataFrame, schedule: DataFrame, days: DataFrame | None
     return facts if days is None else dealt(facts, ["prov_id", "day"], like=days)
 
 
-def against_schedule(activity: DataFrame, schedule: DataFrame) -> DataFrame:
+def against_schedule(
+    activity: DataFrame, schedule: DataFrame, days: DataFrame | None = None
+) -> DataFrame:
     """One row per provider, `day` and `hour` that has credited activity or a scheduled part.
 
     The rows hold the `WORKLOAD_MEASURES`, the `offered_minutes` of slots that start in the hour,
     and whether anything was `logged`. Stacking both inputs and adding them up together takes one
-    pre-aggregated shuffle and no join. Afterwards a provider has at most 24 rows a day however busy
-    it is, so windows over a provider are safe.
+    shuffle and no join. Afterwards a provider has at most 24 rows a day however busy it is, so
+    windows over a provider are safe. See `stack_facts` for `days`.
     """
     return (
-        activity.unionByName(schedule, allowMissingColumns=True)
+        stack_facts(activity, schedule, days)
         .groupBy(PROVIDER_HOUR)
         .agg(
             total("scheduled_minutes").alias("scheduled_minutes"),
@@ -81,7 +83,8 @@ def against_schedule(activity: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def provider_hours(tables: Extracts, period: Period | None = None) -> DataFrame:
     """The roster's activity set `against_schedule`, for a period or for all dates."""
-    return against_schedule(roster_activity(tables, period), scheduled_parts(tables, period))
+    activity, schedule = roster_activity(tables, period), scheduled_parts(tables, period)
+    return against_schedule(activity, schedule, fact_days(tables, period))
 
 
 def workload_totals() -> list[Column]:

@@ -14,6 +14,7 @@ from afterclinic.jobs.purge import ExtractStore
 from afterclinic.jobs.schedule_changes import schedule_change_merge
 from afterclinic.operators import dealing
 from afterclinic.operators.joins import join_lookup
+from afterclinic.plans.pilot.panel import BASELINE_FACTS, build_panel
 from afterclinic.plans.quality.audit import source_quality_audit
 from afterclinic.plans.reports.hourly import hourly_report
 from afterclinic.plans.workload.outside import top_outside_activities
@@ -144,3 +145,9 @@ def test_a_large_feed_is_shuffled_before_its_versions_are_compared(
     found = schedule_change_merge(spark, sample)
     assert dealt_by(early_plans[0]) == {"block"} and early_plans[0].count("Exchange") == 1
     assert_same_rows(found, specified(sample, "schedule_change_merge"))
+
+
+def test_a_large_panel_totals_its_hours_in_tasks_of_a_set_size(spark, messy, as_if_even):
+    tables = Extracts(spark, messy)
+    assert "prov_id, day" in dealt_by(plan_of(build_panel(tables, PILOT, BASELINE_FACTS)))
+    assert_same_rows(build_panel(tables, PILOT), specified(messy, "provider_week_panel"))
