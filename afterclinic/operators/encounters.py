@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterclinic.functions.calendar import week_start
+from afterclinic.operators.dealing import dealt
 from afterclinic.sources.extracts import Extracts
 from afterclinic.study import Study
 
@@ -53,7 +54,8 @@ def collapse_by_encounter(stacked: DataFrame) -> DataFrame:
 def flagged_encounters(tables: Extracts, where: Column) -> DataFrame:
     """Each dated encounter that meets `where`, once, and whether it is `ambient`."""
     stacked = stack_sessions(tables["encounters"].where(where), tables["ambient_sessions"])
-    return collapse_by_encounter(stacked).where(F.col("encounter_date").isNotNull())
+    collapsed = collapse_by_encounter(dealt(stacked, ["encounter_id"]))
+    return collapsed.where(F.col("encounter_date").isNotNull())
 
 
 def provider_visits(tables: Extracts, study: Study) -> DataFrame:

@@ -14,6 +14,7 @@ from afterclinic.jobs.purge import ExtractStore
 from afterclinic.jobs.schedule_changes import schedule_change_merge
 from afterclinic.operators import dealing
 from afterclinic.operators.joins import join_lookup
+from afterclinic.plans.models.selection import baseline_balance
 from afterclinic.plans.pilot.panel import BASELINE_FACTS, build_panel
 from afterclinic.plans.quality.audit import source_quality_audit
 from afterclinic.plans.reports.hourly import hourly_report
@@ -151,3 +152,10 @@ def test_a_large_panel_totals_its_hours_in_tasks_of_a_set_size(spark, messy, as_
     tables = Extracts(spark, messy)
     assert "prov_id, day" in dealt_by(plan_of(build_panel(tables, PILOT, BASELINE_FACTS)))
     assert_same_rows(build_panel(tables, PILOT), specified(messy, "provider_week_panel"))
+
+
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_a_large_baseline_deals_out_its_encounters_too(request, messy, as_if_even, session):
+    found = baseline_balance(request.getfixturevalue(session), messy)
+    assert dealt_by(plan_of(found)) == {"prov_id, day", "encounter_id"}
+    assert_same_rows(found, specified(messy, "baseline_balance"))
